@@ -10,12 +10,27 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, path: str) -> "Location":
+        """Make a new folder that is removed again when the application ends."""
+        folder = cls(spark, path)
+        if folder.exists():
+            raise FileExistsError(path)
+        folder.make_folder()
+        folder._system.deleteOnExit(folder._path)
+        return folder
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def matches(self) -> list[str]:
-        """The paths that match this one as a glob pattern."""
-        return [status.getPath().toString() for status in self._system.globStatus(self._path) or ()]
+    def names(self) -> list[str]:
+        """The names of the files and folders in this folder; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def touch(self) -> None:
         """Create an empty file, and the folders above it."""

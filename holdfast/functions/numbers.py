@@ -13,10 +13,6 @@ def total(name: str) -> Column:
     return F.coalesce(F.sum(without_nan(name)), F.lit(0.0))
 
 
-def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
-    return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
-
-
 def in_cents(name: str) -> Column:
     """An amount to two decimals, which removes the noise that the order of summing leaves."""
     return F.round(name, 2)

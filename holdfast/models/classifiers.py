@@ -1,0 +1,112 @@
+"""The two churn classifiers, fitted and applied by Spark ML."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.probabilities import predicts_churn
+from holdfast.models.scaling import Scaler
+from holdfast.settings import SEED
+
+LOGISTIC = "logistic_regression"
+FOREST = "random_forest"
+MODEL_CLASSES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
+
+# Fitting makes many passes. A task of fewer rows costs more to start than to run, and one of
+# more rows than the maximum no longer stays in memory between the passes.
+MIN_TASK_ROWS = {LOGISTIC: 100_000, FOREST: 2_000}
+MAX_TASK_ROWS = 500_000
+
+_VECTOR = "_inputs"
+
+
+@dataclass(frozen=True)
+class ForestShape:
+    """Limits on depth and leaf size keep the model's size bounded, however many rows it is fitted on."""
+
+    trees: int = 100
+    max_depth: int = 7
+    min_leaf_size: int = 10
+
+
+@dataclass(frozen=True)
+class ChurnModel:
+    """A fitted classifier with the scaler that its inputs need."""
+
+    name: str
+    scaler: Scaler
+    classifier: LogisticRegressionModel | RandomForestClassificationModel
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add ``churn_probability`` and ``prediction`` to rows of unscaled features."""
+        scored = self.with_probability(features, "churn_probability")
+        return scored.withColumn("prediction", predicts_churn(F.col("churn_probability")).cast("int"))
+
+    def with_probability(self, features: DataFrame, name: str) -> DataFrame:
+        classified = self.classifier.transform(features.select("*", _input_vector(self.scaler)))
+        return classified.select(*features.columns, vector_to_array(F.col("_probabilities"))[1].alias(name))
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Labelled rows of unscaled features to fit a model on, and their number."""
+
+    rows: DataFrame
+    count: int
+    scaler: Scaler
+
+    def vectors(self, model_name: str) -> DataFrame:
+        """Labels and input vectors, in partitions and an order that don't depend on how the rows were stored."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, self.count // MIN_TASK_ROWS[model_name]), math.ceil(self.count / MAX_TASK_ROWS), 1)
+        arranged = self.rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+        return arranged.select("churn", _input_vector(self.scaler))
+
+
+_COLUMNS = {
+    "featuresCol": _VECTOR,
+    "labelCol": "churn",
+    "predictionCol": "_class",
+    "probabilityCol": "_probabilities",
+    "rawPredictionCol": "_margins",
+}
+
+
+def fit_logistic(examples: Examples) -> ChurnModel:
+    """Minimise the sum of the log losses plus half the sum of the squared weights.
+
+    Spark minimises the mean loss, so the penalty is divided by the number of rows.
+    """
+    estimator = LogisticRegression(
+        regParam=1 / examples.count, standardization=False, maxIter=500, tol=1e-9, **_COLUMNS
+    )
+    return ChurnModel(LOGISTIC, examples.scaler, estimator.fit(examples.vectors(LOGISTIC)))
+
+
+def fit_forest(examples: Examples, shape: ForestShape = ForestShape()) -> ChurnModel:
+    """Grow a random forest in which each split chooses among the square root of the features."""
+    estimator = RandomForestClassifier(
+        numTrees=shape.trees,
+        maxDepth=shape.max_depth,
+        minInstancesPerNode=shape.min_leaf_size,
+        featureSubsetStrategy="sqrt",
+        seed=SEED,
+        **_COLUMNS,
+    )
+    return ChurnModel(FOREST, examples.scaler, estimator.fit(examples.vectors(FOREST)))
+
+
+FITTERS = {LOGISTIC: fit_logistic, FOREST: fit_forest}
+
+
+def _input_vector(scaler: Scaler) -> Column:
+    return array_to_vector(scaler.as_array()).alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(scaler.scales)}})

@@ -1,0 +1,28 @@
+"""What drives churn according to the fitted models."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.models.classifiers import ChurnModel
+
+
+def logistic_weights(model: ChurnModel) -> dict[str, float]:
+    """The weight of each scaled feature, and the intercept."""
+    weights = dict(zip(model.scaler.names, model.classifier.coefficients.toArray().tolist()))
+    return weights | {"intercept": model.classifier.intercept}
+
+
+def logistic_objective(model: ChurnModel, labelled: DataFrame) -> float:
+    """The sum of the rows' log losses plus half the sum of the squared feature weights."""
+    weights = logistic_weights(model)
+    terms = [f"{weights[scale.name]!r}D * {scale.sql}" for scale in model.scaler.scales]
+    margins = labelled.selectExpr(f"(2 * churn - 1) * ({weights['intercept']!r}D + {' + '.join(terms)}) as margin")
+    # This form of ln(1 + exp(-margin)) cannot overflow.
+    loss = margins.agg(F.expr("sum(greatest(-margin, 0) + log1p(exp(-abs(margin))))")).first()[0]
+    return loss + sum(weights[name] ** 2 for name in model.scaler.names) / 2
+
+
+def forest_importances(model: ChurnModel) -> list[tuple[str, float]]:
+    """Each feature's share of the impurity that the forest's splits remove, greatest first."""
+    shares = zip(model.scaler.names, model.classifier.featureImportances.toArray().tolist())
+    return sorted(shares, key=lambda share: (-share[1], share[0]))

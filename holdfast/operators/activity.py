@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import parse_timestamp, timestamp_literal, whole_days_between
-from holdfast.functions.numbers import total, without_nan
+from holdfast.functions.numbers import flag, total, without_nan
+from holdfast.runtime import union_all
 
 
 def with_recency(transactions: DataFrame, run_time: datetime) -> DataFrame:
@@ -38,41 +39,75 @@ def customer_tickets(tickets: DataFrame) -> DataFrame:
 
 def summarise_transactions(transactions: DataFrame, run_time: datetime) -> DataFrame:
     """Each customer's spend, spread, recency, usual type and variety of merchants."""
-    rows = customer_transactions(transactions)
-    measures = rows.groupBy("customer_id").agg(
-        F.sum("amount").alias("total_amount"),
-        F.count("amount").alias("transaction_count"),
-        F.stddev_samp("amount").alias("amount_std"),
-        F.max("transaction_at").alias("last_at"),
-        F.count_distinct("merchant_category").alias("unique_merchants"),
+    measures = amount_moments(transactions).join(habits(tally_values(transactions)), "customer_id", "left")
+    return measures.select(*transaction_feature_columns(run_time))
+
+
+def amount_moments(transactions: DataFrame) -> DataFrame:
+    """Per customer: the number and sum of the amounts, their squared deviations, and the latest time."""
+    return (
+        customer_transactions(transactions)
+        .groupBy("customer_id")
+        .agg(
+            F.expr("count(amount) as transaction_count"),
+            F.expr("coalesce(sum(amount), 0) as total_amount"),
+            F.expr("coalesce(var_pop(amount) * count(amount), 0) as squared_deviations"),
+            F.expr("max(transaction_at) as last_at"),
+        )
     )
-    type_counts = (
-        rows.where("transaction_type is not null")
-        .groupBy("customer_id", "transaction_type")
-        .agg(F.count("*").alias("row_count"))
+
+
+def merge_moments(new: DataFrame, old: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
+    """Add the old moments to those of the customers in ``new``, and keep the greater of each ``latest`` column.
+
+    Deviations are combined by the formula of Chan, Golub and LeVeque, which, unlike a sum of
+    squares, stays accurate when amounts are large and close together.
+    """
+    new_count, old_count = "new.transaction_count", "old.transaction_count"
+    gap = f"try_divide(new.total_amount, {new_count}) - try_divide(old.total_amount, {old_count})"
+    weight = f"try_divide(double({new_count}) * {old_count}, {new_count} + {old_count})"
+    paired = new.alias("new").join(old.alias("old"), "customer_id", "left")
+    return paired.selectExpr(
+        "customer_id",
+        f"{new_count} + coalesce({old_count}, 0) as transaction_count",
+        "new.total_amount + coalesce(old.total_amount, 0) as total_amount",
+        f"""new.squared_deviations + coalesce(old.squared_deviations, 0) + coalesce(pow({gap}, 2) * {weight}, 0)
+            as squared_deviations""",
+        *[f"greatest(new.{name}, old.{name}) as {name}" for name in ("last_at", *latest)],
     )
-    commonest = type_counts.groupBy("customer_id").agg(
-        commonest_value(F.col("transaction_type"), F.col("row_count")).alias("most_frequent_type")
+
+
+def tally_values(transactions: DataFrame) -> DataFrame:
+    """How often each customer has each type (``is_type``) and each merchant category."""
+    values = transactions.selectExpr(
+        "customer_id", "stack(2, true, transaction_type, false, merchant_category) as (is_type, value)", "1L as uses"
     )
-    return measures.join(commonest, "customer_id", "left").select(*transaction_feature_columns(run_time))
+    return add_up_tallies(values.where("customer_id is not null and value is not null"))
 
 
-def commonest_value(value: Column, row_count: Column) -> Column:
-    """Aggregate: the non-null value with the greatest count, the smallest such on a tie."""
-    return F.min(F.when(value.isNotNull(), F.struct(-row_count, value.alias("value"))))["value"]
+def add_up_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("customer_id", "is_type", "value").agg(F.sum("uses").alias("uses"))
+
+
+def habits(tallies: DataFrame) -> DataFrame:
+    """Each customer's commonest type, the smallest on a tie, and number of merchant categories."""
+    return tallies.groupBy("customer_id").agg(
+        F.expr("min(if(is_type, struct(-uses, value), null)).value as most_frequent_type"),
+        F.expr("count_if(not is_type) as unique_merchants"),
+    )
 
 
 def transaction_feature_columns(run_time: datetime) -> list[Column | str]:
-    """Turn a customer's raw measures, which don't depend on the run time, into the features."""
+    """Turn a customer's moments and habits, which don't depend on the run time, into the features."""
     return [
         "customer_id",
-        F.coalesce("total_amount", F.lit(0.0)).alias("total_amount"),
-        F.try_divide("total_amount", "transaction_count").alias("avg_amount"),
+        "total_amount",
+        F.expr("try_divide(total_amount, transaction_count) as avg_amount"),
         "transaction_count",
-        F.coalesce("amount_std", F.lit(0.0)).alias("amount_std"),
+        F.expr("if(transaction_count > 1, sqrt(squared_deviations / (transaction_count - 1)), 0) as amount_std"),
         whole_days_between(F.col("last_at"), timestamp_literal(run_time)).alias("days_since_last_transaction"),
         "most_frequent_type",
-        "unique_merchants",
+        F.expr("coalesce(unique_merchants, 0) as unique_merchants"),
     ]
 
 
@@ -95,6 +130,38 @@ def with_spend(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     return customers.join(spend, "customer_id", "left").fillna(0.0, ["total_amount"])
 
 
+def combined_activity(transactions: DataFrame, tickets: DataFrame) -> DataFrame:
+    """One row per customer of either feed. It is a single aggregation, so it also works on streams."""
+    events = union_all(
+        [
+            customer_transactions(transactions).select("customer_id", "received_at", "amount"),
+            customer_tickets(tickets).select("customer_id", "received_at", "ticket_at", "satisfaction_score"),
+        ]
+    )
+    return events.groupBy("customer_id").agg(
+        total("amount").alias("total_amount"),
+        F.expr("count(amount) as transaction_count"),
+        F.expr("count(ticket_at) as total_tickets"),
+        F.expr("coalesce(avg(satisfaction_score), 0) as avg_satisfaction"),
+        flag(F.count("ticket_at") > 0).alias("has_complaints"),
+        F.expr("max(received_at) as last_received_at"),
+    )
+
+
+def daily_totals(transactions: DataFrame) -> DataFrame:
+    """Rows, amount and rows that came over 24 hours late, per booking day and type. Also works on streams."""
+    booked = transactions.withColumn("transaction_at", parse_timestamp(F.col("transaction_date")))
+    return (
+        booked.where("transaction_at is not null")
+        .groupBy(F.expr("date(transaction_at) as booking_day"), "transaction_type")
+        .agg(
+            F.expr("count(*) as row_count"),
+            total("amount").alias("total_amount"),
+            F.expr("count_if(received_at > transaction_at + interval 24 hours) as late_rows"),
+        )
+    )
+
+
 def activity_as_of(transactions: DataFrame, tickets: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Each customer's activity on each run date, from the rows received before that date began.
 
@@ -117,12 +184,12 @@ def activity_as_of(transactions: DataFrame, tickets: DataFrame, run_dates: Seque
         .agg(F.min("period").alias("period"))
         .select("customer_id", "period", F.lit(1).alias("new_merchant"))
     )
-    events = (
-        booked.select("customer_id", "period", "amount", "transaction_at")
-        .unionByName(new_merchants, allowMissingColumns=True)
-        .unionByName(
-            known(customer_tickets(tickets)).select("customer_id", "period", "ticket_at"), allowMissingColumns=True
-        )
+    events = union_all(
+        [
+            booked.select("customer_id", "period", "amount", "transaction_at"),
+            new_merchants,
+            known(customer_tickets(tickets)).select("customer_id", "period", "ticket_at"),
+        ]
     )
     per_period = events.groupBy("customer_id", "period").agg(
         total("amount").alias("total_amount"),

@@ -34,6 +34,11 @@ def first_customer_rows(customers: DataFrame, within: Sequence[str] = ()) -> Dat
     return first_rows(customers, [*within, "customer_id"], ["row_no"])
 
 
+def labelled_customers(customers: DataFrame) -> DataFrame:
+    """The customers whose first row says whether they left, with that label."""
+    return first_customer_rows(customers).where("churn in (0, 1)").selectExpr("customer_id", "int(churn) as churn")
+
+
 def fit_medians(customers: DataFrame) -> dict[str, float | None]:
     """The exact medians over all rows of the file, repeated customers included."""
     return exact_quantiles(customers, IMPUTED_COLUMNS, Fraction(1, 2))

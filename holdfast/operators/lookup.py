@@ -15,6 +15,8 @@ MAX_FILTER_IDS = 200
 # The table is cut into this many shards to answer a request for everyone.
 SHARDS = 1024
 
+_LISTS_NOBODY = "customer_ids is null or size(customer_ids) = 0"
+
 
 def rows_for_ids(rows: DataFrame, customer_ids: Sequence[str] | None = None) -> DataFrame:
     """The rows of the listed customers, or all rows if none is listed."""
@@ -26,16 +28,22 @@ def rows_for_ids(rows: DataFrame, customer_ids: Sequence[str] | None = None) ->
     return rows.join(listed, "customer_id", "left_semi")
 
 
+def requested_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows that any of the requests asks for, each once."""
+    if not requests.where(_LISTS_NOBODY).isEmpty():
+        return rows
+    return rows.join(requests.selectExpr("explode(customer_ids) as customer_id").distinct(), "customer_id", "left_semi")
+
+
 def answer_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """One row for each request and each customer that it asks for.
 
     A request for everyone becomes one request for each shard of the table. Both kinds are then
     equi-joins that run in parallel, and every pair they form is a row of the answer.
     """
-    lists_nobody = F.expr("customer_ids is null or size(customer_ids) = 0")
     listed = requests.select("request_id", F.explode(F.array_distinct("customer_ids")).alias("customer_id"))
     wanted_shards = materialize(
-        requests.where(lists_nobody).select("request_id", F.expr(f"explode(sequence(0, {SHARDS - 1})) as _shard"))
+        requests.where(_LISTS_NOBODY).select("request_id", F.expr(f"explode(sequence(0, {SHARDS - 1})) as _shard"))
     )
     sharded = rows.withColumn("_shard", F.pmod(F.hash("customer_id"), F.lit(SHARDS)))
     columns = ["request_id", *rows.columns]

@@ -7,6 +7,7 @@ instead, work on every slice separately, and pass only a summary from one slice
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,9 +34,14 @@ def first_rows(
     return kept if rank else kept.drop(name)
 
 
+def greatest_value(rows: DataFrame, name: str) -> Any:
+    """A column's greatest value, or None if it has none."""
+    return rows.agg(F.max(name)).first()[0]
+
+
 def rows_of_greatest(rows: DataFrame, name: str) -> DataFrame:
     """The rows that hold a column's greatest value, chosen by a filter that reaches the scan."""
-    return rows.where(F.col(name) == F.lit(rows.agg(F.max(name)).first()[0]))
+    return rows.where(F.col(name) == F.lit(greatest_value(rows, name)))
 
 
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:

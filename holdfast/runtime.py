@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Any
 
 import pyarrow
@@ -14,29 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
-_folder_lock = threading.Lock()
+from holdfast.filesystem import Location
+
+_SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
+
+_scratch_roots: dict[str, str] = {}
+_scratch_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
-    Where that is unset, a single-machine session gets a temporary folder. A cluster has to name one.
+    Where that is unset, a single-machine session uses its temporary folder. A cluster has to name one.
     """
     context = spark.sparkContext
-    with _folder_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not _SINGLE_MACHINE.fullmatch(context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-        return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not _SINGLE_MACHINE.fullmatch(context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return tempfile.gettempdir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/holdfast/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    shared = shared_folder(spark)
+    with _scratch_lock:
+        if shared not in _scratch_roots:
+            root = f"{shared}/holdfast-{uuid.uuid4().hex}"
+            Location.temporary(spark, root)
+            _scratch_roots[shared] = root
+    return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     knows its real size when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -62,3 +71,8 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     """A few Python rows as a DataFrame that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

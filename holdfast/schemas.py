@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables and of the stored feature table.
+"""Declared schemas of the input tables and of the stored features and scores.
 
 Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 """
@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -18,9 +20,11 @@ from pyspark.sql.types import (
 )
 
 STRING = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
+DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 
 
@@ -169,6 +173,7 @@ FEATURE_TABLE = schema(
     is_recent_customer=INT,
     has_complaints=INT,
 )
+SCORES = schema(customer_id=STRING, model_name=STRING, churn_probability=DOUBLE, prediction=INT)
 
 # The columns of the feature table that the classifiers see, in the order of their input vector.
 MODEL_FEATURES = (

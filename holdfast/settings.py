@@ -5,9 +5,6 @@ from datetime import datetime
 # No result reads the wall clock. Jobs take their run time as an argument, and this is its default.
 DEFAULT_RUN_TIME = datetime(2026, 1, 1)
 
-# How a run time is written in the ids of runs, snapshots and versions.
-RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
-
 SEED = 42
 
 # The stages of the daily job, as the log names them.
@@ -23,3 +20,12 @@ VERSIONING = "data_versioning_summary"
 SUCCESS = "success"
 FAILED = "failed"
 SKIPPED = "skipped"
+
+
+def run_id(run_time: datetime) -> str:
+    """The id of a run and of its snapshots. Ids sort as their times do."""
+    return run_time.strftime("%Y%m%d_%H%M%S")
+
+
+def version_id(run_time: datetime) -> str:
+    return f"v{run_id(run_time)}"
