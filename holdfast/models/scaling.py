@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.schemas import MODEL_FEATURES
+from holdfast.runtime import local_rows
+from holdfast.schemas import DOUBLE, INT, MODEL_FEATURES, STRING, schema
+
+# A saved scaler has one row per model input, in the order of the input vector.
+SCALES = schema(position=INT, feature_name=STRING, mean_value=DOUBLE, std_value=DOUBLE)
 
 
 class Scale(NamedTuple):
+    """One feature's mean and deviation, and the SQL for its z-score."""
+
     name: str
     mean: float
     deviation: float
@@ -42,6 +48,14 @@ class Scaler:
         """The scaled features of a row of the feature table, in the order of the model's inputs."""
         return F.expr(f"array({', '.join(scale.sql for scale in self.scales)})")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [(position, *scale) for position, scale in enumerate(self.scales)]
+        local_rows(spark, rows, SCALES).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(tuple(Scale(*scale) for _, *scale in sorted(spark.read.schema(SCALES).parquet(path).collect())))
+
 
 def input_names(rows: DataFrame) -> list[str]:
     """The model features that the rows have, in the order of the model's inputs."""

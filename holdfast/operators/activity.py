@@ -1,13 +1,9 @@
-"""Per-customer summaries of transactions and support tickets.
-
-Every summary is built from partial aggregates of fixed size. Types and merchants are counted per
-(customer, value) first, so even a customer with a third of all rows is spread over the cluster.
-"""
+"""Transactions and support tickets: reading their dates, and totals per customer, per day and as of past dates."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import parse_timestamp, timestamp_literal, whole_days_between
@@ -37,80 +33,6 @@ def customer_tickets(tickets: DataFrame) -> DataFrame:
     return named.withColumn("ticket_at", parse_timestamp(F.col("ticket_date")))
 
 
-def summarise_transactions(transactions: DataFrame, run_time: datetime) -> DataFrame:
-    """Each customer's spend, spread, recency, usual type and variety of merchants."""
-    measures = amount_moments(transactions).join(habits(tally_values(transactions)), "customer_id", "left")
-    return measures.select(*transaction_feature_columns(run_time))
-
-
-def amount_moments(transactions: DataFrame) -> DataFrame:
-    """Per customer: the number and sum of the amounts, their squared deviations, and the latest time."""
-    return (
-        customer_transactions(transactions)
-        .groupBy("customer_id")
-        .agg(
-            F.expr("count(amount) as transaction_count"),
-            F.expr("coalesce(sum(amount), 0) as total_amount"),
-            F.expr("coalesce(var_pop(amount) * count(amount), 0) as squared_deviations"),
-            F.expr("max(transaction_at) as last_at"),
-        )
-    )
-
-
-def merge_moments(new: DataFrame, old: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
-    """Add the old moments to those of the customers in ``new``, and keep the greater of each ``latest`` column.
-
-    Deviations are combined by the formula of Chan, Golub and LeVeque, which, unlike a sum of
-    squares, stays accurate when amounts are large and close together.
-    """
-    new_count, old_count = "new.transaction_count", "old.transaction_count"
-    gap = f"try_divide(new.total_amount, {new_count}) - try_divide(old.total_amount, {old_count})"
-    weight = f"try_divide(double({new_count}) * {old_count}, {new_count} + {old_count})"
-    paired = new.alias("new").join(old.alias("old"), "customer_id", "left")
-    return paired.selectExpr(
-        "customer_id",
-        f"{new_count} + coalesce({old_count}, 0) as transaction_count",
-        "new.total_amount + coalesce(old.total_amount, 0) as total_amount",
-        f"""new.squared_deviations + coalesce(old.squared_deviations, 0) + coalesce(pow({gap}, 2) * {weight}, 0)
-            as squared_deviations""",
-        *[f"greatest(new.{name}, old.{name}) as {name}" for name in ("last_at", *latest)],
-    )
-
-
-def tally_values(transactions: DataFrame) -> DataFrame:
-    """How often each customer has each type (``is_type``) and each merchant category."""
-    values = transactions.selectExpr(
-        "customer_id", "stack(2, true, transaction_type, false, merchant_category) as (is_type, value)", "1L as uses"
-    )
-    return add_up_tallies(values.where("customer_id is not null and value is not null"))
-
-
-def add_up_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("customer_id", "is_type", "value").agg(F.sum("uses").alias("uses"))
-
-
-def habits(tallies: DataFrame) -> DataFrame:
-    """Each customer's commonest type, the smallest on a tie, and number of merchant categories."""
-    return tallies.groupBy("customer_id").agg(
-        F.expr("min(if(is_type, struct(-uses, value), null)).value as most_frequent_type"),
-        F.expr("count_if(not is_type) as unique_merchants"),
-    )
-
-
-def transaction_feature_columns(run_time: datetime) -> list[Column | str]:
-    """Turn a customer's moments and habits, which don't depend on the run time, into the features."""
-    return [
-        "customer_id",
-        "total_amount",
-        F.expr("try_divide(total_amount, transaction_count) as avg_amount"),
-        "transaction_count",
-        F.expr("if(transaction_count > 1, sqrt(squared_deviations / (transaction_count - 1)), 0) as amount_std"),
-        whole_days_between(F.col("last_at"), timestamp_literal(run_time)).alias("days_since_last_transaction"),
-        "most_frequent_type",
-        F.expr("coalesce(unique_merchants, 0) as unique_merchants"),
-    ]
-
-
 def summarise_tickets(tickets: DataFrame) -> DataFrame:
     """Each customer's number of tickets with a readable date, and the means over all their tickets."""
     return (

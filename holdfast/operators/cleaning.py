@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import first_rows, with_position
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.runtime import concurrently
@@ -34,9 +35,10 @@ def first_customer_rows(customers: DataFrame, within: Sequence[str] = ()) -> Dat
     return first_rows(customers, [*within, "customer_id"], ["row_no"])
 
 
-def labelled_customers(customers: DataFrame) -> DataFrame:
-    """The customers whose first row says whether they left, with that label."""
-    return first_customer_rows(customers).where("churn in (0, 1)").selectExpr("customer_id", "int(churn) as churn")
+def labelled_customers(customers: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """The customers whose first row says whether they left, with that label and any attributes."""
+    labelled = first_customer_rows(customers).where("churn in (0, 1)")
+    return labelled.selectExpr("customer_id", "int(churn) as churn", *attributes)
 
 
 def fit_medians(customers: DataFrame) -> dict[str, float | None]:
@@ -73,10 +75,12 @@ def apply_cleaning(rows: DataFrame, cleaning: Cleaning) -> DataFrame:
     clipped_age = F.when(age < MIN_AGE, MIN_AGE).when(age > MAX_AGE, MAX_AGE).otherwise(age)
     rows = rows.withColumns({"age": clipped_age, "income": imputed("income", cleaning.medians)})
     for name in ENCODED_COLUMNS:
+        # Inside a struct, the null category matches like any other.
+        keyed = rows.withColumn("_key", F.expr(f"struct({name} as category)"))
         codes = cleaning.codes.where(f"column_name = '{name}'").selectExpr(
-            "category as _category", f"code as {name}_encoded"
+            "struct(category) as _key", f"code as {name}_encoded"
         )
-        rows = rows.join(codes, F.expr(f"{name} <=> _category"), "left").drop("_category")
+        rows = lookup_join(keyed, codes, "_key", "left").drop("_key")
     return rows
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.probabilities import is_probability, predicts_churn
 from holdfast.operators.cleaning import labelled_customers
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import salted_join
 from holdfast.operators.ordering import SLICE, first_rows, in_slices, with_running_sums
 
 RUN_AND_MODEL = ("run_id", "model_name")
@@ -25,10 +25,10 @@ _RATIOS = {
 }
 
 
-def with_labels(scores: DataFrame, customers: DataFrame) -> DataFrame:
-    """The valid scores of the customers whose outcome is known, with that outcome as ``churn``."""
+def with_labels(scores: DataFrame, customers: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """The valid scores of the customers whose outcome is known, with that outcome as ``churn`` and any attributes."""
     valid = scores.where(is_probability(F.col("churn_probability")))
-    return lookup_join(valid, labelled_customers(customers), ["customer_id"])
+    return salted_join(valid, labelled_customers(customers, attributes), "customer_id")
 
 
 def confusion_metrics(scored: DataFrame, keys: Sequence[str] = RUN_AND_MODEL) -> DataFrame:
@@ -85,16 +85,29 @@ def best_models(quality: DataFrame) -> DataFrame:
 
 def curve_points(scored: DataFrame, keys: Sequence[str] = RUN_AND_MODEL) -> DataFrame:
     """Recall, false-positive rate and precision of acting at or above each distinct score."""
-    ties = _class_counts(scored, [*keys, "churn_probability"])
-    return with_running_sums(ties, keys, [F.desc("churn_probability")], "positives", "negatives").selectExpr(
+    return _counts_by_threshold(scored, keys).selectExpr(
+        *keys,
+        "threshold",
+        "tp",
+        "fp",
+        "try_divide(tp, total_positives) as recall_score",
+        "try_divide(fp, total_negatives) as false_positive_rate",
+        "tp / (tp + fp) as precision_score",
+    )
+
+
+def thresholds_of_best_f1(scored: DataFrame, keys: Sequence[str] = RUN_AND_MODEL) -> DataFrame:
+    """For each group with churners, the score at or above which acting gives the best F1; the highest on a tie."""
+    points = _counts_by_threshold(scored, keys).where("total_positives > 0")
+    rated = points.selectExpr(
         *keys,
-        "churn_probability as threshold",
-        "running_positives as tp",
-        "running_negatives as fp",
-        "try_divide(running_positives, total_positives) as recall_score",
-        "try_divide(running_negatives, total_negatives) as false_positive_rate",
-        "running_positives / (running_positives + running_negatives) as precision_score",
+        "threshold",
+        "tp + fp as contacted",
+        "tp / (tp + fp) as precision_score",
+        "tp / total_positives as recall_score",
+        "2 * tp / (tp + fp + total_positives) as f1_score",
     )
+    return first_rows(rated, keys, [F.desc("f1_score"), F.desc("threshold")])
 
 
 def calibration(scored: DataFrame, keys: Sequence[str] = RUN_AND_MODEL, bands: int = 10) -> DataFrame:
@@ -116,6 +129,8 @@ def decile_lift(scored: DataFrame, keys: Sequence[str] = RUN_AND_MODEL) -> DataF
     """
     copies = scored.groupBy(*keys, "churn_probability", "customer_id", "churn").agg(F.count("*").alias("rows"))
     spans = with_running_sums(copies, keys, [F.desc("churn_probability"), "customer_id"], "rows")
+    # Ranks count from 0. The copies hold those from running_rows - rows up to running_rows, and
+    # tenth t begins at t * total_rows / 10, taken upwards.
     overlapped = "sequence(10 * (running_rows - rows) div total_rows, 10 * (running_rows - 1) div total_rows)"
     start = "greatest(running_rows - rows, (tenth * total_rows + 9) div 10)"
     end = "least(running_rows, ((tenth + 1) * total_rows + 9) div 10)"
@@ -123,6 +138,7 @@ def decile_lift(scored: DataFrame, keys: Sequence[str] = RUN_AND_MODEL) -> DataF
         spans.withColumn("tenth", F.expr(f"explode({overlapped})"))
         .groupBy(*keys, F.expr("int(tenth) + 1 as decile"))
         .agg(F.expr(f"sum({end} - {start}) as row_count"), F.expr(f"sum(churn * ({end} - {start})) as churned"))
+        .where("row_count > 0")
     )
     group = Window.partitionBy(*keys)
     all_churned = F.sum("churned").over(group)
@@ -140,5 +156,14 @@ def _class_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _counts_by_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each distinct score, the churners (``tp``) and others (``fp``) at or above it, and both classes' totals."""
+    ties = _class_counts(scored, [*keys, "churn_probability"])
+    running = with_running_sums(ties, keys, [F.desc("churn_probability")], "positives", "negatives")
+    return running.withColumnsRenamed(
+        {"churn_probability": "threshold", "running_positives": "tp", "running_negatives": "fp"}
+    )
+
+
 def _ratios() -> dict[str, Column]:
     return {name: F.expr(f"coalesce(try_divide({top}, {bottom}), 0)") for name, (top, bottom) in _RATIOS.items()}

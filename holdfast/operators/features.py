@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import flag, in_cents
-from holdfast.operators.activity import summarise_tickets, summarise_transactions, with_spend
+from holdfast.operators.activity import summarise_tickets, with_spend
 from holdfast.operators.cleaning import Cleaning, apply_cleaning, first_customer_rows, fit_cleaning
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.quantiles import exact_quantiles
+from holdfast.operators.spending import summarise_transactions
 from holdfast.runtime import concurrently, materialize
-from holdfast.schemas import FEATURE_TABLE, MODEL_FEATURES, SUPPORT_FEATURES, TRANSACTION_FEATURES
+from holdfast.schemas import CUSTOMER_COLUMNS, FEATURE_TABLE, MODEL_FEATURES, SUPPORT_FEATURES, TRANSACTION_FEATURES
 
 ACTIVITY_COLUMNS = (*TRANSACTION_FEATURES.names, *SUPPORT_FEATURES.names)
 ZERO_WHEN_ABSENT = [name for name in ACTIVITY_COLUMNS if name != "most_frequent_type"]
@@ -41,28 +42,29 @@ def build_features(
     key and reuse the partitioning. The joined rows are stored once, because the high-value cutoff
     depends on all of them and the transactions should not be read again for it.
     """
+    spark = customers.sparkSession
 
-    def join_activity() -> tuple[DataFrame, float | None]:
-        joined = materialize(
+    def join_activity() -> DataFrame:
+        return materialize(
             first_customer_rows(customers)
             .join(summarise_transactions(transactions, run_time), "customer_id", "left")
             .join(summarise_tickets(tickets), "customer_id", "left")
             .fillna(0, ZERO_WHEN_ABSENT)
+            .select(*CUSTOMER_COLUMNS, *ACTIVITY_COLUMNS)
         )
-        return joined, high_value_cutoff(joined)
 
-    (joined, cutoff), cleaning = concurrently(customers.sparkSession, join_activity, lambda: fit_cleaning(customers))
-    rows = _with_derived(apply_cleaning(joined, cleaning), cutoff)
-    return FeatureSet(rows.select(*FEATURE_TABLE.names), cleaning, cutoff)
+    joined, cleaning = concurrently(spark, join_activity, lambda: fit_cleaning(customers))
+    cleaned, cutoff = concurrently(spark, lambda: apply_cleaning(joined, cleaning), lambda: high_value_cutoff(joined))
+    return FeatureSet(_with_derived(cleaned, cutoff).select(*FEATURE_TABLE.names), cleaning, cutoff)
 
 
 def features_for(customers: DataFrame, fitted: FeatureSet) -> DataFrame:
     """Features of new customer rows, from their own values and an earlier run's activity and fit.
 
-    Nothing is fitted and every row is kept, so this also works on a stream.
+    Nothing is fitted and every row is kept, so the result doesn't depend on how the rows are batched.
     """
     activity = fitted.rows.select("customer_id", *ACTIVITY_COLUMNS)
-    joined = lookup_join(customers, activity, ["customer_id"], "left").fillna(0, ZERO_WHEN_ABSENT)
+    joined = lookup_join(customers, activity, "customer_id", "left").fillna(0, ZERO_WHEN_ABSENT)
     return _with_derived(apply_cleaning(joined, fitted.cleaning), fitted.high_value_cutoff)
 
 

@@ -6,19 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.ordering import with_running_max
+from holdfast.runtime import has_at_most
 
+# A dimension of up to this many rows is sent to every executor.
+MAX_BROADCAST_ROWS = 50_000
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many facts per key to one dimension row per key, so that a hot key can be split.
+# A key is hot if it holds more than this share of the facts, so there are at most a hundred hot keys.
+HOT_SHARE = 0.01
 
-    Adaptive execution splits an oversized partition only if both sides of the join come straight
-    from a shuffle. A dimension that was just grouped by the key would keep its partitioning and
-    rule that out. Joining on the key's hash as well gives it a shuffle of its own, unless Spark
-    finds it small enough to broadcast.
+
+def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join facts to a stored dimension: by broadcast if it proves to be small, else by ``salted_join``."""
+    if has_at_most(dimension, MAX_BROADCAST_ROWS):
+        return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, key, how)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of many facts per key to one dimension row per key, which spreads the hot keys.
+
+    A pass over the facts' keys finds the hot ones. Their facts are salted with the number of their
+    input partition, which also separates identical rows and is the same when a task is repeated.
+    Only their dimension rows are copied. Milder skew is left to adaptive execution.
     """
-    key_hash = F.xxhash64(*keys)
-    facts, dimension = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
-    return facts.join(dimension, [*keys, "_key_hash"], how).drop("_key_hash")
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = facts.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+    is_hot = f"xxhash64({key}) in ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false"
+    salted = facts.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
+    copied = dimension.withColumn("_salt", F.expr(f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0)))"))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def as_of_join(

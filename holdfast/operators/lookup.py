@@ -36,7 +36,7 @@ def requested_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row for each request and each customer that it asks for.
+    """One row for each request and each customer that it asks for. The rows should come from storage.
 
     A request for everyone becomes one request for each shard of the table. Both kinds are then
     equi-joins that run in parallel, and every pair they form is a row of the answer.
@@ -47,5 +47,5 @@ def answer_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     )
     sharded = rows.withColumn("_shard", F.pmod(F.hash("customer_id"), F.lit(SHARDS)))
     columns = ["request_id", *rows.columns]
-    by_id = lookup_join(listed, rows, ["customer_id"]).select(*columns)
-    return by_id.unionByName(sharded.join(wanted_shards, "_shard").select(*columns))
+    by_id = lookup_join(listed, rows, "customer_id").select(*columns)
+    return by_id.unionByName(lookup_join(sharded, wanted_shards, "_shard").select(*columns))

@@ -6,17 +6,23 @@ instead, work on every slice separately, and pass only a summary from one slice
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.runtime import materialize
+from holdfast.runtime import collect_if_few, local_rows, materialize
+from holdfast.schemas import BIGINT
 
 SLICE = "_slice"
+
+# The rows of a trailing window that one task sorts together.
 BLOCK_ROWS = 50_000
 
+# More runs than a century of hourly ones makes.
+MAX_RUNS = 1_000_000
+
 Order = Sequence[Column | str]
 
 
@@ -44,6 +50,20 @@ def rows_of_greatest(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(name) == F.lit(greatest_value(rows, name)))
 
 
+def distinct_values(rows: DataFrame, name: str) -> list:
+    """The sorted values of a column that has one value per run, such as the id of a snapshot."""
+    values = collect_if_few(rows.select(name).distinct(), MAX_RUNS)
+    if values is None:
+        raise ValueError(f"{name} has over {MAX_RUNS} values, so it cannot be the id of a run.")
+    return sorted(row[name] for row in values)
+
+
+def last_two_values(rows: DataFrame, name: str) -> tuple[Any, Any]:
+    """The last two of ``distinct_values``, or None twice if there are fewer."""
+    values = distinct_values(rows, name)
+    return (values[-2], values[-1]) if len(values) > 1 else (None, None)
+
+
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Cut rows into ranges of about equal size, numbered along ``order`` in the column ``SLICE``.
 
@@ -52,37 +72,26 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def with_position(
-    rows: DataFrame, order: Order, name: str, within: Sequence[str] = (), size: str | None = None
-) -> DataFrame:
+def with_position(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 0 along ``order``, which must have no ties.
 
-    ``within`` names columns with a handful of values, such as a label; numbering restarts in each
-    of their groups, and the column ``size`` gets the group's number of rows. One count per slice
-    and group is collected.
+    ``within`` names columns with a handful of values and no nulls; numbering restarts in each of
+    their groups. Rows are numbered within their slice and then shifted by the rows of the slices
+    before it, so only one count per slice and group is collected.
     """
+    run = [*within, SLICE]
     stored = materialize(
         in_slices(rows, [*within, *order])
         .sortWithinPartitions(*within, *order)
         .withColumn("_serial", F.monotonically_increasing_id())
     )
-    runs = stored.groupBy(SLICE, *within).agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
-
-    shifts, group_sizes = {}, Counter()
-    for run in sorted(runs.collect(), key=lambda run: run["first"]):
-        shifts.setdefault(run[SLICE], group_sizes.total() - run["first"])
-        group_sizes[tuple(run[column] for column in within)] += run["rows"]
-
-    shift_list = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    placed = stored.withColumn(name, F.expr(f"_serial + array({shift_list})[{SLICE}]"))
-
-    group_start = group_size = F.lit(0).cast("long")
-    for start, count in zip(accumulate(group_sizes.values(), initial=0), group_sizes.values()):
-        reached = F.col(name) >= start
-        group_start = F.when(reached, start).otherwise(group_start)
-        group_size = F.when(reached, count).otherwise(group_size)
-    numbers = {name: F.col(name) - group_start} | ({size: group_size} if size else {})
-    return placed.withColumns(numbers).drop(SLICE, "_serial")
+    shifts, rows_before = [], Counter()
+    for *group, number, first, count in sorted(stored.groupBy(*run).agg(F.min("_serial"), F.count("*")).collect()):
+        shifts.append((*group, number, rows_before[tuple(group)] - first))
+        rows_before[tuple(group)] += count
+    layout = StructType([stored.schema[column] for column in run]).add("_shift", BIGINT)
+    shifted = stored.join(F.broadcast(local_rows(rows.sparkSession, shifts, layout)), run)
+    return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name))
 
 
 def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Order, *names: str) -> DataFrame:
@@ -98,12 +107,11 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Order, *names
         *[F.sum(name).over(_earlier_slices(keys)).alias(f"_before_{name}") for name in names],
         *[F.sum(name).over(Window.partitionBy(*keys)).alias(f"total_{name}") for name in names],
     )
-    so_far = _slice_so_far(keys, order)
-    running = {f"running_{name}": F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}") for name in names}
-    return (
-        sliced.join(carried, [*keys, SLICE])
-        .withColumns(running)
-        .drop(SLICE, *[f"_before_{name}" for name in names])
+    within_slice = sliced.withColumns({f"_own_{name}": F.sum(name).over(_slice_so_far(keys, order)) for name in names})
+    return within_slice.join(carried, [*keys, SLICE]).select(
+        *rows.columns,
+        *[F.expr(f"_own_{name} + coalesce(_before_{name}, 0) as running_{name}") for name in names],
+        *[f"total_{name}" for name in names],
     )
 
 
@@ -115,8 +123,9 @@ def with_running_max(rows: DataFrame, keys: Sequence[str], order: Order, name: s
     sliced = materialize(in_slices(rows, [*keys, *order]))
     per_slice = sliced.groupBy(*keys, SLICE).agg(F.max(name).alias(name))
     carried = per_slice.select(*keys, SLICE, F.max(name).over(_earlier_slices(keys)).alias("_before"))
-    running = F.greatest(F.max(name).over(_slice_so_far(keys, order)), "_before")
-    return sliced.join(carried, [*keys, SLICE]).withColumn(name, running).drop(SLICE, "_before")
+    within_slice = sliced.withColumn(name, F.max(name).over(_slice_so_far(keys, order)))
+    joined = within_slice.join(carried, [*keys, SLICE])
+    return joined.withColumn(name, F.greatest(name, "_before")).select(*rows.columns)
 
 
 def with_lookback(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.dates import parse_timestamp, timestamp_literal
-from holdfast.functions.numbers import total
+from holdfast.functions.numbers import total, without_nan
 from holdfast.runtime import concurrently, union_all
 from holdfast.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_FILE, ENTITIES, types_of
 
@@ -170,6 +170,23 @@ def repeated_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def repeated_transactions(transactions: DataFrame) -> DataFrame:
+    """The transaction ids that came more than once, with the range of their amounts and what they add up to."""
+    identified = transactions.where("transaction_id is not null").withColumn("amount", without_nan("amount"))
+    return (
+        identified.groupBy("transaction_id")
+        .agg(
+            F.expr("count(*) - 1 as extra_rows"),
+            F.expr("min(received_at) as first_received_at"),
+            F.expr("max(received_at) as last_received_at"),
+            F.expr("min(amount) as min_amount"),
+            F.expr("max(amount) as max_amount"),
+            F.expr("coalesce(sum(amount), 0) as counted_amount"),
+        )
+        .where("extra_rows > 0")
+    )
+
+
 def unmatched_activity(customers: DataFrame, transactions: DataFrame, tickets: DataFrame) -> DataFrame:
     """Transactions and tickets per id that belongs to no customer. The null id never does."""
     activity = union_all(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.cleaning import first_customer_rows
+from holdfast.operators.ordering import distinct_values
 from holdfast.operators.quantiles import order_statistics
 from holdfast.runtime import local_rows
 from holdfast.schemas import BOOLEAN, CUSTOMER_ATTRIBUTES, CUSTOMER_FILE, STRING, schema, types_of
@@ -22,11 +23,6 @@ DRIFT_BINS = 10
 _STATE = f"struct({', '.join(CUSTOMER_ATTRIBUTES)})"
 
 
-def snapshot_ids(snapshots: DataFrame) -> list[str]:
-    """The ids of the snapshots, oldest first."""
-    return sorted(row[0] for row in snapshots.select("snapshot_id").distinct().collect())
-
-
 def customer_states(snapshots: DataFrame) -> DataFrame:
     """Each identified customer's first row in each snapshot, with the attributes as the struct ``state``."""
     rows = first_customer_rows(snapshots.where("customer_id is not null"), within=["snapshot_id"])
@@ -38,15 +34,16 @@ def merge_into_master(master: DataFrame, snapshots: DataFrame, latest_id: str) -
 
     The row from the newest snapshot wins, whenever it is merged, so order and repeats don't matter.
     """
-    known = master.selectExpr("customer_id", f"{_STATE} as state", "first_snapshot", "last_snapshot")
-    seen = customer_states(snapshots).selectExpr(
-        "customer_id", "state", "snapshot_id as first_snapshot", "snapshot_id as last_snapshot"
+    known = master.selectExpr("customer_id", f"{_STATE} as state", "first_snapshot", "last_snapshot", "0L as row_no")
+    seen = snapshots.where("customer_id is not null").selectExpr(
+        "customer_id", f"{_STATE} as state", "snapshot_id as first_snapshot", "snapshot_id as last_snapshot", "row_no"
     )
     merged = (
         known.unionByName(seen)
         .groupBy("customer_id")
         .agg(
-            F.expr("max_by(state, last_snapshot) as state"),
+            # ~row_no falls as row_no rises, so within a snapshot the first row wins.
+            F.expr("max_by(state, struct(last_snapshot, ~row_no)) as state"),
             F.expr("min(first_snapshot) as first_snapshot"),
             F.expr("max(last_snapshot) as last_snapshot"),
         )
@@ -57,16 +54,15 @@ def merge_into_master(master: DataFrame, snapshots: DataFrame, latest_id: str) -
 
 def validity_periods(snapshots: DataFrame) -> DataFrame:
     """One row per customer and unbroken run of snapshots in which nothing about them changed."""
-    successors = local_rows(
-        snapshots.sparkSession, pairwise([*snapshot_ids(snapshots), None]), schema(snapshot_id=STRING, next_id=STRING)
-    )
+    ids = distinct_values(snapshots, "snapshot_id")
+    successors = local_rows(snapshots.sparkSession, pairwise([*ids, None]), schema(snapshot_id=STRING, next_id=STRING))
     # A customer has at most one row per snapshot here, so this window is small.
     in_order = Window.partitionBy("customer_id").orderBy("snapshot_id")
     follows = F.lag("next_id").over(in_order) == F.col("snapshot_id")
     unchanged = F.lag("state").over(in_order) == F.col("state")
     periods = (
         customer_states(snapshots)
-        .join(successors, "snapshot_id")
+        .join(F.broadcast(successors), "snapshot_id")
         .withColumn("start", F.when(follows & unchanged, None).otherwise(F.col("snapshot_id")))
         .withColumn("valid_from", F.max("start").over(in_order))
         .groupBy("customer_id", "valid_from")
@@ -95,7 +91,9 @@ def changes_between(snapshots: DataFrame, old_id: str | None, new_id: str | None
     )
 
 
-def population_drift(snapshots: DataFrame, baseline_id: str | None, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
+def population_drift(
+    snapshots: DataFrame, baseline_id: str | None, columns: Sequence[str] = DRIFT_COLUMNS
+) -> DataFrame:
     """The population stability index of each column in each snapshot, against a baseline snapshot.
 
     The bins are the baseline's exact deciles and one more for nulls. Half a row is added to every

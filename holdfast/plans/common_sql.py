@@ -2,7 +2,9 @@
 
 RUN_TIME = "timestamp '2026-01-01 00:00:00'"
 
-ATTRIBUTES = "age, income, account_type, tenure_months, location, has_credit_card, num_products, is_active_member, churn"
+ATTRIBUTES = (
+    "age, income, account_type, tenure_months, location, has_credit_card, num_products, is_active_member, churn"
+)
 
 FIRST_CUSTOMER_ROWS = """
 select * from customer_extract qualify row_number() over (partition by customer_id order by row_no) = 1
@@ -13,7 +15,7 @@ SPEND = "coalesce(sum(amount) filter (not isnan(amount)), 0)"
 
 def readable_time(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return f"case when regexp_full_match({text}, '{pattern}') and {text} > '0001' then try_cast({text} as timestamp) end"
+    return f"if(regexp_full_match({text}, '{pattern}') and {text} > '0001', try_cast({text} as timestamp), null)"
 
 
 def whole_days(start: str, end: str) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import estimates
 from holdfast.operators.cleaning import IMPUTED_COLUMNS
+from holdfast.operators.evaluation import with_labels
 from holdfast.operators.features import customer_totals
-from holdfast.plans.evaluation import labelled_scores
 from holdfast.sources.tables import read_table, read_tables
 
 
@@ -32,7 +32,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the area under the ROC curve of each run and model, without ordering the scores."""
-    return estimates.estimate_auc(labelled_scores(spark, data_dir))
+    return estimates.estimate_auc(with_labels(*read_tables(spark, data_dir, "score_history", "customer_extract")))
 
 
 def approx_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:

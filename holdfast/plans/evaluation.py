@@ -6,36 +6,47 @@ from holdfast.operators import evaluation
 from holdfast.sources.tables import read_tables
 
 
-def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.with_labels(*read_tables(spark, data_dir, "score_history", "customer_extract"))
-
-
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the confusion matrix, accuracy, precision, recall and F1 of each run and model."""
-    return evaluation.confusion_metrics(labelled_scores(spark, data_dir))
+    return evaluation.confusion_metrics(_labelled_scores(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact area under the ROC curve of each run and model."""
-    quality = evaluation.model_quality(labelled_scores(spark, data_dir))
+    quality = evaluation.model_quality(_labelled_scores(spark, data_dir))
     return quality.select("run_id", "model_name", "positives", "negatives", "auc_score")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give recall, false-positive rate and precision at every threshold, for choosing where to act."""
-    return evaluation.curve_points(labelled_scores(spark, data_dir))
+    return evaluation.curve_points(_labelled_scores(spark, data_dir))
+
+
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the probability from which contacting customers gives each run and model its best F1."""
+    return evaluation.thresholds_of_best_f1(_labelled_scores(spark, data_dir))
+
+
+def quality_by_segment(spark: SparkSession, data_dir: str, segment: str = "account_type") -> DataFrame:
+    """Judge each run and model within every value of a customer attribute, to see whom it serves badly."""
+    scored = _labelled_scores(spark, data_dir, segment)
+    return evaluation.model_quality(scored, [*evaluation.RUN_AND_MODEL, segment])
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each run's model with the greatest area under the ROC curve."""
-    return evaluation.best_models(evaluation.model_quality(labelled_scores(spark, data_dir)))
+    return evaluation.best_models(evaluation.model_quality(_labelled_scores(spark, data_dir)))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted with actual churn in ten bands of probability, for each run and model."""
-    return evaluation.calibration(labelled_scores(spark, data_dir))
+    return evaluation.calibration(_labelled_scores(spark, data_dir))
 
 
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many churners a campaign reaches by contacting the riskiest tenths of customers first."""
-    return evaluation.decile_lift(labelled_scores(spark, data_dir))
+    return evaluation.decile_lift(_labelled_scores(spark, data_dir))
+
+
+def _labelled_scores(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    return evaluation.with_labels(*read_tables(spark, data_dir, "score_history", "customer_extract"), attributes)

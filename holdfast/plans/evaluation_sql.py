@@ -3,35 +3,51 @@
 from holdfast.plans.common_sql import FIRST_CUSTOMER_ROWS
 
 _SCORED = f"""
-select run_id, model_name, customer_id, churn_probability as p, churn
+select run_id, model_name, customer_id, churn_probability as p, churn, account_type
 from score_history join ({FIRST_CUSTOMER_ROWS}) using (customer_id)
 where churn_probability between 0 and 1 and churn in (0, 1)
 """
 
-CLASSIFICATION_METRICS = f"""
-select run_id, model_name,
-    count(*) filter (p > 0.5 and churn = 1) as tp,
-    count(*) filter (p > 0.5 and churn = 0) as fp,
-    count(*) filter (p <= 0.5 and churn = 1) as fn,
-    count(*) filter (p <= 0.5 and churn = 0) as tn,
-    (tp + tn) / count(*) as accuracy,
-    coalesce(tp / nullif(tp + fp, 0), 0) as precision_score,
-    coalesce(tp / nullif(tp + fn, 0), 0) as recall_score,
-    coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) as f1_score
-from ({_SCORED}) group by run_id, model_name
-"""
 
-# The rank-sum form of the area, with tied scores sharing their mean rank.
-ROC_AUC = f"""
-with ranked as (
-    select *, rank() over (partition by run_id, model_name order by p)
-        + (count(*) over (partition by run_id, model_name, p) - 1) / 2 as mean_rank
-    from ({_SCORED}))
-select run_id, model_name,
-    count(*) filter (churn = 1) as positives,
-    count(*) filter (churn = 0) as negatives,
-    (sum(mean_rank * churn) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) as auc_score
-from ranked group by run_id, model_name
+def _confusion_metrics(keys: str) -> str:
+    return f"""
+    select {keys},
+        count(*) filter (p > 0.5 and churn = 1) as tp,
+        count(*) filter (p > 0.5 and churn = 0) as fp,
+        count(*) filter (p <= 0.5 and churn = 1) as fn,
+        count(*) filter (p <= 0.5 and churn = 0) as tn,
+        (tp + tn) / count(*) as accuracy,
+        coalesce(tp / nullif(tp + fp, 0), 0) as precision_score,
+        coalesce(tp / nullif(tp + fn, 0), 0) as recall_score,
+        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) as f1_score
+    from ({_SCORED}) group by {keys}
+    """
+
+
+def _area_under_curve(keys: str) -> str:
+    """The rank-sum form of the area, with tied scores sharing their mean rank."""
+    return f"""
+    with ranked as (
+        select *,
+            rank() over (partition by {keys} order by p) + (count(*) over (partition by {keys}, p) - 1) / 2 as mean_rank
+        from ({_SCORED}))
+    select {keys},
+        count(*) filter (churn = 1) as positives,
+        count(*) filter (churn = 0) as negatives,
+        (sum(mean_rank * churn) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) as auc_score
+    from ranked group by {keys}
+    """
+
+
+CLASSIFICATION_METRICS = _confusion_metrics("run_id, model_name")
+
+ROC_AUC = _area_under_curve("run_id, model_name")
+
+QUALITY_BY_ACCOUNT_TYPE = f"""
+select a.* exclude (auc_score), accuracy, precision_score, recall_score, f1_score, auc_score
+from ({_area_under_curve("run_id, model_name, account_type")}) a
+join ({_confusion_metrics("run_id, model_name, account_type")}) c
+    on a.run_id = c.run_id and a.model_name = c.model_name and a.account_type is not distinct from c.account_type
 """
 
 ROC_CURVE = f"""
@@ -47,6 +63,14 @@ select *,
 from points
 """
 
+BEST_THRESHOLDS = f"""
+with rated as (
+    select run_id, model_name, threshold, tp + fp as contacted, precision_score, recall_score,
+        2 * tp / (tp + fp + max(tp) over (partition by run_id, model_name)) as f1_score
+    from ({ROC_CURVE}) where recall_score is not null)
+from rated qualify row_number() over (partition by run_id, model_name order by f1_score desc, threshold desc) = 1
+"""
+
 BEST_MODEL = f"""
 select run_id, model_name, auc_score, accuracy, count(*) over (partition by run_id) as models_compared
 from ({ROC_AUC}) join ({CLASSIFICATION_METRICS}) using (run_id, model_name)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import activity, features
+from holdfast.operators import activity, features, spending
 from holdfast.runtime import materialize
 from holdfast.settings import DEFAULT_RUN_TIME
 from holdfast.sources.extracts import read_extracts
@@ -20,7 +20,7 @@ def transaction_recency(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def transaction_features(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Sum up each customer's transactions: spend, spread, recency, usual type and variety of merchants."""
-    return activity.summarise_transactions(read_table(spark, data_dir, "transaction_extract"), run_time)
+    return spending.summarise_transactions(read_table(spark, data_dir, "transaction_extract"), run_time)
 
 
 def support_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def _parsed_lines(entity: Entity) -> str:
     for number, field in enumerate(entity.file_schema, start=1):
         text = f"fields[{number}]"
         value = {
-            BIGINT: f"case when regexp_full_match({text}, '{WHOLE_NUMBER}') then try_cast({text} as bigint) end",
-            DOUBLE: rf"case when regexp_full_match({text}, '{WHOLE_NUMBER}(\.\d+)?') then try_cast({text} as double) end",
+            BIGINT: f"if(regexp_full_match({text}, '{WHOLE_NUMBER}'), try_cast({text} as bigint), null)",
+            DOUBLE: rf"if(regexp_full_match({text}, '{WHOLE_NUMBER}(\.\d+)?'), try_cast({text} as double), null)",
             TIMESTAMP: readable_time(text),
         }.get(field.dataType, text)
         values.append(f"if(status = 'ok', {value}, null) as {field.name}")

@@ -30,7 +30,7 @@ def standardized_features(
     """Scale every model input to mean 0 and deviation 1, and save the scaler for later scoring."""
     matrix = model_matrix(spark, data_dir, run_time)
     scaler = fit_scaler(matrix)
-    Workspace(spark, output_dir).scalers.save(run_id(run_time), scaler)
+    Workspace(spark, output_dir).scalers.save_scaler(run_id(run_time), scaler)
     return scaler.apply(matrix)
 
 

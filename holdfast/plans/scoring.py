@@ -5,17 +5,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.probabilities import HIGH_RISK, MEDIUM_RISK
+from holdfast.models.logistic import LogisticModel
 from holdfast.models.training import TooFewLabels, empty_without_labels
 from holdfast.operators import risk
-from holdfast.operators.ordering import rows_of_greatest
+from holdfast.operators.ordering import last_two_values, rows_of_greatest
 from holdfast.plans import stages
 from holdfast.plans.training import trained_workspace
 from holdfast.schemas import BIGINT, DOUBLE, INT, SCORES, STRING, schema
-from holdfast.settings import DEFAULT_RUN_TIME, INFERENCE
+from holdfast.settings import DEFAULT_RUN_TIME, INFERENCE, run_id
 from holdfast.sources.tables import read_table, read_tables
 from holdfast.storage.workspace import Workspace
 
 REQUESTED_SCORES = schema(request_id=BIGINT, customer_id=STRING, churn_probability=DOUBLE, prediction=INT)
+REASONS = schema(
+    customer_id=STRING,
+    churn_probability=DOUBLE,
+    reason_rank=INT,
+    feature_name=STRING,
+    feature_value=DOUBLE,
+    contribution=DOUBLE,
+)
 
 
 @empty_without_labels(SCORES)
@@ -41,6 +50,20 @@ def score_requests(
     return stages.score_on_request(workspace, read_table(spark, data_dir, "feature_requests"), run_time)
 
 
+@empty_without_labels(REASONS)
+def churn_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    reasons: int = 3,
+) -> DataFrame:
+    """Name the strongest reasons why the run's saved logistic model expects each customer at risk to leave."""
+    workspace = trained_workspace(spark, data_dir, output_dir, run_time)
+    model = workspace.models.load(run_id(run_time), LogisticModel.name)
+    return model.reasons(workspace.features.history.read(run_id(run_time)), reasons)
+
+
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each scoring run and model: customers scored, high risks, mean probability and invalid rows."""
     return read_table(spark, data_dir, "score_history").groupBy("run_id", "model_name").agg(*risk.score_measures())
@@ -51,6 +74,12 @@ def risk_bands(spark: SparkSession, data_dir: str, medium: float = MEDIUM_RISK,
     return risk.with_risk_levels(_latest_scores(spark, data_dir), medium, high)
 
 
+def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers who moved between risk levels, or stayed, from the previous scoring run to the latest."""
+    scores = read_table(spark, data_dir, "score_history")
+    return risk.level_changes(scores, *last_two_values(scores, "run_id"))
+
+
 def top_risk_customers(spark: SparkSession, data_dir: str, calls: int = risk.CALLS_PER_LOCATION) -> DataFrame:
     """Make the retention call list: each model's riskiest remaining customers in every location."""
     return risk.call_list(_latest_scores(spark, data_dir), read_table(spark, data_dir, "customer_extract"), calls)

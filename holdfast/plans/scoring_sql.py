@@ -23,6 +23,19 @@ select run_id, model_name, customer_id, churn_probability, (p > 0.5)::int as pre
 from ({_LATEST_SCORES})
 """
 
+RISK_MIGRATION = f"""
+with runs as (select run_id, row_number() over (order by run_id desc) as age from score_history group by run_id),
+levels as (
+    select age, model_name, customer_id,
+        case when max(p) > 0.7 then 'High' when max(p) > 0.3 then 'Medium' else 'Low' end as level
+    from ({_SCORES}) join runs using (run_id)
+    where p is not null and customer_id is not null and exists (from runs where age = 2)
+    group by age, model_name, customer_id)
+select model_name, o.level as old_level, n.level as new_level, count(*) as customers
+from (from levels where age = 2) o full join (from levels where age = 1) n using (model_name, customer_id)
+group by all
+"""
+
 TOP_RISK_CUSTOMERS = f"""
 select model_name, location,
     (row_number() over (partition by model_name, location order by p desc, customer_id))::int as risk_rank,

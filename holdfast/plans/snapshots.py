@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import snapshots
-from holdfast.operators.ordering import rows_of_greatest
+from holdfast.operators.ordering import last_two_values, rows_of_greatest
 from holdfast.sources.tables import read_table
 from holdfast.storage.workspace import Workspace
 
@@ -27,9 +27,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which customers were added, removed or changed between the two latest snapshots."""
     rows = read_table(spark, data_dir, "customer_snapshots")
-    ids = snapshots.snapshot_ids(rows)
-    old_id, new_id = ids[-2:] if len(ids) > 1 else (None, None)
-    return snapshots.changes_between(rows, old_id, new_id)
+    return snapshots.changes_between(rows, *last_two_values(rows, "snapshot_id"))
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:

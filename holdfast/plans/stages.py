@@ -98,7 +98,7 @@ def train(workspace: Workspace, run_time: datetime, attempt: Attempt) -> DataFra
     """Fit both models on a run's stored features, save them with the choice of the best, and return their report."""
     spark, features = workspace.spark, workspace.features.history.read(run_id(run_time))
     holdout, feature_rows = concurrently(spark, lambda: hold_out(features), features.count)
-    models = list(fit_models(holdout.train).values())
+    models = fit_models(holdout.train)
     qualities = measure(models, holdout.test)
     best = index_of_best(qualities)
     sizes = (feature_rows, holdout.train_count, holdout.test_count)
@@ -106,11 +106,8 @@ def train(workspace: Workspace, run_time: datetime, attempt: Attempt) -> DataFra
         (model.name, *sizes, *[quality[name] for name in METRICS], index == best)
         for index, (model, quality) in enumerate(zip(models, qualities))
     ]
-    report, _ = concurrently(
-        spark,
-        lambda: workspace.report("models").replace(run_id(run_time), local_rows(spark, lines, MODEL_REPORT)),
-        lambda: workspace.models.save(run_id(run_time), models, models[best]),
-    )
+    workspace.models.save(run_id(run_time), models, models[best])
+    report = workspace.report("models").replace(run_id(run_time), local_rows(spark, lines, MODEL_REPORT))
     attempt.note(
         features_count=len(features.columns),
         training_samples=holdout.train_count + holdout.test_count,
@@ -201,7 +198,11 @@ def summarise_versions(workspace: Workspace, run_time: datetime) -> DataFrame:
     with workspace.log.stage(VERSIONING) as attempt:
         stored, path = _store_report(workspace, "versioning", run_time, version_report(workspace.manifest.read()))
         kept = count_versions(workspace.manifest.trim(), "kept_versions")
-        attempt.note_each(stored.select("flow_id", "current_version", "total_versions").distinct(), report_path=path)
+        if stored.isEmpty():
+            attempt.note(total_versions=0, report_path=path)
+        else:
+            flows = stored.select("flow_id", "current_version", "total_versions").distinct()
+            attempt.note_each(flows, report_path=path)
         return stored.join(kept, "flow_id").select(*stored.columns, "kept_versions")
 
 

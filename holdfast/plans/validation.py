@@ -69,6 +69,11 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_customers(read_table(spark, data_dir, "customer_extract"))
 
 
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transactions that the feed delivered more than once, and that the features therefore overcount."""
+    return quality.repeated_transactions(read_table(spark, data_dir, "transaction_extract"))
+
+
 def quality_rules(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, rules: Sequence[Rule] = EXTRACT_RULES
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from holdfast.plans.common_sql import ATTRIBUTES, RUN_TIME, SPEND, readable_time
 from holdfast.plans.ingestion_sql import DECLARED_HEADERS, SPLIT_LINES, WHOLE_NUMBER
+from holdfast.schemas import DOUBLE, ENTITIES
 
 QUALITY_REPORT = r"""
 with counts as (
@@ -67,21 +68,17 @@ where declared_position is distinct from found_position
 
 CUSTOMER_PREVIEW = "select * from customer_extract order by row_no limit 5"
 
-_NULLS_PER_COLUMN = """
-select '{entity}' as entity, column_name, row_count, null_count, null_count / nullif(row_count, 0) as null_share
-from (
-    unpivot (
-        select count(*) as row_count,
-            count(*) filter (columns(*) is null or (typeof(columns(*)) = 'DOUBLE' and columns(*)::text like '%nan'))
-        from {table})
-    on columns(* exclude (row_count)) into name column_name value null_count)
-"""
-
-MISSING_VALUES = f"""
-{_NULLS_PER_COLUMN.format(entity="customers", table="customer_extract")}
-union all {_NULLS_PER_COLUMN.format(entity="transactions", table="transaction_extract")}
-union all {_NULLS_PER_COLUMN.format(entity="support", table="support_extract")}
-"""
+MISSING_VALUES = " union all ".join(
+    f"""
+    select '{entity.name}' as entity, '{field.name}' as column_name, count(*) as row_count,
+        count(*) - count({field.name}) filter ({f"not isnan({field.name})" if field.dataType == DOUBLE else "true"})
+            as null_count,
+        null_count / nullif(row_count, 0) as null_share
+    from {entity.table}
+    """
+    for entity in ENTITIES
+    for field in entity.extract_schema
+)
 
 DUPLICATE_CUSTOMERS = f"""
 select customer_id, count(*) - 1 as extra_rows, min(row_no) as first_row_no, max(row_no) as last_row_no,
@@ -89,6 +86,14 @@ select customer_id, count(*) - 1 as extra_rows, min(row_no) as first_row_no, max
 from customer_extract group by customer_id having count(*) > 1
 """
 
+DUPLICATE_TRANSACTIONS = f"""
+select transaction_id, count(*) - 1 as extra_rows,
+    min(received_at) as first_received_at, max(received_at) as last_received_at,
+    min(amount) filter (not isnan(amount)) as min_amount, max(amount) filter (not isnan(amount)) as max_amount,
+    {SPEND} as counted_amount
+from transaction_extract where transaction_id is not null group by transaction_id having count(*) > 1
+"""
+
 _RULES = (
     ("customers", "customer_extract", "id_missing", "customer_id is null"),
     ("customers", "customer_extract", "income_negative", "income < 0"),
@@ -101,7 +106,9 @@ _RULES = (
     ("support", "tickets", "date_in_future", f"moment > {RUN_TIME}"),
     ("support", "tickets", "hours_negative", "resolution_time_hours < 0"),
 )
-_RULE_COUNTS = "select '{0}' as entity, '{2}' as rule_name, count(*) as checked_rows, count(*) filter ({3}) as bad_rows from {1}"
+_RULE_COUNTS = """
+select '{0}' as entity, '{2}' as rule_name, count(*) as checked_rows, count(*) filter ({3}) as bad_rows from {1}
+"""
 
 RULE_RESULTS = f"""
 with transactions as (select *, {readable_time("transaction_date")} as moment from transaction_extract),

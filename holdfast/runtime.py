@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def has_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether there are no more than ``limit`` rows. Reading stops as soon as that is known."""
+    return rows.offset(limit).isEmpty()
+
+
+def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
+    """All rows if there are no more than ``limit``, else None."""
+    found = rows.limit(limit + 1).collect()
+    return found if len(found) <= limit else None
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], limit: int = 8) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(limit) as pool:

@@ -11,6 +11,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams hold state for every customer, which is more than an executor's heap should have to keep.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A daily run generates several hundred classes; the default cache of 100 would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression more than doubles the time to build a plan.

@@ -15,7 +15,8 @@ _LOG = """pipeline_runs array<struct<
 _MANIFEST = """versions array<struct<
     version_id: string, timestamp: timestamp_ntz, description: string,
     files: array<struct<type: string, path: string, size: bigint>>>>"""
-_REGISTRY = "features map<string, struct<description: string, type: string>>, version string, created_date timestamp_ntz"
+_REGISTRY = """features map<string, struct<description: string, type: string>>,
+    version string, created_date timestamp_ntz"""
 
 
 def read_log_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:

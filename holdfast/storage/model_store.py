@@ -1,75 +1,49 @@
-"""Saved classifiers. A run's models, their scaler and the choice of the best appear together or not at all."""
+"""Saved models. A run's models, their scaler and the choice of the best appear together or not at all."""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
-
-from holdfast.models.classifiers import MODEL_CLASSES, ChurnModel
-from holdfast.models.scaling import Scale, Scaler
-from holdfast.runtime import concurrently, local_rows
-from holdfast.schemas import DOUBLE, INT, STRING, schema
+from holdfast.filesystem import Location
+from holdfast.models.base import ChurnModel
+from holdfast.models.forest import ForestModel
+from holdfast.models.logistic import LogisticModel
+from holdfast.models.scaling import Scaler
+from holdfast.runtime import concurrently
 from holdfast.storage.tables import Revisions
 
-# One row per model input, in the order of the input vector.
-SCALER = schema(position=INT, feature_name=STRING, mean_value=DOUBLE, std_value=DOUBLE)
-BEST_MODEL = schema(model_name=STRING)
-
-
-def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
-    rows = [(position, *scale) for position, scale in enumerate(scaler.scales)]
-    local_rows(spark, rows, SCALER).write.parquet(path)
-
+MODEL_CLASSES = {kind.name: kind for kind in (LogisticModel, ForestModel)}
 
-def load_scaler(spark: SparkSession, path: str) -> Scaler:
-    return Scaler(tuple(Scale(*scale) for _, *scale in sorted(spark.read.schema(SCALER).parquet(path).collect())))
 
+class ModelStore(Revisions):
+    """One folder for each run: its scaler, its models by name, and an empty file ``best/<name>``."""
 
-class ScalerStore:
-    """Scalers that are saved without a model."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.revisions = Revisions(spark, path)
-
-    def save(self, run_id: str, scaler: Scaler) -> None:
-        with self.revisions.writing("append", run_id) as folder:
-            save_scaler(self.spark, scaler, folder)
-
-    def load(self, run_id: str) -> Scaler:
-        revision = self.revisions.labelled(run_id)
-        if revision is None:
-            raise FileNotFoundError(f"{self.revisions.path} holds no scaler of {run_id}.")
-        return load_scaler(self.spark, revision.folder)
+    def save(self, run_id: str, models: Sequence[ChurnModel], best: ChurnModel) -> None:
+        """Save models that share a scaler, and name the one that scoring is to use."""
+        with self.writing("append", run_id) as folder:
+            saves = [partial(model.save, self.spark, f"{folder}/{model.name}") for model in models]
+            concurrently(self.spark, *saves, partial(best.scaler.save, self.spark, f"{folder}/scaler"))
+            Location(self.spark, f"{folder}/best/{best.name}").touch()
 
+    def load(self, run_id: str | None = None, name: str | None = None) -> ChurnModel:
+        """A saved model with its scaler: by default the best one of the latest run."""
+        folder = self._run_folder(run_id)
+        if name is None:
+            [name] = Location(self.spark, f"{folder}/best").names()
+        return MODEL_CLASSES[name].load(self.spark, f"{folder}/{name}", Scaler.load(self.spark, f"{folder}/scaler"))
 
-class ModelStore:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.revisions = Revisions(spark, path)
+    def save_scaler(self, run_id: str, scaler: Scaler) -> None:
+        """Save a scaler that has no model."""
+        with self.writing("append", run_id) as folder:
+            scaler.save(self.spark, f"{folder}/scaler")
 
-    def save(self, run_id: str, models: Sequence[ChurnModel], best: ChurnModel) -> None:
-        """Save models that share a scaler, and name the one that scoring is to use."""
-        with self.revisions.writing("append", run_id) as folder:
-            concurrently(
-                self.spark,
-                *[partial(model.classifier.save, f"{folder}/{model.name}") for model in models],
-                lambda: save_scaler(self.spark, best.scaler, f"{folder}/scaler"),
-                lambda: local_rows(self.spark, [(best.name,)], BEST_MODEL).write.parquet(f"{folder}/best"),
-            )
+    def load_scaler(self, run_id: str | None = None) -> Scaler:
+        return Scaler.load(self.spark, f"{self._run_folder(run_id)}/scaler")
 
     def run_ids(self) -> list[str]:
-        return sorted({revision.label for revision in self.revisions.published()})
+        return sorted({revision.label for revision in self.published()})
 
-    def load(self, run_id: str | None = None, name: str | None = None) -> ChurnModel:
-        """A saved model with its scaler: by default the best one of the latest run."""
-        revision = self.revisions.labelled(run_id or max(self.run_ids(), default=""))
+    def _run_folder(self, run_id: str | None) -> str:
+        revision = self.labelled(run_id or max(self.run_ids(), default=""))
         if revision is None:
-            raise FileNotFoundError(f"{self.revisions.path} holds no model of {run_id or 'any run'}.")
-        name = name or self.spark.read.schema(BEST_MODEL).parquet(f"{revision.folder}/best").first()[0]
-        scaler, classifier = concurrently(
-            self.spark,
-            lambda: load_scaler(self.spark, f"{revision.folder}/scaler"),
-            lambda: MODEL_CLASSES[name].load(f"{revision.folder}/{name}"),
-        )
-        return ChurnModel(name, scaler, classifier)
+            raise FileNotFoundError(f"{self.path} holds nothing of {run_id or 'any run'}.")
+        return revision.folder

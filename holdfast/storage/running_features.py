@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.activity import (
+from holdfast.operators.spending import (
     add_up_tallies,
     amount_moments,
     habits,
@@ -12,7 +12,6 @@ from holdfast.operators.activity import (
     tally_values,
     transaction_feature_columns,
 )
-from holdfast.runtime import concurrently, materialize
 from holdfast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, schema
 from holdfast.storage.tables import KeyedTable, Table
 
@@ -44,17 +43,16 @@ class RunningFeatures:
         return self.measures.read().select(*transaction_feature_columns(run_time), "last_batch")
 
     def merge(self, transactions: DataFrame, batch_id: int) -> None:
-        """Merge a batch, unless one with this id has been. A merge that broke off can be repeated."""
+        """Merge a batch, unless one with this id has been. A merge that broke off has to be repeated before the next."""
         label = str(batch_id)
         if self.measures.labelled(label):
             return
-        moments, _ = concurrently(
-            transactions.sparkSession,
-            lambda: materialize(amount_moments(transactions).selectExpr("*", f"int({batch_id}) as last_batch")),
-            lambda: self.tallies.append(tally_values(transactions), label),
-        )
-        tallies = add_up_tallies(self.tallies.read().join(moments, "customer_id", "left_semi"))
-        merged = merge_moments(moments, self.measures.read(only=moments), latest=["last_batch"])
-        self.measures.append(merged.join(habits(tallies), "customer_id", "left"), label)
+        tallies = self.tallies.append(tally_values(transactions), label)
+        moments = amount_moments(transactions).selectExpr("*", f"int({batch_id}) as last_batch")
+        if self.measures.exists():
+            customers = transactions.select("customer_id").distinct()
+            tallies = add_up_tallies(self.tallies.read().join(customers, "customer_id", "left_semi"))
+            moments = merge_moments(moments, self.measures.read(only=customers), latest=["last_batch"])
+        self.measures.append(moments.join(habits(tallies), "customer_id", "left"), label)
         self.measures.compact()
         self.tallies.compact(add_up_tallies)

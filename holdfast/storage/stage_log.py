@@ -31,8 +31,8 @@ class Attempt:
         """Add details to the stage's single entry."""
         self.details.update(details)
 
-    def note_each(self, outcomes: DataFrame, order: Sequence[str] = ("flow_id",), **details) -> None:
-        """Log one entry per row instead, along ``order``.
+    def note_each(self, outcomes: DataFrame, order: Sequence[str] = (), **details) -> None:
+        """Log one entry per row instead. If a flow has several rows, ``order`` names the columns that order them.
 
         A row names its ``flow_id`` and may have a ``status``; its other columns are the details.
         """
@@ -41,7 +41,7 @@ class Attempt:
 
 
 class StageLog:
-    """The last entries of every flow. Entries are ordered by ``entry_id``, as clocks can go back."""
+    """The last entries of every flow. Within a flow they are ordered by ``entry_id``, as clocks can go back."""
 
     def __init__(self, spark: SparkSession, path: str, flow_id: int = 1, keep: int = KEPT_ENTRIES):
         self.table = Table(spark, path, STAGE_METRICS)
@@ -81,9 +81,10 @@ class StageLog:
 
     def _entries(self, stage: str, seconds: float, outcomes: DataFrame, order: Sequence[str]) -> DataFrame:
         details = [name for name in outcomes.columns if name not in ("flow_id", "status")]
-        return with_position(outcomes, order, "_position").select(
-            (F.col("_position") + self._next_id()).alias("entry_id"),
-            F.col("flow_id").cast("long"),
+        placed = with_position(outcomes, order, "_position") if order else outcomes.withColumn("_position", F.lit(0))
+        return placed.select(
+            F.expr(f"_position + {self._next_id()}L as entry_id"),
+            F.expr("bigint(flow_id) as flow_id"),
             timestamp_literal(_now()).alias("logged_at"),
             F.lit(stage).alias("stage"),
             F.lit(seconds).alias("duration_seconds"),

@@ -11,7 +11,7 @@ from holdfast.schemas import BIGINT, SCORES, Entity
 from holdfast.storage.customer_master import CustomerMaster
 from holdfast.storage.feature_store import FeatureStore
 from holdfast.storage.manifest import Manifest
-from holdfast.storage.model_store import ModelStore, ScalerStore
+from holdfast.storage.model_store import ModelStore
 from holdfast.storage.stage_log import StageLog
 from holdfast.storage.tables import KeyedTable, PartitionedTable, Table
 
@@ -25,7 +25,7 @@ class Workspace:
         self.flow_id = flow_id
         self.features = FeatureStore(spark, f"{self.root}/feature_store")
         self.models = ModelStore(spark, f"{self.root}/models")
-        self.scalers = ScalerStore(spark, f"{self.root}/scalers")
+        self.scalers = ModelStore(spark, f"{self.root}/scalers")
         self.scores = PartitionedTable(spark, f"{self.root}/scores", "run_id", schema=SCORES)
         self.manifest = Manifest(spark, f"{self.root}/manifest")
         self.log = StageLog(spark, f"{self.root}/log", flow_id)

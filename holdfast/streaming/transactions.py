@@ -27,7 +27,10 @@ def live_landing(feed: DataFrame, workspace: Workspace) -> LiveTable:
         .when(parse_timestamp(F.col("transaction_date")).isNull(), "date_unreadable")
     )
     routed = feed.withColumn("reason", reason).selectExpr(
-        "*", f"if(reason is null, '{LANDED}', '{QUARANTINE}') as destination", "date(received_at) as received_day"
+        "*",
+        f"if(reason is null, '{LANDED}', '{QUARANTINE}') as destination",
+        # The quarantine is not divided by day, which would make a tiny file of every few rows.
+        "if(reason is null, date(received_at), null) as received_day",
     )
     path = workspace.table_path("transaction_feed")
     writer = routed.writeStream.format("parquet").partitionBy("destination", "received_day")
@@ -48,16 +51,18 @@ def live_transaction_features(feed: DataFrame, workspace: Workspace, run_time: d
 
 
 def live_customer_activity(transactions: DataFrame, tickets: DataFrame, workspace: Workspace) -> LiveTable:
+    """Each customer's spend and tickets, whichever of the two feeds runs ahead."""
     return upserted_table(combined_activity(transactions, tickets), workspace, "customer_activity", ["customer_id"])
 
 
 def live_daily_activity(feed: DataFrame, workspace: Workspace) -> LiveTable:
+    """Totals per booking day and type. A late row updates the day that it was booked on."""
     return upserted_table(daily_totals(feed), workspace, "daily_activity", ["booking_day", "transaction_type"])
 
 
 def landing_totals(landed: DataFrame) -> DataFrame:
     """The rows and the amount that each day brought to each destination."""
-    return landed.groupBy("received_day", "destination").agg(
+    return landed.groupBy(F.expr("date(received_at) as received_day"), "destination").agg(
         F.count("*").alias("row_count"), total("amount").alias("total_amount")
     )
 

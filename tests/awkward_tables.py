@@ -93,6 +93,26 @@ def awkward_tables():
     }
 
 
+def learnable_tables():
+    """The awkward tables with 600 more customers, who tend to leave if they are inactive and new."""
+    draw, tables = random.Random(11), awkward_tables()
+    for number in range(600):
+        customer_id, active, tenure = f"L{number:04}", draw.randrange(2), draw.randrange(100)
+        tables["customer_extract"].append(
+            _customer(draw, customer_id)
+            | {
+                "row_no": 10_000 + number,
+                "is_active_member": active,
+                "tenure_months": tenure,
+                "churn": int(2 * active + tenure / 50 + draw.gauss(0, 1) < 1.4),
+            }
+        )
+        tables["transaction_extract"] += [
+            row | {"customer_id": customer_id} for row in draw.sample(tables["transaction_extract"][:500], 2)
+        ]
+    return tables
+
+
 def _hot(draw, choices):
     return choices[1] if draw.random() < 1 / 3 else draw.choice(choices)
 
@@ -133,7 +153,7 @@ def _customers(draw):
 def _snapshots(draw, customers):
     rows, known = [], [row for row in customers if row["customer_id"] != "new"]
     for snapshot_id in ("20251227_020000", "20251228_020000", "20251229_020000", "20251230_020000", "20251231_020000"):
-        changed = [draw.choice([row] * 6 + [row | {"age": None}, _customer(draw, row["customer_id"])]) for row in known]
+        changed = [row | draw.choice([{}] * 6 + [{"age": None}, _customer(draw, row["customer_id"])]) for row in known]
         present = [row | {"snapshot_id": snapshot_id} for row in changed if draw.random() < 0.8]
         rows += _numbered(draw, present) if snapshot_id.startswith("20251228") else present
     return rows + [{"snapshot_id": "20251229_020000", "row_no": 0, "customer_id": "debtor", "income": -5}]
@@ -255,7 +275,7 @@ def _entries(draw):
 
 def _paths():
     names = ["a.csv", "b.csv", "é.csv", ".csv", "z.CSV", "z.csv.tmp", "z.csv\n", "old/z.csv"]
-    folders = ["data/raw/customers", "data/raw/transactions", "data/raw/support", "data/raw/other", "x/data/raw/support"]
+    folders = [*[f"data/raw/{entity.name}" for entity in ENTITIES], "data/raw/other", "x/data/raw/support"]
     return [f"{folder}/{name}" for folder in folders for name in names]
 
 

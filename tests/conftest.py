@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from holdfast.session import build_session
-from tests.awkward_tables import awkward_tables
+from holdfast.storage.workspace import Workspace
+from tests.awkward_tables import awkward_tables, learnable_tables
 from tests.support import write_tables
 
 
@@ -17,16 +19,34 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             # The tests run many short jobs, which the quick compiler alone serves best.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("FATAL")
     return session
 
 
+@pytest.fixture(scope="session")
+def spread(spark):
+    """A session that treats tiny tables as large ones: spread over partitions, and never broadcast unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def pool():
+    """Threads for independent jobs. On small tables a job mostly plans, which keeps only one core busy."""
+    with ThreadPoolExecutor(min(6, os.cpu_count())) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables of about two thousand customers."""
@@ -39,26 +59,15 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables())
 
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Treat tiny tables as large ones are treated: spread over partitions, and never broadcast."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+def workspace(spark, tmp_path):
+    return Workspace(spark, str(tmp_path / "workspace"))

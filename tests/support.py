@@ -4,18 +4,25 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy
 import pyarrow
 import pyarrow.parquet
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.runtime import local_rows
-from holdfast.schemas import INPUT_TABLES
+from holdfast.schemas import INPUT_TABLES, schema
 
 
 def table(spark, name, records):
     """An input table from dicts; a column that a dict lacks is null."""
-    schema = INPUT_TABLES[name]
-    return local_rows(spark, [[record.get(column) for column in schema.names] for record in records], schema)
+    layout = INPUT_TABLES[name]
+    return local_rows(spark, [[record.get(column) for column in layout.names] for record in records], layout)
+
+
+def frame(spark, rows, **columns):
+    """A DataFrame from tuples, with the given column types."""
+    return local_rows(spark, rows, schema(**columns))
 
 
 def write_file(path, name, records):
@@ -55,6 +62,22 @@ def values(rows, *columns):
     return sorted((tuple(row) for row in rows.select(*columns or rows.columns).collect()), key=_sort_key)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(rows):
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def pairwise_auc(probabilities, labels):
+    """The area under the ROC curve by its definition, from all pairs of a churner and another customer."""
+    probabilities, labels = numpy.asarray(probabilities), numpy.asarray(labels)
+    gaps = probabilities[labels == 1][:, None] - probabilities[labels == 0]
+    return (numpy.sign(gaps).mean() + 1) / 2 if gaps.size else None
+
+
 def assert_matches_sql(rows, sql, data_dir):
     assert_same_table(rows.toArrow(), run_sql(sql, data_dir))
 
