@@ -7,11 +7,12 @@ the lines wherever they lie.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_fields import field_text, split_line, typed_value
 from holdfast.functions.dates import timestamp_literal
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.quality import NEGATIVE_INCOME, WRONG_TYPE
 from holdfast.runtime import materialize, union_all
 from holdfast.schemas import BIGINT, CUSTOMERS, ENTITIES, Entity
@@ -27,7 +28,7 @@ _IS_RECORD = "line_no > 1 and line != ''"
 
 
 def files_with_declared_header(lines: DataFrame) -> DataFrame:
-    """The files whose first line is their entity's header, stored so that Spark knows how few they are."""
+    """The files whose first line is their entity's header, as a stored table."""
     declared = " or ".join(f"entity = '{entity.name}' and line = '{entity.header}'" for entity in ENTITIES)
     return materialize(lines.where(f"line_no = 1 and ({declared})").select(*FILE))
 
@@ -41,7 +42,8 @@ def parse_lines(lines: DataFrame, entity: Entity, good_files: DataFrame, other_f
     """
     names = entity.file_schema.names
     of_entity = f"entity = '{entity.name}'"
-    records = lines.where(f"{of_entity} and {_IS_RECORD}").join(
+    records = lookup_join(
+        lines.where(f"{of_entity} and {_IS_RECORD}"),
         good_files.where(of_entity).selectExpr("delivery_id", "true as has_header"),
         "delivery_id",
         "left" if other_files else "inner",
@@ -113,15 +115,21 @@ def delivery_outcomes(files: DataFrame) -> DataFrame:
 
 
 def delivery_versions(files: DataFrame, folders: Mapping[str, str], flow_id: int, run_time: datetime) -> DataFrame:
-    """A version for each complete delivery, naming where below each entity's folder its rows have landed."""
-    named_files = [
-        F.struct(
-            F.lit(name).alias("type"),
-            F.concat(F.lit(f"{folder}/delivery_id="), "delivery_id", F.lit(f"/destination={LANDED}")).alias("path"),
-            F.expr(f"max(if(entity = '{name}', size, null)) as size"),
+    """A version for each complete delivery, from its counted files.
+
+    It gives each file's size as delivered, and where below the entity's folder its rows have
+    landed. A file of which no row landed has no path.
+    """
+
+    def described(entity: str, folder: str) -> Column:
+        path = F.concat(F.lit(f"{folder}/delivery_id="), "delivery_id", F.lit(f"/destination={LANDED}"))
+        return F.struct(
+            F.lit(entity).alias("type"),
+            F.when(F.expr(f"any(entity = '{entity}' and landed_rows > 0)"), path).alias("path"),
+            F.expr(f"max(if(entity = '{entity}', size, null)) as size"),
         )
-        for name, folder in folders.items()
-    ]
+
+    named_files = [described(entity, folder) for entity, folder in folders.items()]
     complete = files.where("versioned").groupBy("delivery_id").agg(F.array(*named_files).alias("files"))
     return complete.select(
         F.lit(flow_id).cast("long").alias("flow_id"),
@@ -173,7 +181,7 @@ def check_customer_files(lines: DataFrame) -> DataFrame:
         )
     )
     values = (
-        lines.join(layouts, "delivery_id", "left")
+        lookup_join(lines, layouts, "delivery_id", "left")
         .withColumn("fields", split_line(F.col("line")))
         .withColumn("record", F.expr(f"if({_IS_RECORD} and array_size(fields) = width, fields, null)"))
         .withColumns({f"text_{name}": field_text(F.get("record", f"{name}_index")) for name in WHOLE_NUMBER_COLUMNS})

@@ -65,11 +65,8 @@ def ingest_deliveries(
 
         landed = dict(concurrently(spark, *[partial(land, entity) for entity in ENTITIES]))
         folders = {entity.name: workspace.deliveries(entity).published()[-1].folder for entity in ENTITIES}
-        files, _ = concurrently(
-            spark,
-            lambda: materialize(deliveries.with_line_counts(outcomes, landed)),
-            lambda: workspace.manifest.add(deliveries.delivery_versions(outcomes, folders, workspace.flow_id, run_time)),
-        )
+        files = materialize(deliveries.with_line_counts(outcomes, landed))
+        workspace.manifest.add(deliveries.delivery_versions(files, folders, workspace.flow_id, run_time))
         per_delivery = deliveries.delivery_outcomes(files).withColumn("flow_id", F.lit(workspace.flow_id))
         attempt.note_each(per_delivery, order=["delivery_id"])
         return files.select("delivery_id", "entity", "status", "landed_rows", "rejected_rows", "versioned")
