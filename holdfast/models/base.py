@@ -16,7 +16,7 @@ INPUTS = "_inputs"
 LABEL = "churn"
 
 # Fitting makes many passes, and a task with more rows than this may not stay in memory between them.
-MAX_TASK_ROWS = 500_000
+MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)

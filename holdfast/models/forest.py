@@ -66,5 +66,7 @@ def fit_forest(examples: Examples, shape: ForestShape = DEFAULT_SHAPE) -> Forest
         minInstancesPerNode=shape.min_leaf_size,
         featureSubsetStrategy="sqrt",
         seed=SEED,
+        # Each row remembers its node in every tree, instead of descending from the root for each level.
+        cacheNodeIds=True,
     )
     return ForestModel(examples.scaler, estimator.fit(examples.vectors(MIN_TASK_ROWS)))

@@ -36,26 +36,28 @@ class FeatureSet:
 def build_features(
     customers: DataFrame, transactions: DataFrame, tickets: DataFrame, run_time: datetime
 ) -> FeatureSet:
-    """Build one row of features per customer from the three extracts.
+    """Build one row of features per customer from the three extracts."""
+    return combine_features(customers, summarise_transactions(transactions, run_time), summarise_tickets(tickets))
 
-    All three sides are reduced to one row per customer before they meet, so the joins have no hot
-    key and reuse the partitioning. The joined rows are stored once, because the high-value cutoff
-    depends on all of them and the transactions should not be read again for it.
-    """
-    spark = customers.sparkSession
 
-    def join_activity() -> DataFrame:
-        return materialize(
-            first_customer_rows(customers)
-            .join(summarise_transactions(transactions, run_time), "customer_id", "left")
-            .join(summarise_tickets(tickets), "customer_id", "left")
-            .fillna(0, ZERO_WHEN_ABSENT)
-            .select(*CUSTOMER_COLUMNS, *ACTIVITY_COLUMNS)
-        )
+def combine_features(customers: DataFrame, spending: DataFrame, support: DataFrame) -> FeatureSet:
+    """Build the features from the customers file and the per-customer summaries of transactions and tickets.
 
-    joined, cleaning = concurrently(spark, join_activity, lambda: fit_cleaning(customers))
+    All three sides have one row per customer when they meet, so the joins have no hot key and
+    reuse the partitioning. The joined rows are stored once, because the high-value cutoff depends
+    on all of them and the transactions should not be read again for it.
+    """
+    spark = customers.sparkSession
+    with_activity = (
+        first_customer_rows(customers)
+        .join(spending, "customer_id", "left")
+        .join(support, "customer_id", "left")
+        .fillna(0, ZERO_WHEN_ABSENT)
+        .select(*CUSTOMER_COLUMNS, *ACTIVITY_COLUMNS)
+    )
+    joined, cleaning = concurrently(spark, lambda: materialize(with_activity), lambda: fit_cleaning(customers))
     cleaned, cutoff = concurrently(spark, lambda: apply_cleaning(joined, cleaning), lambda: high_value_cutoff(joined))
-    return FeatureSet(_with_derived(cleaned, cutoff).select(*FEATURE_TABLE.names), cleaning, cutoff)
+    return FeatureSet(_with_flags(_with_ratios(cleaned), cutoff).select(*FEATURE_TABLE.names), cleaning, cutoff)
 
 
 def features_for(customers: DataFrame, fitted: FeatureSet) -> DataFrame:
@@ -65,7 +67,7 @@ def features_for(customers: DataFrame, fitted: FeatureSet) -> DataFrame:
     """
     activity = fitted.rows.select("customer_id", *ACTIVITY_COLUMNS)
     joined = lookup_join(customers, activity, "customer_id", "left").fillna(0, ZERO_WHEN_ABSENT)
-    return _with_derived(apply_cleaning(joined, fitted.cleaning), fitted.high_value_cutoff)
+    return _with_flags(_with_ratios(apply_cleaning(joined, fitted.cleaning)), fitted.high_value_cutoff)
 
 
 def high_value_cutoff(customers: DataFrame) -> float | None:
@@ -80,17 +82,14 @@ def customer_totals(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     return totals.withColumn("total_amount", in_cents("total_amount"))
 
 
-def _with_derived(rows: DataFrame, cutoff: float | None) -> DataFrame:
-    return rows.withColumns(
-        {
-            "income_per_product": F.expr("try_divide(income, num_products + 1D)"),
-            "amount_per_transaction": F.expr("try_divide(total_amount, transaction_count + 1D)"),
-            "tickets_per_tenure": F.expr("try_divide(total_tickets, tenure_months + 1D)"),
-            "is_high_value": flag(in_cents("total_amount") > F.lit(cutoff)),
-            "is_recent_customer": flag(F.col("tenure_months") < RECENT_CUSTOMER_MONTHS),
-            "has_complaints": flag(F.col("total_tickets") > 0),
-        }
+def segment_features(customers: DataFrame, transactions: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Just the features that ``segment_churn`` needs, for which nothing of the transactions but amounts is read."""
+    with_totals = with_spend(first_customer_rows(customers), transactions)
+    joined = with_totals.join(summarise_tickets(tickets), "customer_id", "left")
+    stored = materialize(
+        joined.select("account_type", "location", "tenure_months", "churn", "total_amount", "total_tickets")
     )
+    return _with_flags(stored, high_value_cutoff(stored))
 
 
 def segment_churn(features: DataFrame) -> DataFrame:
@@ -123,3 +122,22 @@ def registry_coverage(features: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("feature_name").isin(*MODEL_FEATURES).alias("used_by_model"),
         "null_count",
     )
+
+
+def _with_ratios(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        "try_divide(income, num_products + 1D) as income_per_product",
+        "try_divide(total_amount, transaction_count + 1D) as amount_per_transaction",
+        "try_divide(total_tickets, tenure_months + 1D) as tickets_per_tenure",
+    )
+
+
+def _with_flags(rows: DataFrame, cutoff: float | None) -> DataFrame:
+    return rows.withColumns(
+        {
+            "is_high_value": flag(in_cents("total_amount") > F.lit(cutoff)),
+            "is_recent_customer": flag(F.col("tenure_months") < RECENT_CUSTOMER_MONTHS),
+            "has_complaints": flag(F.col("total_tickets") > 0),
+        }
+    )

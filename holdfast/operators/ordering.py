@@ -17,8 +17,8 @@ from holdfast.schemas import BIGINT
 
 SLICE = "_slice"
 
-# The rows of a trailing window that one task sorts together.
-BLOCK_ROWS = 50_000
+# The most rows of one group that a window sorts together.
+BLOCK_ROWS = 10_000
 
 # More runs than a century of hourly ones makes.
 MAX_RUNS = 1_000_000
@@ -107,24 +107,29 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Order, *names
         *[F.sum(name).over(_earlier_slices(keys)).alias(f"_before_{name}") for name in names],
         *[F.sum(name).over(Window.partitionBy(*keys)).alias(f"total_{name}") for name in names],
     )
-    within_slice = sliced.withColumns({f"_own_{name}": F.sum(name).over(_slice_so_far(keys, order)) for name in names})
-    return within_slice.join(carried, [*keys, SLICE]).select(
+    so_far = _so_far([*keys, SLICE], order)
+    within_slice = sliced.withColumns({f"_own_{name}": F.sum(name).over(so_far) for name in names})
+    return _join_per_slice(within_slice, carried, keys).select(
         *rows.columns,
         *[F.expr(f"_own_{name} + coalesce(_before_{name}, 0) as running_{name}") for name in names],
         *[f"total_{name}" for name in names],
     )
 
 
-def with_running_max(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Replace a column by its greatest value from the start of the group up to the row.
 
     Keys must not be null, and ``order`` must have no ties within a group.
     """
+    if _groups_fit(rows, keys, block_rows):
+        return rows.withColumn(name, F.max(name).over(_so_far(keys, order)))
     sliced = materialize(in_slices(rows, [*keys, *order]))
     per_slice = sliced.groupBy(*keys, SLICE).agg(F.max(name).alias(name))
     carried = per_slice.select(*keys, SLICE, F.max(name).over(_earlier_slices(keys)).alias("_before"))
-    within_slice = sliced.withColumn(name, F.max(name).over(_slice_so_far(keys, order)))
-    joined = within_slice.join(carried, [*keys, SLICE])
+    within_slice = sliced.withColumn(name, F.max(name).over(_so_far([*keys, SLICE], order)))
+    joined = _join_per_slice(within_slice, carried, keys)
     return joined.withColumn(name, F.greatest(name, "_before")).select(*rows.columns)
 
 
@@ -138,9 +143,11 @@ def with_lookback(
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back within their group.
 
-    ``columns`` receives the ordered window. The sorted rows are cut into blocks of ``block_rows``,
-    and each block is sent together with a copy of the ``reach`` rows before it.
+    ``columns`` receives the ordered window. If a group has more than ``block_rows``, the sorted rows
+    are cut into blocks of that size, and each is sent together with a copy of the ``reach`` rows before it.
     """
+    if _groups_fit(rows, keys, block_rows):
+        return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
     placed = with_position(rows, [*keys, *order], "_position")
     own_block = f"_position div {block_rows}"
     last_block = f"(_position + {reach}) div {block_rows}"
@@ -149,9 +156,19 @@ def with_lookback(
     return copies.withColumns(dict(columns(window))).where(f"_block = {own_block}").drop("_block", "_position")
 
 
+def _groups_fit(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether every group is small enough for a plain window. Asking reads only the keys, and can save a sort."""
+    return rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
+
+
+def _join_per_slice(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows that are partitioned by slice to their slice's summary, without moving or sorting them again."""
+    return rows.join(summaries.hint("shuffle_hash"), [*keys, SLICE])
+
+
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_so_far(keys: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -41,6 +41,6 @@ def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("cutoff", cutoff).where("total_amount > cutoff")
 
 
-def churn_by_segment(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare churn rate and spend across account types, locations and the three flags."""
-    return features.segment_churn(feature_table(spark, data_dir, run_time))
+    return features.segment_churn(features.segment_features(*read_extracts(spark, data_dir)))

@@ -43,7 +43,7 @@ class RunningFeatures:
         return self.measures.read().select(*transaction_feature_columns(run_time), "last_batch")
 
     def merge(self, transactions: DataFrame, batch_id: int) -> None:
-        """Merge a batch, unless one with this id has been. A merge that broke off has to be repeated before the next."""
+        """Merge a batch, unless one with this id has been. A merge that broke off must be repeated before the next."""
         label = str(batch_id)
         if self.measures.labelled(label):
             return

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import joins, ordering
 from holdfast.operators.quantiles import exact_quantiles
+from holdfast.plans import monitoring, monitoring_sql
 from holdfast.schemas import BIGINT, DOUBLE
-from tests.awkward_tables import NAN
-from tests.support import frame, largest_partition_share, physical_plan, values
+from tests.awkward_tables import NAN, awkward_tables
+from tests.support import assert_matches_sql, frame, largest_partition_share, physical_plan, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -51,16 +52,17 @@ def test_running_sums(rows, groups):
     assert values(ordering.with_running_sums(rows, ["key"], ["step"], "amount")) == expected
 
 
-def test_running_max(rows, groups):
+@pytest.mark.parametrize("block_rows", [50, 1000])
+def test_running_max(rows, groups, block_rows):
     expected = [
         (key, step, greatest)
         for group in groups
         for (key, step, _), greatest in zip(group, accumulate((amount for _, _, amount in group), max))
     ]
-    assert values(ordering.with_running_max(rows, ["key"], ["step"], "amount")) == expected
+    assert values(ordering.with_running_max(rows, ["key"], ["step"], "amount", block_rows)) == expected
 
 
-@pytest.mark.parametrize("block_rows", [3, 50])
+@pytest.mark.parametrize("block_rows", [3, 50, 1000])
 def test_lookback_reaches_across_blocks(rows, groups, block_rows):
     def trailing_sum(window):
         return {"trailing": F.sum("amount").over(window.rowsBetween(-5, 0))}
@@ -89,6 +91,22 @@ def test_as_of_join_takes_the_latest_state_at_or_before_each_event(spread, items
     assert values(joined, "event_id", "state_id") == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (monitoring.health_timeline, monitoring_sql.HEALTH_TIMELINE),
+        (monitoring.training_lineage, monitoring_sql.TRAINING_LINEAGE),
+    ],
+    ids=["health_timeline", "training_lineage"],
+)
+def test_a_flow_too_long_for_one_window(spread, tmp_path, job, sql):
+    tables = awkward_tables()
+    entries = random.Random(4).choices(tables["stage_metrics"], k=4 * ordering.BLOCK_ROWS)
+    tables["stage_metrics"] += [entry | {"entry_id": 10**7 + n, "flow_id": 2} for n, entry in enumerate(entries)]
+    data_dir = write_tables(tmp_path, **tables)
+    assert_matches_sql(job(spread, data_dir), sql, data_dir)
+
+
 def test_first_rows_are_chosen_before_the_shuffle(rows):
     plan = physical_plan(ordering.first_rows(rows, ["key"], ["step"], 10))
     assert "Partial" in plan[plan.index("Exchange") :]
