@@ -7,7 +7,8 @@ class Location:
     """A path on HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._java = spark._jvm
+        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @classmethod
@@ -25,9 +26,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The names of the files and folders in this folder; none if it doesn't exist."""
-        if not self.exists():
+        statuses = self._system.listStatus(self._path) if self.exists() else []
+        if not statuses:
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # Fetching the paths as the text {folder/a,folder/b} takes one call to the JVM, not several for each.
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -31,9 +31,14 @@ def publish_feature_table(
 def feature_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Store the features, then serve them for each requested list of customers; an empty list means everyone."""
-    stored = publish_feature_table(spark, data_dir, output_dir, run_time)
-    return answer_requests(stored, read_table(spark, data_dir, "feature_requests"))
+    """Serve the stored features for each requested list of customers; an empty list means everyone.
+
+    If the store is still empty, this run's features are published first.
+    """
+    workspace = Workspace(spark, output_dir)
+    if not workspace.features.table.exists():
+        stages.publish_features(workspace, read_extracts(spark, data_dir), run_time)
+    return answer_requests(workspace.features.get(), read_table(spark, data_dir, "feature_requests"))
 
 
 def feature_registry_coverage(

@@ -12,7 +12,7 @@ from holdfast.runtime import concurrently, materialize, union_all
 from holdfast.schemas import CUSTOMERS, ENTITIES, SUPPORT, TRANSACTIONS, Entity
 from holdfast.settings import DEFAULT_RUN_TIME, INGESTION, run_id
 from holdfast.sources.extracts import folder_source
-from holdfast.sources.text_files import read_lines
+from holdfast.sources.text_files import MALFORMED_LINE, read_lines
 from holdfast.storage.workspace import Workspace
 
 
@@ -24,7 +24,7 @@ def ingest_extracts(
     version = stages.ingest(workspace, folder_source(spark, data_dir), run_time)
 
     def profile(entity: Entity) -> DataFrame:
-        rows = workspace.snapshots(entity).read(run_id(run_time))
+        rows = workspace.snapshots(entity).read(run_id(run_time)).drop(MALFORMED_LINE)
         nulls = " + ".join(f"int(`{name}` is null)" for name in rows.columns)
         return rows.selectExpr(
             f"'{entity.name}' as type",
@@ -55,7 +55,7 @@ def ingest_deliveries(
     without the declared header, and only a complete one gets a version.
     """
     workspace, lines = Workspace(spark, output_dir), read_lines(spark, data_dir)
-    with workspace.log.stage(INGESTION) as attempt:
+    with workspace.log.stage(INGESTION, run_time) as attempt:
         outcomes = materialize(deliveries.file_outcomes(lines))
         good_files = outcomes.where(F.col("status") == deliveries.LANDED)
 

@@ -8,11 +8,14 @@ from holdfast.functions.probabilities import HIGH_RISK, MEDIUM_RISK
 from holdfast.models.logistic import LogisticModel
 from holdfast.models.training import TooFewLabels, empty_without_labels
 from holdfast.operators import risk
+from holdfast.operators.lookup import answer_requests, requested_rows
 from holdfast.operators.ordering import last_two_values, rows_of_greatest
 from holdfast.plans import stages
-from holdfast.plans.training import trained_workspace
+from holdfast.plans.training import latest_trained_run
+from holdfast.runtime import materialize
 from holdfast.schemas import BIGINT, DOUBLE, INT, SCORES, STRING, schema
 from holdfast.settings import DEFAULT_RUN_TIME, INFERENCE, run_id
+from holdfast.sources.extracts import read_extracts
 from holdfast.sources.tables import read_table, read_tables
 from holdfast.storage.workspace import Workspace
 
@@ -33,11 +36,12 @@ def run_inference(
 ) -> DataFrame:
     """Score every customer with the run's saved best model, training it first if need be, and store the scores."""
     workspace = Workspace(spark, output_dir)
-    try:
-        trained_workspace(spark, data_dir, workspace.root, run_time)
-    except TooFewLabels:
-        workspace.log.record_failure(INFERENCE, "Nobody was scored, as no model could be trained.")
-        raise
+    if run_id(run_time) not in workspace.models.run_ids():
+        try:
+            stages.prepare_and_train(workspace, read_extracts(spark, data_dir), run_time)
+        except TooFewLabels as reason:
+            with workspace.log.stage(INFERENCE, run_time):
+                raise TooFewLabels(f"Nobody was scored. {reason}") from reason
     return stages.infer(workspace, run_time)
 
 
@@ -45,9 +49,15 @@ def run_inference(
 def score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Score the customers of each request from the stored features and model; an empty list means everyone."""
-    workspace = trained_workspace(spark, data_dir, output_dir, run_time)
-    return stages.score_on_request(workspace, read_table(spark, data_dir, "feature_requests"), run_time)
+    """Score the customers of each request from the latest stored features and model; an empty list means everyone.
+
+    A customer is scored once, however many requests name them.
+    """
+    workspace, requests = Workspace(spark, output_dir), read_table(spark, data_dir, "feature_requests")
+    trained_run = latest_trained_run(workspace, data_dir, run_time)
+    wanted = requested_rows(workspace.features.history.read(trained_run), requests)
+    scores = workspace.models.load(trained_run).score(wanted).select("customer_id", "churn_probability", "prediction")
+    return workspace.table("requested_scores", REQUESTED_SCORES).append(answer_requests(materialize(scores), requests))
 
 
 @empty_without_labels(REASONS)
@@ -58,10 +68,11 @@ def churn_reasons(
     run_time: datetime = DEFAULT_RUN_TIME,
     reasons: int = 3,
 ) -> DataFrame:
-    """Name the strongest reasons why the run's saved logistic model expects each customer at risk to leave."""
-    workspace = trained_workspace(spark, data_dir, output_dir, run_time)
-    model = workspace.models.load(run_id(run_time), LogisticModel.name)
-    return model.reasons(workspace.features.history.read(run_id(run_time)), reasons)
+    """Name the strongest reasons why the latest saved logistic model expects each customer at risk to leave."""
+    workspace = Workspace(spark, output_dir)
+    trained_run = latest_trained_run(workspace, data_dir, run_time)
+    model = workspace.models.load(trained_run, LogisticModel.name)
+    return model.reasons(workspace.features.history.read(trained_run), reasons)
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

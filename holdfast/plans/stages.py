@@ -15,11 +15,10 @@ from holdfast.models.training import fit_models, hold_out, index_of_best, measur
 from holdfast.operators.evaluation import METRICS
 from holdfast.operators.features import build_features
 from holdfast.operators.health import WARNING, latest_models, stage_report, with_health
-from holdfast.operators.lookup import answer_requests, requested_rows
 from holdfast.operators.quality import GATE_RULES, Rule, check_customers
 from holdfast.operators.risk import score_measures
 from holdfast.operators.versions import DAILY_DESCRIPTION, count_versions, current_versions, version_report
-from holdfast.runtime import concurrently, local_rows, materialize
+from holdfast.runtime import concurrently, local_rows
 from holdfast.schemas import BIGINT, BOOLEAN, DOUBLE, ENTITIES, SCORES, STRING, schema
 from holdfast.settings import INFERENCE, INGESTION, MONITORING, REPORTING, TRAINING, VERSIONING, run_id, version_id
 from holdfast.sources.extracts import Source
@@ -55,7 +54,7 @@ def ingest(workspace: Workspace, source: Source, run_time: datetime) -> DataFram
     never replaced, so another attempt goes on where the last one ended.
     """
     snapshot_id = run_id(run_time)
-    with workspace.log.stage(INGESTION) as attempt:
+    with workspace.log.stage(INGESTION, run_time) as attempt:
         files = []
         for entity in ENTITIES:
             snapshots = workspace.snapshots(entity)
@@ -120,14 +119,14 @@ def train(workspace: Workspace, run_time: datetime, attempt: Attempt) -> DataFra
 
 def prepare_and_train(workspace: Workspace, extracts: Sequence[DataFrame], run_time: datetime) -> DataFrame:
     """Publish the features and train on them, as one logged stage."""
-    with workspace.log.stage(TRAINING) as attempt:
+    with workspace.log.stage(TRAINING, run_time) as attempt:
         publish_features(workspace, extracts, run_time)
         return train(workspace, run_time, attempt)
 
 
 def infer(workspace: Workspace, run_time: datetime) -> DataFrame:
     """Score a run's stored features with its saved best model; store and return the scores."""
-    with workspace.log.stage(INFERENCE) as attempt:
+    with workspace.log.stage(INFERENCE, run_time) as attempt:
         model = workspace.models.load(run_id(run_time))
         scored = model.score(workspace.features.history.read(run_id(run_time)))
         scores = scored.withColumn("model_name", F.lit(model.name)).select(*SCORES.names)
@@ -139,14 +138,6 @@ def infer(workspace: Workspace, run_time: datetime) -> DataFrame:
         return stored
 
 
-def score_on_request(workspace: Workspace, requests: DataFrame, run_time: datetime) -> DataFrame:
-    """Answer requests for scores from a run's stored features and model. A customer is scored once for all."""
-    model = workspace.models.load(run_id(run_time))
-    wanted = requested_rows(workspace.features.history.read(run_id(run_time)), requests)
-    scores = materialize(model.score(wanted).select("customer_id", "churn_probability", "prediction"))
-    return workspace.table("requested_scores").append(answer_requests(scores, requests))
-
-
 def summarise_run(
     workspace: Workspace,
     flows: DataFrame,
@@ -156,7 +147,7 @@ def summarise_run(
     run_time: datetime,
 ) -> DataFrame:
     """Store and return each flow's current version, best model, registry figures and health."""
-    with workspace.log.stage(REPORTING) as attempt:
+    with workspace.log.stage(REPORTING, run_time) as attempt:
         feature_count, registry_version = registry.agg(F.count("*"), F.max("registry_version")).first()
         summary = (
             with_health(flows, entries)
@@ -183,7 +174,7 @@ def summarise_run(
 
 def summarise_health(workspace: Workspace, flows: DataFrame, entries: DataFrame, run_time: datetime) -> DataFrame:
     """Store and return the flows' health per stage, and store one alert for each flow in poor health."""
-    with workspace.log.stage(MONITORING) as attempt:
+    with workspace.log.stage(MONITORING, run_time) as attempt:
         stored, path = _store_report(workspace, "monitoring", run_time, stage_report(flows, entries))
         health = stored.select("flow_id", "health_status", "success_rate").distinct()
         alerts, alerts_path = _store_report(workspace, "alerts", run_time, health.where(f"health_status = '{WARNING}'"))
@@ -195,7 +186,7 @@ def summarise_health(workspace: Workspace, flows: DataFrame, entries: DataFrame,
 
 def summarise_versions(workspace: Workspace, run_time: datetime) -> DataFrame:
     """Store the report on each flow's latest versions, then trim the manifest; return the report with what is kept."""
-    with workspace.log.stage(VERSIONING) as attempt:
+    with workspace.log.stage(VERSIONING, run_time) as attempt:
         stored, path = _store_report(workspace, "versioning", run_time, version_report(workspace.manifest.read()))
         kept = count_versions(workspace.manifest.trim(), "kept_versions")
         if stored.isEmpty():

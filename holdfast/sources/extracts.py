@@ -19,12 +19,6 @@ def read_extracts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, *[entity.table for entity in ENTITIES])
 
 
-def as_declared(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The declared columns of an extract with their declared types; a value that doesn't fit becomes null."""
-    present = [field for field in entity.extract_schema if field.name in rows.columns]
-    return rows.selectExpr(*[f"try_cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in present])
-
-
 def folder_source(spark: SparkSession, data_dir: str) -> Source:
     """Extracts in a folder, such as ``customer_extract.parquet`` or else ``customers.csv``."""
 

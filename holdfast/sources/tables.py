@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.filesystem import Location
 from holdfast.schemas import INPUT_TABLES
+from holdfast.sources.outputs import read_output
+from holdfast.storage.workspace import Workspace
 
 # A stream takes at most this much input per micro-batch, so a backlog is worked off in steps.
 BATCH_BYTES = 256 * 2**30
@@ -14,8 +16,13 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared schema. The folder may also be the output folder of the daily job."""
+    if has_table(spark, data_dir, name):
+        return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    stored = read_output(Workspace(spark, data_dir), name)
+    if stored is None:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    return stored
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,7 +31,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns and types that its files really have, for landing or checking it."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    if has_table(spark, data_dir, name):
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return read_table(spark, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +22,17 @@ KEPT_ENTRIES = 100
 class Attempt:
     """What a running stage wants the log to say about it."""
 
-    def __init__(self) -> None:
+    def __init__(self, stage: str, started_at: datetime):
+        self.stage = stage
         self.details: dict = {}
         self.outcomes: DataFrame | None = None
         self.order: Sequence[str] = ()
+        self._started_at, self._start = started_at, time.monotonic()
+
+    def timing(self) -> tuple[datetime, float]:
+        """The time on the run's clock, and the seconds that the stage has taken so far."""
+        seconds = time.monotonic() - self._start
+        return self._started_at + timedelta(seconds=seconds), seconds
 
     def note(self, **details) -> None:
         """Add details to the stage's single entry."""
@@ -47,6 +54,7 @@ class StageLog:
         self.table = Table(spark, path, STAGE_METRICS)
         self.flow_id = flow_id
         self.keep = keep
+        self._opened = time.monotonic()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -58,44 +66,40 @@ class StageLog:
         return self.table.replace(kept.dropDuplicates(["flow_id", "entry_id"]))
 
     @contextmanager
-    def stage(self, name: str) -> Iterator[Attempt]:
-        """Time a block and log its outcome. An error is logged once, with its message, and passed on."""
-        attempt, start = Attempt(), time.monotonic()
+    def stage(self, name: str, run_time: datetime) -> Iterator[Attempt]:
+        """Time a block and log its outcome. An error is logged once, with its message, and passed on.
+
+        The entry is dated by the run's clock, as data versions are, so the two match up in a back-dated run too.
+        """
+        attempt = Attempt(name, run_time + timedelta(seconds=time.monotonic() - self._opened))
         try:
             yield attempt
         except Exception as error:
-            self.record_failure(name, str(error), time.monotonic() - start)
+            self.append(self._entry(attempt, FAILED, {"error": str(error)}))
             raise
-        seconds = time.monotonic() - start
-        if attempt.outcomes is None:
-            self.append(self._entry(name, seconds, SUCCESS, attempt.details))
-        else:
-            self.append(self._entries(name, seconds, attempt.outcomes, attempt.order))
+        single = attempt.outcomes is None
+        self.append(self._entry(attempt, SUCCESS, attempt.details) if single else self._entries(attempt))
 
-    def record_failure(self, stage: str, error: str, seconds: float = 0.0) -> None:
-        self.append(self._entry(stage, seconds, FAILED, {"error": error}))
-
-    def _entry(self, stage: str, seconds: float, status: str, details: dict) -> DataFrame:
-        entry = (self._next_id(), self.flow_id, _now(), stage, seconds, status, json.dumps(details))
+    def _entry(self, attempt: Attempt, status: str, details: dict) -> DataFrame:
+        ended_at, seconds = attempt.timing()
+        entry = (self._next_id(), self.flow_id, ended_at, attempt.stage, seconds, status, json.dumps(details))
         return local_rows(self.table.spark, [entry], STAGE_METRICS)
 
-    def _entries(self, stage: str, seconds: float, outcomes: DataFrame, order: Sequence[str]) -> DataFrame:
-        details = [name for name in outcomes.columns if name not in ("flow_id", "status")]
-        placed = with_position(outcomes, order, "_position") if order else outcomes.withColumn("_position", F.lit(0))
+    def _entries(self, attempt: Attempt) -> DataFrame:
+        ended_at, seconds = attempt.timing()
+        rows, order = attempt.outcomes, attempt.order
+        details = [name for name in rows.columns if name not in ("flow_id", "status")]
+        placed = with_position(rows, order, "_position") if order else rows.withColumn("_position", F.lit(0))
         return placed.select(
             F.expr(f"_position + {self._next_id()}L as entry_id"),
             F.expr("bigint(flow_id) as flow_id"),
-            timestamp_literal(_now()).alias("logged_at"),
-            F.lit(stage).alias("stage"),
+            timestamp_literal(ended_at).alias("logged_at"),
+            F.lit(attempt.stage).alias("stage"),
             F.lit(seconds).alias("duration_seconds"),
-            "status" if "status" in outcomes.columns else F.lit(SUCCESS).alias("status"),
+            "status" if "status" in rows.columns else F.lit(SUCCESS).alias("status"),
             F.to_json(F.struct(*details)).alias("additional_info"),
         )
 
     def _next_id(self) -> int:
         last = greatest_value(self.read(), "entry_id") if self.table.exists() else None
         return (last or 0) + 1
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)

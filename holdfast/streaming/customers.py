@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from holdfast.models.training import empty_without_labels
 from holdfast.operators.features import features_for
-from holdfast.plans.training import trained_workspace
+from holdfast.plans.training import latest_trained_run
 from holdfast.runtime import concurrently, union_all
-from holdfast.schemas import BIGINT, BOOLEAN, CUSTOMER_COLUMNS, CUSTOMER_EXTRACT, DOUBLE, INT, STRING, schema
-from holdfast.settings import DEFAULT_RUN_TIME, run_id
+from holdfast.schemas import BIGINT, CUSTOMER_COLUMNS, CUSTOMER_EXTRACT, DOUBLE, INT, STRING, schema
+from holdfast.settings import DEFAULT_RUN_TIME
 from holdfast.sources.tables import stream_table
 from holdfast.storage.workspace import Workspace
 from holdfast.streaming.sinks import LiveTable, merged_table, upserted_table
 
-QUALITY_COUNTS = ("total_records", "duplicate_customers", "missing_values", "negative_incomes")
-SNAPSHOT_QUALITY = schema(snapshot_id=STRING, **dict.fromkeys(QUALITY_COUNTS, BIGINT), passed=BOOLEAN)
 ROW_SCORES = schema(row_no=BIGINT, customer_id=STRING, churn_probability=DOUBLE, prediction=INT)
 
 
@@ -29,47 +27,37 @@ def live_first_rows(customers: DataFrame, workspace: Workspace) -> LiveTable:
 
 
 def live_snapshot_quality(snapshots: DataFrame, workspace: Workspace) -> LiveTable:
-    """A quality report per snapshot. Every row counts as a duplicate, less one for each id that is new."""
-    report = workspace.table("snapshot_quality", SNAPSHOT_QUALITY)
-    seen = workspace.table("snapshot_customers", schema(snapshot_id=STRING, customer_id=STRING))
+    """A quality report per snapshot.
+
+    A streaming aggregation can't count distinct ids, so each id's first sighting is added to the
+    rows as an event of its own. The duplicates are the rows less these events.
+    """
     missing = " + ".join(f"int({name} is null)" for name in CUSTOMER_COLUMNS)
+    rows = snapshots.selectExpr("snapshot_id", "true as is_row", f"{missing} as missing", "income")
+    sightings = snapshots.select("snapshot_id", "customer_id").dropDuplicates()
+    report = (
+        union_all([rows, sightings.selectExpr("snapshot_id", "false as is_row")])
+        .groupBy("snapshot_id")
+        .agg(
+            F.expr("count_if(is_row) as total_records"),
+            F.expr("count_if(is_row) - count_if(not is_row) as duplicate_customers"),
+            F.expr("sum(missing) as missing_values"),
+            F.expr("count_if(income < 0) as negative_incomes"),
+            F.expr("count_if(income < 0) = 0 as passed"),
+        )
+    )
+    return upserted_table(report, workspace, "snapshot_quality", ["snapshot_id"])
+
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if report.labelled(str(batch_id)):
-            return
-        ids = batch.select("snapshot_id", "customer_id").distinct().alias("new")
-        is_known = F.expr("new.snapshot_id = old.snapshot_id and new.customer_id <=> old.customer_id")
-        new_ids = seen.append(ids.join(seen.read().alias("old"), is_known, "left_anti"), str(batch_id))
-        counts = [
-            report.read(),
-            new_ids.selectExpr("snapshot_id", "-1 as duplicate_customers"),
-            batch.selectExpr(
-                "snapshot_id",
-                "1 as total_records",
-                "1 as duplicate_customers",
-                f"{missing} as missing_values",
-                "if(income < 0, 1, 0) as negative_incomes",
-            ),
-        ]
-        totals = union_all(counts).groupBy("snapshot_id").agg(*[F.sum(name).alias(name) for name in QUALITY_COUNTS])
-        report.replace(totals.withColumn("passed", F.expr("negative_incomes = 0")), str(batch_id))
-        seen.compact()
-
-    return merged_table(snapshots, workspace, "snapshot_quality", merge, report.read)
-
-
-def live_scores(customers: DataFrame, workspace: Workspace, run_time: datetime) -> LiveTable:
+def live_scores(customers: DataFrame, workspace: Workspace, run_id: str) -> LiveTable:
     """A score for every arriving row, from the cleaning, activity and best model that a run has stored."""
     fitted, model = concurrently(
-        workspace.spark,
-        lambda: workspace.features.load(run_id(run_time)),
-        lambda: workspace.models.load(run_id(run_time)),
+        workspace.spark, lambda: workspace.features.load(run_id), lambda: workspace.models.load(run_id)
     )
     scores = workspace.table("live_scores", ROW_SCORES)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         scores.append(model.score(features_for(batch, fitted)), str(batch_id))
-        scores.compact()
 
     return merged_table(customers, workspace, "live_scores", append, scores.read)
 
@@ -89,6 +77,7 @@ def stream_validate_snapshots(spark: SparkSession, data_dir: str, output_dir: st
 def stream_score_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Score customer rows as they arrive with the run's saved model, training it first if need be."""
-    workspace = trained_workspace(spark, data_dir, output_dir, run_time)
-    return live_scores(stream_table(spark, data_dir, "customer_extract"), workspace, run_time).catch_up()
+    """Score customer rows as they arrive with the latest saved model, training one first if there is none."""
+    workspace = Workspace(spark, output_dir)
+    trained_run = latest_trained_run(workspace, data_dir, run_time)
+    return live_scores(stream_table(spark, data_dir, "customer_extract"), workspace, trained_run).catch_up()

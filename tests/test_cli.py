@@ -12,7 +12,7 @@ from tests.support import values
 
 def test_jobs_are_found_and_helpers_are_not():
     assert {"daily_churn_run", "feature_table", "stream_flow_health", "import_deployments"} <= cli.jobs().keys()
-    assert not {"trained_workspace", "read_table", "live_health"} & cli.jobs().keys()
+    assert not {"latest_trained_run", "read_table", "live_health"} & cli.jobs().keys()
 
 
 def test_every_job_explains_itself(capsys):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import joins, ordering
 from holdfast.operators.quantiles import exact_quantiles
-from holdfast.plans import monitoring, monitoring_sql
+from holdfast.plans import feature_store, feature_store_sql, ingestion, ingestion_sql, monitoring, monitoring_sql
 from holdfast.schemas import BIGINT, DOUBLE
 from tests.awkward_tables import NAN, awkward_tables
 from tests.support import assert_matches_sql, frame, largest_partition_share, physical_plan, values, write_tables
@@ -129,6 +129,19 @@ def test_a_large_dimension_is_not_broadcast_and_copies_of_a_hot_row_are_spread(s
     assert largest_partition_share(facts.join(dimension, "key", "left")) > 1 / 3 > largest_partition_share(joined)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (feature_store.feature_lookup, feature_store_sql.REQUESTED_FEATURES),
+        (ingestion.read_customer_files, ingestion_sql.CUSTOMER_LINES),
+    ],
+    ids=["feature_lookup", "read_customer_files"],
+)
+def test_jobs_need_no_broadcast(spread, awkward_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(job(spread, awkward_dir), sql, awkward_dir)
+
+
 SAMPLES = {
     "one": [3.5],
     "two": [1.0, 2.0],

@@ -13,7 +13,7 @@ from holdfast.schemas import CUSTOMERS, ENTITIES, SUPPORT, TRANSACTIONS
 from holdfast.settings import DEFAULT_RUN_TIME
 from holdfast.sources.extracts import catalog_source
 from holdfast.sources.tables import read_table
-from holdfast.sources.text_files import read_csv_extract, read_delivery_lines
+from holdfast.sources.text_files import MALFORMED_LINE, read_csv_extract, read_delivery_lines
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, by, records, values
 
@@ -64,16 +64,16 @@ def test_a_csv_extract_keeps_its_values_and_its_order(splitting, tmp_path):
     rows = [[row.get(name) for name in names] for row in awkward_tables()["customer_extract"]]
     with open(tmp_path / "customers.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([names, *rows])
-    extract = read_csv_extract(splitting, str(tmp_path / "customers.csv"), CUSTOMERS)
+    extract = read_csv_extract(splitting, str(tmp_path / "customers.csv"), CUSTOMERS).drop(MALFORMED_LINE)
     assert extract.schema.simpleString() == CUSTOMERS.extract_schema.simpleString()
     expected = [(number, *[None if value == "" else value for value in row]) for number, row in enumerate(rows, 1)]
     assert values(extract) == expected
 
 
 def test_a_csv_column_with_a_misfit_stays_text_and_fails_validation(spark, tmp_path, workspace):
-    write_text(tmp_path / "customers.csv", "customer_id,age,income\na,41.0,plenty\nb,,7\n")
+    write_text(tmp_path / "customers.csv", "customer_id,age,income\na,41.0,plenty\nb,,7\nc,1,2,3\n")
     extract = read_csv_extract(spark, str(tmp_path / "customers.csv"), CUSTOMERS)
-    assert values(extract) == [(1, "a", 41, "plenty"), (2, "b", None, "7")]
+    assert values(extract) == [(1, "a", 41, "plenty", None), (2, "b", None, "7", None), (3, "c", 1, "2", "c,1,2,3")]
     stages.validate(workspace, extract, "today", DEFAULT_RUN_TIME)
     with pytest.raises(stages.ValidationFailed, match="validation: Column income has incorrect data type$"):
         stages.require_valid(workspace, "today")

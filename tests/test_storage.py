@@ -158,9 +158,9 @@ def test_the_log_keeps_each_entry_once(spark, awkward_dir, workspace):
 def test_a_stage_is_logged_once_with_its_details_or_its_error(workspace):
     workspace.log.keep = 2
     for name in ("dropped", "good"):
-        with workspace.log.stage(name) as attempt:
+        with workspace.log.stage(name, DEFAULT_RUN_TIME) as attempt:
             attempt.note(rows=3)
-    with pytest.raises(ValueError, match="no input"), workspace.log.stage("bad"):
+    with pytest.raises(ValueError, match="no input"), workspace.log.stage("bad", DEFAULT_RUN_TIME):
         raise ValueError("no input")
     entries = values(workspace.log.read(), "entry_id", "stage", "status", "additional_info")
     assert [(*entry[:3], json.loads(entry[3])) for entry in entries] == [
