@@ -35,6 +35,7 @@ class Location:
         return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
     def make_folder(self) -> None:
+        """Create the folder, and those above it."""
         self._system.mkdirs(self._path)
 
     def touch(self) -> None:

@@ -15,6 +15,7 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def timestamp_literal(moment: datetime) -> Column:
+    """A time without a zone. ``lit`` would read it in the machine's zone."""
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 

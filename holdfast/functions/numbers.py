@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def without_nan(name: str) -> Column:
+    """A column with null in place of NaN."""
     return F.nanvl(name, F.lit(None))
 
 

@@ -17,10 +17,12 @@ def is_probability(value: Column) -> Column:
 
 
 def predicts_churn(probability: Column) -> Column:
+    """Whether the probability stands for the class of churners."""
     return probability > CHURN_THRESHOLD
 
 
 def risk_level(probability: Column, medium: float = MEDIUM_RISK, high: float = HIGH_RISK) -> Column:
+    """'Low', 'Medium' or 'High', for a valid probability."""
     if not 0 <= medium <= high <= 1:
         raise ValueError(f"Cut points must rise from 0 to 1, but are {medium} and {high}.")
     return F.when(probability > high, "High").when(probability > medium, "Medium").otherwise("Low")

@@ -53,17 +53,16 @@ class Examples:
     count: int
     scaler: Scaler
 
-    def vectors(self, min_task_rows: int) -> DataFrame:
-        """Labels and input vectors, in partitions and an order that don't depend on how the rows were stored.
-
-        ``min_task_rows`` is the size below which a task of the fit costs more to start than to run.
-        """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, self.count // min_task_rows), math.ceil(self.count / MAX_TASK_ROWS), 1)
-        arranged = self.rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    def vectors(self) -> DataFrame:
+        """The label and the input vector of every row."""
         # Stating the number of classes saves Spark ML a pass over the rows.
         label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return arranged.select(label, input_vector(self.scaler))
+        return self.rows.select(label, input_vector(self.scaler))
+
+    def tasks(self, min_task_rows: int) -> int:
+        """How many tasks a pass should have, if one of under ``min_task_rows`` costs more to start than to run."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(min(cores, self.count // min_task_rows), math.ceil(self.count / MAX_TASK_ROWS), 1)
 
 
 def input_vector(scaler: Scaler) -> Column:

@@ -1,6 +1,6 @@
 """The random forest, grown and applied by Spark ML."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -69,4 +69,7 @@ def fit_forest(examples: Examples, shape: ForestShape = DEFAULT_SHAPE) -> Forest
         # Each row remembers its node in every tree, instead of descending from the root for each level.
         cacheNodeIds=True,
     )
-    return ForestModel(examples.scaler, estimator.fit(examples.vectors(MIN_TASK_ROWS)))
+    # The bootstrap samples follow the rows' partitions and order, which shouldn't depend on how they were stored.
+    tasks = examples.tasks(MIN_TASK_ROWS)
+    arranged = examples.rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    return ForestModel(examples.scaler, estimator.fit(replace(examples, rows=arranged).vectors()))

@@ -19,7 +19,7 @@ from holdfast.schemas import DOUBLE, STRING, schema
 INTERCEPT = "intercept"
 TERMS = schema(term=STRING, coefficient=DOUBLE)
 
-MIN_TASK_ROWS = 40_000
+MIN_TASK_ROWS = 10_000
 
 # A principal axis with no more than this share of the variance is only numerical noise.
 NOISE_SHARE = 1e-13
@@ -86,13 +86,13 @@ def fit_logistic(examples: Examples) -> LogisticModel:
     hundreds of passes. So it works on their principal axes, where it needs about twenty. A rotation
     changes neither the losses nor the penalty, so turning the weights back gives the same optimum.
     """
-    scaler, vectors = examples.scaler, examples.vectors(MIN_TASK_ROWS)
+    scaler, vectors = examples.scaler, examples.vectors().coalesce(examples.tasks(MIN_TASK_ROWS))
     rotation = PCA(k=len(scaler.scales), inputCol=INPUTS, outputCol="rotated").fit(vectors)
     has_variance = Vectors.dense(rotation.explainedVariance.toArray() > NOISE_SHARE)
     steps = [
         ElementwiseProduct(scalingVec=has_variance, inputCol="rotated", outputCol="features"),
         # Spark minimises the mean loss, so the penalty is divided by the number of rows.
-        LogisticRegression(labelCol=LABEL, regParam=1 / examples.count, standardization=False, maxIter=500, tol=1e-9),
+        LogisticRegression(labelCol=LABEL, regParam=1 / examples.count, standardization=False, maxIter=500, tol=1e-7),
     ]
     fitted = Pipeline(stages=steps).fit(rotation.transform(vectors)).stages[-1]
     weights = rotation.pc.toArray() @ fitted.coefficients.toArray()

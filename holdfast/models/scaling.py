@@ -42,6 +42,7 @@ class Scaler:
         return [scale.name for scale in self.scales]
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its z-score; a null counts as 0 before scaling."""
         return rows.withColumns({scale.name: F.expr(scale.sql) for scale in self.scales})
 
     def as_array(self) -> Column:

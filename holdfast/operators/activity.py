@@ -74,13 +74,14 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
     """Rows, amount and rows that came over 24 hours late, per booking day and type. Also works on streams."""
     booked = transactions.withColumn("transaction_at", parse_timestamp(F.col("transaction_date")))
     return (
-        booked.where("transaction_at is not null")
-        .groupBy(F.expr("date(transaction_at) as booking_day"), "transaction_type")
+        booked.groupBy(F.expr("date(transaction_at) as booking_day"), "transaction_type")
         .agg(
-            F.expr("count(*) as row_count"),
+            F.expr("count(transaction_at) as row_count"),
             total("amount").alias("total_amount"),
             F.expr("count_if(received_at > transaction_at + interval 24 hours) as late_rows"),
         )
+        # Unreadable dates are dropped last, as a filter ahead of the grouping would parse every date twice.
+        .where("row_count > 0")
     )
 
 

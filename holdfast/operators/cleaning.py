@@ -19,6 +19,8 @@ from holdfast.schemas import CLEAN_CUSTOMERS
 
 IMPUTED_COLUMNS = ("age", "income")
 ENCODED_COLUMNS = ("account_type", "location")
+
+# Ages are clipped to this range.
 MIN_AGE, MAX_AGE = 18, 80
 
 
@@ -35,9 +37,15 @@ def first_customer_rows(customers: DataFrame, within: Sequence[str] = ()) -> Dat
     return first_rows(customers, [*within, "customer_id"], ["row_no"])
 
 
+def first_customer_values(customers: DataFrame, names: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """A few columns of ``first_customer_rows``. If they are numbers, this needs no sort."""
+    firsts = [F.expr(f"min_by(`{name}`, row_no) as `{name}`") for name in names]
+    return customers.groupBy(*within, "customer_id").agg(*firsts)
+
+
 def labelled_customers(customers: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """The customers whose first row says whether they left, with that label and any attributes."""
-    labelled = first_customer_rows(customers).where("churn in (0, 1)")
+    labelled = first_customer_values(customers, ["churn", *attributes]).where("churn in (0, 1)")
     return labelled.selectExpr("customer_id", "int(churn) as churn", *attributes)
 
 
@@ -59,6 +67,7 @@ def fit_codes(customers: DataFrame) -> DataFrame:
 
 
 def fit_cleaning(customers: DataFrame) -> Cleaning:
+    """Learn the medians and the category codes from a customers file."""
     medians, codes = concurrently(
         customers.sparkSession, lambda: fit_medians(customers), lambda: fit_codes(customers)
     )
@@ -66,6 +75,7 @@ def fit_cleaning(customers: DataFrame) -> Cleaning:
 
 
 def imputed(name: str, medians: Mapping[str, float | None]) -> Column:
+    """A column as a double, with its median in place of null."""
     return F.coalesce(F.col(name).cast("double"), F.lit(medians[name]))
 
 

@@ -27,6 +27,7 @@ DURATION_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def estimate_quantiles(value: Column | str, shares: float | Sequence[float]) -> Column:
+    """An aggregate: one quantile, or an array of several, to within ``QUANTILE_ACCURACY``."""
     listed = f"array({', '.join(f'{share}D' for share in shares)})" if isinstance(shares, Sequence) else f"{shares}D"
     return F.percentile_approx(value, F.expr(listed), QUANTILE_ACCURACY)
 

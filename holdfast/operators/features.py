@@ -19,8 +19,10 @@ from holdfast.schemas import CUSTOMER_COLUMNS, FEATURE_TABLE, MODEL_FEATURES, SU
 ACTIVITY_COLUMNS = (*TRANSACTION_FEATURES.names, *SUPPORT_FEATURES.names)
 ZERO_WHEN_ABSENT = [name for name in ACTIVITY_COLUMNS if name != "most_frequent_type"]
 
+# A customer is of high value above this quantile of spend, and recent below this tenure.
 HIGH_VALUE_QUANTILE = Fraction(4, 5)
 RECENT_CUSTOMER_MONTHS = 12
+
 SEGMENT_COLUMNS = ("account_type", "location", "is_high_value", "is_recent_customer", "has_complaints")
 
 

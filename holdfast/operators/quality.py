@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.dates import parse_timestamp, timestamp_literal
 from holdfast.functions.numbers import total, without_nan
 from holdfast.runtime import concurrently, union_all
-from holdfast.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_FILE, ENTITIES, types_of
+from holdfast.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_FILE, CUSTOMERS, ENTITIES, types_of
 
 CHECKS = ("present", "between", "readable_date", "not_in_future")
 SEVERITIES = ("warning", "error")
@@ -54,7 +54,13 @@ class Rule:
     def blocks(self) -> bool:
         return self.severity == "error"
 
+    @property
+    def item(self) -> str:
+        """The rule's name in the quality report, whose items are about customers unless they say otherwise."""
+        return self.name if self.entity == CUSTOMERS.name else f"{self.entity}_{self.name}"
+
     def broken(self, run_time: datetime) -> Column:
+        """True for the rows that break the rule; false or null for the others."""
         value = F.col(self.column)
         if self.check == "present":
             return value.isNull()
@@ -88,29 +94,39 @@ GATE_RULES = (
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The counts that describe a customers file, and the issues that forbid using it."""
+    """The counts that describe a run's extracts, and the issues that forbid using them."""
 
     counts: Mapping[str, int]
     issues: Sequence[str]
 
     def items(self) -> list[tuple[str, int]]:
+        """The lines of the report, of which the last says whether the check passed."""
         return [*self.counts.items(), ("passed", int(not self.issues))]
 
 
-def check_customers(customers: DataFrame, run_time: datetime, rules: Sequence[Rule] = GATE_RULES) -> QualityReport:
-    """Count records, repeats, gaps and broken rules, and check types. Columns that aren't there are skipped."""
-    rules = [rule for rule in rules if rule.entity == "customers" and rule.column in customers.columns]
-    measures = customers.agg(
+def check_extracts(
+    extracts: Mapping[str, DataFrame], run_time: datetime, rules: Sequence[Rule] = GATE_RULES
+) -> QualityReport:
+    """Profile the customers, check their types, and count what breaks the rules on any of the given extracts.
+
+    Rules on an extract or a column that isn't there are skipped.
+    """
+    customers = extracts[CUSTOMERS.name]
+    rules = [rule for rule in rules if rule.entity in extracts and rule.column in extracts[rule.entity].columns]
+    measures = {name: [] for name in extracts}
+    measures[CUSTOMERS.name] += [
         F.count("*").alias("total_records"),
         *[_missing(customers, name).alias(f"missing_{name}") for name in CUSTOMER_COLUMNS if name in customers.columns],
-        *[F.count_if(rule.broken(run_time)).alias(rule.name) for rule in rules],
-    )
-    measured, ids = concurrently(
-        customers.sparkSession, measures.first, customers.select("customer_id").distinct().count
-    )
+    ]
+    for rule in rules:
+        measures[rule.entity].append(F.count_if(rule.broken(run_time)).alias(rule.item))
+
+    passes = [extracts[name].agg(*columns).first for name, columns in measures.items() if columns]
+    ids, *measured = concurrently(customers.sparkSession, customers.select("customer_id").distinct().count, *passes)
+    counts = {item: count for row in measured for item, count in row.asDict().items()}
     issues = [WRONG_TYPE.format(name) for name in mistyped_columns(customers.schema, CUSTOMER_FILE, TYPE_CHECKED)]
-    issues += [rule.issue or f"Rule {rule.name} is broken" for rule in rules if rule.blocks and measured[rule.name]]
-    return QualityReport(measured.asDict() | {"duplicate_customers": measured["total_records"] - ids}, issues)
+    issues += [rule.issue or f"Rule {rule.item} is broken" for rule in rules if rule.blocks and counts[rule.item]]
+    return QualityReport(counts | {"duplicate_customers": counts["total_records"] - ids}, issues)
 
 
 def mistyped_columns(found: StructType, declared: StructType, names: Sequence[str]) -> list[str]:

@@ -36,6 +36,7 @@ class _Search(NamedTuple):
 
     @property
     def value(self) -> float | None:
+        """The value, if the bucket's bounds give it away."""
         if self.rank == 0 or self.bucket.low == self.bucket.high:
             return self.bucket.low
         return self.bucket.high if self.rank == self.bucket.rows - 1 else None

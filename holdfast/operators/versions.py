@@ -10,8 +10,10 @@ from holdfast.operators.ordering import first_rows
 from holdfast.schemas import ENTITIES
 from holdfast.settings import version_id
 
+# How many of a flow's last versions the manifest keeps, and how many the report shows.
 KEPT_VERSIONS = 10
 REPORTED_VERSIONS = 5
+
 BYTES_PER_MB = 1024 * 1024
 
 # The description of the version that an ingestion records.
@@ -26,10 +28,12 @@ def last_versions(versions: DataFrame, count: int, rank: str | None = None) -> D
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
+    """Each flow's last version."""
     return last_versions(versions, 1)
 
 
 def count_versions(versions: DataFrame, name: str) -> DataFrame:
+    """Each flow's number of versions, in the named column."""
     return versions.groupBy("flow_id").agg(F.count("*").alias(name))
 
 

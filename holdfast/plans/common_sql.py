@@ -14,11 +14,13 @@ SPEND = "coalesce(sum(amount) filter (not isnan(amount)), 0)"
 
 
 def readable_time(text: str) -> str:
+    """The timestamp that a text spells in the declared form, else null."""
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
     return f"if(regexp_full_match({text}, '{pattern}') and {text} > '0001', try_cast({text} as timestamp), null)"
 
 
 def whole_days(start: str, end: str) -> str:
+    """Periods of 24 hours between two timestamps, taken downwards."""
     return f"floor((epoch_us({end}) - epoch_us({start})) / 86400000000)::bigint"
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.scaling import describe_inputs, fit_scaler, labelled_matrix
-from holdfast.operators.cleaning import first_customer_rows, labelled_customers
+from holdfast.operators.cleaning import first_customer_values, labelled_customers
 from holdfast.operators.splits import TEST_SHARE, holdout_split, stable_holdout
 from holdfast.plans.features import feature_table
 from holdfast.runtime import materialize
@@ -43,5 +43,5 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = TES
 def stable_split(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Split the customers of every snapshot so that nobody changes sides from one day to the next."""
     identified = read_table(spark, data_dir, "customer_snapshots").where("customer_id is not null")
-    customers = first_customer_rows(identified, within=["snapshot_id"])
-    return customers.select("snapshot_id", "customer_id", "churn", stable_holdout(test_share, seed).alias("split_name"))
+    customers = first_customer_values(identified, ["churn"], within=["snapshot_id"])
+    return customers.withColumn("split_name", stable_holdout(test_share, seed))

@@ -4,7 +4,7 @@ A scheduler can run them as separate tasks; ``holdfast.plans.daily`` runs them i
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from holdfast.models.training import fit_models, hold_out, index_of_best, measur
 from holdfast.operators.evaluation import METRICS
 from holdfast.operators.features import build_features
 from holdfast.operators.health import WARNING, latest_models, stage_report, with_health
-from holdfast.operators.quality import GATE_RULES, Rule, check_customers
+from holdfast.operators.quality import GATE_RULES, Rule, check_extracts
 from holdfast.operators.risk import score_measures
 from holdfast.operators.versions import DAILY_DESCRIPTION, count_versions, current_versions, version_report
 from holdfast.runtime import concurrently, local_rows
@@ -67,10 +67,14 @@ def ingest(workspace: Workspace, source: Source, run_time: datetime) -> DataFram
 
 
 def validate(
-    workspace: Workspace, customers: DataFrame, snapshot_id: str, run_time: datetime, rules: Sequence[Rule] = GATE_RULES
+    workspace: Workspace,
+    extracts: Mapping[str, DataFrame],
+    snapshot_id: str,
+    run_time: datetime,
+    rules: Sequence[Rule] = GATE_RULES,
 ) -> DataFrame:
     """Store and return a snapshot's quality report. Its issues are stored too, for ``require_valid``."""
-    spark, report = workspace.spark, check_customers(customers, run_time, rules)
+    spark, report = workspace.spark, check_extracts(extracts, run_time, rules)
     items = local_rows(spark, [(snapshot_id, *item) for item in report.items()], QUALITY_REPORT)
     stored = workspace.report("quality").replace(snapshot_id, items)
     workspace.report("quality_issues").replace(snapshot_id, local_rows(spark, enumerate(report.issues), QUALITY_ISSUES))

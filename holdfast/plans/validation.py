@@ -11,7 +11,7 @@ from holdfast.operators.ordering import greatest_value
 from holdfast.operators.quality import EXTRACT_RULES, GATE_RULES, Rule
 from holdfast.plans import stages
 from holdfast.runtime import local_rows, union_all
-from holdfast.schemas import ENTITIES
+from holdfast.schemas import CUSTOMERS, ENTITIES
 from holdfast.settings import DEFAULT_RUN_TIME, run_id
 from holdfast.sources.extracts import read_extracts
 from holdfast.sources.tables import read_as_stored, read_table
@@ -35,7 +35,7 @@ def validate_customers(
     if latest_id is None:
         return local_rows(spark, [], stages.QUALITY_REPORT)
     latest = snapshots.where(F.col("snapshot_id") == latest_id)
-    return stages.validate(Workspace(spark, output_dir), latest, latest_id, run_time, rules)
+    return stages.validate(Workspace(spark, output_dir), {CUSTOMERS.name: latest}, latest_id, run_time, rules)
 
 
 def validate_customer_files(

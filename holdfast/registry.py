@@ -42,4 +42,5 @@ FEATURES = (
 
 
 def default_registry(spark: SparkSession, created_at: datetime) -> DataFrame:
+    """``FEATURES`` in the form of the table ``feature_catalog``."""
     return local_rows(spark, [(*feature, REGISTRY_VERSION, created_at) for feature in FEATURES], FEATURE_CATALOG)

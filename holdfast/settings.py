@@ -28,4 +28,5 @@ def run_id(run_time: datetime) -> str:
 
 
 def version_id(run_time: datetime) -> str:
+    """The id of the data version that a run records."""
     return f"v{run_id(run_time)}"

@@ -12,6 +12,7 @@ BATCH_BYTES = 256 * 2**30
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table as Parquet."""
     return Location(spark, f"{data_dir}/{name}.parquet").exists()
 
 
@@ -26,6 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

@@ -17,8 +17,11 @@ FITTED_VALUES = schema(name=STRING, value=DOUBLE)
 
 
 class FeatureStore:
-    def __init__(self, spark: SparkSession, path: str):
+    """If ``view`` names a view of the catalog, it is kept pointing at the current table, for those who read by SQL."""
+
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
         self.spark = spark
+        self.view = view
         self.table = Table(spark, f"{path}/customer_features", FEATURE_TABLE)
         self.history = PartitionedTable(spark, f"{path}/feature_history", "run_id", schema=FEATURE_TABLE)
         self.registry = Table(spark, f"{path}/registry", FEATURE_CATALOG)
@@ -37,7 +40,11 @@ class FeatureStore:
             lambda: self.history.replace(run_id, features.rows),
             lambda: self.save_cleaning(run_id, features.cleaning, high_value_cutoff=features.high_value_cutoff),
         )
-        return self.table.replace(stored, run_id)
+        current = self.table.replace(stored, run_id)
+        if self.view:
+            folder = self.table.labelled(run_id).folder
+            self.spark.sql(f"create or replace view {self.view} as select * from parquet.`{folder}`")
+        return current
 
     def get(self, customer_ids: Sequence[str] | None = None) -> DataFrame:
         """The current features of the listed customers, or of everyone if none is listed."""
@@ -49,6 +56,7 @@ class FeatureStore:
         return FeatureSet(self.history.read(run_id), self._cleaning(run_id, values), values["high_value_cutoff"])
 
     def save_cleaning(self, run_id: str, cleaning: Cleaning, **other_values: float | None) -> None:
+        """Store a run's medians and codes, and any other numbers that were fitted with them."""
         values = {f"median_{name}": median for name, median in cleaning.medians.items()} | other_values
         concurrently(
             self.spark,
@@ -57,6 +65,7 @@ class FeatureStore:
         )
 
     def load_cleaning(self, run_id: str) -> Cleaning:
+        """The medians and codes that were saved for a run."""
         return self._cleaning(run_id, self._load_values(run_id))
 
     def _load_values(self, run_id: str) -> dict[str, float | None]:

@@ -15,6 +15,8 @@ from holdfast.storage.tables import Table
 
 
 class Manifest:
+    """The versions of one or many flows, each with the files that it is made of."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, DATA_VERSIONS)
 
@@ -22,6 +24,7 @@ class Manifest:
         return self.table.read()
 
     def current(self) -> DataFrame:
+        """Each flow's current version."""
         return current_versions(self.read())
 
     def adopt(self, versions: DataFrame) -> None:

@@ -37,9 +37,11 @@ class ModelStore(Revisions):
             scaler.save(self.spark, f"{folder}/scaler")
 
     def load_scaler(self, run_id: str | None = None) -> Scaler:
+        """A run's scaler, by default the latest run's."""
         return Scaler.load(self.spark, f"{self._run_folder(run_id)}/scaler")
 
     def run_ids(self) -> list[str]:
+        """The runs that have been saved, oldest first."""
         return sorted({revision.label for revision in self.published()})
 
     def _run_folder(self, run_id: str | None) -> str:

@@ -40,6 +40,7 @@ class RunningFeatures:
         self.tallies = Table(spark, f"{path}/tallies", TALLIES)
 
     def read(self, run_time: datetime) -> DataFrame:
+        """Every customer's features at the run time, and the last batch that held a row of theirs."""
         return self.measures.read().select(*transaction_feature_columns(run_time), "last_batch")
 
     def merge(self, transactions: DataFrame, batch_id: int) -> None:

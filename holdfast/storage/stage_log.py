@@ -16,6 +16,7 @@ from holdfast.schemas import STAGE_METRICS
 from holdfast.settings import FAILED, SUCCESS
 from holdfast.storage.tables import Table
 
+# How many of a flow's last entries the log keeps.
 KEPT_ENTRIES = 100
 
 

@@ -9,7 +9,7 @@ A table has one writer at a time.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +24,15 @@ from holdfast.schemas import STRING
 # A table is compacted when a reader would have to combine more revisions than this.
 MAX_LIVE_REVISIONS = 16
 
+Mode = Literal["replace", "append"]
+
 _FOLDER = re.compile(r"revision=(\d+)")
 _MARKER = re.compile(r"_published-(\d+)-(replace|append)-(.*)")
 
 
 class Revision(NamedTuple):
+    """One published write. Its label, such as a run or batch id, says what it was for."""
+
     number: int
     folder: str
     replaces: bool
@@ -55,10 +59,11 @@ class Revisions:
         return next((revision for revision in reversed(self.published()) if revision.label == label), None)
 
     def exists(self) -> bool:
+        """Whether anything has been published."""
         return bool(self.published())
 
     @contextmanager
-    def writing(self, mode: str, label: str = "") -> Iterator[str]:
+    def writing(self, mode: Mode, label: str = "") -> Iterator[str]:
         """Yield an unused folder, and publish it if the block ends without an error."""
         number = max(self._numbers(), default=0) + 1
         yield self._folder(number)
@@ -88,6 +93,7 @@ class Table(Revisions):
         self.schema = schema
 
     def read(self) -> DataFrame:
+        """The rows as they are now. Later writes don't change what is returned."""
         return self._scan(self._live_folders(), self.schema).drop("revision")
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -116,7 +122,7 @@ class Table(Revisions):
         start = max((revision.number for revision in revisions if revision.replaces), default=0)
         return [revision.folder for revision in revisions if revision.number >= start]
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: Mode, label: str) -> DataFrame:
         self.schema = self.schema or rows.schema
         with self.writing(mode, label) as folder:
             rows.select(*self.schema.names).write.parquet(folder)
@@ -141,7 +147,7 @@ class KeyedTable(Table):
         if only is not None:
             rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
         if len(folders) > 1:
-            rows = first_rows(rows, self.keys, [F.desc("revision")])
+            rows = first_rows(rows, self.keys, [F.col("revision").cast("long").desc()])
         return rows.select(*columns)
 
 
@@ -167,6 +173,7 @@ class PartitionedTable(Revisions):
         return self._scan([folder] if folder else [], self.schema).drop("revision", self.column.name)
 
     def read_all(self) -> DataFrame:
+        """The rows of all partitions, with the column that names them."""
         schema = self.schema and StructType([self.column, *self.schema])
         rows = self._scan(list(self.folders().values()), schema)
         others = [name for name in rows.columns if name not in ("revision", self.column.name)]

@@ -19,11 +19,13 @@ from holdfast.storage.tables import KeyedTable, PartitionedTable, Table
 class Workspace:
     """The storage of one deployment. Without a root it is scratch space that ends with the application."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, flow_id: int = 1):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, flow_id: int = 1, feature_view: str | None = None
+    ):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "workspace")).rstrip("/")
         self.flow_id = flow_id
-        self.features = FeatureStore(spark, f"{self.root}/feature_store")
+        self.features = FeatureStore(spark, f"{self.root}/feature_store", feature_view)
         self.models = ModelStore(spark, f"{self.root}/models")
         self.scalers = ModelStore(spark, f"{self.root}/scalers")
         self.scores = PartitionedTable(spark, f"{self.root}/scores", "run_id", schema=SCORES)
@@ -45,6 +47,7 @@ class Workspace:
         return ModelStore(self.spark, f"{self.root}/experiments/{name}")
 
     def report(self, name: str, schema: StructType | None = None) -> PartitionedTable:
+        """A kind of report, with one partition for each run."""
         return PartitionedTable(self.spark, f"{self.root}/reports/{name}", "run_id", schema=schema)
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
@@ -60,6 +63,7 @@ class Workspace:
         return f"{self.root}/checkpoints/{stream}"
 
     def finished_steps(self, run_id: str) -> set[str]:
+        """The steps of a daily run that needn't be repeated."""
         return set(Location(self.spark, f"{self.root}/progress/{run_id}").names())
 
     def mark_finished(self, run_id: str, step: str) -> None:

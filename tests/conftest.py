@@ -20,10 +20,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # The tests run many short jobs, which the quick compiler alone serves best.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

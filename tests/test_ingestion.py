@@ -74,7 +74,7 @@ def test_a_csv_column_with_a_misfit_stays_text_and_fails_validation(spark, tmp_p
     write_text(tmp_path / "customers.csv", "customer_id,age,income\na,41.0,plenty\nb,,7\nc,1,2,3\n")
     extract = read_csv_extract(spark, str(tmp_path / "customers.csv"), CUSTOMERS)
     assert values(extract) == [(1, "a", 41, "plenty", None), (2, "b", None, "7", None), (3, "c", 1, "2", "c,1,2,3")]
-    stages.validate(workspace, extract, "today", DEFAULT_RUN_TIME)
+    stages.validate(workspace, {"customers": extract}, "today", DEFAULT_RUN_TIME)
     with pytest.raises(stages.ValidationFailed, match="validation: Column income has incorrect data type$"):
         stages.require_valid(workspace, "today")
 

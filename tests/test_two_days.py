@@ -35,7 +35,7 @@ def output(spark, tmp_path_factory):
     customers["L0001"]["location"] = "Elsewhere"
     for run_time, tables in ((MONDAY, monday), (TUESDAY, tuesday)):
         data_dir = write_csv_extracts(folder / str(run_time.day), tables)
-        outcomes = daily_churn_run(spark, data_dir, f"{folder}/output", run_time, flow_id=7)
+        outcomes = daily_churn_run(spark, data_dir, f"{folder}/output", run_time, flow_id=7, feature_view="features")
         assert set(values(outcomes, "status")) == {("success",)}
     return Workspace(spark, f"{folder}/output")
 
@@ -43,6 +43,7 @@ def output(spark, tmp_path_factory):
 def test_both_runs_are_kept_and_the_later_is_current(spark, output):
     assert list(output.features.history.folders()) == list(output.scores.folders()) == output.models.run_ids() == RUNS
     assert_same_rows(output.features.get(), features.feature_table(spark, output.root, TUESDAY))
+    assert_same_rows(output.features.get(), spark.sql("select * from features"))
 
 
 def test_snapshots_can_be_compared_and_checked(spark, output):
