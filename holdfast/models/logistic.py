@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.base import INPUTS, LABEL, ChurnModel, Examples
 from holdfast.models.scaling import Scaler
-from holdfast.runtime import local_rows
+from holdfast.runtime import local_rows, write_parquet
 from holdfast.schemas import DOUBLE, STRING, schema
 
 INTERCEPT = "intercept"
@@ -64,7 +64,7 @@ class LogisticModel(ChurnModel):
         return loss + sum(self.coefficients[name] ** 2 for name in self.scaler.names) / 2
 
     def save(self, spark: SparkSession, path: str) -> None:
-        local_rows(spark, self.coefficients.items(), TERMS).coalesce(1).write.parquet(path)
+        write_parquet(local_rows(spark, self.coefficients.items(), TERMS), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, scaler: Scaler) -> Self:

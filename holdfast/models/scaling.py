@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.runtime import local_rows
+from holdfast.runtime import local_rows, write_parquet
 from holdfast.schemas import DOUBLE, INT, MODEL_FEATURES, STRING, schema
 
 # A saved scaler has one row per model input, in the order of the input vector.
@@ -51,7 +51,7 @@ class Scaler:
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(position, *scale) for position, scale in enumerate(self.scales)]
-        local_rows(spark, rows, SCALES).coalesce(1).write.parquet(path)
+        write_parquet(local_rows(spark, rows, SCALES), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -28,9 +28,9 @@ _IS_RECORD = "line_no > 1 and line != ''"
 
 
 def files_with_declared_header(lines: DataFrame) -> DataFrame:
-    """The files whose first line is their entity's header, as a stored table."""
+    """The files whose first line is their entity's header."""
     declared = " or ".join(f"entity = '{entity.name}' and line = '{entity.header}'" for entity in ENTITIES)
-    return materialize(lines.where(f"line_no = 1 and ({declared})").select(*FILE))
+    return lines.where(f"line_no = 1 and ({declared})").select(*FILE)
 
 
 def parse_lines(lines: DataFrame, entity: Entity, good_files: DataFrame, other_files: bool = True) -> DataFrame:
@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame, entity: Entity, good_files: DataFrame, other_f
 
     The status names the first fault: 'header' outside ``good_files``, 'shape' for bad quoting or
     the wrong number of fields, and 'type' for a value that doesn't fit its column. Without
-    ``other_files``, lines outside ``good_files`` are left out.
+    ``other_files``, lines outside ``good_files`` are left out. ``good_files`` should come from storage.
     """
     names = entity.file_schema.names
     of_entity = f"entity = '{entity.name}'"
@@ -71,36 +71,30 @@ def parse_lines(lines: DataFrame, entity: Entity, good_files: DataFrame, other_f
 
 
 def file_outcomes(lines: DataFrame) -> DataFrame:
-    """Each delivery's three files with their size. They land in order, up to the first with a bad header."""
-    measures = [
-        F.struct(
-            F.lit(entity.name).alias("entity"),
-            F.expr(f"any(entity = '{entity.name}' and line_no = 1 and line = '{entity.header}') as good"),
-            F.expr(f"sum(if(entity = '{entity.name}', octet_length(line) + 1, 0)) as size"),
-        )
-        for entity in ENTITIES
-    ]
-    deliveries = lines.groupBy("delivery_id").agg(F.array(*measures).alias("files"))
-    files = deliveries.selectExpr(
-        "delivery_id", "array_position(files.good, false) - 1 as first_bad", "posexplode(files) as (index, file)"
-    )
-    status = f"""case when first_bad < 0 or index < first_bad then '{LANDED}'
-        when index = first_bad then '{FAILED}' else '{SKIPPED}' end"""
-    return files.selectExpr(
-        "delivery_id", "file.entity", f"{status} as status", "file.size", "first_bad < 0 as versioned"
-    )
-
-
-def with_line_counts(outcomes: DataFrame, parsed: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to each file how many of its lines were landed and rejected, given each entity's parsed lines."""
-    lines = union_all(
-        rows.selectExpr("delivery_id", f"'{name}' as entity", "destination") for name, rows in parsed.items()
+    """The fate of each delivery's three files. They land in order, up to the first that lacks its header."""
+    is_good = ", ".join(f"any(entity <=> '{entity.name}')" for entity in ENTITIES)
+    deliveries = (
+        union_all([lines.select("delivery_id"), files_with_declared_header(lines)])
+        .groupBy("delivery_id")
+        .agg(F.expr(f"array_position(array({is_good}, false), false) - 1 as landed_files"))
     )
-    counts = lines.groupBy(*FILE).agg(
-        F.expr(f"count_if(destination = '{LANDED}') as landed_rows"),
-        F.expr(f"count_if(destination = '{QUARANTINE}') as rejected_rows"),
+    files = deliveries.select("*", F.posexplode(F.lit([entity.name for entity in ENTITIES])).alias("index", "entity"))
+    status = f"""case when index < landed_files then '{LANDED}'
+        when index = landed_files then '{FAILED}' else '{SKIPPED}' end"""
+    return files.selectExpr(*FILE, f"{status} as status", f"landed_files = {len(ENTITIES)} as versioned")
+
+
+def with_stored_counts(outcomes: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each file's landed rows, their bytes and its rejected lines, given each entity's lines as stored."""
+    part = [*FILE, "destination", "_metadata.file_name", "_metadata.file_size"]
+    lines = union_all(rows.withColumn("entity", F.lit(name)).select(*part) for name, rows in stored.items())
+    parts = lines.groupBy(*lines.columns).agg(F.count("*").alias("rows"))
+    counts = parts.groupBy(*FILE).agg(
+        F.expr(f"sum(if(destination = '{LANDED}', rows, 0)) as landed_rows"),
+        F.expr(f"sum(if(destination = '{LANDED}', file_size, 0)) as landed_bytes"),
+        F.expr(f"sum(if(destination = '{QUARANTINE}', rows, 0)) as rejected_rows"),
     )
-    return outcomes.join(counts, FILE, "left").fillna(0, ["landed_rows", "rejected_rows"])
+    return outcomes.join(counts, FILE, "left").fillna(0, ["landed_rows", "landed_bytes", "rejected_rows"])
 
 
 def delivery_outcomes(files: DataFrame) -> DataFrame:
@@ -117,8 +111,7 @@ def delivery_outcomes(files: DataFrame) -> DataFrame:
 def delivery_versions(files: DataFrame, folders: Mapping[str, str], flow_id: int, run_time: datetime) -> DataFrame:
     """A version for each complete delivery, from its counted files.
 
-    It gives each file's size as delivered, and where below the entity's folder its rows have
-    landed. A file of which no row landed has no path.
+    It says where below the entity's folder each file's rows have landed; if none did, there is no path.
     """
 
     def described(entity: str, folder: str) -> Column:
@@ -126,7 +119,7 @@ def delivery_versions(files: DataFrame, folders: Mapping[str, str], flow_id: int
         return F.struct(
             F.lit(entity).alias("type"),
             F.when(F.expr(f"any(entity = '{entity}' and landed_rows > 0)"), path).alias("path"),
-            F.expr(f"max(if(entity = '{entity}', size, null)) as size"),
+            F.expr(f"max(if(entity = '{entity}', landed_bytes, null)) as size"),
         )
 
     named_files = [described(entity, folder) for entity, folder in folders.items()]

@@ -65,7 +65,7 @@ def ingest_deliveries(
 
         landed = dict(concurrently(spark, *[partial(land, entity) for entity in ENTITIES]))
         folders = {entity.name: workspace.deliveries(entity).published()[-1].folder for entity in ENTITIES}
-        files = materialize(deliveries.with_line_counts(outcomes, landed))
+        files = materialize(deliveries.with_stored_counts(outcomes, landed))
         workspace.manifest.add(deliveries.delivery_versions(files, folders, workspace.flow_id, run_time))
         per_delivery = deliveries.delivery_outcomes(files).withColumn("flow_id", F.lit(workspace.flow_id))
         attempt.note_each(per_delivery, order=["delivery_id"])
@@ -89,7 +89,7 @@ def read_support_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _read_files(workspace: Workspace, data_dir: str, entity: Entity) -> DataFrame:
     lines = read_lines(workspace.spark, data_dir)
-    parsed = deliveries.parse_lines(lines, entity, deliveries.files_with_declared_header(lines))
+    parsed = deliveries.parse_lines(lines, entity, materialize(deliveries.files_with_declared_header(lines)))
     return _store(workspace, entity, parsed).select("delivery_id", "line_no", "status", *entity.file_schema.names)
 
 

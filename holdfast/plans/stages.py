@@ -14,10 +14,10 @@ from holdfast.filesystem import Location
 from holdfast.models.training import fit_models, hold_out, index_of_best, measure
 from holdfast.operators.evaluation import METRICS
 from holdfast.operators.features import build_features
-from holdfast.operators.health import WARNING, latest_models, stage_report, with_health
+from holdfast.operators.health import WARNING, flow_summary, stage_report
 from holdfast.operators.quality import GATE_RULES, Rule, check_extracts
 from holdfast.operators.risk import score_measures
-from holdfast.operators.versions import DAILY_DESCRIPTION, count_versions, current_versions, version_report
+from holdfast.operators.versions import DAILY_DESCRIPTION, count_versions, version_report
 from holdfast.runtime import concurrently, local_rows
 from holdfast.schemas import BIGINT, BOOLEAN, DOUBLE, ENTITIES, SCORES, STRING, schema
 from holdfast.settings import INFERENCE, INGESTION, MONITORING, REPORTING, TRAINING, VERSIONING, run_id, version_id
@@ -152,25 +152,7 @@ def summarise_run(
 ) -> DataFrame:
     """Store and return each flow's current version, best model, registry figures and health."""
     with workspace.log.stage(REPORTING, run_time) as attempt:
-        feature_count, registry_version = registry.agg(F.count("*"), F.max("registry_version")).first()
-        summary = (
-            with_health(flows, entries)
-            .join(current_versions(versions), "flow_id", "left")
-            .join(latest_models(entries), "flow_id", "left")
-            .select(
-                "flow_id",
-                F.col("version_id").alias("data_version"),
-                "best_model",
-                "auc_score",
-                "accuracy",
-                F.lit(feature_count).cast("long").alias("feature_count"),
-                F.lit(registry_version).cast("string").alias("registry_version"),
-                "health_status",
-                F.expr("coalesce(success_rate, 0) as success_rate"),
-                F.expr("coalesce(avg_duration, 0) as avg_duration"),
-                "total_runs",
-            )
-        )
+        summary = flow_summary(flows, versions, entries, registry)
         stored, path = _store_report(workspace, "run_summary", run_time, summary)
         attempt.note_each(stored.select("flow_id", "health_status"), report_path=path)
         return stored

@@ -54,10 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result outlives any executor, later passes read only the columns they need, and Spark
     knows its real size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
@@ -84,6 +81,12 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder, and return them as stored. Rows from ``local_rows`` make a single file."""
+    (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from holdfast.filesystem import Location
 from holdfast.operators.ordering import first_rows
-from holdfast.runtime import local_rows
+from holdfast.runtime import local_rows, write_parquet
 from holdfast.schemas import STRING
 
 # A table is compacted when a reader would have to combine more revisions than this.
@@ -125,8 +125,7 @@ class Table(Revisions):
     def _write(self, rows: DataFrame, mode: Mode, label: str) -> DataFrame:
         self.schema = self.schema or rows.schema
         with self.writing(mode, label) as folder:
-            rows.select(*self.schema.names).write.parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+            return write_parquet(rows if rows.columns == self.schema.names else rows.select(self.schema.names), folder)
 
 
 class KeyedTable(Table):
@@ -182,8 +181,7 @@ class PartitionedTable(Revisions):
     def replace(self, value: str, rows: DataFrame) -> DataFrame:
         """Make the rows the content of one partition, and return them as stored."""
         with self.writing("append", value) as folder:
-            rows.write.parquet(self._partition(folder, value))
-        return self.spark.read.schema(rows.schema).parquet(self._partition(folder, value))
+            return write_parquet(rows, self._partition(folder, value))
 
     def replace_many(self, rows: DataFrame, values: Sequence[str] = (), then_by: Sequence[str] = ()) -> DataFrame:
         """Replace, all at once, the partitions that the rows fall in, and return the rows as stored.

@@ -108,6 +108,7 @@ def test_deliveries_are_landed_quarantined_versioned_and_logged(spark, tmp_path,
     assert values(spark.read.parquet(customers), "customer_id", "age") == [("a", 30)]
     assert values(spark.read.parquet(support), "resolution_time_hours") == [(1.5,)]
     assert transactions is None
+    assert versions[2]["files"][0]["size"] == sum(file.stat().st_size for file in Path(customers).glob("part-*"))
     assert values(workspace.log.read(), "entry_id", "status") == [(1, "success"), (2, "success"), (3, "failed")]
 
 

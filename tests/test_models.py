@@ -1,6 +1,7 @@
 """Training and scoring, against an exact Newton solver and by accuracy on held-out customers."""
 
 import json
+import random
 from collections import Counter
 
 import numpy
@@ -127,13 +128,15 @@ def test_forest_predicts_held_out_customers(result, scaled, store):
 
 
 def test_forest_learns_nothing_about_test_rows(spark):
-    noise = spark.range(500).selectExpr("string(id) as customer_id", "rand(1) as age", "int(rand(2) < 0.5) as churn")
+    draw = random.Random(2)
+    rows = [(str(number), draw.random(), draw.random(), draw.randrange(2)) for number in range(500)]
+    noise = frame(spark, rows, customer_id=STRING, age=DOUBLE, income=DOUBLE, churn=INT)
     holdout = hold_out(noise)
     memory = fit_forest(holdout.train, ForestShape(trees=10, max_depth=10, min_leaf_size=1))
     assert (holdout.train.rows.count(), holdout.test.count()) == (holdout.train_count, holdout.test_count)
     assert holdout.train.rows.join(holdout.test, "customer_id").isEmpty()
     seen, unseen = (keyed(memory.score(rows)) for rows in (holdout.train.rows, holdout.test))
-    assert pairwise_auc(seen.churn_probability, seen.churn) > 0.62
+    assert pairwise_auc(seen.churn_probability, seen.churn) > 0.8
     assert pairwise_auc(unseen.churn_probability, unseen.churn) < 0.62
 
 
