@@ -4,11 +4,13 @@ Spark's CSV reader repairs stray quotes and accepts numbers such as ``+7`` or ``
 which lines to quarantine takes the opposite: an exact statement of what a good line looks like.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from holdfast.functions.dates import parse_timestamp
+from holdfast.functions.dates import TIMESTAMP_PATTERN
 from holdfast.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP
 
 # A field is wrapped in quotes, with inner quotes doubled, or holds neither quote nor comma.
@@ -16,12 +18,19 @@ from holdfast.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_NUMBER_PATTERNS = {
-    BIGINT: r"\A-?[0-9]{1,18}\z",
-    DOUBLE: r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z",
+_VALUE_PATTERNS = {
+    BIGINT: r"-?[0-9]{1,18}",
+    DOUBLE: r"-?[0-9]{1,18}(?:\.[0-9]++)?",
+    TIMESTAMP: TIMESTAMP_PATTERN,
 }
 
 
+def has_form(line: Column, kinds: Sequence[DataType]) -> Column:
+    """Whether the line has one soundly quoted field per type, each either empty or written as that type demands."""
+    fields = [_FIELD if kind == STRING else '(?:{0}|"{0}"|""|)'.format(_VALUE_PATTERNS[kind]) for kind in kinds]
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
+
 def split_line(line: Column) -> Column:
     """The line's fields with their quotes still on, or null if a quote is stray or stays open."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
@@ -35,10 +44,13 @@ def field_text(field: Column) -> Column:
     return F.when(~field.isin("", '""'), text)
 
 
-def typed_value(text: Column, kind: DataType) -> Column:
-    """The text as a value of the given type, or null if it doesn't fit."""
+def field_value(field: Column, kind: DataType) -> Column:
+    """The value of a field in a line that ``has_form``; null if it is empty or a time that doesn't exist."""
     if kind == STRING:
-        return text
-    if kind == TIMESTAMP:
-        return parse_timestamp(text)
-    return F.when(text.rlike(_NUMBER_PATTERNS[kind]), text.try_cast(kind))
+        return field_text(field)
+    return F.nullif(F.btrim(field, F.lit('"')), F.lit("")).try_cast(kind)
+
+
+def typed_value(text: Column, kind: DataType) -> Column:
+    """Any text as a number or time of the given type, or null if it doesn't fit."""
+    return F.when(text.rlike(rf"\A{_VALUE_PATTERNS[kind]}\z"), text.try_cast(kind))

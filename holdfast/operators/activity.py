@@ -123,12 +123,13 @@ def activity_as_of(transactions: DataFrame, tickets: DataFrame, run_dates: Seque
     )
 
     # A customer has at most one row per run date here, so this window is small.
-    so_far = Window.partitionBy("customer_id").orderBy("period")
+    in_order = Window.partitionBy("customer_id").orderBy("period")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     summed = ["total_amount", "transaction_count", "unique_merchants", "total_tickets"]
     states = per_period.select(
         "customer_id",
         "period",
-        F.lead("period", 1, len(dates)).over(so_far).alias("next_period"),
+        F.lead("period", 1, len(dates)).over(in_order).alias("next_period"),
         F.max("last_at").over(so_far).alias("last_at"),
         *[F.sum(name).over(so_far).alias(name) for name in summed],
     )

@@ -9,13 +9,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from holdfast.functions.csv_fields import field_text, split_line, typed_value
+from holdfast.functions.csv_fields import field_text, field_value, has_form, split_line, typed_value
 from holdfast.functions.dates import timestamp_literal
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.quality import NEGATIVE_INCOME, WRONG_TYPE
 from holdfast.runtime import materialize, union_all
-from holdfast.schemas import BIGINT, CUSTOMERS, ENTITIES, Entity
+from holdfast.schemas import BIGINT, CUSTOMERS, ENTITIES, STRING, TIMESTAMP, Entity, types_of
 from holdfast.settings import FAILED, SKIPPED, SUCCESS, version_id
 
 LANDED = "landed"
@@ -40,7 +41,6 @@ def parse_lines(lines: DataFrame, entity: Entity, good_files: DataFrame, other_f
     the wrong number of fields, and 'type' for a value that doesn't fit its column. Without
     ``other_files``, lines outside ``good_files`` are left out. ``good_files`` should come from storage.
     """
-    names = entity.file_schema.names
     of_entity = f"entity = '{entity.name}'"
     records = lookup_join(
         lines.where(f"{of_entity} and {_IS_RECORD}"),
@@ -48,28 +48,39 @@ def parse_lines(lines: DataFrame, entity: Entity, good_files: DataFrame, other_f
         "delivery_id",
         "left" if other_files else "inner",
     )
-    misfit = " or ".join(f"text_{name} is not null and {name} is null" for name in names)
-    status = f"""case when has_header is null then 'header'
-        when fields is null or size(fields) != {len(names)} then 'shape'
-        when {misfit} then 'type' else 'ok' end"""
-    parsed = (
-        records.withColumn("fields", split_line(F.col("line")))
-        .withColumns({f"text_{name}": field_text(F.get("fields", index)) for index, name in enumerate(names)})
-        .withColumns(
-            {field.name: typed_value(F.col(f"text_{field.name}"), field.dataType) for field in entity.file_schema}
-        )
-        .withColumn("status", F.expr(status))
+    status = (
+        F.when(F.isnull("has_header"), "header")
+        .when(F.col("fits"), "ok")
+        .when(has_form(F.col("line"), [STRING] * len(entity.file_schema)), "type")
+        .otherwise("shape")
     )
+    parsed = _with_values(records, types_of(entity.file_schema)).withColumn("status", status)
     return parsed.selectExpr(
         "delivery_id",
         "line_no",
         "status",
-        *[f"if(status = 'ok', {name}, null) as {name}" for name in names],
+        *[f"if(status = 'ok', {name}, null) as {name}" for name in entity.file_schema.names],
         "if(status = 'ok', null, line) as line",
         f"if(status = 'ok', '{LANDED}', '{QUARANTINE}') as destination",
     )
 
 
+def _with_values(records: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
+    """Add the typed columns of each line, and whether it ``fits`` them."""
+    line = F.col("line")
+    fields = {name: F.get("fields", index) for index, name in enumerate(columns)}
+    fits = F.isnotnull("fields")
+    for name, kind in columns.items():
+        if kind == TIMESTAMP:
+            # A time can have the right form and still not exist, like the 30th of February.
+            fits &= F.isnotnull(name) | field_text(fields[name]).isNull()
+    return (
+        records.withColumn("fields", F.when(has_form(line, list(columns.values())), split_line(line)))
+        .withColumns({name: field_value(fields[name], kind) for name, kind in columns.items()})
+        .withColumn("fits", fits)
+    )
+
+
 def file_outcomes(lines: DataFrame) -> DataFrame:
     """The fate of each delivery's three files. They land in order, up to the first that lacks its header."""
     is_good = ", ".join(f"any(entity <=> '{entity.name}')" for entity in ENTITIES)

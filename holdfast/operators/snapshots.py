@@ -56,19 +56,23 @@ def validity_periods(snapshots: DataFrame) -> DataFrame:
     """One row per customer and unbroken run of snapshots in which nothing about them changed."""
     ids = distinct_values(snapshots, "snapshot_id")
     successors = local_rows(snapshots.sparkSession, pairwise([*ids, None]), schema(snapshot_id=STRING, next_id=STRING))
-    # A customer has at most one row per snapshot here, so this window is small.
+    # A customer has at most one row per snapshot here, so these windows are small.
     in_order = Window.partitionBy("customer_id").orderBy("snapshot_id")
-    follows = F.lag("next_id").over(in_order) == F.col("snapshot_id")
-    unchanged = F.lag("state").over(in_order) == F.col("state")
-    periods = (
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = (
         customer_states(snapshots)
         .join(F.broadcast(successors), "snapshot_id")
-        .withColumn("start", F.when(follows & unchanged, None).otherwise(F.col("snapshot_id")))
-        .withColumn("valid_from", F.max("start").over(in_order))
-        .groupBy("customer_id", "valid_from")
-        .agg(F.expr("any_value(state) as state"), F.expr("max_by(next_id, snapshot_id) as valid_to"))
+        .withColumns(
+            {
+                "previous_state": F.lag("state").over(in_order),
+                "previous_end": F.lag("next_id").over(in_order),
+                "last_end": F.last("next_id").over(whole),
+            }
+        )
+        .where("previous_end is distinct from snapshot_id or previous_state != state")
     )
-    return periods.select("customer_id", "state.*", "valid_from", "valid_to")
+    valid_to = F.coalesce(F.lead("previous_end").over(in_order), "last_end")
+    return starts.select("customer_id", "state.*", F.col("snapshot_id").alias("valid_from"), valid_to.alias("valid_to"))
 
 
 def changes_between(snapshots: DataFrame, old_id: str | None, new_id: str | None) -> DataFrame:

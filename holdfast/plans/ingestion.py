@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import deliveries
 from holdfast.plans import stages
-from holdfast.runtime import concurrently, materialize, union_all
+from holdfast.runtime import concurrently, has_at_most, materialize, union_all
 from holdfast.schemas import CUSTOMERS, ENTITIES, SUPPORT, TRANSACTIONS, Entity
 from holdfast.settings import DEFAULT_RUN_TIME, INGESTION, run_id
 from holdfast.sources.extracts import folder_source
 from holdfast.sources.text_files import MALFORMED_LINE, read_lines
 from holdfast.storage.workspace import Workspace
 
+# A task writes a part for every delivered file that it has lines of. With more files than this,
+# the lines are shuffled by delivery first, so that the parts don't become countless and tiny.
+MAX_UNSHUFFLED_FILES = 100
+
 
 def ingest_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
@@ -58,10 +62,13 @@ def ingest_deliveries(
     with workspace.log.stage(INGESTION, run_time) as attempt:
         outcomes = materialize(deliveries.file_outcomes(lines))
         good_files = outcomes.where(F.col("status") == deliveries.LANDED)
+        many_files = not has_at_most(good_files, MAX_UNSHUFFLED_FILES)
 
         def land(entity: Entity) -> tuple[str, DataFrame]:
             parsed = deliveries.parse_lines(lines, entity, good_files, other_files=False)
-            return entity.name, _store(workspace, entity, parsed)
+            if many_files:
+                parsed = parsed.hint("rebalance", "delivery_id")
+            return entity.name, workspace.deliveries(entity).replace_many(parsed, then_by=["destination"])
 
         landed = dict(concurrently(spark, *[partial(land, entity) for entity in ENTITIES]))
         folders = {entity.name: workspace.deliveries(entity).published()[-1].folder for entity in ENTITIES}
@@ -90,9 +97,5 @@ def read_support_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def _read_files(workspace: Workspace, data_dir: str, entity: Entity) -> DataFrame:
     lines = read_lines(workspace.spark, data_dir)
     parsed = deliveries.parse_lines(lines, entity, materialize(deliveries.files_with_declared_header(lines)))
-    return _store(workspace, entity, parsed).select("delivery_id", "line_no", "status", *entity.file_schema.names)
-
-
-def _store(workspace: Workspace, entity: Entity, parsed: DataFrame) -> DataFrame:
-    """Write typed rows and quarantined lines to their own folders of each delivery, in one pass."""
-    return workspace.deliveries(entity).replace_many(parsed, then_by=["destination"])
+    stored = workspace.parsed_lines(entity).replace_many(parsed, [deliveries.LANDED, deliveries.QUARANTINE])
+    return stored.select("delivery_id", "line_no", "status", *entity.file_schema.names)

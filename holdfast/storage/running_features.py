@@ -38,6 +38,7 @@ class RunningFeatures:
     def __init__(self, spark: SparkSession, path: str):
         self.measures = KeyedTable(spark, f"{path}/measures", ["customer_id"], MEASURES)
         self.tallies = Table(spark, f"{path}/tallies", TALLIES)
+        self._batch = Table(spark, f"{path}/last_batch")
 
     def read(self, run_time: datetime) -> DataFrame:
         """Every customer's features at the run time, and the last batch that held a row of theirs."""
@@ -51,9 +52,10 @@ class RunningFeatures:
         tallies = self.tallies.append(tally_values(transactions), label)
         moments = amount_moments(transactions).selectExpr("*", f"int({batch_id}) as last_batch")
         if self.measures.exists():
-            customers = transactions.select("customer_id").distinct()
-            tallies = add_up_tallies(self.tallies.read().join(customers, "customer_id", "left_semi"))
-            moments = merge_moments(moments, self.measures.read(only=customers), latest=["last_batch"])
+            # Once stored, a small batch is known to be small, and filters the state before that is shuffled.
+            moments = self._batch.replace(moments)
+            tallies = add_up_tallies(self.tallies.read().join(moments, "customer_id", "left_semi"))
+            moments = merge_moments(moments, self.measures.read(only=moments), latest=["last_batch"])
         self.measures.append(moments.join(habits(tallies), "customer_id", "left"), label)
         self.measures.compact()
         self.tallies.compact(add_up_tallies)

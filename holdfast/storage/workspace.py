@@ -42,6 +42,10 @@ class Workspace:
         """An entity's delivered files, as typed rows and quarantined lines."""
         return PartitionedTable(self.spark, f"{self.root}/deliveries/{entity.name}", "delivery_id", BIGINT)
 
+    def parsed_lines(self, entity: Entity) -> PartitionedTable:
+        """The typed rows and the quarantined lines of the files that were last read without being ingested."""
+        return PartitionedTable(self.spark, f"{self.root}/parsed_lines/{entity.name}", "destination")
+
     def experiment(self, name: str) -> ModelStore:
         """Models that are kept apart from those that scoring uses."""
         return ModelStore(self.spark, f"{self.root}/experiments/{name}")

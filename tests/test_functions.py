@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.functions.csv_fields import field_text, split_line, typed_value
+from holdfast.functions.csv_fields import field_text, has_form, split_line, typed_value
 from holdfast.functions.dates import parse_timestamp, timestamp_literal, whole_days_between
 from holdfast.functions.json_fields import json_members, json_number, json_string
 from holdfast.functions.probabilities import is_probability, risk_level
@@ -55,6 +55,12 @@ def test_lines_split_only_if_their_quoting_is_sound(check):
     check(lambda line: F.transform(split_line(line), field_text), expected)
 
 
+def test_a_line_has_its_form_if_every_field_is_empty_or_fits(check):
+    good = dict.fromkeys(["a,1", '"a,b","-1"', ",", '"",""'], True)
+    bad = dict.fromkeys(["a", "a,1,", "a,1.0", "a, 1", "a,1\n", 'a,"1', 'a,""1""'], False)
+    check(lambda line: has_form(line, [STRING, BIGINT]), good | bad)
+
+
 def test_numbers_are_read_strictly(check):
     misfits = dict.fromkeys(["+7", " 7", "7\n", "1e3", "1.", "NaN", "٧", "9" * 19])
     check(lambda text: typed_value(text, BIGINT), {"-041": -41, "41.0": None} | misfits)

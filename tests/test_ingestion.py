@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from holdfast.plans import ingestion, monitoring, stages, versioning
+from holdfast.plans.ingestion_sql import DELIVERY_OUTCOMES
 from holdfast.plans.migration import import_deployments
 from holdfast.schemas import CUSTOMERS, ENTITIES, SUPPORT, TRANSACTIONS
 from holdfast.settings import DEFAULT_RUN_TIME
@@ -15,7 +16,7 @@ from holdfast.sources.extracts import catalog_source
 from holdfast.sources.tables import read_table
 from holdfast.sources.text_files import MALFORMED_LINE, read_csv_extract, read_delivery_lines
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, by, records, values
+from tests.support import assert_matches_sql, assert_same_rows, by, records, values
 
 
 def write_text(path, text):
@@ -112,6 +113,23 @@ def test_deliveries_are_landed_quarantined_versioned_and_logged(spark, tmp_path,
     assert values(workspace.log.read(), "entry_id", "status") == [(1, "success"), (2, "success"), (3, "failed")]
 
 
+def test_many_deliveries_are_gathered_into_few_parts(splitting, awkward_dir, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr(ingestion, "MAX_UNSHUFFLED_FILES", 2)
+    scattered = read_table(splitting, awkward_dir, "extract_lines").repartition(6)
+    scattered.write.parquet(f"{tmp_path}/extract_lines.parquet")
+    files = ingestion.ingest_deliveries(splitting, str(tmp_path), workspace.root)
+    assert_matches_sql(files, DELIVERY_OUTCOMES, awkward_dir)
+    assert len(workspace.deliveries(CUSTOMERS).read("13").inputFiles()) == 2
+
+
+def test_reading_files_quarantines_the_text_of_every_rejected_line(spark, awkward_dir, workspace):
+    rejected = ingestion.read_support_files(spark, awkward_dir, workspace.root).where("status != 'ok'")
+    lines = read_table(spark, awkward_dir, "extract_lines").where("entity = 'support'")
+    columns = ("delivery_id", "line_no", "status", "line")
+    quarantined = values(workspace.parsed_lines(SUPPORT).read("quarantine"), *columns)
+    assert quarantined and quarantined == values(rejected.join(lines, ["delivery_id", "line_no"]), *columns)
+
+
 def test_documents_of_single_machine_deployments_feed_the_reports(spark, tmp_path):
     def entry(stage, seconds, status, **details):
         fields = {"stage": stage, "duration_seconds": seconds, "status": status, "additional_info": details}
