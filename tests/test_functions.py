@@ -1,6 +1,8 @@
 """Column expressions, on values whose answers are known. The damaged texts are made up for the tests."""
 
+import json
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,10 +25,30 @@ def check(spark):
     return compare
 
 
+def damaged_copies(text, characters):
+    """The text cut off at every position, and with every character dropped, replaced or preceded by another."""
+    positions = range(len(text) + 1)
+    edits = product(positions, ["", *characters], (0, 1))
+    return {text[:end] for end in positions} | {text[:at] + new + text[at + dropped :] for at, new, dropped in edits}
+
+
 def test_only_real_times_in_the_declared_form_are_readable(check):
     check(parse_timestamp, {text: datetime.fromisoformat(text) for text in EDGE_DATES} | dict.fromkeys(BAD_DATES))
 
 
+def test_a_damaged_time_is_readable_only_if_python_writes_it_the_same_way(check):
+    def read(text):
+        try:
+            moment = datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        written = moment.isoformat(" ", "microseconds")
+        return moment if len(text) in (19, *range(21, 27)) and written.startswith(text) else None
+
+    texts = damaged_copies("2024-02-29 23:50:09.12345", "013469 -+:.TZ") | damaged_copies("0001-01-01 00:00:00", "0 Z")
+    check(parse_timestamp, {text: read(text) for text in texts})
+
+
 def test_days_are_periods_of_24_hours_taken_downwards(check):
     now = datetime(2025, 3, 10, 6)
     expected = {
@@ -55,6 +77,21 @@ def test_lines_split_only_if_their_quoting_is_sound(check):
     check(lambda line: F.transform(split_line(line), field_text), expected)
 
 
+def test_every_short_line_splits_into_the_fields_that_spell_it(check):
+    def texts(alphabet, longest):
+        return ["".join(letters) for length in range(longest + 1) for letters in product(alphabet, repeat=length)]
+
+    spellings = {text: text for text in texts("a", 7)}
+    spellings |= {'"' + text.replace('"', '""') + '"': text for text in texts('a,"', 5)}
+    sound = {}
+    for line in texts('a,"', 7):
+        sound[line] = [spellings[line] or None] if line in spellings else None
+        for comma in (index for index, character in enumerate(line) if character == ","):
+            if sound[line[:comma]] and sound[line[comma + 1 :]]:
+                sound[line] = sound[line[:comma]] + sound[line[comma + 1 :]]
+    check(lambda line: F.transform(split_line(line), field_text), sound)
+
+
 def test_a_line_has_its_form_if_every_field_is_empty_or_fits(check):
     good = dict.fromkeys(["a,1", '"a,b","-1"', ",", '"",""'], True)
     bad = dict.fromkeys(["a", "a,1,", "a,1.0", "a, 1", "a,1\n", 'a,"1', 'a,""1""'], False)
@@ -75,6 +112,18 @@ def test_json_members_need_valid_text_and_the_right_kind(check):
     check(lambda text: json_number(json_members(text, "a")["a"]), numbers | damaged)
 
 
+def test_damaged_json_is_read_as_python_reads_it(check):
+    def read(text):
+        try:
+            member = json.loads(text).get("a")
+        except ValueError:
+            return None
+        return member if isinstance(member, str) else None
+
+    texts = damaged_copies('{"b": [1.5e3, true, {"a": "n"}], "a": "x\\u00e9", "c": "y\\n"}', '{}[]",:\\ 0-.\t')
+    check(lambda text: json_string(json_members(text, "a")["a"]), {text: read(text) for text in texts})
+
+
 def test_probabilities_lie_from_zero_to_one(check):
     check(is_probability, {0.0: True, 1.0: True, -0.1: False, 1.1: False, NAN: False, None: False}, DOUBLE)
 

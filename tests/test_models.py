@@ -238,6 +238,12 @@ def test_reasons_are_the_greatest_positive_contributions(spark, empty_dir, store
         assert list(found.contribution) == pytest.approx(list(expected))
 
 
+def test_both_models_do_well_on_the_sample_tables(spark, sample_dir):
+    areas = values(training.prepare_and_train(spark, sample_dir), "auc_score")
+    assert len(areas) == 2
+    assert all(0.72 < area < 0.95 for (area,) in areas)
+
+
 def test_too_few_labels_give_no_rows(spark, tmp_path, pool):
     customers = [{"row_no": number, "customer_id": str(number), "churn": int(number < 2)} for number in range(9)]
     data_dir = write_tables(tmp_path, customer_extract=customers, feature_requests=[{"request_id": 1}])
