@@ -11,15 +11,9 @@ class Location:
         self._path = getattr(self._java, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, path: str) -> "Location":
-        """Make a new folder that is removed again when the application ends."""
-        folder = cls(spark, path)
-        if folder.exists():
-            raise FileExistsError(path)
-        folder.make_folder()
-        folder._system.deleteOnExit(folder._path)
-        return folder
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -45,3 +39,18 @@ class Location:
     def size(self) -> int:
         """The bytes of all files at or under this path."""
         return self._system.getContentSummary(self._path).getLength()
+
+
+class TemporaryFolder(Location):
+    """A new folder that is removed again when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -4,8 +4,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.filesystem import Location
+from holdfast.filesystem import TemporaryFolder
 
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -43,7 +47,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     with _scratch_lock:
         if shared not in _scratch_roots:
             root = f"{shared}/holdfast-{uuid.uuid4().hex}"
-            Location.temporary(spark, root)
+            TemporaryFolder(spark, root)
             _scratch_roots[shared] = root
     return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
 
@@ -57,6 +61,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the steps of a long job, whose tables are removed when the block ends.
+
+    A stored step is never computed again, so within the block Spark also drops a step's shuffle files
+    as soon as it is done. The job then needs the disk of its largest step, not that of all steps.
+    """
+    path = scratch_folder(spark, "steps")
+    folder = TemporaryFolder(spark, path)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: write_parquet(rows, f"{path}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        folder.remove()
+
+
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether there are no more than ``limit`` rows. Reading stops as soon as that is known."""
     return rows.offset(limit).isEmpty()
