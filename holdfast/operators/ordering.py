@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.runtime import collect_if_few, local_rows, materialize
+from holdfast.runtime import Store, collect_if_few, local_rows, materialize
 from holdfast.schemas import BIGINT
 
 SLICE = "_slice"
@@ -72,7 +72,9 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def with_position(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, name: str, within: Sequence[str] = (), store: Store = materialize
+) -> DataFrame:
     """Number rows from 0 along ``order``, which must have no ties.
 
     ``within`` names columns with a handful of values and no nulls; numbering restarts in each of
@@ -80,7 +82,7 @@ def with_position(rows: DataFrame, order: Order, name: str, within: Sequence[str
     before it, so only one count per slice and group is collected.
     """
     run = [*within, SLICE]
-    stored = materialize(
+    stored = store(
         in_slices(rows, [*within, *order])
         .sortWithinPartitions(*within, *order)
         .withColumn("_serial", F.monotonically_increasing_id())
@@ -94,12 +96,14 @@ def with_position(rows: DataFrame, order: Order, name: str, within: Sequence[str
     return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name))
 
 
-def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Order, *names: str) -> DataFrame:
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Order, *names: str, store: Store = materialize
+) -> DataFrame:
     """Add, for each named column, ``running_<name>`` up to the row and its group's ``total_<name>``.
 
     Keys must not be null, and ``order`` must have no ties within a group.
     """
-    sliced = materialize(in_slices(rows, [*keys, *order]))
+    sliced = store(in_slices(rows, [*keys, *order]))
     per_slice = sliced.groupBy(*keys, SLICE).agg(*[F.sum(name).alias(name) for name in names])
     carried = per_slice.select(
         *keys,
