@@ -1,6 +1,7 @@
 """Running NumPy code over a DataFrame in batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.llm.arrays import offsets_of
+from holdfast.llm.arrays import offsets_of, runs
 
 BATCH_BYTES = 2**18
 BATCH_ROWS = 4096
@@ -17,24 +18,39 @@ BATCH_ROWS = 4096
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes in ``column``, or else a single row."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int, max_rows: int = BATCH_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``max_rows`` and ``limit`` bytes in ``column``, or else a single row."""
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         start = 0
         while start < len(batch):
             fitting = np.searchsorted(offsets, offsets[start] + limit, "right") - 1 - start
-            count = min(max(fitting, 1), BATCH_ROWS)
+            count = min(max(fitting, 1), max_rows)
             yield batch.slice(start, count)
             start += count
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` into ones of about ``rows`` that split no group."""
+    pending = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*pending, batch])
+        starts, _ = runs(batch[key].to_numpy())
+        cuts = starts[runs(starts // rows)[0]]
+        yield from (batch.slice(start, stop - start) for start, stop in pairwise(cuts))
+        pending = [batch.slice(cuts[-1])]
+    yield from pending
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
     column: str = "text",
     limit: int = BATCH_BYTES,
+    max_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Apply ``compute``, which returns the columns of ``schema``, to the rows in ``small_batches``.
 
@@ -43,13 +59,15 @@ def map_batches(
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, column, limit):
+        for batch in small_batches(batches, column, limit, max_rows):
             yield pa.record_batch(list(compute(batch)), schema=layout)
 
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str):
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Apply ``compute`` to each group as one batch. The caller makes sure that groups are of bounded size."""
     layout = arrow_schema(schema)
 

@@ -7,10 +7,15 @@ The tables are ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, qual
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.embedding_duplicates import link_embeddings
+from holdfast.llm.language_model import LanguageModel
 from holdfast.llm.languages import LanguageProfiles, identify_languages
+from holdfast.llm.near_duplicates import near_duplicate_classes
 from holdfast.llm.packing import cut_pieces, pack_pieces
 from holdfast.llm.quality import QualityModel, judge_quality
+from holdfast.llm.repeats import cut_repeats
 from holdfast.llm.sentence_pieces import decode_pieces, encode_pieces
+from holdfast.llm.sharding import shard_documents
 from holdfast.llm.token_files import read_token_files, write_token_files
 from holdfast.llm.tokenizing import Tokenizer, tokenizer_path
 from holdfast.runtime import scratch_folder
@@ -68,6 +73,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, QualityModel.fit(docs, trusted_documents(spark, data_dir)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on four fifths of the documents, and score all of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=5)
+    model = LanguageModel.fit(docs.where(~held_out))
+    counts = "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all repeated passages of 400 bytes; report how much each document loses, and a digest of the rest."""
+    return cut_repeats(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) as n_removed",
+        "cast(size(spans) as bigint) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates, and say which one of each class stays."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings with a cosine of 0.95 or more, and say which one of each component stays."""
+    return link_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into eight shards of near equal bytes, with equal texts together.
+
+    The shards are balanced by bytes, not fixed by a key, so there is no ``grown_shard`` for a ninth one.
+    """
+    placed = shard_documents(read_documents(spark, data_dir), payload=F.expr("crc32(coalesce(text, ''))"))
+    return placed.selectExpr(
+        "doc_id", "size", "payload as text_crc32", "'bytes' as law", "shard", "slot", "cast(null as int) as grown_shard"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return F.expr(f"crc32(cast(doc_id as string)) % {of} <=> {fold}")

@@ -102,7 +102,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 def keep_languages(
     docs: DataFrame, profiles: LanguageProfiles, wanted: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, that reach ``min_score`` in a wanted language: by default any learned one."""
+    """The rows, with all their columns, that reach ``min_score`` in a wanted language: by default any learned one.
+
+    If no language was learned and none is asked for, nothing speaks against a text but that it has no letter.
+    """
+    if wanted is None and not profiles.languages:
+        return docs.where(F.expr(VALID_TEXT).rlike(r"\p{L}"))
     found = _prediction(docs, profiles)
     languages = [name for name in (profiles.languages if wanted is None else wanted) if name != UNDETERMINED]
     return docs.where(found["lang_pred"].isin(languages) & (found["score"] >= min_score))
