@@ -18,6 +18,9 @@ LABEL = "churn"
 # Fitting makes many passes, and a task with more rows than this may not stay in memory between them.
 MAX_TASK_ROWS = 250_000
 
+# Fewer rows are still spread over up to this many tasks.
+MIN_TASKS = 8
+
 
 @dataclass(frozen=True)
 class ChurnModel(ABC):
@@ -60,9 +63,11 @@ class Examples:
         return self.rows.select(label, input_vector(self.scaler))
 
     def tasks(self, min_task_rows: int) -> int:
-        """How many tasks a pass should have, if one of under ``min_task_rows`` costs more to start than to run."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, self.count // min_task_rows), math.ceil(self.count / MAX_TASK_ROWS), 1)
+        """How many tasks a pass should have, if one of under ``min_task_rows`` costs more to start than to run.
+
+        Only the rows decide, never the cluster: a forest's random draws follow its tasks.
+        """
+        return max(min(MIN_TASKS, self.count // min_task_rows), math.ceil(self.count / MAX_TASK_ROWS), 1)
 
 
 def input_vector(scaler: Scaler) -> Column:

@@ -19,7 +19,10 @@ _PROBABILITIES = "_probabilities"
 
 @dataclass(frozen=True)
 class ForestShape:
-    """Limits on depth and leaf size keep the model's size bounded, however many rows it is fitted on."""
+    """Limits on depth and leaf size keep the model's size bounded, however many rows it is fitted on.
+
+    Spark ML allows a depth of up to 30.
+    """
 
     trees: int = 100
     max_depth: int = 7
@@ -40,6 +43,10 @@ class ForestModel(ChurnModel):
         classified = self.forest.transform(features.select("*", input_vector(self.scaler)))
         return classified.withColumn(column, vector_to_array(F.col(_PROBABILITIES))[1]).drop(INPUTS, _PROBABILITIES)
 
+    @property
+    def shape(self) -> ForestShape:
+        return ForestShape(self.forest.getNumTrees, self.forest.getMaxDepth(), self.forest.getMinInstancesPerNode())
+
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the impurity that the splits remove, greatest first."""
         shares = zip(self.scaler.names, self.forest.featureImportances.toArray().tolist())

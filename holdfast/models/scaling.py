@@ -98,9 +98,10 @@ def describe_inputs(matrix: DataFrame) -> DataFrame:
 
 def fit_scaler(matrix: DataFrame) -> Scaler:
     """The scaler for all rows of the matrix. Without rows, every feature counts as constant."""
-    described = describe_inputs(matrix).select("feature_name", "mean_value", "std_value")
-    fitted = {name: Scale(name, mean, deviation) for name, mean, deviation in described.collect()}
-    return Scaler(tuple(fitted.get(name, Scale(name, 0.0, 0.0)) for name in input_names(matrix)))
+    names = input_names(matrix)
+    scale = "struct(nvl(avg({0}), 0), if(min({0}) < max({0}), stddev_pop({0}), 0))"
+    [scales] = matrix.selectExpr(*map(scale.format, names)).collect()
+    return Scaler(tuple(Scale(name, *fitted) for name, fitted in zip(names, scales)))
 
 
 def _filled(name: str) -> str:
