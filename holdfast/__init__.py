@@ -1,3 +1,3 @@
 """Holdfast: customer churn analytics on Apache Spark, from raw extracts to scores and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -60,6 +60,9 @@ _JOB_MODULES = (
     health,
 )
 
+# What a job reads from.
+_INPUTS = {"data_dir": "the folder of the input tables", "namespace": "the catalog and database of the input tables"}
+
 # For the jobs that act as gates: the rows of the result that make the command fail.
 _FAILURES = {
     "daily_churn_run": f"status != '{SUCCESS}'",
@@ -96,8 +99,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
+    takes_input = list(signature.parameters)[:2] in [["spark", name] for name in _INPUTS]
+    return takes_input and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,8 +110,9 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        _, source, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(source.name, help=_INPUTS[source.name])
+        for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--master", help="the Spark master, if spark-submit doesn't name one")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
@@ -127,6 +131,10 @@ def _option(parameter: inspect.Parameter) -> dict:
         "steps": {"choices": daily.STAGES, "nargs": "+", "metavar": "STAGE", "help": "any of %(choices)s"},
         "rules": {"type": _json_list_of(Rule), "metavar": "FILE", "help": "a JSON list of quality rules"},
         "grid": {"type": _json_list_of(ForestShape), "metavar": "FILE", "help": "a JSON list of forest shapes"},
+        "shape": {"type": _forest_shape, "metavar": "TREES,DEPTH,LEAF", "help": "the forest's size, such as 100,12,10"},
+        "multiline": {"action": "store_true", "help": "quoted CSV fields may span lines"},
+        "tables": {"nargs": 3, "metavar": ("CUSTOMERS", "TRANSACTIONS", "TICKETS")},
+        "order_by": {"nargs": "+", "metavar": "COLUMN"},
     }
     plain = {"type": str if parameter.default is None else type(parameter.default), "help": "default: %(default)s"}
     return {"default": parameter.default} | special.get(parameter.name, plain)
@@ -137,6 +145,10 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _forest_shape(text: str) -> ForestShape:
+    return ForestShape(*map(int, text.split(",")))
+
+
 def _json_list_of(kind: type) -> Callable[[str], list]:
     def read(path: str) -> list:
         try:

@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on any file system that the session can reach."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +13,12 @@ class Location:
         self._path = getattr(self._java, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The path with its scheme and authority, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -36,6 +42,19 @@ class Location:
         """Create an empty file, and the folders above it."""
         self._system.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file, and the folders above it."""
+        stream = self._system.create(self._path)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+    def modified_at(self) -> datetime:
+        """When the file was last written, in UTC."""
+        milliseconds = self._system.getFileStatus(self._path).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
     def size(self) -> int:
         """The bytes of all files at or under this path."""
         return self._system.getContentSummary(self._path).getLength()

@@ -31,6 +31,12 @@ def has_form(line: Column, kinds: Sequence[DataType]) -> Column:
     return line.rlike(rf"\A{','.join(fields)}\z")
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote and doesn't close it. A quote inside a plain field opens nothing."""
+    inside = r'"[^"]*+(?:""[^"]*+)*+'
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{inside}"[^,]*+|[^",][^,]*+|),)*+{inside}\z')
+
+
 def split_line(line: Column) -> Column:
     """The line's fields with their quotes still on, or null if a quote is stray or stays open."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from holdfast.schemas import BIGINT, STRING
 
 
 def without_nan(name: str) -> Column:
@@ -22,3 +25,10 @@ def in_cents(name: str) -> Column:
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it doesn't or is unknown."""
     return F.when(condition, 1).otherwise(0)
+
+
+def lenient_cast(value: Column, found: DataType, declared: DataType) -> Column:
+    """A value as its declared type, or null if it doesn't fit. Exports often write whole numbers as 41.0."""
+    if (found, declared) == (STRING, BIGINT):
+        value = F.regexp_replace(value, r"(?<=[0-9])\.0*\z", "")
+    return value.try_cast(declared)

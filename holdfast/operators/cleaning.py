@@ -4,17 +4,18 @@ Fitting and applying are separate, so that customers who arrive later can be cle
 values that a model was trained with.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import prepared_lookup
 from holdfast.operators.ordering import first_rows, with_position
 from holdfast.operators.quantiles import exact_quantiles
-from holdfast.runtime import concurrently
+from holdfast.runtime import concurrently, materialize
 from holdfast.schemas import CLEAN_CUSTOMERS
 
 IMPUTED_COLUMNS = ("age", "income")
@@ -54,11 +55,10 @@ def fit_medians(customers: DataFrame) -> dict[str, float | None]:
     return exact_quantiles(customers, IMPUTED_COLUMNS, Fraction(1, 2))
 
 
-def fit_codes(customers: DataFrame) -> DataFrame:
-    """Number each column's categories from 0 in code-point order, null last, over the first rows."""
+def fit_codes(firsts: DataFrame) -> DataFrame:
+    """Number each column's categories from 0 in code-point order, null last, over the customers' first rows."""
     categories = (
-        first_customer_rows(customers)
-        .unpivot([], list(ENCODED_COLUMNS), "column_name", "category")
+        firsts.unpivot([], list(ENCODED_COLUMNS), "column_name", "category")
         .groupBy("column_name", "category")
         .agg(F.count("*").alias("customers"))
     )
@@ -68,10 +68,8 @@ def fit_codes(customers: DataFrame) -> DataFrame:
 
 def fit_cleaning(customers: DataFrame) -> Cleaning:
     """Learn the medians and the category codes from a customers file."""
-    medians, codes = concurrently(
-        customers.sparkSession, lambda: fit_medians(customers), lambda: fit_codes(customers)
-    )
-    return Cleaning(medians, codes)
+    fits = partial(fit_medians, customers), partial(fit_codes, first_customer_rows(customers))
+    return Cleaning(*concurrently(customers.sparkSession, *fits))
 
 
 def imputed(name: str, medians: Mapping[str, float | None]) -> Column:
@@ -79,22 +77,38 @@ def imputed(name: str, medians: Mapping[str, float | None]) -> Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(medians[name]))
 
 
-def apply_cleaning(rows: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """Fill, clip and encode every row by itself. A category without a code gets null."""
+def cleaner(cleaning: Cleaning) -> Callable[[DataFrame], DataFrame]:
+    """A function that fills, clips and encodes every row by itself. A category without a code gets null."""
+
+    def lookup(name: str) -> Callable[[DataFrame], DataFrame]:
+        # Inside a struct, the null category matches like any other.
+        codes = cleaning.codes.where(f"column_name = '{name}'")
+        return prepared_lookup(codes.selectExpr("struct(category) as _key", f"code as {name}_encoded"), "_key")
+
+    lookups = concurrently(cleaning.codes.sparkSession, *[partial(lookup, name) for name in ENCODED_COLUMNS])
     age = imputed("age", cleaning.medians)
     clipped_age = F.when(age < MIN_AGE, MIN_AGE).when(age > MAX_AGE, MAX_AGE).otherwise(age)
-    rows = rows.withColumns({"age": clipped_age, "income": imputed("income", cleaning.medians)})
-    for name in ENCODED_COLUMNS:
-        # Inside a struct, the null category matches like any other.
-        keyed = rows.withColumn("_key", F.expr(f"struct({name} as category)"))
-        codes = cleaning.codes.where(f"column_name = '{name}'").selectExpr(
-            "struct(category) as _key", f"code as {name}_encoded"
-        )
-        rows = lookup_join(keyed, codes, "_key", "left").drop("_key")
-    return rows
+
+    def apply(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"age": clipped_age, "income": imputed("income", cleaning.medians)})
+        for name, add_code in zip(ENCODED_COLUMNS, lookups):
+            rows = add_code(rows.withColumn("_key", F.expr(f"struct({name} as category)"))).drop("_key")
+        return rows
+
+    return apply
 
 
 def clean(customers: DataFrame, cleaning: Cleaning | None = None) -> DataFrame:
     """One clean row per customer, by the given cleaning or else by one fitted on these rows."""
-    cleaned = apply_cleaning(first_customer_rows(customers), cleaning or fit_cleaning(customers))
-    return cleaned.select(*CLEAN_CUSTOMERS.names)
+    firsts = first_customer_rows(customers)
+    if cleaning is None:
+        medians, (firsts, codes) = concurrently(
+            customers.sparkSession, partial(fit_medians, customers), partial(_stored_with_codes, firsts)
+        )
+        cleaning = Cleaning(medians, codes)
+    return cleaner(cleaning)(firsts).select(*CLEAN_CUSTOMERS.names)
+
+
+def _stored_with_codes(firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stored = materialize(firsts)
+    return stored, fit_codes(stored)

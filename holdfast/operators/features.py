@@ -1,5 +1,6 @@
 """The customer feature table: clean customers, their activity, and ratios and flags made of both."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import flag, in_cents
 from holdfast.operators.activity import summarise_tickets, with_spend
-from holdfast.operators.cleaning import Cleaning, apply_cleaning, first_customer_rows, fit_cleaning
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.cleaning import Cleaning, cleaner, first_customer_rows, fit_cleaning
+from holdfast.operators.joins import prepared_lookup
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.spending import summarise_transactions
 from holdfast.runtime import concurrently, materialize
@@ -49,7 +50,6 @@ def combine_features(customers: DataFrame, spending: DataFrame, support: DataFra
     reuse the partitioning. The joined rows are stored once, because the high-value cutoff depends
     on all of them and the transactions should not be read again for it.
     """
-    spark = customers.sparkSession
     with_activity = (
         first_customer_rows(customers)
         .join(spending, "customer_id", "left")
@@ -57,19 +57,32 @@ def combine_features(customers: DataFrame, spending: DataFrame, support: DataFra
         .fillna(0, ZERO_WHEN_ABSENT)
         .select(*CUSTOMER_COLUMNS, *ACTIVITY_COLUMNS)
     )
-    joined, cleaning = concurrently(spark, lambda: materialize(with_activity), lambda: fit_cleaning(customers))
-    cleaned, cutoff = concurrently(spark, lambda: apply_cleaning(joined, cleaning), lambda: high_value_cutoff(joined))
-    return FeatureSet(_with_flags(_with_ratios(cleaned), cutoff).select(*FEATURE_TABLE.names), cleaning, cutoff)
 
+    def join() -> tuple[DataFrame, float | None]:
+        stored = materialize(with_activity)
+        return stored, high_value_cutoff(stored)
 
-def features_for(customers: DataFrame, fitted: FeatureSet) -> DataFrame:
-    """Features of new customer rows, from their own values and an earlier run's activity and fit.
+    def fit() -> tuple[Cleaning, Callable[[DataFrame], DataFrame]]:
+        fitted = fit_cleaning(customers)
+        return fitted, cleaner(fitted)
+
+    (joined, cutoff), (cleaning, clean) = concurrently(customers.sparkSession, join, fit)
+    return FeatureSet(_with_flags(_with_ratios(clean(joined)), cutoff).select(*FEATURE_TABLE.names), cleaning, cutoff)
+
+
+def feature_builder(fitted: FeatureSet) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives new customer rows features, from their own values and an earlier run's activity and fit.
 
     Nothing is fitted and every row is kept, so the result doesn't depend on how the rows are batched.
     """
-    activity = fitted.rows.select("customer_id", *ACTIVITY_COLUMNS)
-    joined = lookup_join(customers, activity, "customer_id", "left").fillna(0, ZERO_WHEN_ABSENT)
-    return _with_flags(_with_ratios(apply_cleaning(joined, fitted.cleaning)), fitted.high_value_cutoff)
+    add_activity = prepared_lookup(fitted.rows.select("customer_id", *ACTIVITY_COLUMNS), "customer_id")
+    clean = cleaner(fitted.cleaning)
+
+    def build(customers: DataFrame) -> DataFrame:
+        joined = add_activity(customers).fillna(0, ZERO_WHEN_ABSENT)
+        return _with_flags(_with_ratios(clean(joined)), fitted.high_value_cutoff)
+
+    return build
 
 
 def high_value_cutoff(customers: DataFrame) -> float | None:

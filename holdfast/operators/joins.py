@@ -1,15 +1,17 @@
 """Joins for keys of which one may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.buckets import write_bucketed
 from holdfast.operators.ordering import with_running_max
-from holdfast.runtime import has_at_most
+from holdfast.runtime import scratch_folder
 
-# A dimension of up to this many rows is sent to every executor.
+# A dimension of up to this many rows, and bytes when written as text, is sent to every executor.
 MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot if it holds more than this share of the facts, so there are at most a hundred hot keys.
 HOT_SHARE = 0.01
@@ -17,11 +19,27 @@ HOT_SHARE = 0.01
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a stored dimension: by broadcast if it proves to be small, else by ``salted_join``."""
-    if has_at_most(dimension, MAX_BROADCAST_ROWS):
+    if _is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     return salted_join(facts, dimension, key, how)
 
 
+def prepared_lookup(dimension: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A left ``lookup_join`` for batch after batch of facts, whose shuffles follow the batch and not the dimension.
+
+    The size is checked only once. A large dimension is bucketed, and each batch's keys go to it to fetch their rows.
+    """
+    if _is_small(dimension):
+        return lambda facts: facts.join(F.broadcast(dimension), key, "left")
+    bucketed = write_bucketed(dimension, scratch_folder(dimension.sparkSession, "dimension"), key)
+
+    def join(facts: DataFrame) -> DataFrame:
+        wanted = facts.select(key).distinct().hint("shuffle_hash")
+        return salted_join(facts, bucketed.join(wanted, key, "left_semi"), key, "left")
+
+    return join
+
+
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of many facts per key to one dimension row per key, which spreads the hot keys.
 
@@ -62,3 +80,9 @@ def as_of_join(
     )
     carried = with_running_max(sequence, keys, ["_time", "_is_event", "_id"], "_state")
     return carried.where("_is_event").select(*events.columns, "_state.*")
+
+
+def _is_small(dimension: DataFrame) -> bool:
+    sizes = dimension.selectExpr("octet_length(string(struct(*))) as size").limit(MAX_BROADCAST_ROWS + 1)
+    [(rows, size)] = sizes.selectExpr("count(*)", "nvl(sum(size), 0)").collect()
+    return rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES

@@ -4,25 +4,23 @@ A plain window sends each group to one task. The operators here cut the sorted r
 instead, work on every slice separately, and pass only a summary from one slice to the next.
 """
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from holdfast.runtime import Store, collect_if_few, local_rows, materialize
-from holdfast.schemas import BIGINT
+from holdfast.runtime import Store, materialize
 
 SLICE = "_slice"
 
 # The most rows of one group that a window sorts together.
 BLOCK_ROWS = 10_000
 
-# More runs than a century of hourly ones makes.
-MAX_RUNS = 1_000_000
-
 Order = Sequence[Column | str]
 
 
@@ -35,6 +33,11 @@ def first_rows(
     finishes a group receives at most ``count`` rows from each of them.
     """
     name = rank or "_rank"
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Beyond that threshold Spark doesn't do so by itself.
+        rows = rows.withColumn(SLICE, F.spark_partition_id())
+        locally = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+        rows = rows.withColumn(name, locally).where(f"{name} <= {count}").drop(name, SLICE)
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     kept = ranked.where(f"{name} <= {count}")
     return kept if rank else kept.drop(name)
@@ -50,18 +53,15 @@ def rows_of_greatest(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(name) == F.lit(greatest_value(rows, name)))
 
 
-def distinct_values(rows: DataFrame, name: str) -> list:
-    """The sorted values of a column that has one value per run, such as the id of a snapshot."""
-    values = collect_if_few(rows.select(name).distinct(), MAX_RUNS)
-    if values is None:
-        raise ValueError(f"{name} has over {MAX_RUNS} values, so it cannot be the id of a run.")
-    return sorted(row[name] for row in values)
+def ascending_values(rows: DataFrame, name: str) -> Iterator:
+    """A column's distinct values in order, fetched a partition at a time, for a job that works off run after run."""
+    return (value for (value,) in rows.select(name).distinct().orderBy(name).toLocalIterator())
 
 
 def last_two_values(rows: DataFrame, name: str) -> tuple[Any, Any]:
-    """The last two of ``distinct_values``, or None twice if there are fewer."""
-    values = distinct_values(rows, name)
-    return (values[-2], values[-1]) if len(values) > 1 else (None, None)
+    """A column's second greatest and greatest value, or None twice if it has fewer than two."""
+    values = [value for (value,) in rows.select(name).distinct().orderBy(F.desc(name)).take(2)]
+    return (values[1], values[0]) if len(values) == 2 else (None, None)
 
 
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -81,19 +81,23 @@ def with_position(
     their groups. Rows are numbered within their slice and then shifted by the rows of the slices
     before it, so only one count per slice and group is collected.
     """
-    run = [*within, SLICE]
     stored = store(
         in_slices(rows, [*within, *order])
         .sortWithinPartitions(*within, *order)
         .withColumn("_serial", F.monotonically_increasing_id())
     )
-    shifts, rows_before = [], Counter()
-    for *group, number, first, count in sorted(stored.groupBy(*run).agg(F.min("_serial"), F.count("*")).collect()):
-        shifts.append((*group, number, rows_before[tuple(group)] - first))
+    counts = sorted(stored.groupBy(*within, SLICE).agg(F.min("_serial"), F.count("*")).collect())
+    slices = 1 + max((row[SLICE] for row in counts), default=0)
+    shifts, rows_before = defaultdict(lambda: [0] * slices), Counter()
+    for *group, number, first, count in counts:
+        shifts[tuple(group)][number] = rows_before[tuple(group)] - first
         rows_before[tuple(group)] += count
-    layout = StructType([stored.schema[column] for column in run]).add("_shift", BIGINT)
-    shifted = stored.join(F.broadcast(local_rows(rows.sparkSession, shifts, layout)), run)
-    return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name))
+    shift = F.when(F.lit(False), 0)
+    for group, by_slice in shifts.items():
+        own = F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>")[F.col(SLICE)]
+        in_group = reduce(and_, [F.col(column) == value for column, value in zip(within, group)], F.lit(True))
+        shift = shift.when(in_group, own)
+    return stored.select(*rows.columns, (F.col("_serial") + shift).alias(name))
 
 
 def with_running_sums(

@@ -1,19 +1,32 @@
 """Checks of the extracts. All rules on a table are counted in one pass over it."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.dates import parse_timestamp, timestamp_literal
-from holdfast.functions.numbers import total, without_nan
+from holdfast.functions.numbers import lenient_cast, total, without_nan
 from holdfast.runtime import concurrently, union_all
-from holdfast.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_FILE, CUSTOMERS, ENTITIES, types_of
+from holdfast.schemas import (
+    CUSTOMER_ATTRIBUTES,
+    CUSTOMER_COLUMNS,
+    CUSTOMER_FILE,
+    CUSTOMERS,
+    ENTITIES,
+    OPEN_QUOTE,
+    STRING,
+    types_of,
+)
 
-CHECKS = ("present", "between", "readable_date", "not_in_future")
+# These checks are of whole CSV records, and count those in quarantine.
+RECORD_CHECKS = ("well_formed", "closed_quotes")
+CHECKS = ("present", "typed", "between", "readable_date", "not_in_future", *RECORD_CHECKS)
 SEVERITIES = ("warning", "error")
 
 # The columns of a customers file whose type has to be the declared one.
@@ -23,12 +36,14 @@ TYPE_CHECKED = ("customer_id", "age", "income", "churn")
 WRONG_TYPE = "Column {} has incorrect data type"
 NEGATIVE_INCOME = "Negative income values found"
 AGE_OUT_OF_RANGE = "Age values outside valid range (18-100)"
+OPEN_QUOTES = "Quoted fields of the {} file span lines or stay open"
 
 
 @dataclass(frozen=True)
 class Rule:
     """A condition that every row of an entity should meet. A null breaks only the check ``present``.
 
+    ``typed`` asks that a column's values can be read as its declared type.
     ``low`` and ``high`` are the inclusive bounds of the check ``between``. A broken rule stops the
     run if its severity is ``error``, and is then reported in the words of ``issue``.
     """
@@ -36,7 +51,7 @@ class Rule:
     entity: str
     name: str
     check: str
-    column: str
+    column: str | None = None
     low: float | None = None
     high: float | None = None
     severity: str = "warning"
@@ -47,6 +62,8 @@ class Rule:
         for field, allowed in choices.items():
             if getattr(self, field) not in allowed:
                 raise ValueError(f"The {field} of rule {self.name} must be one of {allowed}.")
+        if self.column is None and self.check not in RECORD_CHECKS:
+            raise ValueError(f"Rule {self.name} needs a column.")
         if self.check == "between" and self.low is None and self.high is None:
             raise ValueError(f"Rule {self.name} needs a bound.")
 
@@ -61,7 +78,12 @@ class Rule:
 
     def broken(self, run_time: datetime) -> Column:
         """True for the rows that break the rule; false or null for the others."""
+        if self.check in RECORD_CHECKS:
+            return F.col("malformed_reason") == OPEN_QUOTE if self.check == "closed_quotes" else F.lit(True)
         value = F.col(self.column)
+        if self.check == "typed":
+            [declared] = [entity.extract_schema[self.column] for entity in ENTITIES if entity.name == self.entity]
+            return value.isNotNull() & lenient_cast(value.cast("string"), STRING, declared.dataType).isNull()
         if self.check == "present":
             return value.isNull()
         if self.check == "between":
@@ -105,28 +127,57 @@ class QualityReport:
 
 
 def check_extracts(
-    extracts: Mapping[str, DataFrame], run_time: datetime, rules: Sequence[Rule] = GATE_RULES
+    extracts: Mapping[str, DataFrame],
+    run_time: datetime,
+    rules: Sequence[Rule] = GATE_RULES,
+    quarantines: Mapping[str, DataFrame] = MappingProxyType({}),
 ) -> QualityReport:
     """Profile the customers, check their types, and count what breaks the rules on any of the given extracts.
 
-    Rules on an extract or a column that isn't there are skipped.
+    Rules on an extract, a quarantine or a column that isn't there are skipped. Whatever the rules, the report also
+    counts the values and the records that cannot be read. Of those only open quotes are an issue, unless a rule
+    of the same name says otherwise.
     """
     customers = extracts[CUSTOMERS.name]
-    rules = [rule for rule in rules if rule.entity in extracts and rule.column in extracts[rule.entity].columns]
-    measures = {name: [] for name in extracts}
-    measures[CUSTOMERS.name] += [
-        F.count("*").alias("total_records"),
-        *[_missing(customers, name).alias(f"missing_{name}") for name in CUSTOMER_COLUMNS if name in customers.columns],
-    ]
+    rules = list({rule.item: rule for rule in [*_rules_on_losses(extracts, quarantines), *rules]}.values())
+    measures, record_measures = defaultdict(dict), defaultdict(dict)
+    measures[CUSTOMERS.name] = {
+        "total_records": F.count("*"),
+        **{f"missing_{name}": _missing(customers, name) for name in CUSTOMER_COLUMNS if name in customers.columns},
+    }
     for rule in rules:
-        measures[rule.entity].append(F.count_if(rule.broken(run_time)).alias(rule.item))
-
-    passes = [extracts[name].agg(*columns).first for name, columns in measures.items() if columns]
-    ids, *measured = concurrently(customers.sparkSession, customers.select("customer_id").distinct().count, *passes)
+        if rule.check in RECORD_CHECKS and rule.entity in quarantines:
+            record_measures[rule.entity][rule.item] = F.count_if(rule.broken(run_time))
+        elif rule.entity in extracts and rule.column in extracts[rule.entity].columns:
+            measures[rule.entity][rule.item] = F.count_if(rule.broken(run_time))
+
+    def counted(rows: DataFrame | GroupedData, columns: Mapping[str, Column]) -> DataFrame:
+        return rows.agg(*[column.alias(item) for item, column in columns.items()])
+
+    # Counting by customer first gives the duplicates in the same pass.
+    by_customer = counted(customers.groupBy("customer_id"), measures.pop(CUSTOMERS.name))
+    sums = {item: F.expr(f"nvl(sum(`{item}`), 0)") for item in by_customer.columns[1:]}
+    passes = [
+        counted(by_customer, sums | {"duplicate_customers": F.expr("nvl(sum(total_records - 1), 0)")}),
+        *[counted(extracts[name], columns) for name, columns in measures.items()],
+        *[counted(quarantines[name], columns) for name, columns in record_measures.items()],
+    ]
+    measured = concurrently(customers.sparkSession, *[rows.first for rows in passes])
     counts = {item: count for row in measured for item, count in row.asDict().items()}
     issues = [WRONG_TYPE.format(name) for name in mistyped_columns(customers.schema, CUSTOMER_FILE, TYPE_CHECKED)]
-    issues += [rule.issue or f"Rule {rule.item} is broken" for rule in rules if rule.blocks and counts[rule.item]]
-    return QualityReport(counts | {"duplicate_customers": counts["total_records"] - ids}, issues)
+    issues += [rule.issue or f"Rule {rule.item} is broken" for rule in rules if rule.blocks and counts.get(rule.item)]
+    return QualityReport(counts, issues)
+
+
+def _rules_on_losses(extracts: Mapping[str, DataFrame], quarantines: Mapping[str, DataFrame]) -> Iterator[Rule]:
+    for entity in ENTITIES:
+        name, declared = entity.name, entity.extract_schema
+        if name in extracts:
+            for column in mistyped_columns(extracts[name].schema, declared, declared.names):
+                yield Rule(name, f"unreadable_{column}", "typed", column)
+        if name in quarantines:
+            yield Rule(name, "malformed_records", "well_formed")
+            yield Rule(name, "open_quotes", "closed_quotes", severity="error", issue=OPEN_QUOTES.format(name))
 
 
 def mistyped_columns(found: StructType, declared: StructType, names: Sequence[str]) -> list[str]:
@@ -137,8 +188,9 @@ def mistyped_columns(found: StructType, declared: StructType, names: Sequence[st
 
 def evaluate_rules(extracts: Mapping[str, DataFrame], rules: Sequence[Rule], run_time: datetime) -> DataFrame:
     """For each rule, how many rows of its entity break it and whether that blocks the run."""
+    rules = [rule for rule in rules if rule.check not in RECORD_CHECKS]
     if not rules:
-        raise ValueError("At least one rule is needed.")
+        raise ValueError("At least one rule on a column is needed.")
 
     def results(entity: str) -> DataFrame:
         outcomes = []

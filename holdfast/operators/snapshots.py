@@ -1,18 +1,14 @@
-"""How customers change from one daily snapshot to the next.
-
-There is one snapshot per run, so their ids are few and serve as literals that prune the scan.
-"""
+"""How customers change from one daily snapshot to the next."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.cleaning import first_customer_rows
-from holdfast.operators.ordering import distinct_values
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.quantiles import order_statistics
-from holdfast.runtime import local_rows
+from holdfast.runtime import materialize
 from holdfast.schemas import BOOLEAN, CUSTOMER_ATTRIBUTES, CUSTOMER_FILE, STRING, schema, types_of
 
 CUSTOMER_MASTER = schema(**types_of(CUSTOMER_FILE), first_snapshot=STRING, last_snapshot=STRING, is_present=BOOLEAN)
@@ -54,14 +50,13 @@ def merge_into_master(master: DataFrame, snapshots: DataFrame, latest_id: str) -
 
 def validity_periods(snapshots: DataFrame) -> DataFrame:
     """One row per customer and unbroken run of snapshots in which nothing about them changed."""
-    ids = distinct_values(snapshots, "snapshot_id")
-    successors = local_rows(snapshots.sparkSession, pairwise([*ids, None]), schema(snapshot_id=STRING, next_id=STRING))
+    ids = snapshots.select("snapshot_id").distinct()
+    successors = materialize(ids.withColumn("next_id", F.lead("snapshot_id").over(Window.orderBy("snapshot_id"))))
     # A customer has at most one row per snapshot here, so these windows are small.
     in_order = Window.partitionBy("customer_id").orderBy("snapshot_id")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = (
-        customer_states(snapshots)
-        .join(F.broadcast(successors), "snapshot_id")
+        lookup_join(customer_states(snapshots), successors, "snapshot_id")
         .withColumns(
             {
                 "previous_state": F.lag("state").over(in_order),

@@ -1,12 +1,10 @@
 """Each customer's transaction features: spend, spread, recency, usual type and variety of merchants.
 
-Everything is built from partial aggregates of fixed size, so even a customer with a third of all
-rows is summed up by the whole cluster. While types and merchant categories are few, each gets a
-counter or a bit in the customer's aggregate, and a single shuffle does all the work. Beyond that,
-they are tallied per (customer, value) first. Both ways are exact.
+One scan turns every transaction into three observations: its amount, its type and its merchant category. They are
+tallied by customer and value, and the tallies are then folded by customer. Both steps have partial aggregates of fixed
+size, so neither a customer with a third of all rows nor any number of categories needs special treatment.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,52 +12,55 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import timestamp_literal, whole_days_between
 from holdfast.operators.activity import customer_transactions
-from holdfast.runtime import collect_if_few, local_rows
-from holdfast.schemas import INT, STRING, schema
-
-# The most types that get a counter each, and the most merchant categories that get a bit each.
-MAX_COUNTED_TYPES = 32
-MAX_FLAGGED_MERCHANTS = 1024
-
-_MOMENTS = (
-    "count(amount) as transaction_count",
-    "coalesce(sum(amount), 0) as total_amount",
-    "coalesce(var_pop(amount) * count(amount), 0) as squared_deviations",
-    "max(transaction_at) as last_at",
+from holdfast.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema, types_of
+
+# The kinds of observation. All of a customer's amounts fall in one tally, whose value is empty.
+AMOUNT, TYPE, MERCHANT = range(3)
+
+TALLY_KEY = ["customer_id", "kind", "value"]
+_MOMENTS = schema(transaction_count=BIGINT, total_amount=DOUBLE, squared_deviations=DOUBLE, last_at=TIMESTAMP)
+TALLIES = schema(customer_id=STRING, kind=INT, value=STRING, uses=BIGINT, **types_of(_MOMENTS))
+
+# What the features are made from. Nothing in it depends on the run time.
+MEASURES = schema(
+    customer_id=STRING,
+    row_count=BIGINT,
+    **types_of(_MOMENTS),
+    top_type=schema(rarity=BIGINT, value=STRING),
+    unique_merchants=BIGINT,
 )
 
 
 def summarise_transactions(transactions: DataFrame, run_time: datetime) -> DataFrame:
     """One row of features for every customer who has a transaction."""
-    vocabulary = _small_vocabulary(transactions)
-    if vocabulary is None:
-        measures = amount_moments(transactions).join(habits(tally_values(transactions)), "customer_id", "left")
-    else:
-        measures = _measure_in_one_shuffle(transactions, *vocabulary)
-    return measures.select(*transaction_feature_columns(run_time))
+    return measure(tally(transactions)).select(*transaction_feature_columns(run_time))
 
 
-def transaction_feature_columns(run_time: datetime) -> list[Column | str]:
-    """Turn a customer's moments and habits, which don't depend on the run time, into the features."""
-    return [
-        "customer_id",
-        "total_amount",
-        F.expr("try_divide(total_amount, transaction_count) as avg_amount"),
-        "transaction_count",
-        F.expr("if(transaction_count > 1, sqrt(squared_deviations / (transaction_count - 1)), 0) as amount_std"),
-        whole_days_between(F.col("last_at"), timestamp_literal(run_time)).alias("days_since_last_transaction"),
-        "most_frequent_type",
-        F.expr("coalesce(unique_merchants, 0L) as unique_merchants"),
-    ]
-
-
-def amount_moments(transactions: DataFrame) -> DataFrame:
-    """Per customer: the number and sum of the amounts, their squared deviations, and the latest time."""
-    return customer_transactions(transactions).groupBy("customer_id").agg(*map(F.expr, _MOMENTS))
+def tally(transactions: DataFrame, *more: Column) -> DataFrame:
+    """The ``TALLIES`` of a table or a stream of transactions, and any further aggregates."""
+    observations = customer_transactions(transactions).selectExpr(
+        "* except (amount, transaction_at)",
+        f"""stack(3,
+            {AMOUNT}, '', amount, transaction_at,
+            {TYPE}, transaction_type, null, null,
+            {MERCHANT}, merchant_category, null, null) as (kind, value, amount, transaction_at)""",
+    )
+    return (
+        observations.where("value is not null")
+        .groupBy(*TALLY_KEY)
+        .agg(
+            F.expr("count(*) as uses"),
+            F.expr("count(amount) as transaction_count"),
+            F.expr("coalesce(sum(amount), 0) as total_amount"),
+            F.expr("coalesce(var_pop(amount) * count(amount), 0) as squared_deviations"),
+            F.expr("max(transaction_at) as last_at"),
+            *more,
+        )
+    )
 
 
-def merge_moments(new: DataFrame, old: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
-    """Add the old moments to those of the customers in ``new``, and keep the greater of each ``latest`` column.
+def add_tallies(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The new tallies with the old ones of the same key added in; ``is_new`` marks those that had none.
 
     Deviations are combined by the formula of Chan, Golub and LeVeque, which, unlike a sum of
     squares, stays accurate when amounts are large and close together.
@@ -67,73 +68,55 @@ def merge_moments(new: DataFrame, old: DataFrame, latest: Sequence[str] = ()) ->
     new_count, old_count = "new.transaction_count", "old.transaction_count"
     gap = f"try_divide(new.total_amount, {new_count}) - try_divide(old.total_amount, {old_count})"
     weight = f"try_divide(double({new_count}) * {old_count}, {new_count} + {old_count})"
-    paired = new.alias("new").join(old.alias("old"), "customer_id", "left")
+    paired = new.alias("new").join(old.alias("old"), TALLY_KEY, "left")
     return paired.selectExpr(
-        "customer_id",
-        f"{new_count} + coalesce({old_count}, 0) as transaction_count",
-        "new.total_amount + coalesce(old.total_amount, 0) as total_amount",
+        *TALLY_KEY,
+        *[f"new.{name} + coalesce(old.{name}, 0) as {name}" for name in ("uses", "transaction_count", "total_amount")],
         f"""new.squared_deviations + coalesce(old.squared_deviations, 0) + coalesce(pow({gap}, 2) * {weight}, 0)
             as squared_deviations""",
-        *[f"greatest(new.{name}, old.{name}) as {name}" for name in ("last_at", *latest)],
+        "greatest(new.last_at, old.last_at) as last_at",
+        "old.uses is null as is_new",
     )
 
 
-def tally_values(transactions: DataFrame) -> DataFrame:
-    """How often each customer has each type (``is_type``) and each merchant category."""
-    return add_up_tallies(_types_and_merchants(transactions).where("customer_id is not null"))
-
+def measure(tallies: DataFrame, is_new: str = "true") -> DataFrame:
+    """Fold tallies into each customer's ``MEASURES``. The top type is the commonest, and the smallest on a tie.
 
-def add_up_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine the tallies of the same customer and value."""
-    return tallies.groupBy("customer_id", "is_type", "value").agg(F.expr("sum(uses) as uses"))
-
-
-def habits(tallies: DataFrame) -> DataFrame:
-    """Each customer's commonest type, the smallest on a tie, and number of merchant categories."""
+    Given only the running tallies that a batch has changed, and which of them are new, the result is
+    an update for ``apply_updates``.
+    """
     return tallies.groupBy("customer_id").agg(
-        F.expr("min(if(is_type, struct(-uses, value), null)).value as most_frequent_type"),
-        F.expr("count_if(not is_type) as unique_merchants"),
+        F.expr("max(uses) as row_count"),
+        *[F.expr(f"max(if(kind = {AMOUNT}, {name}, null)) as {name}") for name in _MOMENTS.names],
+        F.expr(f"min(if(kind = {TYPE}, struct(-uses as rarity, value), null)) as top_type"),
+        F.expr(f"count_if(kind = {MERCHANT} and {is_new}) as unique_merchants"),
     )
 
 
-def _types_and_merchants(transactions: DataFrame) -> DataFrame:
-    return transactions.selectExpr(
-        "customer_id", "stack(2, true, transaction_type, false, merchant_category) as (is_type, value)", "1L as uses"
-    ).where("value is not null")
-
-
-def _small_vocabulary(transactions: DataFrame) -> tuple[list[str], list[str]] | None:
-    """The sorted types and merchant categories, or None if there are too many of either."""
-    distinct = _types_and_merchants(transactions).select("is_type", "value").distinct()
-    values = collect_if_few(distinct, MAX_COUNTED_TYPES + MAX_FLAGGED_MERCHANTS)
-    if values is None:
-        return None
-    types = sorted(value for is_type, value in values if is_type)
-    merchants = sorted(value for is_type, value in values if not is_type)
-    return (types, merchants) if len(types) <= MAX_COUNTED_TYPES and len(merchants) <= MAX_FLAGGED_MERCHANTS else None
-
-
-def _measure_in_one_shuffle(transactions: DataFrame, types: Sequence[str], merchants: Sequence[str]) -> DataFrame:
-    """Moments and habits from one aggregation, with a counter per type and a set of bits for the merchants."""
-    rows = _with_index(customer_transactions(transactions), "transaction_type", types, "type_index")
-    rows = _with_index(rows, "merchant_category", merchants, "merchant_index")
-    # The leading 0 stands for no type at all, and is the first greatest count only if there is none.
-    type_counts = ["0", *[f"count_if(type_index = {index})" for index in range(len(types))]]
-    merchant_counts = [
-        f"bit_count(bit_or(if(merchant_index div 64 = {word}, shiftleft(1L, merchant_index % 64), 0)))"
-        for word in range(len(merchants) // 64 + 1)
-    ]
-    measured = rows.groupBy("customer_id").agg(
-        *map(F.expr, _MOMENTS),
-        F.expr(f"array({', '.join(type_counts)}) as type_counts"),
-        F.expr(f"{' + '.join(merchant_counts)} as unique_merchants"),
+def apply_updates(updates: DataFrame) -> DataFrame:
+    """Each customer's measures after all their updates, and the greatest value of any other column.
+
+    Tallies only grow. So the moments over the most rows are the latest, and a type can only reach the top
+    in a batch that changes its tally.
+    """
+    return updates.groupBy("customer_id").agg(
+        F.expr("max(row_count) as row_count"),
+        *[F.expr(f"max_by({name}, row_count) as {name}") for name in _MOMENTS.names],
+        F.expr("min(top_type) as top_type"),
+        F.expr("sum(unique_merchants) as unique_merchants"),
+        *[F.max(name).alias(name) for name in updates.columns if name not in MEASURES.names],
     )
-    type_names = F.lit([None, *types]).cast("array<string>")
-    commonest = F.expr("int(array_position(type_counts, array_max(type_counts)))")
-    return measured.withColumn("most_frequent_type", F.element_at(type_names, commonest))
 
 
-def _with_index(rows: DataFrame, column: str, values: Sequence[str], name: str) -> DataFrame:
-    """Add the position of a column's value in a short list, or null if it isn't there."""
-    indexes = local_rows(rows.sparkSession, enumerate(values), schema(**{name: INT, column: STRING}))
-    return rows.join(F.broadcast(indexes), column, "left")
+def transaction_feature_columns(run_time: datetime) -> list[Column | str]:
+    """Turn a customer's measures into the features."""
+    return [
+        "customer_id",
+        "total_amount",
+        F.expr("try_divide(total_amount, transaction_count) as avg_amount"),
+        "transaction_count",
+        F.expr("if(transaction_count > 1, sqrt(squared_deviations / (transaction_count - 1)), 0) as amount_std"),
+        whole_days_between(F.col("last_at"), timestamp_literal(run_time)).alias("days_since_last_transaction"),
+        F.expr("top_type.value as most_frequent_type"),
+        "unique_merchants",
+    ]

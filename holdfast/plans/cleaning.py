@@ -29,7 +29,7 @@ def dedupe_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the account types and locations in sorted order, and count the customers of each."""
-    return cleaning.fit_codes(read_table(spark, data_dir, "customer_extract"))
+    return cleaning.fit_codes(cleaning.first_customer_rows(read_table(spark, data_dir, "customer_extract")))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

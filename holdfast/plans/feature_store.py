@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators.activity import activity_as_of
-from holdfast.operators.features import registry_coverage
+from holdfast.operators.features import build_features, registry_coverage
 from holdfast.operators.lookup import answer_requests
 from holdfast.plans import stages
 from holdfast.plans.features import feature_table
 from holdfast.runtime import concurrently
-from holdfast.settings import DEFAULT_RUN_TIME
-from holdfast.sources.extracts import read_extracts
+from holdfast.schemas import ENTITIES
+from holdfast.settings import DEFAULT_RUN_TIME, version_id
+from holdfast.sources.extracts import folder_source
+from holdfast.sources.outputs import as_declared
 from holdfast.sources.tables import read_table, read_tables
 from holdfast.storage.workspace import Workspace
 
@@ -24,10 +27,38 @@ def publish_feature_table(
 ) -> DataFrame:
     """Replace the stored feature table with this run's, keep the run in the history, and read the table back."""
     workspace = Workspace(spark, output_dir)
-    stages.publish_features(workspace, read_extracts(spark, data_dir), run_time)
+    stages.publish_features(workspace, stages.valid_extracts(spark, data_dir, run_time), run_time)
     return workspace.features.get()
 
 
+def land_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    multiline: bool = False,
+) -> DataFrame:
+    """Land the extracts and replace the stored feature table from them, without the quality gate and without training.
+
+    Malformed CSV records are quarantined and count in no feature. ``multiline`` allows line breaks within quotes.
+    """
+    workspace = Workspace(spark, output_dir)
+    version = stages.ingest(workspace, folder_source(spark, data_dir, multiline), run_time).first()
+    return stages.publish_features(workspace, _extracts_of(spark, version), run_time)
+
+
+def reproduce_version(
+    spark: SparkSession, data_dir: str, version: str = version_id(DEFAULT_RUN_TIME), flow_id: int = 1
+) -> DataFrame:
+    """Rebuild the features that a data version gave, from the snapshots and the time that the manifest has for it.
+
+    ``data_dir`` is the output folder of the daily job; nothing in it changes. No quality gate applies.
+    """
+    found = Workspace(spark, data_dir).manifest.find(flow_id, version)
+    features = build_features(*_extracts_of(spark, found), found["created_at"])
+    return features.rows.select(F.lit(version).alias("version_id"), "*")
+
+
 def feature_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -37,7 +68,7 @@ def feature_lookup(
     """
     workspace = Workspace(spark, output_dir)
     if not workspace.features.table.exists():
-        stages.publish_features(workspace, read_extracts(spark, data_dir), run_time)
+        stages.publish_features(workspace, stages.valid_extracts(spark, data_dir, run_time), run_time)
     return answer_requests(workspace.features.get(), read_table(spark, data_dir, "feature_requests"))
 
 
@@ -87,3 +118,10 @@ def month_starts(until: date, count: int) -> list[date]:
     """The first days of the given number of months, ending with the month of ``until``."""
     last = until.year * 12 + until.month - 1
     return [date(month // 12, month % 12 + 1, 1) for month in range(last - count + 1, last + 1)]
+
+
+def _extracts_of(spark: SparkSession, version: Row) -> list[DataFrame]:
+    paths = {file["type"]: file["path"] for file in version["files"]}
+    if absent := [entity.name for entity in ENTITIES if not paths.get(entity.name)]:
+        raise LookupError(f"Version {version['version_id']} names no snapshot of {absent[0]}.")
+    return [as_declared(spark.read.parquet(paths[entity.name]), entity.extract_schema) for entity in ENTITIES]

@@ -1,5 +1,6 @@
 """Getting data in: the three daily extracts, and raw CSV deliveries from branch systems."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import deliveries
+from holdfast.operators.joins import lookup_join
 from holdfast.plans import stages
 from holdfast.runtime import concurrently, has_at_most, materialize, union_all
-from holdfast.schemas import CUSTOMERS, ENTITIES, SUPPORT, TRANSACTIONS, Entity
+from holdfast.schemas import CUSTOMER_COLUMNS, CUSTOMERS, ENTITIES, SUPPORT, TRANSACTIONS, Entity
 from holdfast.settings import DEFAULT_RUN_TIME, INGESTION, run_id
-from holdfast.sources.extracts import folder_source
-from holdfast.sources.text_files import MALFORMED_LINE, read_lines
+from holdfast.sources.extracts import EXTRACT_TABLES, catalog_source, folder_source
+from holdfast.sources.text_files import read_lines
 from holdfast.storage.workspace import Workspace
 
 # A task writes a part for every delivered file that it has lines of. With more files than this,
@@ -21,14 +23,21 @@ MAX_UNSHUFFLED_FILES = 100
 
 
 def ingest_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Land the three extracts as snapshots of a new data version, and describe each as it was stored."""
+    """Land the three extracts as snapshots of a new data version, and describe each as it was stored.
+
+    ``multiline`` allows line breaks within the quoted fields of CSV files.
+    """
     workspace = Workspace(spark, output_dir)
-    version = stages.ingest(workspace, folder_source(spark, data_dir), run_time)
+    version = stages.ingest(workspace, folder_source(spark, data_dir, multiline), run_time)
 
     def profile(entity: Entity) -> DataFrame:
-        rows = workspace.snapshots(entity).read(run_id(run_time)).drop(MALFORMED_LINE)
+        rows = workspace.snapshots(entity).read(run_id(run_time))
         nulls = " + ".join(f"int(`{name}` is null)" for name in rows.columns)
         return rows.selectExpr(
             f"'{entity.name}' as type",
@@ -50,6 +59,32 @@ def ingest_extracts(
     )
 
 
+def ingest_source_tables(
+    spark: SparkSession,
+    namespace: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    tables: Sequence[str] = EXTRACT_TABLES,
+    order_by: Sequence[str] = CUSTOMER_COLUMNS,
+) -> DataFrame:
+    """Land the extracts from three catalog tables as a new data version, and list the landed customer rows.
+
+    ``tables`` names those of customers, transactions and tickets. Customers without a ``row_no`` are numbered by
+    the columns ``order_by``. Each listed row has the number of landed transactions and tickets with its id.
+    """
+    workspace = Workspace(spark, output_dir)
+    stages.ingest(workspace, catalog_source(spark, namespace, tables, order_by), run_time)
+    customers, transactions, tickets = (workspace.snapshots(entity).read(run_id(run_time)) for entity in ENTITIES)
+    activity = union_all([transactions.selectExpr("customer_id", "1 as booking"), tickets.select("customer_id")])
+    counts = activity.groupBy("customer_id").agg(F.count("booking").alias("bookings"), F.count("*").alias("both"))
+    return lookup_join(customers, materialize(counts), "customer_id", "left").select(
+        F.lit(run_id(run_time)).alias("snapshot_id"),
+        *customers.columns,
+        F.expr("nvl(bookings, 0) as transaction_rows"),
+        F.expr("nvl(`both` - bookings, 0) as ticket_rows"),
+    )
+
+
 def ingest_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -71,9 +106,10 @@ def ingest_deliveries(
             return entity.name, workspace.deliveries(entity).replace_many(parsed, then_by=["destination"])
 
         landed = dict(concurrently(spark, *[partial(land, entity) for entity in ENTITIES]))
-        folders = {entity.name: workspace.deliveries(entity).published()[-1].folder for entity in ENTITIES}
+        folders = {entity.name: workspace.deliveries(entity).live()[-1].folder for entity in ENTITIES}
         files = materialize(deliveries.with_stored_counts(outcomes, landed))
-        workspace.manifest.add(deliveries.delivery_versions(files, folders, workspace.flow_id, run_time))
+        versions = deliveries.delivery_versions(files, folders, workspace.flow_id, run_time)
+        workspace.manifest.add(versions, f"deliveries_{run_id(run_time)}")
         per_delivery = deliveries.delivery_outcomes(files).withColumn("flow_id", F.lit(workspace.flow_id))
         attempt.note_each(per_delivery, order=["delivery_id"])
         return files.select("delivery_id", "entity", "status", "landed_rows", "rejected_rows", "versioned")

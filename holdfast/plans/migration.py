@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.runtime import union_all
 from holdfast.sources.documents import read_log_documents, read_manifest_documents, read_registry_document
 from holdfast.sources.tables import read_table
-from holdfast.sources.text_files import list_raw_files
+from holdfast.sources.text_files import list_raw_files, warn_of_unnumbered
 
 
 def import_deployments(
@@ -21,6 +21,7 @@ def import_deployments(
     ``log_file`` and ``manifest_file`` are paths within each folder. No table in ``output_dir`` is
     overwritten. The result is the number of rows of each new table.
     """
+    warn_of_unnumbered(spark, data_dir)
     written: dict[str, DataFrame] = {}
 
     def write(name: str, rows: DataFrame) -> None:

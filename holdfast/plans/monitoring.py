@@ -53,5 +53,5 @@ def run_summary_report(
 
 
 def collect_log_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the flows' entries to their stored common log, which keeps each entry once and each flow's last 100."""
-    return Workspace(spark, output_dir).fleet_log.append(read_table(spark, data_dir, "stage_metrics"))
+    """Append the flows' entries to the stored log, which keeps each entry once and each flow's last 100."""
+    return Workspace(spark, output_dir).log.append(read_table(spark, data_dir, "stage_metrics"))

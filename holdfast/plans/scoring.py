@@ -14,8 +14,7 @@ from holdfast.plans import stages
 from holdfast.plans.training import latest_trained_run
 from holdfast.runtime import materialize
 from holdfast.schemas import BIGINT, DOUBLE, INT, SCORES, STRING, schema
-from holdfast.settings import DEFAULT_RUN_TIME, INFERENCE, run_id
-from holdfast.sources.extracts import read_extracts
+from holdfast.settings import DEFAULT_RUN_TIME, INFERENCE
 from holdfast.sources.tables import read_table, read_tables
 from holdfast.storage.workspace import Workspace
 
@@ -34,15 +33,17 @@ REASONS = schema(
 def run_inference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Score every customer with the run's saved best model, training it first if need be, and store the scores."""
+    """Score every customer with the latest saved best model, and store the scores under this run's id.
+
+    Nothing is fitted, unless no run up to the run time has saved a model yet.
+    """
     workspace = Workspace(spark, output_dir)
-    if run_id(run_time) not in workspace.models.run_ids():
-        try:
-            stages.prepare_and_train(workspace, read_extracts(spark, data_dir), run_time)
-        except TooFewLabels as reason:
-            with workspace.log.stage(INFERENCE, run_time):
-                raise TooFewLabels(f"Nobody was scored. {reason}") from reason
-    return stages.infer(workspace, run_time)
+    try:
+        trained_run = latest_trained_run(workspace, data_dir, run_time)
+    except TooFewLabels as reason:
+        with workspace.log.stage(INFERENCE, run_time):
+            raise TooFewLabels(f"Nobody was scored. {reason}") from reason
+    return stages.infer(workspace, run_time, trained_run)
 
 
 @empty_without_labels(REQUESTED_SCORES)

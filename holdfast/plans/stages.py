@@ -7,10 +7,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.filesystem import Location
+from holdfast.models.forest import DEFAULT_SHAPE, ForestShape
 from holdfast.models.training import fit_models, hold_out, index_of_best, measure
 from holdfast.operators.evaluation import METRICS
 from holdfast.operators.features import build_features
@@ -19,12 +20,17 @@ from holdfast.operators.quality import GATE_RULES, Rule, check_extracts
 from holdfast.operators.risk import score_measures
 from holdfast.operators.versions import DAILY_DESCRIPTION, count_versions, version_report
 from holdfast.runtime import concurrently, local_rows
-from holdfast.schemas import BIGINT, BOOLEAN, DOUBLE, ENTITIES, SCORES, STRING, schema
+from holdfast.schemas import BIGINT, BOOLEAN, CUSTOMERS, DOUBLE, ENTITIES, MALFORMED_RECORDS, SCORES, STRING, schema
 from holdfast.settings import INFERENCE, INGESTION, MONITORING, REPORTING, TRAINING, VERSIONING, run_id, version_id
-from holdfast.sources.extracts import Source
+from holdfast.sources.extracts import Source, read_extracts
+from holdfast.sources.tables import has_table
+from holdfast.sources.text_files import MALFORMED_REASON
 from holdfast.storage.stage_log import Attempt
 from holdfast.storage.workspace import Workspace
 
+TUNED_FOREST = "tuned_forest"
+
+LANDING_REPORT = schema(entity=STRING, landed_rows=BIGINT, quarantined_rows=BIGINT)
 QUALITY_REPORT = schema(snapshot_id=STRING, item=STRING, result=BIGINT)
 QUALITY_ISSUES = schema(position=BIGINT, issue=STRING)
 MODEL_REPORT = schema(
@@ -51,7 +57,8 @@ def ingest(workspace: Workspace, source: Source, run_time: datetime) -> DataFram
     """Land the three extracts unchanged, then record them as the current version, which is returned.
 
     The first entity that fails ends the stage without a version. A snapshot that has landed is
-    never replaced, so another attempt goes on where the last one ended.
+    never replaced, so another attempt goes on where the last one ended. Malformed CSV records go to
+    quarantine instead, and the report ``landing`` then counts both.
     """
     snapshot_id = run_id(run_time)
     with workspace.log.stage(INGESTION, run_time) as attempt:
@@ -59,9 +66,15 @@ def ingest(workspace: Workspace, source: Source, run_time: datetime) -> DataFram
         for entity in ENTITIES:
             snapshots = workspace.snapshots(entity)
             if snapshot_id not in snapshots.folders():
-                snapshots.replace(snapshot_id, source(entity))
+                rows = source(entity)
+                if MALFORMED_REASON in rows.columns:
+                    malformed = rows.where(F.isnotnull(MALFORMED_REASON)).select(*MALFORMED_RECORDS.names)
+                    workspace.quarantine(entity).replace(snapshot_id, malformed)
+                    rows = rows.where(F.isnull(MALFORMED_REASON)).drop(*MALFORMED_RECORDS.names)
+                snapshots.replace(snapshot_id, rows)
             folder = snapshots.folders()[snapshot_id]
             files.append((entity.name, folder, Location(workspace.spark, folder).size()))
+        _report_landing(workspace, snapshot_id)
         attempt.note(version_id=version_id(run_time), files_ingested=len(files))
         return workspace.manifest.record(workspace.flow_id, run_time, DAILY_DESCRIPTION, files)
 
@@ -74,7 +87,7 @@ def validate(
     rules: Sequence[Rule] = GATE_RULES,
 ) -> DataFrame:
     """Store and return a snapshot's quality report. Its issues are stored too, for ``require_valid``."""
-    spark, report = workspace.spark, check_extracts(extracts, run_time, rules)
+    spark, report = workspace.spark, check_extracts(extracts, run_time, rules, _quarantines(workspace, snapshot_id))
     items = local_rows(spark, [(snapshot_id, *item) for item in report.items()], QUALITY_REPORT)
     stored = workspace.report("quality").replace(snapshot_id, items)
     workspace.report("quality_issues").replace(snapshot_id, local_rows(spark, enumerate(report.issues), QUALITY_ISSUES))
@@ -88,8 +101,29 @@ def require_valid(workspace: Workspace, snapshot_id: str) -> None:
     reports = workspace.report("quality_issues", QUALITY_ISSUES)
     if snapshot_id not in reports.folders():
         raise ValidationFailed(f"Snapshot {snapshot_id} has not been validated.")
-    if issues := [issue for _, issue in sorted(reports.read(snapshot_id).collect())]:
-        raise ValidationFailed(f"Snapshot {snapshot_id} failed validation: {'; '.join(issues)}")
+    _refuse(snapshot_id, [issue for _, issue in sorted(reports.read(snapshot_id).collect())])
+
+
+def valid_extracts(spark: SparkSession, data_dir: str, run_time: datetime) -> list[DataFrame]:
+    """The extracts to publish or train from. If they are landed snapshots, they have to pass the gate first.
+
+    A snapshot that nobody has validated is checked here by the default rules, without storing a report.
+    """
+    landed = Workspace(spark, data_dir)
+    if not has_table(spark, data_dir, CUSTOMERS.table) and landed.snapshots(CUSTOMERS).exists():
+        latest = max(landed.snapshots(CUSTOMERS).folders())
+        if latest in landed.report("quality_issues").folders():
+            require_valid(landed, latest)
+        else:
+            customers = {CUSTOMERS.name: landed.snapshots(CUSTOMERS).read(latest)}
+            _refuse(latest, check_extracts(customers, run_time, GATE_RULES, _quarantines(landed, latest)).issues)
+    return read_extracts(spark, data_dir)
+
+
+def forest_shape(workspace: Workspace, shape: ForestShape | None) -> ForestShape:
+    """The given shape, or else that of the workspace's latest tuned forest, or else the default."""
+    tuned = workspace.experiment(TUNED_FOREST)
+    return shape or (tuned.load().shape if tuned.exists() else DEFAULT_SHAPE)
 
 
 def publish_features(workspace: Workspace, extracts: Sequence[DataFrame], run_time: datetime) -> DataFrame:
@@ -97,11 +131,11 @@ def publish_features(workspace: Workspace, extracts: Sequence[DataFrame], run_ti
     return workspace.features.publish(run_id(run_time), build_features(*extracts, run_time))
 
 
-def train(workspace: Workspace, run_time: datetime, attempt: Attempt) -> DataFrame:
+def train(workspace: Workspace, run_time: datetime, attempt: Attempt, shape: ForestShape | None = None) -> DataFrame:
     """Fit both models on a run's stored features, save them with the choice of the best, and return their report."""
     spark, features = workspace.spark, workspace.features.history.read(run_id(run_time))
     holdout, feature_rows = concurrently(spark, lambda: hold_out(features), features.count)
-    models = fit_models(holdout.train)
+    models = fit_models(holdout.train, forest_shape(workspace, shape))
     qualities = measure(models, holdout.test)
     best = index_of_best(qualities)
     sizes = (feature_rows, holdout.train_count, holdout.test_count)
@@ -121,18 +155,20 @@ def train(workspace: Workspace, run_time: datetime, attempt: Attempt) -> DataFra
     return report
 
 
-def prepare_and_train(workspace: Workspace, extracts: Sequence[DataFrame], run_time: datetime) -> DataFrame:
+def prepare_and_train(
+    workspace: Workspace, extracts: Sequence[DataFrame], run_time: datetime, shape: ForestShape | None = None
+) -> DataFrame:
     """Publish the features and train on them, as one logged stage."""
     with workspace.log.stage(TRAINING, run_time) as attempt:
         publish_features(workspace, extracts, run_time)
-        return train(workspace, run_time, attempt)
+        return train(workspace, run_time, attempt, shape)
 
 
-def infer(workspace: Workspace, run_time: datetime) -> DataFrame:
-    """Score a run's stored features with its saved best model; store and return the scores."""
+def infer(workspace: Workspace, run_time: datetime, trained_run: str) -> DataFrame:
+    """Score a trained run's stored features with its saved best model; store the scores under this run's id."""
     with workspace.log.stage(INFERENCE, run_time) as attempt:
-        model = workspace.models.load(run_id(run_time))
-        scored = model.score(workspace.features.history.read(run_id(run_time)))
+        model = workspace.models.load(trained_run)
+        scored = model.score(workspace.features.history.read(trained_run))
         scores = scored.withColumn("model_name", F.lit(model.name)).select(*SCORES.names)
         stored = workspace.scores.replace(run_id(run_time), scores)
         summary = stored.agg(*score_measures()).first()
@@ -170,11 +206,11 @@ def summarise_health(workspace: Workspace, flows: DataFrame, entries: DataFrame,
         return stored
 
 
-def summarise_versions(workspace: Workspace, run_time: datetime) -> DataFrame:
+def summarise_versions(workspace: Workspace, versions: DataFrame, run_time: datetime) -> DataFrame:
     """Store the report on each flow's latest versions, then trim the manifest; return the report with what is kept."""
     with workspace.log.stage(VERSIONING, run_time) as attempt:
-        stored, path = _store_report(workspace, "versioning", run_time, version_report(workspace.manifest.read()))
-        kept = count_versions(workspace.manifest.trim(), "kept_versions")
+        stored, path = _store_report(workspace, "versioning", run_time, version_report(versions))
+        kept = count_versions(workspace.manifest.trim(versions=versions), "kept_versions")
         if stored.isEmpty():
             attempt.note(total_versions=0, report_path=path)
         else:
@@ -183,6 +219,28 @@ def summarise_versions(workspace: Workspace, run_time: datetime) -> DataFrame:
         return stored.join(kept, "flow_id").select(*stored.columns, "kept_versions")
 
 
+def _quarantines(workspace: Workspace, snapshot_id: str) -> dict[str, DataFrame]:
+    """The malformed records of each entity whose snapshot came from CSV files."""
+    tables = {entity.name: workspace.quarantine(entity) for entity in ENTITIES}
+    return {name: table.read(snapshot_id) for name, table in tables.items() if snapshot_id in table.folders()}
+
+
+def _report_landing(workspace: Workspace, snapshot_id: str) -> None:
+    quarantines = _quarantines(workspace, snapshot_id)
+    lines = [
+        (entity.name, workspace.snapshots(entity).read(snapshot_id).count(), quarantines[entity.name].count())
+        for entity in ENTITIES
+        if entity.name in quarantines
+    ]
+    if lines:
+        workspace.report("landing").replace(snapshot_id, local_rows(workspace.spark, lines, LANDING_REPORT))
+
+
+def _refuse(snapshot_id: str, issues: Sequence[str]) -> None:
+    if issues:
+        raise ValidationFailed(f"Snapshot {snapshot_id} failed validation: {'; '.join(issues)}")
+
+
 def _store_report(workspace: Workspace, name: str, run_time: datetime, rows: DataFrame) -> tuple[DataFrame, str]:
     reports = workspace.report(name)
     return reports.replace(run_id(run_time), rows), reports.folders()[run_id(run_time)]

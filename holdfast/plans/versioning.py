@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators import versions
 from holdfast.operators.versions import DAILY_DESCRIPTION, KEPT_VERSIONS
 from holdfast.plans import stages
-from holdfast.settings import DEFAULT_RUN_TIME
+from holdfast.settings import DEFAULT_RUN_TIME, run_id
 from holdfast.sources.tables import read_table, read_tables
 from holdfast.storage.workspace import Workspace
 
@@ -19,11 +20,17 @@ def version_create(
     run_time: datetime = DEFAULT_RUN_TIME,
     description: str = DAILY_DESCRIPTION,
 ) -> DataFrame:
-    """Record a new current version for every flow from its newest raw files, and list the files it names."""
-    manifest = _with_manifest(spark, data_dir, output_dir).manifest
-    previous = manifest.current().selectExpr("flow_id", "version_id as previous_version")
+    """Record a new current version for every flow from its newest raw files, and list the files it names.
+
+    Trying again with the same run time adds nothing.
+    """
+    manifest = Workspace(spark, output_dir).manifest
+    manifest.adopt(read_table(spark, data_dir, "data_versions"))
     flows, raw_files = read_tables(spark, data_dir, "flows", "raw_files")
-    added = manifest.add(versions.versions_of_newest_files(flows, raw_files, run_time, description))
+    newest = versions.versions_of_newest_files(flows, raw_files, run_time, description)
+    added = manifest.add(newest, f"files_{run_id(run_time)}")
+    before = manifest.read().where(F.col("version_no") < added.agg(F.min("version_no")).first()[0])
+    previous = versions.current_versions(before).selectExpr("flow_id", "version_id as previous_version")
     return added.join(previous, "flow_id", "left").selectExpr(
         "flow_id", "version_id", "description", "previous_version", "inline_outer(files) as (entity, path, size)"
     )
@@ -33,7 +40,8 @@ def version_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep: int = KEPT_VERSIONS
 ) -> DataFrame:
     """Cut the stored manifest down to each flow's last versions, and list those. No data file is deleted."""
-    kept = _with_manifest(spark, data_dir, output_dir).manifest.trim(keep)
+    workspace = Workspace(spark, output_dir)
+    kept = workspace.manifest.trim(keep, _known_versions(workspace, data_dir))
     listed = kept.selectExpr("version_no", "flow_id", "version_id", "created_at", "bigint(size(files)) as file_count")
     return versions.last_versions(listed, keep, rank="age").selectExpr(*listed.columns, "age = 1 as is_current")
 
@@ -42,7 +50,8 @@ def versioning_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Report each flow's five latest versions, then cut its manifest down to the last ten."""
-    return stages.summarise_versions(_with_manifest(spark, data_dir, output_dir), run_time)
+    workspace = Workspace(spark, output_dir)
+    return stages.summarise_versions(workspace, _known_versions(workspace, data_dir), run_time)
 
 
 def version_file_audit(spark: SparkSession, data_dir: str, keep: int = KEPT_VERSIONS) -> DataFrame:
@@ -51,7 +60,6 @@ def version_file_audit(spark: SparkSession, data_dir: str, keep: int = KEPT_VERS
     return versions.audit_files(versions.last_versions(all_versions, keep), raw_files)
 
 
-def _with_manifest(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
-    workspace = Workspace(spark, output_dir)
-    workspace.manifest.adopt(read_table(spark, data_dir, "data_versions"))
-    return workspace
+def _known_versions(workspace: Workspace, data_dir: str) -> DataFrame:
+    stored = workspace.manifest.table
+    return stored.read() if stored.exists() else read_table(workspace.spark, data_dir, "data_versions")

@@ -98,6 +98,11 @@ SUPPORT = Entity("support", "support_extract", SUPPORT_FILE, SUPPORT_EXTRACT)
 # In the order in which they are ingested.
 ENTITIES = (CUSTOMERS, TRANSACTIONS, SUPPORT)
 
+# A CSV record that cannot be used: its text, and whether it has the wrong number of fields or ends within quotes.
+MALFORMED_RECORDS = schema(malformed_line=STRING, malformed_reason=STRING)
+WRONG_SHAPE = "shape"
+OPEN_QUOTE = "open_quote"
+
 CUSTOMER_SNAPSHOTS = schema(snapshot_id=STRING, **types_of(CUSTOMER_EXTRACT))
 EXTRACT_LINES = schema(delivery_id=BIGINT, entity=STRING, line_no=BIGINT, line=STRING)
 SCORE_HISTORY = schema(run_id=STRING, model_name=STRING, customer_id=STRING, churn_probability=DOUBLE)

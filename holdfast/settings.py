@@ -21,10 +21,17 @@ SUCCESS = "success"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+_RUN_ID = "%Y%m%d_%H%M%S"
+
 
 def run_id(run_time: datetime) -> str:
     """The id of a run and of its snapshots. Ids sort as their times do."""
-    return run_time.strftime("%Y%m%d_%H%M%S")
+    return run_time.strftime(_RUN_ID)
+
+
+def run_time_of(identifier: str) -> datetime:
+    """The time of the run with this id."""
+    return datetime.strptime(identifier, _RUN_ID)
 
 
 def version_id(run_time: datetime) -> str:

@@ -3,33 +3,66 @@
 A source is a function from an entity to its rows, so any reader that Spark has can feed the daily job.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.schemas import ENTITIES, Entity
-from holdfast.sources.tables import has_table, read_as_stored, read_tables
+from holdfast.functions.dates import timestamp_literal
+from holdfast.operators.ordering import with_position
+from holdfast.schemas import CUSTOMER_COLUMNS, CUSTOMERS, ENTITIES, Entity
+from holdfast.sources.tables import has_table, read_as_stored, read_table, read_tables
 from holdfast.sources.text_files import read_csv_extract
 
 Source = Callable[[Entity], DataFrame]
 
+EXTRACT_TABLES = tuple(entity.table for entity in ENTITIES)
+
 
 def read_extracts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Customers, transactions and tickets with their declared schemas."""
-    return read_tables(spark, data_dir, *[entity.table for entity in ENTITIES])
+    return read_tables(spark, data_dir, *EXTRACT_TABLES)
+
 
+def folder_source(spark: SparkSession, data_dir: str, multiline: bool = False) -> Source:
+    """Extracts in a folder, such as ``customer_extract.parquet`` or else ``customers.csv``.
 
-def folder_source(spark: SparkSession, data_dir: str) -> Source:
-    """Extracts in a folder, such as ``customer_extract.parquet`` or else ``customers.csv``."""
+    ``multiline`` allows line breaks within the quoted fields of CSV files.
+    """
 
     def read(entity: Entity) -> DataFrame:
         if has_table(spark, data_dir, entity.table):
             return read_as_stored(spark, data_dir, entity.table)
-        return read_csv_extract(spark, f"{data_dir}/{entity.name}.csv", entity)
+        return read_csv_extract(spark, f"{data_dir}/{entity.name}.csv", entity, multiline)
 
     return read
 
 
-def catalog_source(spark: SparkSession, namespace: str) -> Source:
-    """Extracts in the tables of a catalog, such as a metastore or a database behind a JDBC catalog."""
-    return lambda entity: spark.table(f"{namespace}.{entity.table}")
+def source_as_of(spark: SparkSession, data_dir: str, customers: DataFrame, moment: datetime) -> Source:
+    """The extracts of a past run: the given customers, and the activity that had been received before that moment."""
+    arrived = F.col("received_at") < timestamp_literal(moment)
+    return lambda entity: customers if entity == CUSTOMERS else read_table(spark, data_dir, entity.table).where(arrived)
+
+
+def catalog_source(
+    spark: SparkSession,
+    namespace: str,
+    tables: Sequence[str] = EXTRACT_TABLES,
+    order_by: Sequence[str] = CUSTOMER_COLUMNS,
+) -> Source:
+    """Extracts in three tables of a catalog, such as a metastore or a database behind a JDBC catalog.
+
+    A table has no row order, but cleaning needs one to choose among a customer's rows. So customers without
+    a ``row_no`` are numbered from 1 by the columns ``order_by``, ascending with nulls last, and then by all others.
+    """
+    names = dict(zip(ENTITIES, tables, strict=True))
+
+    def read(entity: Entity) -> DataFrame:
+        rows = spark.table(f"{namespace}.{names[entity]}" if namespace else names[entity])
+        if entity != CUSTOMERS or "row_no" in rows.columns:
+            return rows
+        order = [F.asc_nulls_last(name) for name in dict.fromkeys([*order_by, *rows.columns])]
+        return with_position(rows, order, "row_no").select(F.expr("row_no + 1 as row_no"), *rows.columns)
+
+    return read

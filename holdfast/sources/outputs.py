@@ -1,10 +1,14 @@
 """What the daily job has stored, in the form of the input tables, so that every other job can be run on it."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from holdfast.functions.numbers import lenient_cast
 from holdfast.runtime import union_all
-from holdfast.schemas import CUSTOMERS, ENTITIES, SCORE_HISTORY, Entity
+from holdfast.schemas import CUSTOMER_SNAPSHOTS, CUSTOMERS, ENTITIES, SCORE_HISTORY, STRING, types_of
 from holdfast.storage.workspace import Workspace
 
 
@@ -12,33 +16,33 @@ def read_output(workspace: Workspace, name: str) -> DataFrame | None:
     """The workspace's counterpart of an input table, or None if it has none. An extract is the latest one."""
     entity = next((entity for entity in ENTITIES if entity.table == name), None)
     if entity and workspace.snapshots(entity).exists():
-        return as_declared(workspace.snapshots(entity).read(), entity)
+        return as_declared(workspace.snapshots(entity).read(), entity.extract_schema)
     if name == "customer_snapshots" and workspace.snapshots(CUSTOMERS).exists():
         return _customer_snapshots(workspace)
     if name == "score_history" and workspace.scores.exists():
         return workspace.scores.read_all().select(*SCORE_HISTORY.names)
 
-    log = workspace.fleet_log if workspace.fleet_log.table.exists() else workspace.log
-    if name == "flows" and log.table.exists():
-        return log.read().selectExpr("flow_id", "string(null) as flow_name").distinct()
-    same_form = {
-        "stage_metrics": log.table,
-        "data_versions": workspace.manifest.table,
-        "feature_catalog": workspace.features.registry,
-    }
+    if name == "stage_metrics" and workspace.log.table.exists():
+        return workspace.log.read()
+    if name == "flows" and workspace.log.table.exists():
+        return workspace.log.read().selectExpr("flow_id", "string(null) as flow_name").distinct()
+    same_form = {"data_versions": workspace.manifest.table, "feature_catalog": workspace.features.registry}
     return same_form[name].read() if name in same_form and same_form[name].exists() else None
 
 
-def as_declared(rows: DataFrame, entity: Entity) -> DataFrame:
+def as_declared(rows: DataFrame, declared: StructType) -> DataFrame:
     """The declared columns of a landed extract with their declared types; a value that doesn't fit becomes null."""
-    present = [field for field in entity.extract_schema if field.name in rows.columns]
-    return rows.selectExpr(*[f"try_cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in present])
+    found = types_of(rows.schema)
+    present = {name: kind for name, kind in types_of(declared).items() if name in found}
+    return rows.select(*[lenient_cast(F.col(name), found[name], kind).alias(name) for name, kind in present.items()])
 
 
 def _customer_snapshots(workspace: Workspace) -> DataFrame:
-    """Snapshots are landed with whatever types they came in, so each is read by itself."""
-    snapshots = workspace.snapshots(CUSTOMERS)
+    """Snapshots are landed with whatever types they came in, so there is one scan for each schema among them."""
+    snapshots, by_schema = workspace.snapshots(CUSTOMERS), defaultdict(list)
+    for folder in snapshots.folders().values():
+        by_schema[workspace.spark.read.parquet(folder).schema.add("snapshot_id", STRING)].append(folder)
     return union_all(
-        as_declared(snapshots.read(snapshot_id), CUSTOMERS).select(F.lit(snapshot_id).alias("snapshot_id"), "*")
-        for snapshot_id in snapshots.folders()
+        as_declared(workspace.spark.read.load(folders, "parquet", schema, basePath=snapshots.path), CUSTOMER_SNAPSHOTS)
+        for schema, folders in by_schema.items()
     )

@@ -22,5 +22,5 @@ class CustomerMaster:
         if newest_id is None:
             return self.read()
         # Each revision is labelled with the newest snapshot that has been merged up to it.
-        latest_id = max([newest_id, *[revision.label for revision in self.table.published()]])
+        latest_id = max([newest_id, *[revision.label for revision in self.table.live()]])
         return self.table.replace(merge_into_master(self.read(), snapshots, latest_id), latest_id)

@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.filesystem import Location
 from holdfast.operators.cleaning import IMPUTED_COLUMNS, Cleaning
 from holdfast.operators.features import FeatureSet
 from holdfast.operators.lookup import rows_for_ids
 from holdfast.runtime import concurrently, local_rows
 from holdfast.schemas import BIGINT, DATE, DOUBLE, FEATURE_CATALOG, FEATURE_TABLE, STRING, schema
 from holdfast.storage.running_features import RunningFeatures
-from holdfast.storage.tables import PartitionedTable, Table
+from holdfast.storage.tables import PartitionedTable, Revisions, Table
 
 CATEGORY_CODES = schema(column_name=STRING, category=STRING, code=BIGINT, customers=BIGINT)
 FITTED_VALUES = schema(name=STRING, value=DOUBLE)
@@ -22,7 +23,7 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str, view: str | None = None):
         self.spark = spark
         self.view = view
-        self.table = Table(spark, f"{path}/customer_features", FEATURE_TABLE)
+        self.table = Revisions(spark, f"{path}/customer_features")
         self.history = PartitionedTable(spark, f"{path}/feature_history", "run_id", schema=FEATURE_TABLE)
         self.registry = Table(spark, f"{path}/registry", FEATURE_CATALOG)
         self.activity_history = PartitionedTable(spark, f"{path}/activity_history", "as_of", DATE)
@@ -33,22 +34,25 @@ class FeatureStore:
     def publish(self, run_id: str, features: FeatureSet) -> DataFrame:
         """Add a run to the history, or replace it there, and make it the current table.
 
-        The table changes last, so whoever sees it also finds the values it was fitted with.
+        The current table is only a pointer into the history. It moves last, so whoever follows it
+        also finds the values that the features were fitted with.
         """
         stored, _ = concurrently(
             self.spark,
             lambda: self.history.replace(run_id, features.rows),
             lambda: self.save_cleaning(run_id, features.cleaning, high_value_cutoff=features.high_value_cutoff),
         )
-        current = self.table.replace(stored, run_id)
+        with self.table.writing(run_id, replacing_from=0) as pointer:
+            Location(self.spark, pointer).make_folder()
         if self.view:
-            folder = self.table.labelled(run_id).folder
+            folder = self.history.folders()[run_id]
             self.spark.sql(f"create or replace view {self.view} as select * from parquet.`{folder}`")
-        return current
+        return stored
 
     def get(self, customer_ids: Sequence[str] | None = None) -> DataFrame:
         """The current features of the listed customers, or of everyone if none is listed."""
-        return rows_for_ids(self.table.read(), customer_ids)
+        current_run = next((revision.label for revision in self.table.live()), "")
+        return rows_for_ids(self.history.read(current_run), customer_ids)
 
     def load(self, run_id: str) -> FeatureSet:
         """A run's features with the values that were fitted for them."""

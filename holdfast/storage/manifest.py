@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.ordering import greatest_value, with_position
@@ -38,14 +38,33 @@ class Manifest:
         label = f"{flow_id}_{version_id(run_time)}"
         return self.table.append(local_rows(self.table.spark, [version], DATA_VERSIONS), label)
 
-    def add(self, versions: DataFrame) -> DataFrame:
-        """Number many new versions after all earlier ones and append them; return them as stored."""
+    def add(self, versions: DataFrame, run: str) -> DataFrame:
+        """Number a run's many versions after all earlier ones and append them; return the run's as stored.
+
+        A version that an earlier attempt of the run has recorded is not added again, even if it has been trimmed since.
+        """
+        earlier = self.table.labelled(run)
+        if earlier:
+            versions = versions.join(self.table.rows_of(earlier), ["flow_id", "version_id"], "left_anti")
         numbered = with_position(versions, ["flow_id", F.length("version_id"), "version_id"], "version_no")
-        return self.table.append(numbered.withColumn("version_no", F.col("version_no") + self._next_number()))
+        if not (earlier and numbered.isEmpty()):
+            self.table.write(numbered.withColumn("version_no", F.col("version_no") + self._next_number()), run)
+        return self.table.rows_of(self.table.labelled(run))
+
+    def find(self, flow_id: int, version: str) -> Row:
+        """A flow's last version with this id."""
+        named = self.read().where((F.col("flow_id") == flow_id) & (F.col("version_id") == version))
+        found = named.orderBy(F.desc("version_no")).first()
+        if found is None:
+            raise LookupError(f"The manifest of flow {flow_id} has no version {version}.")
+        return found
+
+    def trim(self, keep: int = KEPT_VERSIONS, versions: DataFrame | None = None) -> DataFrame:
+        """Forget all but each flow's last versions, and return what is left. No data file is touched.
 
-    def trim(self, keep: int = KEPT_VERSIONS) -> DataFrame:
-        """Forget all but each flow's last versions, and return what is left. No data file is touched."""
-        return self.table.replace(last_versions(self.read(), keep))
+        ``versions`` stands in for the stored ones, so that a new manifest needn't be written whole first.
+        """
+        return self.table.replace(last_versions(self.read() if versions is None else versions, keep))
 
     def _next_number(self) -> int:
         last = greatest_value(self.read(), "version_no") if self.table.exists() else None

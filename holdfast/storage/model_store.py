@@ -19,7 +19,7 @@ class ModelStore(Revisions):
 
     def save(self, run_id: str, models: Sequence[ChurnModel], best: ChurnModel) -> None:
         """Save models that share a scaler, and name the one that scoring is to use."""
-        with self.writing("append", run_id) as folder:
+        with self.writing(run_id) as folder:
             saves = [partial(model.save, self.spark, f"{folder}/{model.name}") for model in models]
             concurrently(self.spark, *saves, partial(best.scaler.save, self.spark, f"{folder}/scaler"))
             Location(self.spark, f"{folder}/best/{best.name}").touch()
@@ -33,7 +33,7 @@ class ModelStore(Revisions):
 
     def save_scaler(self, run_id: str, scaler: Scaler) -> None:
         """Save a scaler that has no model."""
-        with self.writing("append", run_id) as folder:
+        with self.writing(run_id) as folder:
             scaler.save(self.spark, f"{folder}/scaler")
 
     def load_scaler(self, run_id: str | None = None) -> Scaler:
@@ -42,10 +42,10 @@ class ModelStore(Revisions):
 
     def run_ids(self) -> list[str]:
         """The runs that have been saved, oldest first."""
-        return sorted({revision.label for revision in self.published()})
+        return sorted({revision.label for revision in self.live()})
 
     def _run_folder(self, run_id: str | None) -> str:
-        revision = self.labelled(run_id or max(self.run_ids(), default=""))
-        if revision is None:
+        revisions = self.labelled(run_id or max(self.run_ids(), default=""))
+        if not revisions:
             raise FileNotFoundError(f"{self.path} holds nothing of {run_id or 'any run'}.")
-        return revision.folder
+        return revisions[-1].folder

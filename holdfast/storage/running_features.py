@@ -3,59 +3,50 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.operators.spending import (
-    add_up_tallies,
-    amount_moments,
-    habits,
-    merge_moments,
-    tally_values,
-    transaction_feature_columns,
-)
-from holdfast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, schema
-from holdfast.storage.tables import KeyedTable, Table
-
-TALLIES = schema(customer_id=STRING, is_type=BOOLEAN, value=STRING, uses=BIGINT)
-MEASURES = schema(
-    customer_id=STRING,
-    transaction_count=BIGINT,
-    total_amount=DOUBLE,
-    squared_deviations=DOUBLE,
-    last_at=TIMESTAMP,
-    last_batch=INT,
-    most_frequent_type=STRING,
-    unique_merchants=BIGINT,
-)
+from holdfast.operators import spending
+from holdfast.runtime import working_tables
+from holdfast.schemas import BOOLEAN, INT, STRING, schema, types_of
+from holdfast.storage.tables import BucketedTable, Table
+
+TALLIES = schema(key=STRING, **types_of(spending.TALLIES), is_new=BOOLEAN)
+MEASURES = schema(**types_of(spending.MEASURES), last_batch=INT)
+
+# Bucketing by the whole key spreads even a customer with countless categories.
+_KEY = "to_json(array(customer_id, string(kind), value)) as key"
 
 
 class RunningFeatures:
-    """Per customer, the measures so far and how often each type and merchant has occurred.
+    """Per customer, the measures so far and the running tallies behind them.
 
-    A merge writes only the customers of its batch. Nothing that is stored depends on the run
-    time, so the rows of idle customers never go stale.
+    A merge looks up, in the bucketed tallies, only those that its batch adds to, and appends what
+    changes. So it shuffles and writes in proportion to the batch, however much is stored. Nothing
+    that is stored depends on the run time, so the rows of idle customers never go stale.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.measures = KeyedTable(spark, f"{path}/measures", ["customer_id"], MEASURES)
-        self.tallies = Table(spark, f"{path}/tallies", TALLIES)
-        self._batch = Table(spark, f"{path}/last_batch")
+        self.measures = Table(spark, f"{path}/customer_measures", MEASURES, spending.apply_updates)
+        self.tallies = BucketedTable(spark, f"{path}/running_tallies", ["key"], TALLIES)
+        self._old_layout = Table(spark, f"{path}/measures")
 
     def read(self, run_time: datetime) -> DataFrame:
         """Every customer's features at the run time, and the last batch that held a row of theirs."""
-        return self.measures.read().select(*transaction_feature_columns(run_time), "last_batch")
+        return self.measures.read().select(*spending.transaction_feature_columns(run_time), "last_batch")
 
     def merge(self, transactions: DataFrame, batch_id: int) -> None:
         """Merge a batch, unless one with this id has been. A merge that broke off must be repeated before the next."""
+        if self._old_layout.exists():
+            raise RuntimeError(f"{self._old_layout.path} is from Holdfast 0.1; merge all batches into a new folder.")
         label = str(batch_id)
         if self.measures.labelled(label):
             return
-        tallies = self.tallies.append(tally_values(transactions), label)
-        moments = amount_moments(transactions).selectExpr("*", f"int({batch_id}) as last_batch")
-        if self.measures.exists():
-            # Once stored, a small batch is known to be small, and filters the state before that is shuffled.
-            moments = self._batch.replace(moments)
-            tallies = add_up_tallies(self.tallies.read().join(moments, "customer_id", "left_semi"))
-            moments = merge_moments(moments, self.measures.read(only=moments), latest=["last_batch"])
-        self.measures.append(moments.join(habits(tallies), "customer_id", "left"), label)
+        if not self.tallies.labelled(label):
+            with working_tables(transactions.sparkSession) as store:
+                batch = store(spending.tally(transactions))
+                known = self.tallies.read(only=batch.selectExpr(_KEY))
+                self.tallies.append(spending.add_tallies(batch, known).selectExpr("*", _KEY), label)
+        changed = self.tallies.rows_of(self.tallies.labelled(label))
+        self.measures.append(spending.measure(changed, "is_new").withColumn("last_batch", F.lit(batch_id)), label)
         self.measures.compact()
-        self.tallies.compact(add_up_tallies)
+        self.tallies.compact()

@@ -1,11 +1,14 @@
 """The log of stage outcomes, from which a flow's health is judged."""
 
 import json
+import logging
+import re
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +17,19 @@ from holdfast.operators.ordering import greatest_value, with_position
 from holdfast.runtime import local_rows
 from holdfast.schemas import STAGE_METRICS
 from holdfast.settings import FAILED, SUCCESS
-from holdfast.storage.tables import Table
+from holdfast.storage.tables import MAX_LIVE_REVISIONS, Revision, Table
 
 # How many of a flow's last entries the log keeps.
 KEPT_ENTRIES = 100
 
+# What the readers say when a file's bytes are wrong, as opposed to when they cannot get at them.
+_DAMAGE = re.compile(
+    "is not a Parquet file|corrupted file|ChecksumException|ParquetDecodingException|TProtocolException"
+    "|FAILED_TO_UNCOMPRESS|PARSING_ERROR"
+)
+
+_logger = logging.getLogger(__name__)
+
 
 class Attempt:
     """What a running stage wants the log to say about it."""
@@ -49,22 +60,31 @@ class Attempt:
 
 
 class StageLog:
-    """The last entries of every flow. Within a flow they are ordered by ``entry_id``, as clocks can go back."""
+    """The last entries of every flow. Within a flow they are ordered by ``entry_id``, as clocks can go back.
+
+    A log must never stop the job that it describes. So a damaged part is left where it is, with a
+    warning, and the log goes on without it. Storage that merely cannot be reached is still an error.
+    """
 
     def __init__(self, spark: SparkSession, path: str, flow_id: int = 1, keep: int = KEPT_ENTRIES):
-        self.table = Table(spark, path, STAGE_METRICS)
+        self.table = Table(spark, path, STAGE_METRICS, self._retained)
         self.flow_id = flow_id
         self.keep = keep
         self._opened = time.monotonic()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """Each flow's last entries, of those that can still be read."""
+        revisions = self.table.live()
+        if revisions and not self._is_sound(revisions):
+            damaged = [revision for revision in revisions if not self._is_sound([revision])]
+            for revision in damaged:
+                _logger.warning("The log entries in %s are damaged; going on without them", revision.folder)
+            revisions = [revision for revision in revisions if revision not in damaged]
+        return self.table.rows_of(revisions)
 
     def append(self, entries: DataFrame) -> DataFrame:
-        """Store numbered entries, each once however often it comes, and drop each flow's oldest."""
-        age = F.dense_rank().over(Window.partitionBy("flow_id").orderBy(F.desc("entry_id")))
-        kept = self.read().unionByName(entries).withColumn("age", age).where(f"age <= {self.keep}")
-        return self.table.replace(kept.dropDuplicates(["flow_id", "entry_id"]))
+        """Store entries that were numbered elsewhere, each once however often it comes, and return the log."""
+        return self.table.replace(self._retained(self.read().unionByName(entries)))
 
     @contextmanager
     def stage(self, name: str, run_time: datetime) -> Iterator[Attempt]:
@@ -76,22 +96,30 @@ class StageLog:
         try:
             yield attempt
         except Exception as error:
-            self.append(self._entry(attempt, FAILED, {"error": str(error)}))
+            self._write_entry(attempt, FAILED, {"error": str(error)})
             raise
-        single = attempt.outcomes is None
-        self.append(self._entry(attempt, SUCCESS, attempt.details) if single else self._entries(attempt))
-
-    def _entry(self, attempt: Attempt, status: str, details: dict) -> DataFrame:
-        ended_at, seconds = attempt.timing()
-        entry = (self._next_id(), self.flow_id, ended_at, attempt.stage, seconds, status, json.dumps(details))
-        return local_rows(self.table.spark, [entry], STAGE_METRICS)
+        if attempt.outcomes is None:
+            self._write_entry(attempt, SUCCESS, attempt.details)
+        else:
+            self.table.write(self._entries(attempt))
+        if len(self.table.live()) > MAX_LIVE_REVISIONS:
+            self.table.replace(self.read())
+
+    def _write_entry(self, attempt: Attempt, status: str, details: dict) -> None:
+        """The entry's id is also its revision's label, which saves the next stage from reading the log."""
+        entry_id, (ended_at, seconds) = self._next_id(), attempt.timing()
+        entry = (entry_id, self.flow_id, ended_at, attempt.stage, seconds, status, json.dumps(details))
+        self.table.write(local_rows(self.table.spark, [entry], STAGE_METRICS), str(entry_id))
 
     def _entries(self, attempt: Attempt) -> DataFrame:
         ended_at, seconds = attempt.timing()
         rows, order = attempt.outcomes, attempt.order
         details = [name for name in rows.columns if name not in ("flow_id", "status")]
-        placed = with_position(rows, order, "_position") if order else rows.withColumn("_position", F.lit(0))
-        return placed.select(
+        if order:
+            placed = with_position(rows, order, "_position")
+        else:
+            placed = rows.withColumn("_position", F.monotonically_increasing_id())
+        entries = placed.select(
             F.expr(f"_position + {self._next_id()}L as entry_id"),
             F.expr("bigint(flow_id) as flow_id"),
             timestamp_literal(ended_at).alias("logged_at"),
@@ -100,7 +128,23 @@ class StageLog:
             "status" if "status" in rows.columns else F.lit(SUCCESS).alias("status"),
             F.to_json(F.struct(*details)).alias("additional_info"),
         )
+        return self._retained(entries) if order else entries
 
     def _next_id(self) -> int:
-        last = greatest_value(self.read(), "entry_id") if self.table.exists() else None
-        return (last or 0) + 1
+        revisions = self.table.live()
+        last = revisions and (revisions[-1].label or greatest_value(self.read(), "entry_id"))
+        return int(last or 0) + 1
+
+    def _retained(self, entries: DataFrame) -> DataFrame:
+        age = F.dense_rank().over(Window.partitionBy("flow_id").orderBy(F.desc("entry_id")))
+        return entries.withColumn("age", age).where(f"age <= {self.keep}").drop("age").distinct()
+
+    def _is_sound(self, revisions: Sequence[Revision]) -> bool:
+        stored = self.table.spark.read.schema(STAGE_METRICS).parquet(*[revision.folder for revision in revisions])
+        try:
+            stored.write.format("noop").mode("append").save()
+        except Py4JJavaError as error:
+            if not _DAMAGE.search(str(error)):
+                raise
+            return False
+        return True

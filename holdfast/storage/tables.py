@@ -7,71 +7,105 @@ A table has one writer at a time.
 """
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from holdfast.buckets import read_bucketed, write_bucketed
 from holdfast.filesystem import Location
 from holdfast.operators.ordering import first_rows
-from holdfast.runtime import local_rows, write_parquet
+from holdfast.runtime import local_rows, union_all, working_tables, write_parquet
 from holdfast.schemas import STRING
 
 # A table is compacted when a reader would have to combine more revisions than this.
 MAX_LIVE_REVISIONS = 16
 
-Mode = Literal["replace", "append"]
-
 _FOLDER = re.compile(r"revision=(\d+)")
-_MARKER = re.compile(r"_published-(\d+)-(replace|append)-(.*)")
+_MARKER = re.compile(r"_published-(\d+)-(?:(append)|replace(\d*))-(.*)")
 
 
 class Revision(NamedTuple):
-    """One published write. Its label, such as a run or batch id, says what it was for."""
+    """One published write, which takes the place of those numbered from ``first`` on.
+
+    Its label, such as a run or batch id, says what it was for.
+    """
 
     number: int
     folder: str
-    replaces: bool
+    first: int
     label: str
 
 
 class Revisions:
-    """A folder of numbered revisions, of which only the published ones count."""
+    """A folder of numbered revisions, of which only the published ones count.
+
+    The folder is listed once, and again only when someone else has begun a write. So the cost of a
+    stream's write doesn't grow with the writes before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-
-    def published(self) -> list[Revision]:
-        """The published revisions, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, Location(self.spark, self.path).names()))
-        return sorted(
-            Revision(int(number), self._folder(int(number)), mode == "replace", unquote(label))
-            for number, mode, label in (marker.groups() for marker in markers)
-        )
-
-    def labelled(self, label: str) -> Revision | None:
-        """The last revision that was published under a label."""
-        return next((revision for revision in reversed(self.published()) if revision.label == label), None)
+        self._lock = threading.Lock()
+        self._live: list[Revision] | None = None
+        self._by_label: dict[str, list[Revision]] = {}
+        self._last_begun = 0
+
+    def live(self) -> list[Revision]:
+        """The published revisions that no later one has replaced, oldest first."""
+        with self._lock:
+            if self._live is None or self._begun(self._live[-1].number + 1 if self._live else 1).exists():
+                self._list()
+            return list(self._live)
+
+    def labelled(self, label: str) -> list[Revision]:
+        """The revisions that were published under a label, replaced or not, oldest first."""
+        self.live()
+        with self._lock:
+            return list(self._by_label.get(label, ()))
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self.published())
+        return bool(self.live())
 
     @contextmanager
-    def writing(self, mode: Mode, label: str = "") -> Iterator[str]:
+    def writing(self, label: str = "", replacing_from: int | None = None) -> Iterator[str]:
         """Yield an unused folder, and publish it if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        self.live()
+        number = self._last_begun = self._last_begun + 1
+        self._begun(number).touch()
         yield self._folder(number)
-        Location(self.spark, f"{self.path}/_published-{number}-{mode}-{quote(label, safe='')}").touch()
-
-    def _numbers(self) -> list[int]:
-        folders = filter(None, map(_FOLDER.fullmatch, Location(self.spark, self.path).names()))
-        return sorted(int(folder[1]) for folder in folders)
+        mode = "append" if replacing_from is None else f"replace{replacing_from or ''}"
+        marker = f"_published-{number}-{mode}-{quote(label, safe='')}"
+        with self._lock:
+            Location(self.spark, f"{self.path}/{marker}").touch()
+            self._note(self._revision(_MARKER.fullmatch(marker)))
+
+    def _list(self) -> None:
+        names = Location(self.spark, self.path).names()
+        self._live, self._by_label, self._last_begun = [], {}, max(_numbers(names), default=0)
+        for revision in sorted(map(self._revision, filter(None, map(_MARKER.fullmatch, names)))):
+            self._note(revision)
+
+    def _revision(self, marker: re.Match) -> Revision:
+        number, appends, first, label = marker.groups()
+        return Revision(int(number), self._folder(int(number)), int(number if appends else first or 0), unquote(label))
+
+    def _note(self, revision: Revision) -> None:
+        while self._live and self._live[-1].number >= revision.first:
+            self._live.pop()
+        self._live.append(revision)
+        if revision.label:
+            self._by_label.setdefault(revision.label, []).append(revision)
+
+    def _begun(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_begun/{number}")
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/revision={number}"
@@ -86,46 +120,66 @@ class Revisions:
 
 
 class Table(Revisions):
-    """A table that is replaced as a whole or appended to. With a schema, it starts out empty."""
+    """A table that is replaced as a whole or appended to. With a schema, it starts out empty.
+
+    If appended rows are updates, ``combine`` turns those of any successive revisions into what one would hold.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         super().__init__(spark, path)
         self.schema = schema
+        self._combine = combine
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change what is returned."""
-        return self._scan(self._live_folders(), self.schema).drop("revision")
+        return self.rows_of(self.live())
+
+    def rows_of(self, revisions: Sequence[Revision]) -> DataFrame:
+        """The combined rows of some revisions."""
+        rows = self._scan([revision.folder for revision in revisions], self.schema).drop("revision")
+        return self._combine(rows) if len(revisions) > 1 else rows
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        return self._write(rows, "replace", label)
+        return self.write(rows, label, replacing_from=0)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows, and return them as stored. Under a label that is known, nothing is added again."""
-        earlier = self.labelled(label) if label else None
-        if earlier:
-            return self._scan([earlier.folder], self.schema).drop("revision")
-        return self._write(rows, "append", label)
+        earlier = self.labelled(label)
+        return self.rows_of(earlier) if earlier else self.write(rows, label)
+
+    def write(self, rows: DataFrame, label: str = "", replacing_from: int | None = None) -> DataFrame:
+        """Publish the rows as a new revision whatever its label, and return them as stored."""
+        self.schema = self.schema or rows.schema
+        with self.writing(label, replacing_from) as folder:
+            return self._store(rows if rows.columns == self.schema.names else rows.select(self.schema.names), folder)
+
+    def compact(self) -> None:
+        """If many revisions have been appended, rewrite the latest as one.
 
-    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """If many revisions have been appended, rewrite them as one."""
-        if len(self._live_folders()) > MAX_LIVE_REVISIONS:
-            self.replace(combine(self.read()))
+        A revision that is larger than all after it together stays as it is. So small updates don't
+        rewrite a large table, and a row is rewritten only a logarithmic number of times.
+        """
+        live = self.live()
+        if len(live) > MAX_LIVE_REVISIONS:
+            sizes = [Location(self.spark, revision.folder).size() for revision in live]
+            start = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live) - 2)
+            self.write(self.rows_of(live[start:]), replacing_from=live[start].number)
 
     def superseded(self) -> list[str]:
-        """The folders from before the last replacement, which no new reader will open."""
-        start = max((revision.number for revision in self.published() if revision.replaces), default=0)
-        return [self._folder(number) for number in self._numbers() if number < start]
+        """The folders that have been replaced or were never finished, which no new reader will open."""
+        live = {revision.number for revision in self.live()}
+        numbers = set(_numbers(Location(self.spark, self.path).names())) - live
+        return [self._folder(number) for number in sorted(numbers) if number < max(live, default=0)]
 
-    def _live_folders(self) -> list[str]:
-        revisions = self.published()
-        start = max((revision.number for revision in revisions if revision.replaces), default=0)
-        return [revision.folder for revision in revisions if revision.number >= start]
-
-    def _write(self, rows: DataFrame, mode: Mode, label: str) -> DataFrame:
-        self.schema = self.schema or rows.schema
-        with self.writing(mode, label) as folder:
-            return write_parquet(rows if rows.columns == self.schema.names else rows.select(self.schema.names), folder)
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        return write_parquet(rows, folder)
 
 
 class KeyedTable(Table):
@@ -140,15 +194,36 @@ class KeyedTable(Table):
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those whose key occurs there."""
-        folders = self._live_folders()
-        rows = self._scan(folders, self.schema)
-        columns = [name for name in rows.columns if name != "revision"]
-        if only is not None:
-            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
-        if len(folders) > 1:
+        return self.rows_of(self.live(), only)
+
+    def rows_of(self, revisions: Sequence[Revision], only: DataFrame | None = None) -> DataFrame:
+        rows = self._all_versions(revisions, only)
+        columns = [name for name in (self.schema or rows.schema).names if name != "revision"]
+        if len(revisions) > 1:
             rows = first_rows(rows, self.keys, [F.col("revision").cast("long").desc()])
         return rows.select(*columns)
 
+    def _all_versions(self, revisions: Sequence[Revision], only: DataFrame | None) -> DataFrame:
+        rows = self._scan([revision.folder for revision in revisions], self.schema)
+        return rows if only is None else rows.join(only.select(*self.keys), self.keys, "left_semi")
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table that is bucketed by its one key. Looking up keys moves them to the rows, never the rows."""
+
+    def _all_versions(self, revisions: Sequence[Revision], only: DataFrame | None) -> DataFrame:
+        def rows_in(revision: Revision) -> DataFrame:
+            rows = read_bucketed(self.spark, revision.folder, *self.keys, self.schema)
+            if only is not None:
+                rows = rows.join(only.select(*self.keys).hint("shuffle_hash"), self.keys, "left_semi")
+            return rows.withColumn("revision", F.lit(revision.number))
+
+        return union_all(map(rows_in, revisions)) if revisions else self._scan([], self.schema)
+
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        with working_tables(self.spark) as store:
+            return write_bucketed(store(rows), folder, *self.keys)
+
 
 class PartitionedTable(Revisions):
     """A table whose partitions, such as runs or dates, are replaced one by one."""
@@ -180,7 +255,7 @@ class PartitionedTable(Revisions):
 
     def replace(self, value: str, rows: DataFrame) -> DataFrame:
         """Make the rows the content of one partition, and return them as stored."""
-        with self.writing("append", value) as folder:
+        with self.writing(value) as folder:
             return write_parquet(rows, self._partition(folder, value))
 
     def replace_many(self, rows: DataFrame, values: Sequence[str] = (), then_by: Sequence[str] = ()) -> DataFrame:
@@ -189,7 +264,7 @@ class PartitionedTable(Revisions):
         The partitions in ``values`` are replaced even if no row falls in them. ``then_by`` names
         columns that divide each partition into subfolders.
         """
-        with self.writing("append") as folder:
+        with self.writing() as folder:
             rows.write.partitionBy(self.column.name, *then_by).parquet(folder)
             for value in values:
                 Location(self.spark, self._partition(folder, value)).make_folder()
@@ -205,10 +280,14 @@ class PartitionedTable(Revisions):
 
     def _partitions(self) -> Iterator[tuple[str, str]]:
         prefix = f"{self.column.name}="
-        for revision in self.published():
+        for revision in self.live():
             if revision.label:
                 yield revision.label, self._partition(revision.folder, revision.label)
                 continue
             for name in Location(self.spark, revision.folder).names():
                 if name.startswith(prefix):
                     yield unquote(name.removeprefix(prefix)), f"{revision.folder}/{name}"
+
+
+def _numbers(names: Sequence[str]) -> Iterator[int]:
+    return (int(folder[1]) for folder in map(_FOLDER.fullmatch, names) if folder)

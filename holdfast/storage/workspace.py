@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.filesystem import Location
 from holdfast.runtime import scratch_folder
-from holdfast.schemas import BIGINT, SCORES, Entity
+from holdfast.schemas import BIGINT, MALFORMED_RECORDS, SCORES, Entity
 from holdfast.storage.customer_master import CustomerMaster
 from holdfast.storage.feature_store import FeatureStore
 from holdfast.storage.manifest import Manifest
@@ -31,13 +31,17 @@ class Workspace:
         self.scores = PartitionedTable(spark, f"{self.root}/scores", "run_id", schema=SCORES)
         self.manifest = Manifest(spark, f"{self.root}/manifest")
         self.log = StageLog(spark, f"{self.root}/log", flow_id)
-        self.fleet_log = StageLog(spark, self.table_path("fleet_log"))
         self.customer_master = CustomerMaster(spark, self.table_path("customer_master"))
 
     def snapshots(self, entity: Entity) -> PartitionedTable:
         """An entity's extracts exactly as they came, whatever their schema."""
         return PartitionedTable(self.spark, f"{self.root}/raw/{entity.name}", "snapshot_id")
 
+    def quarantine(self, entity: Entity) -> PartitionedTable:
+        """The malformed records of an entity's CSV extracts, which are in no snapshot."""
+        path = f"{self.root}/quarantine/{entity.name}"
+        return PartitionedTable(self.spark, path, "snapshot_id", schema=MALFORMED_RECORDS)
+
     def deliveries(self, entity: Entity) -> PartitionedTable:
         """An entity's delivered files, as typed rows and quarantined lines."""
         return PartitionedTable(self.spark, f"{self.root}/deliveries/{entity.name}", "delivery_id", BIGINT)

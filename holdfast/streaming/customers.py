@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.training import empty_without_labels
-from holdfast.operators.features import features_for
+from holdfast.operators.features import feature_builder
 from holdfast.plans.training import latest_trained_run
-from holdfast.runtime import concurrently, union_all
+from holdfast.runtime import concurrently
 from holdfast.schemas import BIGINT, CUSTOMER_COLUMNS, CUSTOMER_EXTRACT, DOUBLE, INT, STRING, schema
 from holdfast.settings import DEFAULT_RUN_TIME
 from holdfast.sources.tables import stream_table
 from holdfast.storage.workspace import Workspace
-from holdfast.streaming.sinks import LiveTable, merged_table, upserted_table
+from holdfast.streaming.sinks import (
+    LiveTable,
+    first_seen_now,
+    folded_table,
+    merged_table,
+    upserted_table,
+    with_batch_time,
+)
 
 ROW_SCORES = schema(row_no=BIGINT, customer_id=STRING, churn_probability=DOUBLE, prediction=INT)
+SNAPSHOT_COUNTS = schema(
+    snapshot_id=STRING, total_records=BIGINT, missing_values=BIGINT, negative_incomes=BIGINT, ids=BIGINT
+)
 
 
 def live_first_rows(customers: DataFrame, workspace: Workspace) -> LiveTable:
@@ -29,35 +39,42 @@ def live_first_rows(customers: DataFrame, workspace: Workspace) -> LiveTable:
 def live_snapshot_quality(snapshots: DataFrame, workspace: Workspace) -> LiveTable:
     """A quality report per snapshot.
 
-    A streaming aggregation can't count distinct ids, so each id's first sighting is added to the
-    rows as an event of its own. The duplicates are the rows less these events.
+    Every row counts towards its snapshot's totals and towards its id, both before the shuffle, so a
+    hot id is no burden. The duplicates are the rows less the ids, each counted in the batch that brings it.
     """
     missing = " + ".join(f"int({name} is null)" for name in CUSTOMER_COLUMNS)
-    rows = snapshots.selectExpr("snapshot_id", "true as is_row", f"{missing} as missing", "income")
-    sightings = snapshots.select("snapshot_id", "customer_id").dropDuplicates()
-    report = (
-        union_all([rows, sightings.selectExpr("snapshot_id", "false as is_row")])
-        .groupBy("snapshot_id")
-        .agg(
-            F.expr("count_if(is_row) as total_records"),
-            F.expr("count_if(is_row) - count_if(not is_row) as duplicate_customers"),
-            F.expr("sum(missing) as missing_values"),
-            F.expr("count_if(income < 0) as negative_incomes"),
-            F.expr("count_if(income < 0) = 0 as passed"),
-        )
+    twice = with_batch_time(snapshots).selectExpr("*", "stack(2, true, null, false, customer_id) as (is_total, id)")
+    groups = twice.groupBy("snapshot_id", "is_total", "id").agg(
+        F.expr("count(*) as total_records"),
+        F.expr(f"sum({missing}) as missing_values"),
+        F.expr("count_if(income < 0) as negative_incomes"),
+        first_seen_now(),
     )
-    return upserted_table(report, workspace, "snapshot_quality", ["snapshot_id"])
+
+    def combine(updates: DataFrame) -> DataFrame:
+        # Totals only grow and exceed those of any id, so the greatest are the snapshot's latest.
+        totals = [F.max(name).alias(name) for name in ("total_records", "missing_values", "negative_incomes")]
+        return updates.groupBy("snapshot_id").agg(*totals, F.sum("ids").alias("ids"))
+
+    def fold(changed: DataFrame) -> DataFrame:
+        return combine(changed.withColumn("ids", F.expr("int(is_new and not is_total)")))
+
+    live = folded_table(groups, workspace, "snapshot_counts", SNAPSHOT_COUNTS, fold, combine)
+    report = "total_records - ids as duplicate_customers", "missing_values", "negative_incomes"
+    columns = "snapshot_id", "total_records", *report, "negative_incomes = 0 as passed"
+    return LiveTable(live.writer, lambda: live.read().selectExpr(*columns))
 
 
 def live_scores(customers: DataFrame, workspace: Workspace, run_id: str) -> LiveTable:
     """A score for every arriving row, from the cleaning, activity and best model that a run has stored."""
-    fitted, model = concurrently(
-        workspace.spark, lambda: workspace.features.load(run_id), lambda: workspace.models.load(run_id)
+    with_features, model = concurrently(
+        workspace.spark, lambda: feature_builder(workspace.features.load(run_id)), lambda: workspace.models.load(run_id)
     )
     scores = workspace.table("live_scores", ROW_SCORES)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scores.append(model.score(features_for(batch, fitted)), str(batch_id))
+        scores.append(model.score(with_features(batch)), str(batch_id))
+        scores.compact()
 
     return merged_table(customers, workspace, "live_scores", append, scores.read)
 

@@ -38,6 +38,7 @@ def live_health(entries: DataFrame, workspace: Workspace) -> LiveTable:
         turned = changed.where(f"health_status = '{WARNING}' and previous_status is distinct from '{WARNING}'")
         alerts.append(turned, str(batch_id))
         states.compact()
+        alerts.compact()
 
     def read() -> DataFrame:
         return states.read().select("flow_id", *HEALTH_COLUMNS)

@@ -1,11 +1,14 @@
-"""The two ways in which a stream keeps a stored table current."""
+"""The ways in which a stream keeps a stored table current."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from holdfast.storage.tables import Table
 from holdfast.storage.workspace import Workspace
 
 
@@ -45,6 +48,43 @@ def upserted_table(aggregated: DataFrame, workspace: Workspace, name: str, keys:
     return LiveTable(live.writer.outputMode("update"), live.read)
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add the time of each row's micro-batch. A replayed batch gets the same one again."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def first_seen_now() -> Column:
+    """An aggregate ``is_new`` of rows ``with_batch_time`` that is true in just the batch that opens its group."""
+    return F.expr("min(batch_time) = max(batch_time) as is_new")
+
+
+def folded_table(
+    aggregated: DataFrame,
+    workspace: Workspace,
+    name: str,
+    schema: StructType,
+    fold: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+) -> LiveTable:
+    """A second aggregation on top of a streaming one, which Spark doesn't allow and exact distinct counts need.
+
+    The fine groups stay in Spark's state store. ``fold`` turns those that a batch has changed into updates, which
+    are appended once, and readers ``combine`` them. So a batch neither reads nor shuffles anything stored.
+    """
+    table = Table(workspace.spark, workspace.table_path(name), schema, combine)
+
+    def append(changed: DataFrame, batch_id: int) -> None:
+        if table.labelled(str(batch_id)):
+            # The state store commits a replayed batch only when all its rows have been read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.append(fold(changed), str(batch_id))
+        table.compact()
+
+    live = merged_table(aggregated, workspace, name, append, table.read)
+    return LiveTable(live.writer.outputMode("update"), live.read)
+
+
 def merged_table(
     rows: DataFrame,
     workspace: Workspace,

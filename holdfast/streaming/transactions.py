@@ -1,20 +1,21 @@
 """Streams over the transaction and ticket feeds."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import parse_timestamp
 from holdfast.functions.numbers import total
+from holdfast.operators import spending
 from holdfast.operators.activity import combined_activity, daily_totals
 from holdfast.operators.deliveries import LANDED, QUARANTINE
 from holdfast.schemas import DATE, STRING, TRANSACTION_EXTRACT, schema, types_of
 from holdfast.settings import DEFAULT_RUN_TIME
 from holdfast.sources.tables import stream_table
-from holdfast.storage.running_features import RunningFeatures
 from holdfast.storage.workspace import Workspace
-from holdfast.streaming.sinks import LiveTable, merged_table, upserted_table
+from holdfast.streaming.sinks import LiveTable, first_seen_now, folded_table, upserted_table, with_batch_time
 
 LANDED_FEED = schema(**types_of(TRANSACTION_EXTRACT), reason=STRING, destination=STRING, received_day=DATE)
 
@@ -41,13 +42,11 @@ def live_landing(feed: DataFrame, workspace: Workspace) -> LiveTable:
 
 
 def live_transaction_features(feed: DataFrame, workspace: Workspace, run_time: datetime) -> LiveTable:
-    """Every customer's transaction features.
-
-    A streaming aggregation can't count distinct values exactly, so batches are merged into stored tallies.
-    """
-    name = "live_transaction_features"
-    features = RunningFeatures(workspace.spark, workspace.table_path(name))
-    return merged_table(feed, workspace, name, features.merge, lambda: features.read(run_time).drop("last_batch"))
+    """Every customer's transaction features, from running tallies in Spark's state store."""
+    tallies = spending.tally(with_batch_time(feed), first_seen_now())
+    update = partial(spending.measure, is_new="is_new")
+    live = folded_table(tallies, workspace, "transaction_measures", spending.MEASURES, update, spending.apply_updates)
+    return LiveTable(live.writer, lambda: live.read().select(*spending.transaction_feature_columns(run_time)))
 
 
 def live_customer_activity(transactions: DataFrame, tickets: DataFrame, workspace: Workspace) -> LiveTable:

@@ -1,6 +1,7 @@
 """How jobs run: what they read, how often they shuffle, and that they need nothing that an executor holds."""
 
 import re
+from functools import reduce
 
 import pytest
 
@@ -49,7 +50,7 @@ def test_wide_columns_that_are_not_needed_are_not_read(spark, awkward_dir, job,
 
 def test_the_three_sides_of_the_feature_table_join_without_a_further_shuffle(spread, awkward_dir):
     customers, transactions, tickets = read_extracts(spread, awkward_dir)
-    joined = first_customer_rows(customers)
-    for side in (summarise_transactions(transactions, DEFAULT_RUN_TIME), summarise_tickets(tickets)):
-        joined = joined.join(side, "customer_id", "left")
-    assert physical_plan(joined).count("Exchange hashpartitioning") == 3
+    spending = summarise_transactions(transactions, DEFAULT_RUN_TIME)
+    sides = first_customer_rows(customers), spending, summarise_tickets(tickets)
+    joined = reduce(lambda rows, side: rows.join(side, "customer_id", "left"), sides)
+    assert [physical_plan(rows).count("Exchange hashpartitioning") for rows in (*sides, joined)] == [1, 2, 1, 4]

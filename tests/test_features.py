@@ -7,8 +7,7 @@ import pytest
 
 from holdfast.models.scaling import fit_scaler, labelled_matrix
 from holdfast.operators.activity import activity_as_of
-from holdfast.operators.features import build_features, features_for
-from holdfast.operators.spending import MAX_COUNTED_TYPES, MAX_FLAGGED_MERCHANTS
+from holdfast.operators.features import build_features, feature_builder
 from holdfast.plans.feature_store import month_starts
 from holdfast.plans.features import transaction_features
 from holdfast.plans.features_sql import TRANSACTION_FEATURES
@@ -78,7 +77,7 @@ def test_medians_count_repeats_and_the_cutoff_counts_zeros(features):
 def test_later_rows_get_the_fitted_values(spark, features):
     arrivals = table(spark, "customer_extract", [{"customer_id": "a", "location": "New"}, {"customer_id": "z"}])
     columns = ("customer_id", "age", "location_encoded", "total_amount", "is_high_value")
-    assert values(features_for(arrivals, features), *columns) == [("a", 60.5, None, 40, 1), ("z", 60.5, 2, 0, 0)]
+    assert values(feature_builder(features)(arrivals), *columns) == [("a", 60.5, None, 40, 1), ("z", 60.5, 2, 0, 0)]
 
 
 def test_the_matrix_skips_absent_features_and_constant_ones_scale_to_zero(features):
@@ -89,16 +88,8 @@ def test_the_matrix_skips_absent_features_and_constant_ones_scale_to_zero(featur
     assert (scaled["age"].mean(), scaled["age"].std(ddof=0)) == pytest.approx((0, 1))
 
 
-@pytest.mark.parametrize(
-    ("types", "merchants", "shuffles"),
-    [
-        (MAX_COUNTED_TYPES, MAX_FLAGGED_MERCHANTS, 1),
-        (MAX_COUNTED_TYPES + 1, 64, 3),
-        (2, MAX_FLAGGED_MERCHANTS + 1, 3),
-        (2000, 2000, 3),
-    ],
-)
-def test_transaction_features_are_exact_for_any_number_of_categories(spread, tmp_path, types, merchants, shuffles):
+@pytest.mark.parametrize(("types", "merchants"), [(32, 1024), (33, 64), (2, 1025), (2000, 2000)])
+def test_transaction_features_are_exact_for_any_number_of_categories(spread, tmp_path, types, merchants):
     draw = random.Random(5)
     varied = [
         {
@@ -111,7 +102,7 @@ def test_transaction_features_are_exact_for_any_number_of_categories(spread, tmp
     ]
     data_dir = write_tables(tmp_path, transaction_extract=[*varied, {"customer_id": "blank"}, {"amount": 1.0}])
     result = transaction_features(spread, data_dir)
-    assert physical_plan(result).count("Exchange hashpartitioning") == shuffles
+    assert [physical_plan(result).count(step) for step in ("FileScan", "Exchange")] == [1, 2]
     assert_matches_sql(result, TRANSACTION_FEATURES, data_dir)
 
 

@@ -7,16 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.plans import ingestion, monitoring, stages, versioning
+from holdfast.operators.quality import Rule
+from holdfast.plans import feature_store, ingestion, monitoring, stages, versioning
+from holdfast.plans.daily import daily_churn_run
 from holdfast.plans.ingestion_sql import DELIVERY_OUTCOMES
 from holdfast.plans.migration import import_deployments
-from holdfast.schemas import CUSTOMERS, ENTITIES, SUPPORT, TRANSACTIONS
-from holdfast.settings import DEFAULT_RUN_TIME
+from holdfast.schemas import CUSTOMERS, ENTITIES, MALFORMED_RECORDS, SUPPORT, TRANSACTIONS
+from holdfast.settings import DEFAULT_RUN_TIME, INGESTION, VALIDATION
 from holdfast.sources.extracts import catalog_source
 from holdfast.sources.tables import read_table
-from holdfast.sources.text_files import MALFORMED_LINE, read_csv_extract, read_delivery_lines
+from holdfast.sources.text_files import read_csv_extract, read_delivery_lines
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, by, records, values
+from tests.support import assert_matches_sql, assert_same_rows, by, records, table, values
 
 
 def write_text(path, text):
@@ -60,12 +62,33 @@ def test_extracts_can_come_from_a_catalog(spark, awkward_dir, workspace):
     assert_same_rows(workspace.snapshots(SUPPORT).read(), read_table(spark, awkward_dir, SUPPORT.table))
 
 
+def test_customers_of_a_catalog_table_are_numbered_by_their_values(spark, workspace):
+    rows = [{"customer_id": key, "age": age} for key, age in (("b", 1), (None, 2), ("a", None), ("a", 3), ("b", 1))]
+    table(spark, CUSTOMERS.table, rows).drop("row_no").repartition(3).createOrReplaceGlobalTempView("people")
+    table(spark, TRANSACTIONS.table, rows).createOrReplaceGlobalTempView("bookings")
+    names = "people", "bookings", "calls"
+    with pytest.raises(Exception, match="calls"):
+        ingestion.ingest_source_tables(spark, "global_temp", workspace.root, tables=names, order_by=["customer_id"])
+    assert workspace.manifest.read().isEmpty()
+
+    table(spark, SUPPORT.table, rows[:2]).createOrReplaceGlobalTempView("calls")
+    landed = ingestion.ingest_source_tables(spark, "global_temp", workspace.root, tables=names)
+    assert values(landed, "row_no", "customer_id", "age", "transaction_rows", "ticket_rows") == [
+        (1, "a", 3, 2, 0),
+        (2, "a", None, 2, 0),
+        (3, "b", 1, 2, 1),
+        (4, "b", 1, 2, 1),
+        (5, None, 2, 0, 0),
+    ]
+    assert values(workspace.log.read(), "entry_id", "status") == [(1, "failed"), (2, "success")]
+
+
 def test_a_csv_extract_keeps_its_values_and_its_order(splitting, tmp_path):
     names = CUSTOMERS.file_schema.names
     rows = [[row.get(name) for name in names] for row in awkward_tables()["customer_extract"]]
     with open(tmp_path / "customers.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([names, *rows])
-    extract = read_csv_extract(splitting, str(tmp_path / "customers.csv"), CUSTOMERS).drop(MALFORMED_LINE)
+    extract = read_csv_extract(splitting, str(tmp_path / "customers.csv"), CUSTOMERS).drop(*MALFORMED_RECORDS.names)
     assert extract.schema.simpleString() == CUSTOMERS.extract_schema.simpleString()
     expected = [(number, *[None if value == "" else value for value in row]) for number, row in enumerate(rows, 1)]
     assert values(extract) == expected
@@ -74,12 +97,63 @@ def test_a_csv_extract_keeps_its_values_and_its_order(splitting, tmp_path):
 def test_a_csv_column_with_a_misfit_stays_text_and_fails_validation(spark, tmp_path, workspace):
     write_text(tmp_path / "customers.csv", "customer_id,age,income\na,41.0,plenty\nb,,7\nc,1,2,3\n")
     extract = read_csv_extract(spark, str(tmp_path / "customers.csv"), CUSTOMERS)
-    assert values(extract) == [(1, "a", 41, "plenty", None), (2, "b", None, "7", None), (3, "c", 1, "2", "c,1,2,3")]
+    assert values(extract) == [
+        (1, "a", 41, "plenty", None, None),
+        (2, "b", None, "7", None, None),
+        (3, "c", 1, "2", "c,1,2,3", "shape"),
+    ]
     stages.validate(workspace, {"customers": extract}, "today", DEFAULT_RUN_TIME)
     with pytest.raises(stages.ValidationFailed, match="validation: Column income has incorrect data type$"):
         stages.require_valid(workspace, "today")
 
 
+@pytest.fixture(scope="module")
+def rough_files(tmp_path_factory):
+    """An unreadable tenure, a line break within quotes, and an amount with a comma."""
+    folder = tmp_path_factory.mktemp("rough")
+    bodies = {
+        CUSTOMERS: ['a,,,,24.0,5" disk,,,,', "b,,,,unknown,,,,,"],
+        TRANSACTIONS: ['1,a,,2.5,Pay,"two', 'lines"', "2,a,,1,234.50,Pay,food", "3,b,,4,Pay,food"],
+        SUPPORT: [],
+    }
+    for entity, body in bodies.items():
+        write_text(folder / f"{entity.name}.csv", "\n".join([entity.header, *body, ""]))
+    return str(folder)
+
+
+def test_sound_values_reach_the_features_and_malformed_records_the_quarantine(spark, rough_files, workspace):
+    features = feature_store.land_and_publish(spark, rough_files, workspace.root, multiline=True)
+    columns = "customer_id", "tenure_months", "location", "total_amount", "most_frequent_type"
+    assert values(features, *columns) == [("a", 24, '5" disk', 2.5, "Pay"), ("b", None, None, 4, "Pay")]
+    assert values(workspace.quarantine(TRANSACTIONS).read()) == [("2,a,,1,234.50,Pay,food", "shape")]
+    landing = values(workspace.report("landing").read())
+    assert landing == [("customers", 2, 0), ("support", 0, 0), ("transactions", 2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("multiline", "rules", "malformed", "issue"),
+    [
+        (True, [], 1, None),
+        (False, [], 3, "Quoted fields of the transactions file span lines or stay open"),
+        (True, [Rule("transactions", "bad", "well_formed", severity="error")], 1, "Rule transactions_bad is broken"),
+        (True, [Rule("customers", "tenures", "typed", "tenure_months", severity="error")], 1, "Rule tenures is broken"),
+    ],
+)
+def test_losses_are_reported_and_can_close_the_gate(spark, rough_files, workspace, multiline, rules, malformed, issue):
+    daily_churn_run(spark, rough_files, workspace.root, rules=rules, steps=[INGESTION, VALIDATION], multiline=multiline)
+    report = dict(values(workspace.report("quality").read(), "item", "result"))
+    assert (report["unreadable_tenure_months"], report["transactions_malformed_records"]) == (1, malformed)
+    assert values(workspace.report("quality_issues").read(), "issue") == [(issue,)] * (1 - report["passed"])
+    assert report["passed"] == (issue is None)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    write_text(tmp_path / "customers.csv/1.csv", "age,income\n1,2\n")
+    write_text(tmp_path / "customers.csv/2.csv", "income,age\n3,4\n")
+    with pytest.raises(ValueError, match="same header"):
+        read_csv_extract(spark, str(tmp_path / "customers.csv"), CUSTOMERS)
+
+
 def test_delivered_lines_are_numbered_across_splits(splitting, tmp_path):
     files = {(1, "support"): [f"line {number}" * (number % 3) for number in range(900)], (20, "customers"): ["only"]}
     for (delivery_id, entity), lines in files.items():
@@ -112,6 +186,9 @@ def test_deliveries_are_landed_quarantined_versioned_and_logged(spark, tmp_path,
     assert versions[2]["files"][0]["size"] == sum(file.stat().st_size for file in Path(customers).glob("part-*"))
     assert values(workspace.log.read(), "entry_id", "status") == [(1, "success"), (2, "success"), (3, "failed")]
 
+    ingestion.ingest_deliveries(spark, str(tmp_path), workspace.root)
+    assert by("version_no", workspace.manifest.read()) == versions
+
 
 def test_many_deliveries_are_gathered_into_few_parts(splitting, awkward_dir, tmp_path, workspace, monkeypatch):
     monkeypatch.setattr(ingestion, "MAX_UNSHUFFLED_FILES", 2)
@@ -145,6 +222,7 @@ def test_documents_of_single_machine_deployments_feed_the_reports(spark, tmp_pat
     write_text(tmp_path / "old/5/manifest.json", json.dumps({"versions": versions, "current_version": "v1"}))
     write_text(tmp_path / "old/6/out/runs.json", '{"pipeline_runs": [{"stage": "cut of')
     write_text(tmp_path / "old/6/data/raw/support/b.csv", "12345")
+    write_text(tmp_path / "old/6/data/raw/support/c d.csv", "")
     write_text(tmp_path / "registry.json", json.dumps(registry))
 
     tables = str(tmp_path / "tables")
@@ -162,5 +240,6 @@ def test_documents_of_single_machine_deployments_feed_the_reports(spark, tmp_pat
     assert values(versioning.version_file_audit(spark, tables), "path", "actual_size", "status") == [
         ("data/raw/customers/a.csv", None, "missing"),
         ("data/raw/support/b.csv", 5, "unreferenced"),
+        ("data/raw/support/c d.csv", 0, "unreferenced"),
     ]
     assert records(read_table(spark, tables, "feature_catalog"))[0]["feature_type"] == "numerical"

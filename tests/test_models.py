@@ -3,17 +3,21 @@
 import json
 import random
 from collections import Counter
+from datetime import datetime
 
 import numpy
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from holdfast.models import forest
 from holdfast.models.base import Examples
-from holdfast.models.forest import ForestShape, fit_forest
+from holdfast.models.forest import DEFAULT_SHAPE, ForestShape, fit_forest
 from holdfast.models.logistic import fit_logistic
 from holdfast.models.scaling import fit_scaler
+from holdfast.models.selection import FOREST_GRID
 from holdfast.models.training import hold_out
-from holdfast.plans import model_inputs, scoring, training
+from holdfast.plans import model_inputs, scoring, stages, training
 from holdfast.schemas import DOUBLE, INT, MODEL_FEATURES, STRING
 from holdfast.storage.workspace import Workspace
 from holdfast.streaming.customers import stream_score_customers
@@ -55,9 +59,9 @@ def result(spark, learnable_dir, store, pool):
     """The result of each of these jobs, which are started side by side."""
     options = {
         training.cross_validate_models: {},
-        training.prepare_and_train: {"output_dir": store.root},
+        training.prepare_and_train: {"output_dir": store.root, "shape": DEFAULT_SHAPE},
         training.train_logistic: {"output_dir": store.root},
-        training.train_forest: {"output_dir": store.root},
+        training.train_forest: {"output_dir": store.root, "shape": DEFAULT_SHAPE},
         training.tune_forest: {"output_dir": store.root, "grid": GRID},
         training.forest_importance: {},
         training.logistic_coefficients: {},
@@ -140,6 +144,35 @@ def test_forest_learns_nothing_about_test_rows(spark):
     assert pairwise_auc(unseen.churn_probability, unseen.churn) < 0.62
 
 
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(forest, "MIN_TASK_ROWS", 50)
+    draw, scored = random.Random(3), []
+    rows = [(str(number), draw.random(), draw.random(), draw.randrange(2)) for number in range(500)]
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        matrix = frame(spark, rows, customer_id=STRING, age=DOUBLE, income=DOUBLE, churn=INT).repartition(cores)
+        scored.append(keyed(fit_forest(hold_out(matrix).train, ForestShape(5, 4)).score(matrix)).churn_probability)
+    assert list(scored[0]) == pytest.approx(list(scored[1]))
+
+
+def test_tuning_compares_full_forests_and_later_training_takes_the_winner(result, store, workspace):
+    assert {shape.trees for shape in FOREST_GRID} == {DEFAULT_SHAPE.trees}
+    result(training.tune_forest)
+    assert stages.forest_shape(store, None) == GRID[1]
+    assert stages.forest_shape(store, GRID[0]) == GRID[0]
+    assert stages.forest_shape(workspace, None) == DEFAULT_SHAPE
+
+
+def test_later_inference_uses_the_saved_model_and_changes_nothing_else(spark, learnable_dir, empty_dir, workspace):
+    training.prepare_and_train(spark, learnable_dir, workspace.root, shape=GRID[1])
+    assert workspace.models.load(name="random_forest").shape == GRID[1]
+    features = workspace.features.get()
+    later = scoring.run_inference(spark, empty_dir, workspace.root, datetime(2026, 1, 1, 0, 5))
+    assert later.count() == features.count()
+    assert (workspace.models.run_ids(), list(workspace.scores.folders())) == (["20260101_000000"], ["20260101_000500"])
+    assert workspace.features.get().inputFiles() == features.inputFiles()
+
+
 def test_importances_find_what_drives_churn(result):
     ranked = values(result(training.forest_importance))
     assert [name for _, name, _ in ranked[:2]] == ["is_active_member", "tenure_months"]

@@ -2,12 +2,16 @@
 
 import json
 import os
+import re
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast import buckets
+from holdfast.filesystem import Location
 from holdfast.operators.features import build_features
 from holdfast.operators.lookup import MAX_FILTER_IDS
 from holdfast.plans.feature_store import feature_backfill, refresh_transaction_features
@@ -20,7 +24,7 @@ from holdfast.schemas import BIGINT, STRING, schema
 from holdfast.settings import DEFAULT_RUN_TIME
 from holdfast.sources.tables import read_table
 from holdfast.storage import tables
-from holdfast.storage.tables import KeyedTable, PartitionedTable, Table
+from holdfast.storage.tables import BucketedTable, KeyedTable, PartitionedTable, Table
 from tests.support import assert_matches_sql, by, frame, physical_plan, records, table, values, write_tables
 
 PAIRS = schema(key=STRING, number=BIGINT)
@@ -61,6 +65,40 @@ def test_updates_and_their_labels_outlast_compaction(spark, tmp_path, pairs, mon
     assert len({os.path.dirname(path) for path in stored.read().inputFiles()}) <= 2
 
 
+def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_REVISIONS", 3)
+    stored = KeyedTable(spark, str(tmp_path), ["key"], PAIRS)
+    large = stored.append(spark.range(20_000).selectExpr("string(id) as key", "id as number")).inputFiles()
+    for number in range(7):
+        stored.append(pairs(("0", -number)))
+        stored.compact()
+    assert set(large) < set(stored.read().inputFiles())
+    assert len(KeyedTable(spark, str(tmp_path), ["key"], PAIRS).live()) <= 3
+    assert values(stored.read().where("number < 2")) == [("0", -6), ("1", 1)]
+
+
+def test_a_writer_lists_the_folder_only_when_another_has_written(spark, tmp_path, pairs, monkeypatch):
+    listings, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda location: listings.append(location) or names(location))
+    stored = Table(spark, str(tmp_path), PAIRS)
+    for batch in (0, 1, 2, 1):
+        stored.append(pairs(("a", batch)), str(batch))
+    assert len(listings) == 1
+    Table(spark, str(tmp_path), PAIRS).append(pairs(("b", 3)))
+    assert values(stored.read(), "number") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_lookup_in_a_bucketed_table_shuffles_only_the_keys(spread, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 300)
+    stored = BucketedTable(spread, str(tmp_path / "o'clock table"), ["key"], PAIRS)
+    stored.append(spread.range(1000).selectExpr("string(id) as key", "id as number"))
+    found = stored.read(only=spread.range(998, 1003).selectExpr("string(id) as key"))
+    assert re.search(r"Join.*FileScan.*Bucketed: true.*Exchange.*Range", physical_plan(found), re.DOTALL)
+    assert physical_plan(found).count("Exchange") == 1
+    assert values(found) == [("998", 998), ("999", 999)]
+    assert not [entry for entry in spread.catalog.listTables() if entry.name.startswith("holdfast")]
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path, pairs):
     stored = PartitionedTable(spark, str(tmp_path), "key", schema=schema(number=BIGINT))
     stored.replace_many(pairs(("007", 1), ("a b/c", 2), ("z", 3)))
@@ -151,8 +189,8 @@ def test_snapshots_can_be_merged_in_any_order(spark, awkward_dir, workspace):
 def test_the_log_keeps_each_entry_once(spark, awkward_dir, workspace):
     entries = read_table(spark, awkward_dir, "stage_metrics")
     for batch in ("entry_id % 2 = 0", "true", "entry_id % 3 = 0"):
-        workspace.fleet_log.append(entries.where(batch))
-    assert_matches_sql(workspace.fleet_log.read(), RETAINED_ENTRIES, awkward_dir)
+        workspace.log.append(entries.where(batch))
+    assert_matches_sql(workspace.log.read(), RETAINED_ENTRIES, awkward_dir)
 
 
 def test_a_stage_is_logged_once_with_its_details_or_its_error(workspace):
@@ -169,6 +207,31 @@ def test_a_stage_is_logged_once_with_its_details_or_its_error(workspace):
     ]
 
 
+def test_a_damaged_part_of_the_log_is_skipped_but_a_lost_one_is_an_error(workspace, caplog):
+    def log(name):
+        with workspace.log.stage(name, DEFAULT_RUN_TIME):
+            pass
+        [file] = Path(workspace.log.table.live()[-1].folder).glob("part-*")
+        return file
+
+    _, damaged = log("before"), log("damaged")
+    damaged.write_bytes(b"made-up damage")
+    last = log("after")
+    assert values(workspace.log.read(), "entry_id", "stage") == [(1, "before"), (3, "after")]
+    assert "are damaged" in caplog.text
+    assert damaged.read_bytes() == b"made-up damage"
+
+    last.parent.rename(last.parent.with_name("unmounted"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        workspace.log.read()
+
+
+def test_creating_a_version_again_adds_nothing(spark, awkward_dir, workspace):
+    first, stored = values(version_create(spark, awkward_dir, workspace.root)), workspace.manifest.read().count()
+    assert values(version_create(spark, awkward_dir, workspace.root)) == first
+    assert workspace.manifest.read().count() == stored
+
+
 def test_a_new_version_becomes_current_and_leaves_the_others_alone(spark, awkward_dir, workspace):
     earlier = by("version_no", read_table(spark, awkward_dir, "data_versions"))
     version_create(spark, awkward_dir, workspace.root)

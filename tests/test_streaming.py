@@ -6,13 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.plans import features_sql, monitoring_sql
+from holdfast.models.forest import ForestShape
+from holdfast.operators import joins
+from holdfast.operators.features import feature_builder
+from holdfast.plans import features_sql, monitoring_sql, training
 from holdfast.settings import DEFAULT_RUN_TIME
-from holdfast.sources.tables import stream_table
+from holdfast.sources.tables import read_table, stream_table
 from holdfast.storage.workspace import Workspace
 from holdfast.streaming import customers, customers_sql, health, transactions, transactions_sql
-from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, values, write_file
+from tests.awkward_tables import awkward_tables, learnable_tables
+from tests.support import assert_matches_sql, assert_same_rows, values, write_file
 
 
 def live_transaction_features(feed, workspace):
@@ -83,6 +86,24 @@ def test_quarantined_transactions_carry_their_reason(stored):
     ]
 
 
+def test_batches_replays_and_large_dimensions_change_no_score(spark, learnable_dir, workspace, monkeypatch):
+    training.prepare_and_train(spark, learnable_dir, workspace.root, shape=ForestShape(2, 2))
+    [run_id], rows = workspace.models.run_ids(), learnable_tables()["customer_extract"]
+    features = feature_builder(workspace.features.load(run_id))(read_table(spark, learnable_dir, "customer_extract"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+
+    def deliver_and_catch_up(parts):
+        for part in parts:
+            write_file(f"{workspace.root}/customer_extract.parquet/{part}.parquet", "customer_extract", rows[part::3])
+        feed = stream_table(spark, workspace.root, "customer_extract", batch_files=1)
+        return customers.live_scores(feed, workspace, run_id).catch_up()
+
+    deliver_and_catch_up([0, 1])
+    forget_last_commit(workspace)
+    expected = workspace.models.load().score(features).select(*customers.ROW_SCORES.names)
+    assert_same_rows(deliver_and_catch_up([2]), expected)
+
+
 def test_a_running_stream_alerts_each_time_a_flow_turns_to_warning(spark, tmp_path, workspace):
     entry = {"flow_id": 1, "logged_at": datetime(2025, 1, 1), "duration_seconds": 1.0}
     (tmp_path / "stage_metrics.parquet").mkdir()

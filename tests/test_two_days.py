@@ -22,7 +22,7 @@ def write_csv_extracts(folder, tables):
         with open(folder / f"{entity.name}.csv", "w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, entity.file_schema.names, extrasaction="ignore")
             writer.writeheader()
-            writer.writerows(row for row in tables[entity.table] if "\n" not in "".join(map(str, row.values())))
+            writer.writerows(tables[entity.table])
     return str(folder)
 
 
@@ -35,7 +35,9 @@ def output(spark, tmp_path_factory):
     customers["L0001"]["location"] = "Elsewhere"
     for run_time, tables in ((MONDAY, monday), (TUESDAY, tuesday)):
         data_dir = write_csv_extracts(folder / str(run_time.day), tables)
-        outcomes = daily_churn_run(spark, data_dir, f"{folder}/output", run_time, flow_id=7, feature_view="features")
+        outcomes = daily_churn_run(
+            spark, data_dir, f"{folder}/output", run_time, flow_id=7, feature_view="features", multiline=True
+        )
         assert set(values(outcomes, "status")) == {("success",)}
     return Workspace(spark, f"{folder}/output")
 
@@ -46,6 +48,25 @@ def test_both_runs_are_kept_and_the_later_is_current(spark, output):
     assert_same_rows(output.features.get(), spark.sql("select * from features"))
 
 
+def test_csv_files_give_the_features_of_the_same_rows_in_parquet(spark, output, tmp_path):
+    # CSV cannot tell empty text from null.
+    tables = {
+        entity.table: [{name: value for name, value in row.items() if value != ""} for row in rows]
+        for entity in ENTITIES
+        for rows in [learnable_tables()[entity.table]]
+    }
+    tables["customer_extract"] = [row | {"row_no": number} for number, row in enumerate(tables["customer_extract"])]
+    expected = features.feature_table(spark, write_tables(tmp_path, **tables), MONDAY)
+    assert_same_rows(output.features.history.read(RUNS[0]), expected)
+
+
+def test_an_earlier_version_can_be_reproduced(spark, output):
+    rebuilt = feature_store.reproduce_version(spark, output.root, f"v{RUNS[0]}", flow_id=7)
+    assert_same_rows(rebuilt.drop("version_id"), output.features.history.read(RUNS[0]))
+    with pytest.raises(LookupError, match="no version v1999"):
+        feature_store.reproduce_version(spark, output.root, "v1999", flow_id=7)
+
+
 def test_snapshots_can_be_compared_and_checked(spark, output):
     assert values(snapshots.snapshot_diff(spark, output.root), "customer_id", "change_kind", "changed_columns") == [
         ("L0000", "removed", []),
