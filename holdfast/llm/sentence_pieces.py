@@ -30,8 +30,11 @@ SPACE = "▁"
 _PROBE = " It's  a\ttest.\n\nOf the 12,345 \ufb01ne e\u0301 unbelievably;\r\n x\u00a0 y \u8a9e \U0001f9a9 end  "
 
 _REMEMBERED_PAIRS = 2**18
-_REPLACE_EACH_BYTE = "holdfast.replace_each_byte"
-codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("�", error.start + 1))
+
+# Control pieces spell nothing, yet they break up a character's bytes. A byte that UTF-8 never uses does both.
+_CONTROL = 0xFF
+_STRAY_BYTES = "holdfast.stray_bytes"
+codecs.register_error(_STRAY_BYTES, lambda error: ("\ufffd" * (error.object[error.start] != _CONTROL), error.start + 1))
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -147,21 +150,26 @@ class PieceDecoder:
         pieces = [reader.id_to_piece(number) for number in range(len(reader))]
 
         def spelling(number: int, piece: str) -> bytes:
-            if reader.is_byte(number):
-                return bytes([int(piece[1:-1], 16)])
-            is_marker = reader.is_control(number) or reader.is_unknown(number)
-            return (reader.decode([number]) if is_marker else piece.replace(SPACE, " ")).encode()
+            if reader.is_control(number):
+                return bytes([_CONTROL])
+            if reader.is_byte(number) and (byte := int(piece[1:-1], 16)) != _CONTROL:
+                return bytes([byte])
+            is_special = reader.is_byte(number) or reader.is_unknown(number)
+            return (reader.decode([number]) if is_special else piece.replace(SPACE, " ")).encode()
 
         self._spellings = pa.array([spelling(number, piece) for number, piece in enumerate(pieces)])
+        self._is_control = np.array([reader.is_control(number) for number in range(len(pieces))])
         self._opens_word = np.array([piece.startswith(SPACE) for piece in pieces])
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each row of ids, without the space that encoding puts before its first piece."""
         data, places = from_binary(self._spellings.take(ids))
-        starts, ends = places[offsets[:-1]], places[offsets[1:]]
+        spoken = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
+        firsts = spoken[np.searchsorted(spoken, offsets[:-1])]
+        starts, ends = places[firsts], places[offsets[1:]]
         has_text = starts < ends
-        starts[has_text] += self._opens_word[ids[np.searchsorted(places, starts[has_text], "right") - 1]]
-        return [data[start:end].tobytes().decode(errors=_REPLACE_EACH_BYTE) for start, end in zip(starts, ends)]
+        starts[has_text] += self._opens_word[ids[firsts[has_text]]]
+        return [data[start:end].tobytes().decode(errors=_STRAY_BYTES) for start, end in zip(starts, ends)]
 
 
 @lru_cache(1)
