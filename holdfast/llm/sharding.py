@@ -60,7 +60,8 @@ def assign_shards(
     total, mean = nodes.agg(F.expr("nvl(sum(size), 0)"), F.expr("nvl(avg(size), 0)")).first()
     capacity = (1 + slack) * total / shards
 
-    placed = _deal(nodes.join(edges.select("node").distinct(), "node"), np.zeros(shards), store)
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    placed = _deal(nodes.join(degrees, "node"), np.zeros(shards), store)
     idle = 0
     for number in range(passes):
         requests = store(_requests(placed, edges, number % 2 == 0, store))
@@ -70,10 +71,11 @@ def assign_shards(
         idle = idle + 1 if granted.isEmpty() else 0
         if idle == 2:
             break
-        placed = store(placed.join(granted, "node", "left").selectExpr("node", "size", "nvl(target, shard) as shard"))
+        moved = placed.join(granted, "node", "left")
+        placed = store(moved.selectExpr("node", "size", "degree", "nvl(target, shard) as shard"))
 
     # The small documents even out what the large ones leave.
-    loose = store(nodes.join(placed, "node", "anti"))
+    placed, loose = placed.drop("degree"), store(nodes.join(placed, "node", "anti"))
     for part in (F.col("size") > mean, F.col("size") <= mean):
         placed = placed.unionByName(_deal(loose.where(part), _loads(placed, shards), store))
     return placed
@@ -92,19 +94,20 @@ def _deal(nodes: DataFrame, loads: np.ndarray, store: Store) -> DataFrame:
     cuts = F.lit(np.maximum(level - loads, 0).cumsum()[:-1].tolist()).cast("array<double>")
     line = with_running_sums(drawn, ["line"], ["draw", "node"], "size", store=store)
     shard = F.size(F.filter(cuts, lambda cut: cut <= F.col("running_size") - F.col("size") / 2))
-    return store(line.select("node", "size", shard.alias("shard")))
+    return store(line.select(*nodes.columns, shard.alias("shard")))
 
 
 def _requests(placed: DataFrame, edges: DataFrame, larger_first: bool, store: Store) -> DataFrame:
-    """The nodes that would cut ``gain`` fewer edges on the shard ``target``.
+    """The nodes that would cut ``gain`` fewer edges on the shard ``target``, and the least degree ``crowd`` there.
 
     Two neighbours that follow each other would only change places. So a node waits if a neighbour on its target is
     leaving and has precedence, which goes to the larger and the smaller node in turn.
     """
-    around = edges.join(placed.selectExpr("node as other", "shard as target"), "other")
-    votes = around.groupBy("node", "target").count().join(placed, "node")
-    best = votes.groupBy("node", "size", "shard").agg(
+    around = edges.join(placed.selectExpr("node as other", "shard as target", "degree"), "other")
+    votes = around.groupBy("node", "target").agg(F.expr("count(*) as count"), F.expr("min(degree) as crowd"))
+    best = votes.join(placed, "node").groupBy("node", "size", "shard").agg(
         F.expr("max_by(target, struct(count, -target)) as target"),
+        F.expr("max_by(crowd, struct(count, -target)) as crowd"),
         F.expr("max(count) - sum(if(target = shard, count, 0)) as gain"),
     )
     wishes = store(best.where("gain > 0"))
@@ -114,7 +117,10 @@ def _requests(placed: DataFrame, edges: DataFrame, larger_first: bool, store: St
 
 
 def _grant(requests: DataFrame, room: np.ndarray, store: Store) -> DataFrame:
-    """The ``node`` and ``target`` of the requests that fit their quota, those with most gain per byte first."""
+    """The ``node`` and ``target`` of the requests that fit their quota, those with most gain per byte first.
+
+    A gain counts for less the larger the crowd, so one huge family doesn't take the room of many small ones.
+    """
     asked = np.zeros((len(room), len(room)))
     for shard, target, size in requests.groupBy("shard", "target").sum("size").collect():
         asked[shard, target] = size
@@ -124,6 +130,7 @@ def _grant(requests: DataFrame, room: np.ndarray, store: Store) -> DataFrame:
     quotas = swapped + claims * np.minimum(room / np.maximum(claims.sum(axis=0), 1), 1)
     if (quotas >= asked).all():
         return requests.select("node", "target")
-    queued = with_running_sums(requests, ["shard", "target"], [F.expr("size / gain"), "node"], "size", store=store)
+    order = F.expr("size / gain * crowd"), "node"
+    queued = with_running_sums(requests, ["shard", "target"], order, "size", store=store)
     quota = F.lit(quotas.ravel())[F.col("shard") * len(room) + F.col("target")]
     return store(queued.where(F.col("running_size") <= quota).select("node", "target"))
