@@ -1,16 +1,23 @@
 """Running NumPy code over a DataFrame in batches of bounded size."""
 
+import io
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.filesystem import Location
 from holdfast.llm.arrays import offsets_of, runs
+from holdfast.runtime import scratch_folder
 
 BATCH_BYTES = 2**18
 BATCH_ROWS = 4096
@@ -44,6 +51,19 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
     yield from pending
 
 
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Stream each partition's batches through ``compute``, which yields the columns of ``schema``."""
+    _ship_package(rows.sparkSession)
+    layout = _arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(columns), schema=layout) for columns in compute(batches))
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
@@ -56,20 +76,15 @@ def map_batches(
 
     A task's memory thus depends on ``limit`` and on the longest row, not on the size of its partition.
     """
-    layout = arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, column, limit, max_rows):
-            yield pa.record_batch(list(compute(batch)), schema=layout)
-
-    return rows.mapInArrow(run, schema)
+    return map_partitions(rows, lambda batches: map(compute, small_batches(batches, column, limit, max_rows)), schema)
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Apply ``compute`` to each group as one batch. The caller makes sure that groups are of bounded size."""
-    layout = arrow_schema(schema)
+    _ship_package(rows.sparkSession)
+    layout = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.table(list(compute(group.combine_chunks().to_batches()[0])), schema=layout)
@@ -77,5 +92,26 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def arrow_schema(schema: str) -> pa.Schema:
+def column_function(spark: SparkSession, result_type: str) -> Callable:
+    """A decorator that turns a function of Arrow arrays into one of columns."""
+    _ship_package(spark)
+    return F.arrow_udf(result_type)
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+@lru_cache
+def _ship_package(spark: SparkSession) -> None:
+    """Let executors import Holdfast without installing it. If it came in an archive, that was shipped already."""
+    package = Path(__file__).resolve().parents[1]
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = Location(spark, f"{scratch_folder(spark, package.name)}.zip")
+    location.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(location.uri())

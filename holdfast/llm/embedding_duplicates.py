@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import owners, ranges, to_lists
-from holdfast.llm.batches import Columns, map_batches, map_groups
+from holdfast.llm.batches import Columns, column_function, map_batches, map_groups, map_partitions
 from holdfast.llm.components import connected_components, local_roots, with_roots
 from holdfast.operators.joins import salted_join
 from holdfast.operators.ordering import with_position
@@ -105,14 +105,14 @@ def _principal_axes(points: DataFrame) -> np.ndarray:
         raise ValueError(f"An embedding has more than {MAX_DIMENSIONS} components.")
     dimensions = max(dimensions, _GRID_AXES + 1)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         moments = np.zeros((dimensions + 1, dimensions + 1))
         for batch in batches:
             rows = np.column_stack([_unit(_matrix(batch["vector"], dimensions)), np.ones(len(batch))])
             moments += rows.T @ rows
-        yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
+        yield np.arange(moments.size), moments.ravel()
 
-    cells = points.select("vector").mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value")
+    cells = map_partitions(points.select("vector"), add_up, "cell bigint, value double").groupBy("cell").sum("value")
     totals = np.zeros((dimensions + 1, dimensions + 1))
     cell, value = cells.toArrow().columns
     totals.flat[cell.to_numpy()] = value.to_numpy()
@@ -126,7 +126,7 @@ def _tiles(points: DataFrame, axes: Broadcast, radius: float, tile_rows: int, st
     def leading(vectors: np.ndarray) -> np.ndarray:
         return _unit(vectors) @ axes.value[:, :_BOX_AXES]
 
-    @F.arrow_udf("array<double>")
+    @column_function(points.sparkSession, "array<double>")
     def grid_place(vectors: pa.Array) -> pa.Array:
         place = leading(_matrix(vectors, len(axes.value)))[:, : _GRID_AXES + 1]
         place[:, :_GRID_AXES] //= _cell_width(radius)

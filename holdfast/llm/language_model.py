@@ -111,10 +111,10 @@ class LanguageModel:
             drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
             encoded = store(map_batches(drawn, encode, "draw bigint, outputs binary", limit=_TEXT_BYTES))
             shards = max(math.ceil(n_tokens / mixings / shard_tokens), 2)
+            dealt = encoded.withColumn("shard", F.expr(f"pmod(draw >> 16, {shards})"))
             network = Network.untrained(masses)
             for turn in range(mixings):
-                part = encoded.where(f"pmod(draw, {mixings}) = {turn}")
-                network = _mixed(network, part.withColumn("shard", F.expr(f"pmod(draw >> 16, {shards})")), shards, store)
+                network = _mixed(network, dealt.where(f"pmod(draw, {mixings}) = {turn}"), shards, store)
         return cls(counts, n_tokens, n_distinct, lexicon, masses, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -142,7 +142,8 @@ class LanguageModel:
             heads = map_batches(texts_of(docs), score_heads, schema, limit=_TEXT_BYTES)
             heads = store(heads.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
             # Rare tokens were taken as unknown. Those that the table has add what their counts are worth.
-            found = heads.select("row", F.explode("rare").alias("token")).join(self.counts.hint("shuffle_hash"), "token")
+            rare = heads.select("row", F.explode("rare").alias("token"))
+            found = rare.join(self.counts.hint("shuffle_hash"), "token")
             gains = found.groupBy("row").agg(
                 F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
             )

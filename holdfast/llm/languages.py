@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import GOLDEN, offsets_of, ranges, runs
-from holdfast.llm.batches import Columns, map_batches, small_batches
+from holdfast.llm.batches import Columns, column_function, map_batches, small_batches
 from holdfast.llm.corpus import DOC_ID, VALID_TEXT
 from holdfast.operators.ordering import first_rows
 from holdfast.runtime import has_at_most, working_tables
@@ -116,7 +116,7 @@ def keep_languages(
 def _prediction(docs: DataFrame, profiles: LanguageProfiles) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @column_function(docs.sparkSession, "lang_pred string, score double")
     def nearest_language(texts: pa.Array) -> pa.Array:
         parts = small_batches([pa.record_batch({"text": texts})], "text", _SORT_BYTES)
         return pa.concat_arrays([shared.value.nearest(part["text"]) for part in parts])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.anchors import Stretches, cut_stretches, fold_periodic
 from holdfast.llm.arrays import from_binary, offsets_of, ranges, runs, to_binary, to_lists
-from holdfast.llm.batches import Columns, arrow_schema, map_batches, whole_groups
+from holdfast.llm.batches import Columns, column_function, map_batches, map_partitions, whole_groups
 from holdfast.llm.corpus import DOC_ID, TEXT, digested, distinct_texts, fetch, with_findings
 from holdfast.llm.suffix_sort import repeated_reach
 from holdfast.runtime import Store, materialize, union_all, working_tables
@@ -43,7 +43,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group: int = MA
         "doc_id",
         F.octet_length("body").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        _without_spans(F.col("body"), whole_characters=False).alias("kept"),
+        _without_spans(rows, F.col("body"), whole_characters=False).alias("kept"),
     )
 
 
@@ -55,8 +55,8 @@ def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group: int = M
     """
     rows = with_findings(docs, _repeated_spans(docs, min_bytes, max_group), F.struct("*").alias("row"))
     is_cut = F.col("spans").isNotNull()
-    rest = _without_spans(F.when(is_cut, F.col("row.text").cast("binary")), whole_characters=True).cast("string")
-    rows = rows.withColumn("rest", rest).where(~is_cut | (F.col("rest") != ""))
+    rest = _without_spans(rows, F.when(is_cut, F.col("row.text").cast("binary")), whole_characters=True)
+    rows = rows.withColumn("rest", rest.cast("string")).where(~is_cut | (F.col("rest") != ""))
     changed = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -142,16 +142,14 @@ def _split_groups(crowded: DataFrame, length: int, width: int, store: Store) ->
 
 
 def _sort_groups(stretches: DataFrame, length: int) -> DataFrame:
-    layout = arrow_schema(_SPANS)
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "key", _SORT_ROWS):
             anchors, groups = batch["anchor"].to_numpy(), runs(batch["key"].to_numpy())[1]
             rows, first, last = repeated_reach(*from_binary(batch["bytes"]), anchors, groups, length)
             start = batch["start"].to_numpy()[rows]
-            yield pa.record_batch([batch["node"].take(rows), start + first, start + last], schema=layout)
+            yield batch["node"].take(rows), start + first, start + last
 
-    return stretches.drop("size").repartition("key").sortWithinPartitions("key").mapInArrow(sort, _SPANS)
+    return map_partitions(stretches.drop("size").repartition("key").sortWithinPartitions("key"), sort, _SPANS)
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -169,15 +167,15 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     return to_binary(data[ranges(starts, lengths)], offsets_of(lengths))
 
 
-def _without_spans(body: Column, whole_characters: bool) -> Column:
+def _without_spans(rows: DataFrame, body: Column, whole_characters: bool) -> Column:
     def remainder(text: bytes, spans: list[dict]) -> bytes:
         edges = [0, *(edge for span in spans for edge in (span["start"], span["stop"])), len(text)]
         parts = (text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
         return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
 
-    @F.arrow_udf("binary")
+    @column_function(rows.sparkSession, "binary")
     def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([remainder(text, cuts) if cuts else text for text, cuts in rows], pa.binary())
 
-    return without_spans(body, F.col("spans"))
+    return without_spans(body, rows["spans"])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from holdfast.filesystem import Location
 from holdfast.llm import simple8b
 from holdfast.llm.arrays import offsets_of, runs, to_binary
-from holdfast.llm.batches import Columns, arrow_schema, small_batches
+from holdfast.llm.batches import Columns, map_partitions, small_batches
 from holdfast.llm.corpus import texts_of
 from holdfast.llm.simple8b import BLOCK_IDS, WORD
 from holdfast.llm.tokenizing import TEXT_BATCH_BYTES, TOKEN, Tokenizer
@@ -52,9 +52,9 @@ def write_token_files(docs: DataFrame, tokenizer: Tokenizer, folder: str, file_t
     if location.exists():
         raise FileExistsError(folder)
     location.make_folder()
-    uri, layout = location.uri(), arrow_schema(_FILES)
+    uri = location.uri()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         system, path = FileSystem.from_uri(uri)
         task = TaskContext.get().partitionId()
         batches = small_batches(batches, "text", min(TEXT_BATCH_BYTES, file_tokens))
@@ -62,11 +62,11 @@ def write_token_files(docs: DataFrame, tokenizer: Tokenizer, folder: str, file_t
             name = f"tokens-{task:06}-{number:04}-{uuid.uuid4().hex}.s8b"
             with system.open_output_stream(f"{path}/{name}") as sink:
                 n_docs, n_tokens = _write_file(sink, chain([first], batches), tokenizer, file_tokens)
-            yield pa.record_batch([[task], [number], [name], [n_docs], [n_tokens]], schema=layout)
+            yield [task], [number], [name], [n_docs], [n_tokens]
 
     order = "doc_id", "tie"
     texts = texts_of(docs).withColumn("tie", F.xxhash64("text"))
-    files = materialize(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _FILES))
+    files = materialize(map_partitions(texts.repartitionByRange(*order).sortWithinPartitions(*order), write, _FILES))
     summed = with_running_sums(files.withColumn("corpus", F.lit(0)), ["corpus"], ["task", "number"], "n_tokens")
     manifest = summed.selectExpr("file", "running_n_tokens - n_tokens as start", "n_docs", "n_tokens")
     return write_parquet(manifest, f"{folder}/manifest")
@@ -74,17 +74,17 @@ def write_token_files(docs: DataFrame, tokenizer: Tokenizer, folder: str, file_t
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a folder of token files: ``doc_id``, ``start`` (the ids before it in the corpus) and ``ids``."""
-    uri, layout = Location(spark, folder).uri(), arrow_schema(_DOCUMENTS)
+    uri = Location(spark, folder).uri()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         system, path = FileSystem.from_uri(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{path}/{entry['file']}") as source:
                 for doc_ids, starts, ids in TokenFile(source).documents():
-                    yield pa.record_batch([doc_ids, entry["start"] + starts, ids], schema=layout)
+                    yield doc_ids, entry["start"] + starts, ids
 
     manifest = spark.read.parquet(f"{folder}/manifest")
-    return manifest.repartitionByRange(max(manifest.count(), 1), "start").mapInArrow(read, _DOCUMENTS)
+    return map_partitions(manifest.repartitionByRange(max(manifest.count(), 1), "start"), read, _DOCUMENTS)
 
 
 class TokenFile:
