@@ -14,6 +14,9 @@ from holdfast.llm.quality import QualityModel, keep_good_quality
 from holdfast.llm.repeats import drop_repeats
 from holdfast.runtime import materialize, working_tables
 
+# Fifty short words with their spaces.
+PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is null, too short or repetitive, or unlike the documents that ``labels`` calls good.
@@ -37,8 +40,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs more than once, and drop a document that was nothing else."""
-    return drop_repeats(docs)
+    """Cut out every long passage that occurs more than once, and drop a document that was nothing else."""
+    return drop_repeats(docs, PASSAGE_BYTES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
