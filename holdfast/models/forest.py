@@ -21,11 +21,11 @@ _PROBABILITIES = "_probabilities"
 class ForestShape:
     """Limits on depth and leaf size keep the model's size bounded, however many rows it is fitted on.
 
-    Spark ML allows a depth of up to 30.
+    On twenty thousand customers, validation quality stops rising at the default depth. Spark ML allows up to 30.
     """
 
     trees: int = 100
-    max_depth: int = 7
+    max_depth: int = 12
     min_leaf_size: int = 10
 
 
