@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,24 +73,28 @@ _FAILURES = {
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """All jobs by name: the public functions that take a session and an input folder, and return a DataFrame."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+) -> int:
     """Run one job, and show or save its result. The exit status is 1 if a gate or a stage failed."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs(modules)).parse_args(arguments))
     name, master, save, file_format, show = (options.pop(key) for key in ("job", "master", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
 
-    result = jobs()[name](spark or build_session(master), **options)
+    result = jobs(modules)[name](spark or build_session(master), **options)
     if save:
         result.write.save(save, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))
     else:
@@ -103,10 +108,10 @@ def _is_job(function: Callable) -> bool:
     return takes_input and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("holdfast", description="Customer churn analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
