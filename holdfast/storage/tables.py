@@ -29,6 +29,9 @@ MAX_LIVE_REVISIONS = 16
 _FOLDER = re.compile(r"revision=(\d+)")
 _MARKER = re.compile(r"_published-(\d+)-(?:(append)|replace(\d*))-(.*)")
 
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 class Revision(NamedTuple):
     """One published write, which takes the place of those numbered from ``first`` on.
@@ -240,10 +243,17 @@ class PartitionedTable(Revisions):
         """The current folder of every partition, by the partition's value as text."""
         return dict(self._partitions())
 
+    def folder(self, value: str) -> str | None:
+        """The current folder of one partition, found without listing the others."""
+        for revision in reversed(self.live()):
+            folder = self._partition(revision.folder, value)
+            if revision.label == value if revision.label else Location(self.spark, folder).exists():
+                return folder
+        return None
+
     def read(self, value: str | None = None) -> DataFrame:
         """The rows of one partition, by default the greatest, without the column that names it."""
-        folders = self.folders()
-        folder = folders.get(max(folders, default=None) if value is None else value)
+        folder = self.folder(max(self.folders(), default="") if value is None else value)
         return self._scan([folder] if folder else [], self.schema).drop("revision", self.column.name)
 
     def read_all(self) -> DataFrame:
@@ -276,7 +286,8 @@ class PartitionedTable(Revisions):
         return [folder for value, folder in self._partitions() if current[value] != folder]
 
     def _partition(self, folder: str, value: str) -> str:
-        return f"{folder}/{self.column.name}={quote(value, safe='')}"
+        escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+        return f"{folder}/{self.column.name}={escaped}"
 
     def _partitions(self) -> Iterator[tuple[str, str]]:
         prefix = f"{self.column.name}="
