@@ -111,7 +111,7 @@ class LanguageModel:
             drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
             encoded = store(map_batches(drawn, encode, "draw bigint, outputs binary", limit=_TEXT_BYTES))
             shards = max(math.ceil(n_tokens / mixings / shard_tokens), 2)
-            dealt = encoded.withColumn("shard", F.expr(f"pmod(draw >> 16, {shards})"))
+            dealt = encoded.withColumn("shard", F.expr(f"int(pmod(draw >> 16, {shards}))"))
             network = Network.untrained(masses)
             for turn in range(mixings):
                 network = _mixed(network, dealt.where(f"pmod(draw, {mixings}) = {turn}"), shards, store)
@@ -207,7 +207,7 @@ def _mixed(network: Network, encoded: DataFrame, shards: int, store: Store) -> N
         return parts["team"][:1], parts["block"][:1], [values.reshape(len(parts), -1).sum(axis=0).tobytes()]
 
     schema = "shard bigint, block bigint, sums binary"
-    changes, teams = map_groups(encoded, ["shard"], train, schema), shards
+    changes, teams = map_groups(encoded.repartitionById(shards, "shard"), ["shard"], train, schema), shards
     while teams > 1:
         changes = map_groups(changes.withColumn("team", F.expr(f"shard div {_FAN_IN}")), ["team", "block"], add, schema)
         teams = math.ceil(teams / _FAN_IN)

@@ -25,9 +25,10 @@ _CHOICES = CLASSES + 1
 ROWS = _FEATURES * (_HASHED_ROWS + _CHOICES)
 
 _BATCH_TOKENS = 1024
+_RUNNING_SUMS = np.tri(CLASSES, dtype=np.float32)
 
 # A row's step is the rate over the root of its updates so far, of which it is credited with a few from the start.
-_RATE = 0.7
+_RATE = 1.0
 _PRIOR_UPDATES = 30
 
 
@@ -51,38 +52,41 @@ class Network:
         padded, places = _with_history(outputs, offsets)
         found = np.empty(len(places))
         for start in range(0, len(places), _BATCH_TOKENS):
-            _, scores, chosen = self._scores(padded, places[start : start + _BATCH_TOKENS])
-            logs = scores.ravel()[chosen] - np.log(np.exp(scores) @ np.ones(CLASSES, np.float32))
+            _, scores, answers = self._scores(padded, places[start : start + _BATCH_TOKENS])
+            logs = scores[np.arange(len(answers)), answers] - np.log(np.exp(scores) @ np.ones(CLASSES, np.float32))
             found[start : start + _BATCH_TOKENS] = logs.reshape(2, -1).sum(axis=0)
         return found / np.log(10)
 
     def trained_on(self, outputs: np.ndarray, offsets: np.ndarray) -> "Network":
         """A copy after one pass of minibatch gradient ascent over the texts' outputs, in a fixed random order."""
-        network = Network(self.bias, self.weights.copy(), self.updates.copy())
+        # A plain copy would keep the dtype object of an unpickled array, with which ufunc.at is many times slower.
+        network = Network(self.bias, self.weights.astype(np.float32), self.updates.astype(np.float64))
         padded, places = _with_history(outputs, offsets)
-        np.random.default_rng(0).shuffle(places)
+        random = np.random.default_rng(len(places))
+        random.shuffle(places)
         for start in range(0, len(places), _BATCH_TOKENS):
-            network._step(padded, places[start : start + _BATCH_TOKENS])
+            network._step(padded, places[start : start + _BATCH_TOKENS], random)
         return network
 
-    def _step(self, padded: np.ndarray, places: np.ndarray) -> None:
-        features, scores, chosen = self._scores(padded, places)
-        gradient = np.exp(scores)
-        gradient /= -(gradient @ np.ones((CLASSES, 1), np.float32))
-        gradient.ravel()[chosen] += 1
-        # Scattering dominates the cost. Taking two weights as one complex number halves the elements to scatter.
-        paired, columns = self.weights.view(np.complex64).ravel(), np.arange(CLASSES // 2)
+    def _step(self, padded: np.ndarray, places: np.ndarray, random: np.random.Generator) -> None:
+        """A choice's gradient is 1 at the right answer, less the probabilities of all answers.
+
+        One answer drawn by them is the same on average, and so a step changes two weights of a row instead of all.
+        """
+        features, scores, answers = self._scores(padded, places)
+        running = _RUNNING_SUMS @ np.exp(scores).T
+        drawn = (running[:-1] < running[-1] * random.random(len(answers), np.float32)).sum(axis=0, dtype=np.uint8)
         for rows in features:
             before = self.updates[rows]
             np.add.at(self.updates, rows, 1.0)
             after = self.updates[rows]
             # A row that fills much of the batch gets no more than the mean of its gradients, lest it overshoot.
             steps = np.minimum(_RATE / np.sqrt(after), 1 / (after - before)).astype(np.float32)
-            change = (gradient * steps[:, None]).view(np.complex64)
-            np.add.at(paired, ((rows * len(columns))[:, None] + columns).ravel(), change.ravel())
+            np.add.at(self.weights.ravel(), rows * CLASSES + answers, steps)
+            np.subtract.at(self.weights.ravel(), rows * CLASSES + drawn, steps)
 
     def _scores(self, padded: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all choices of a class and then all of a member: the rows of each feature, the scores, the right one."""
+        """For all choices of a class and then all of a member: the rows of each feature, the scores, the answer."""
         last, second, third = (padded[places - back].astype(np.int64) for back in range(1, _HISTORY + 1))
         contexts = np.stack([last, second * (OUTPUTS + 1) + last, second, third])
         hashed = contexts * _CHOICES % _HASHED_ROWS + np.arange(0, ROWS, ROWS // _FEATURES)[:, None]
@@ -92,7 +96,7 @@ class Network:
         scores = self.bias.take(choices, axis=0)
         for rows in features:
             scores += self.weights.take(rows, axis=0)
-        return features, scores, np.arange(len(choices)) * CLASSES + np.concatenate([group, member])
+        return features, scores, np.concatenate([group, member])
 
 
 def _with_history(outputs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
