@@ -1,13 +1,15 @@
 """Judging documents by simple counts, and by whether their n-grams are likelier in trusted text than in the corpus.
 
-The ratio is that of two multinomials over hashed unigrams and bigrams, as in data selection by importance (Xie et
-al., 2023), but divided by the length and held against a fixed threshold. All of it is Spark SQL expressions.
+The ratio is that of two multinomials over hashed words, word pairs and runs of punctuation, as in data selection by
+importance (Xie et al., 2023), but divided by the length and held against a fixed threshold. All of it is Spark SQL
+expressions.
 """
 
 import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 _PUNCTUATION = r"\p{Punct}+"
 
-# Any odd number whose product with a bucket fits 31 bits.
-_PAIR_FACTOR = 40_503
+# A window's place takes these low bits of its hash, so that both can be sorted as one number.
+_PLACE_MASK = 2**31 - 1
 
 # Both multinomials get the share of uniform mass that adds this count to each bucket of the trusted one.
 _SMOOTHING = 2.0
@@ -51,24 +53,19 @@ class QualityModel:
         ids = trusted.selectExpr(DOC_ID).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
         target = F.broadcast(materialize(ids).withColumn("is_trusted", F.lit(True)))
         marked = texts_of(docs).join(target, "doc_id", "left")
-        grams = marked.select("is_trusted", F.explode(_let(_token_buckets(F.col("text")), _with_pairs)).alias("bucket"))
-        counts = grams.groupBy("bucket").agg(F.count("is_trusted"), F.count("*")).collect()
+        grams = marked.select("is_trusted", F.explode(_parsed(F.col("text"), _Parsed.grams)).alias("gram"))
+        counts = grams.groupBy(_bucket(F.col("gram"))).agg(F.count("is_trusted"), F.count("*")).collect()
         share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
         log_ratios = [0.0] * BUCKETS
         for bucket, in_target, in_corpus in counts:
             log_ratios[bucket] = round(math.log((in_target + _SMOOTHING) / (share * in_corpus + _SMOOTHING)), 6)
         return cls(tuple(log_ratios))
 
-    def log_ratio(self, text: Column) -> Column:
-        """The mean log-likelihood ratio of a text's n-grams; 0 if it has none."""
+    def log_ratio(self, grams: Column) -> Column:
+        """The mean log-likelihood ratio of an array of hashed n-grams; 0 if it is empty."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-
-        def mean(tokens: Column) -> Column:
-            terms = F.transform(tokens, lambda token, at: F.get(table, token) + F.get(table, _pair(tokens, token, at)))
-            total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-            return total / F.greatest(2 * F.size(tokens), F.lit(1))
-
-        return _let(_token_buckets(text), mean)
+        total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + F.get(table, _bucket(gram)))
+        return total / F.greatest(F.size(grams), F.lit(1))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -85,21 +82,18 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_log_ratio: float = M
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
     measured = texts_of(docs).select(
         "doc_id",
-        _word_counts(text).alias("words"),
+        _measures(text, model).alias("words"),
         F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint").alias("n_symbols"),
         _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
-        model.log_ratio(text).alias("log_ratio"),
     )
-    failed = _fails(F.col("words"))
-    kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
+    failed, kept = _fails(F.col("words")), _is_kept(F.col("words"), min_log_ratio)
     counts = "words.n_words", "words.word_chars", "n_symbols", "n_dup_lines", "words.n_repeat_words"
-    return measured.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
+    return measured.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "words.log_ratio")
 
 
 def keep_good_quality(docs: DataFrame, model: QualityModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    text = F.expr(VALID_TEXT)
-    return docs.where(~_let(_word_counts(text), _fails) & (model.log_ratio(text) >= min_log_ratio))
+    return docs.where(_let(_measures(F.expr(VALID_TEXT), model), lambda found: _is_kept(found, min_log_ratio)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -107,69 +101,100 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _words(text: Column) -> Column:
-    """Splitting at a single character is several times faster than matching a pattern."""
-    for space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+class _Parsed(NamedTuple):
+    """A text, its words, their hashes, and the hash of each word with the next one or with the end."""
 
+    text: Column
+    words: Column
+    hashes: Column
+    pairs: Column
 
-def _token_buckets(text: Column) -> Column:
-    """The bucket of each token. A run of punctuation is a token of its own."""
-    tokens = _words(F.regexp_replace(text, _PUNCTUATION, " $0 "))
-    return F.transform(tokens, lambda token: F.hash(token).bitwiseAND(BUCKETS - 1))
+    def grams(self) -> Column:
+        return F.concat(self.hashes, self.pairs, _hashed(F.regexp_extract_all(self.text, F.lit(_PUNCTUATION), 0)))
 
+    def windows(self) -> Column:
+        """The hash of every five successive words."""
+        fives = _joined(_joined(self.pairs, self.pairs, 2), self.hashes, 4)
+        return F.slice(fives, 1, F.greatest(F.size(self.words) - (REPEAT_WINDOW - 1), F.lit(0)))
 
-def _pair(tokens: Column, token: Column, place: Column) -> Column:
-    """The bucket of a token together with the next one, or with the end of the text."""
-    return (token * _PAIR_FACTOR + F.coalesce(F.get(tokens, place + 1), F.lit(0))).bitwiseAND(BUCKETS - 1)
 
+def _parsed(text: Column, body: Callable[[_Parsed], Column]) -> Column:
+    def with_words(words: Column) -> Column:
+        def with_hashes(hashes: Column) -> Column:
+            return _let(_joined(hashes, hashes, 1), lambda pairs: body(_Parsed(text, words, hashes, pairs)))
 
-def _with_pairs(tokens: Column) -> Column:
-    return F.concat(tokens, F.transform(tokens, lambda token, place: _pair(tokens, token, place)))
+        return _let(_hashed(words), with_hashes)
 
+    # Splitting at a single character is several times faster than matching every word.
+    return _let(F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""), with_words)
 
-def _word_counts(text: Column) -> Column:
-    def counts(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-            _repeat_words(words).cast("bigint").alias("n_repeat_words"),
-        )
 
-    return _let(_words(text), counts)
+def _hashed(strings: Column) -> Column:
+    return F.transform(strings, lambda string: F.xxhash64(string))
 
 
-def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Each repeated one covers the words that the one before it doesn't."""
+def _joined(hashes: Column, others: Column, ahead: int) -> Column:
+    """Each hash combined with the one of the others that lies so many places ahead."""
+    return F.zip_with(hashes, F.slice(others, ahead + 1, F.size(others)), lambda one, other: F.xxhash64(one, other))
 
-    def window_at(word: Column, place: Column) -> Column:
-        return F.concat_ws(" ", word, *[F.get(words, place + ahead) for ahead in range(1, REPEAT_WINDOW)])
 
-    def repeated_places(entries: Column) -> Column:
-        def with_twins(windows: Column) -> Column:
-            def has_twin(_: Column, at: Column) -> Column:
-                return F.get(windows, at).isin(F.get(windows, at - 1), F.get(windows, at + 1))
+def _bucket(gram: Column) -> Column:
+    return gram.bitwiseAND(BUCKETS - 1)
+
+
+def _measures(text: Column, model: QualityModel) -> Column:
+    def measure(parsed: _Parsed) -> Column:
+        return F.struct(
+            F.size(parsed.words).cast("bigint").alias("n_words"),
+            F.length(F.concat_ws("", parsed.words)).cast("bigint").alias("word_chars"),
+            _repeat_words(parsed).cast("bigint").alias("n_repeat_words"),
+            _let(parsed.grams(), model.log_ratio).alias("log_ratio"),
+        )
+
+    return _parsed(text, measure)
 
-            return F.filter(entries, has_twin)
 
-        repeated = _let(F.transform(entries, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW)), with_twins)
-        return F.sort_array(F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int")))
+def _repeat_words(parsed: _Parsed) -> Column:
+    """Hashes find the windows that may be repeated, and only those are spelled out and compared exactly."""
+
+    def spelled(entry: Column) -> Column:
+        place = entry.bitwiseAND(_PLACE_MASK).cast("int")
+        return F.concat_ws(" ", *[F.get(parsed.words, place + ahead) for ahead in range(REPEAT_WINDOW)], place)
 
     def covered(places: Column) -> Column:
         gains = F.transform(places, lambda at, index: F.least(at - F.get(places, index - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
     def count(windows: Column) -> Column:
-        # A window and its place sort much faster as one string than as a struct.
-        entries = F.transform(windows, lambda window, place: F.concat_ws(" ", window, place))
+        numbered = F.transform(windows, lambda window, place: window.bitwiseAND(~_PLACE_MASK).bitwiseOR(place))
+        suspects = _twins(numbered, lambda entry: entry.bitwiseAND(~_PLACE_MASK))
+        repeated = _twins(F.transform(suspects, spelled), lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW))
+        places = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(entries), repeated_places), covered))
+        return F.when(all_differ, 0).otherwise(_let(F.sort_array(places), covered))
+
+    return _let(parsed.windows(), count)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, which is their leading part, another one has too."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def with_keys(keys: Column) -> Column:
+            def has_twin(_: Column, at: Column) -> Column:
+                return (F.get(keys, at) == F.get(keys, at + 1)) | (F.get(keys, at) == F.get(keys, at - 1))
+
+            return F.filter(ordered, has_twin)
+
+        return _let(F.transform(ordered, key), with_keys)
+
+    return _let(F.sort_array(entries), of_sorted)
+
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return _let(F.transform(openers, window_at), count)
+def _fails(measures: Column) -> Column:
+    n_words = measures["n_words"]
+    return (n_words < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
 
 
-def _fails(counts: Column) -> Column:
-    n_words = counts["n_words"]
-    return (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+def _is_kept(measures: Column, min_log_ratio: float) -> Column:
+    return ~_fails(measures) & (measures["log_ratio"] >= min_log_ratio)
