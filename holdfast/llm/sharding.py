@@ -17,6 +17,9 @@ SHARDS = 8
 SLACK = 0.01
 PASSES = 12
 
+# Nodes are dealt in this many random lots, so a shard can be filled to a small fraction of its size.
+_LOTS = 2**16
+
 
 def shard_documents(
     docs: DataFrame, links: DataFrame | None = None, shards: int = SHARDS, payload: Column | None = None
@@ -35,7 +38,7 @@ def shard_documents(
     with working_tables(docs.sparkSession) as store:
         rows = docs.select(F.expr(DOC_ID), size, digest, payload.alias("payload"))
         rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
-        nodes = store(with_position(rows.drop("payload"), ["doc_id", "digest", "row"], "node", store=store))
+        nodes = with_position(rows.drop("payload"), ["doc_id", "digest", "row"], "node", store=store)
         if links is None:
             firsts = nodes.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("copies"))
             edges = nodes.join(store(firsts.where("copies > 1")), "digest")
@@ -61,48 +64,50 @@ def assign_shards(
     capacity = (1 + slack) * total / shards
 
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    placed = _deal(nodes.join(degrees, "node"), np.zeros(shards), store)
+    linked = store(nodes.join(degrees, "node"))
+    shard, loads = _deal(linked, np.zeros(shards))
+    placed = linked.withColumn("shard", shard)
     idle = 0
     for number in range(passes):
-        requests = store(_requests(placed, edges, number % 2 == 0, store))
-        if requests.isEmpty():
+        wishes = store(_wishes(placed, edges))
+        if not wishes.count():
             break
-        granted = _grant(requests, capacity - _loads(placed, shards), store)
+        requests = store(_without_waiting(wishes, edges, larger_first=number % 2 == 0))
+        granted = _grant(requests, capacity - loads, store)
         idle = idle + 1 if granted.isEmpty() else 0
         if idle == 2:
             break
         moved = placed.join(granted, "node", "left")
         placed = store(moved.selectExpr("node", "size", "degree", "nvl(target, shard) as shard"))
+        loads = _sizes_by(placed, F.col("shard"), shards)
 
     # The small documents even out what the large ones leave.
-    placed, loose = placed.drop("degree"), store(nodes.join(placed, "node", "anti"))
+    seated = store(nodes.join(placed.select("node", "shard"), "node", "left"))
     for part in (F.col("size") > mean, F.col("size") <= mean):
-        placed = placed.unionByName(_deal(loose.where(part), _loads(placed, shards), store))
-    return placed
-
+        is_dealt = part & F.isnull("shard")
+        shard, loads = _deal(seated.where(is_dealt), loads)
+        seated = seated.withColumn("shard", F.when(is_dealt, shard).otherwise(F.col("shard")))
+    return seated
 
-def _loads(placed: DataFrame, shards: int) -> np.ndarray:
-    sizes = dict(placed.groupBy("shard").sum("size").collect())
-    return np.array([sizes.get(shard, 0) for shard in range(shards)], float)
 
+def _sizes_by(nodes: DataFrame, number: Column, count: int) -> np.ndarray:
+    numbers, sizes = nodes.groupBy(number).sum("size").toArrow().columns
+    return np.bincount(numbers.to_numpy(), sizes.to_numpy(), count)
 
-def _deal(nodes: DataFrame, loads: np.ndarray, store: Store) -> DataFrame:
-    """Line the nodes up at random and cut the line so that it fills the emptiest shards to one level."""
-    drawn = store(nodes.withColumns({"line": F.lit(0), "draw": F.xxhash64("node")}))
-    amount = drawn.agg(F.sum("size")).first()[0] or 0
-    level = ((amount + np.sort(loads).cumsum()) / np.arange(1, len(loads) + 1)).min()
-    cuts = F.lit(np.maximum(level - loads, 0).cumsum()[:-1].tolist()).cast("array<double>")
-    line = with_running_sums(drawn, ["line"], ["draw", "node"], "size", store=store)
-    shard = F.size(F.filter(cuts, lambda cut: cut <= F.col("running_size") - F.col("size") / 2))
-    return store(line.select(*nodes.columns, shard.alias("shard")))
 
+def _deal(nodes: DataFrame, loads: np.ndarray) -> tuple[Column, np.ndarray]:
+    """A shard for each node such that they fill the emptiest shards to one level, and the loads that result."""
+    lots = max(_LOTS, 256 * len(loads))
+    lot = F.pmod(F.xxhash64("node"), F.lit(lots))
+    sizes = _sizes_by(nodes, lot, lots)
+    level = ((sizes.sum() + np.sort(loads).cumsum()) / np.arange(1, len(loads) + 1)).min()
+    cuts = np.searchsorted(sizes.cumsum() - sizes / 2, np.maximum(level - loads, 0).cumsum()[:-1])
+    shard = F.size(F.filter(F.lit(cuts), lambda cut: cut <= lot))
+    return shard, loads + [part.sum() for part in np.split(sizes, cuts)]
 
-def _requests(placed: DataFrame, edges: DataFrame, larger_first: bool, store: Store) -> DataFrame:
-    """The nodes that would cut ``gain`` fewer edges on the shard ``target``, and the least degree ``crowd`` there.
 
-    Two neighbours that follow each other would only change places. So a node waits if a neighbour on its target is
-    leaving and has precedence, which goes to the larger and the smaller node in turn.
-    """
+def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes that would cut ``gain`` fewer edges on the shard ``target``, and the least degree ``crowd`` there."""
     around = edges.join(placed.selectExpr("node as other", "shard as target", "degree"), "other")
     votes = around.groupBy("node", "target").agg(F.expr("count(*) as count"), F.expr("min(degree) as crowd"))
     best = votes.join(placed, "node").groupBy("node", "size", "shard").agg(
@@ -110,7 +115,14 @@ def _requests(placed: DataFrame, edges: DataFrame, larger_first: bool, store: St
         F.expr("max_by(crowd, struct(count, -target)) as crowd"),
         F.expr("max(count) - sum(if(target = shard, count, 0)) as gain"),
     )
-    wishes = store(best.where("gain > 0"))
+    return best.where("gain > 0")
+
+
+def _without_waiting(wishes: DataFrame, edges: DataFrame, larger_first: bool) -> DataFrame:
+    """Leave out the nodes that have to wait, since two neighbours that follow each other would only change places.
+
+    A node waits if a neighbour on its target is leaving and has precedence, which goes to either end in turn.
+    """
     ahead = edges.where("other > node" if larger_first else "other < node")
     leaving = ahead.join(wishes.selectExpr("node as other", "shard as target"), "other")
     return wishes.join(leaving.select("node", "target").distinct(), ["node", "target"], "anti")
