@@ -2,14 +2,17 @@
 
 Unit vectors are rotated onto their principal axes, which changes no cosine but puts most of the variance first.
 Sorting by a grid over the leading axes then yields compact tiles, and two tiles meet only if their bounding boxes are
-close enough. Within a meeting, products are summed a few axes at a time. What the remaining axes can add is at most
+close enough. When they do, products are summed a few axes at a time. What the remaining axes can add is at most
 the product of the remaining norms, so a pair is given up as soon as it cannot reach the threshold.
 
-No link is missed. The price is that vectors which spread evenly over all axes make nearly all tiles meet.
+No link is missed. The price is that vectors which spread evenly over all axes make nearly all tiles meet. So tiles
+travel in panels of successive ones: a tile is shuffled and rotated once for a whole panel of partners.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import owners, ranges, to_lists
-from holdfast.llm.batches import Columns, column_function, map_batches, map_groups, map_partitions
+from holdfast.llm.arrays import from_binary, owners, ranges, to_lists
+from holdfast.llm.batches import Columns, column_function, map_groups, map_partitions
 from holdfast.llm.components import connected_components, local_roots, with_roots
 from holdfast.operators.joins import salted_join
 from holdfast.operators.ordering import with_position
@@ -32,6 +35,7 @@ _GRID_AXES = 3
 _BOX_AXES = 16
 _AXES_PER_STEP = 16
 _ROWS_AT_ONCE = 64
+_PANEL_BYTES = 2**25
 
 # Once fewer than this share of the pairs is left, they are followed one by one instead of by matrix products.
 _SPARSE_SHARE = 1 / 64
@@ -60,7 +64,9 @@ def link_embeddings(embeddings: DataFrame, threshold: float = THRESHOLD, tile_ro
         axes = embeddings.sparkSession.sparkContext.broadcast(_principal_axes(points))
         radius = math.sqrt(max(2 - 2 * threshold, 0) + _ROUNDING)
         tiles = store(_tiles(points, axes, radius, tile_rows, store))
-        found = store(_compare(store(_close_tiles(tiles, radius)), tiles, axes, threshold))
+        panel_tiles = _panel_tiles(tiles.count(), tile_rows * _point_type(len(axes.value)).itemsize)
+        seats = store(_seats(_close_tiles(tiles, radius), panel_tiles))
+        found = store(_compare(seats, tiles, axes, threshold))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         components = connected_components(found, store)
@@ -72,11 +78,23 @@ def link_embeddings(embeddings: DataFrame, threshold: float = THRESHOLD, tile_ro
         return materialize(rows.selectExpr("vec_id", *columns).withColumn("kept", F.expr("vec_id <=> component_id")))
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float) -> Iterator[Columns]:
-    """The rows of two matrices whose cosine is at least ``threshold``, a block of left rows at a time."""
-    ones, others = _unit(left) @ axes, _unit(right) @ axes
-    steps = [slice(start, start + _AXES_PER_STEP) for start in range(0, len(axes), _AXES_PER_STEP)]
-    one_rests, other_rests = _remaining_norms(ones), _remaining_norms(others)
+class _Tile(NamedTuple):
+    """Vectors as given, as unit vectors on the principal axes, and the norms of what each step leaves of those."""
+
+    vectors: np.ndarray
+    rotated: np.ndarray
+    rests: list[np.ndarray]
+
+    @classmethod
+    def of(cls, vectors: np.ndarray, axes: np.ndarray) -> "_Tile":
+        rotated = _unit(vectors) @ axes
+        return cls(vectors, rotated, _remaining_norms(rotated))
+
+
+def _close_pairs(tile: _Tile, partner: _Tile, threshold: float) -> Iterator[Columns]:
+    """The rows of two tiles whose cosine is at least ``threshold``, a block of the first one's rows at a time."""
+    (left, ones, one_rests), (right, others, other_rests) = tile, partner
+    steps = [slice(start, start + _AXES_PER_STEP) for start in range(0, ones.shape[1], _AXES_PER_STEP)]
     floor = threshold - _ROUNDING
     for start in range(0, len(left), _ROWS_AT_ONCE):
         block, sums = slice(start, start + _ROWS_AT_ONCE), 0.0
@@ -146,7 +164,7 @@ def _tiles(points: DataFrame, axes: Broadcast, radius: float, tile_rows: int, st
 
 
 def _close_tiles(tiles: DataFrame, radius: float) -> DataFrame:
-    """The pairs of tiles whose boxes lie within ``radius``, found by a join on the cells of the grid."""
+    """The pairs of tiles whose boxes lie within ``radius``, once for each cell of the grid where a join finds them."""
 
     def in_cells(name: str, margin: float) -> DataFrame:
         boxes = tiles.select(F.struct("tile", "low", "high").alias(name))
@@ -159,36 +177,43 @@ def _close_tiles(tiles: DataFrame, radius: float) -> DataFrame:
     gaps = "transform(a.low, (low, axis) -> greatest(low - b.high[axis], b.low[axis] - a.high[axis], 0d))"
     is_close = F.expr(f"aggregate({gaps}, 0d, (total, gap) -> total + gap * gap)") <= radius**2
     met = in_cells("a", 0).join(in_cells("b", radius), [f"cell_{axis}" for axis in range(_GRID_AXES)])
-    # Turning every other pair round gives all tiles about as many pairs on either side.
-    one = "if((a.tile + b.tile) % 2 = 0, a.tile, b.tile)"
-    close = met.where("a.tile <= b.tile").where(is_close)
-    return close.selectExpr(f"{one} as one", f"a.tile + b.tile - {one} as other").distinct()
-
-
-def _compare(pairs: DataFrame, tiles: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:
-    """For every point with links in a pair of tiles: their number, counting copies, and a point that they lead to."""
-
-    def meet(pair: dict) -> tuple[np.ndarray, ...]:
-        left, right = (np.frombuffer(pair[side], _point_type(len(axes.value))) for side in ("left", "right"))
-        nodes, places = np.unique(np.concatenate([left["node"], right["node"]]), return_inverse=True)
-        links, everyone = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        roots = everyone
-        for one, other in close_pairs(left["vector"], right["vector"], axes.value, threshold):
-            if pair["one"] == pair["other"]:
-                one, other = one[one < other], other[one < other]
-            if len(one):
-                here, there = places[one], places[len(left) + other]
-                np.add.at(links, here, right["copies"][other])
-                np.add.at(links, there, left["copies"][one])
-                roots = local_roots(len(nodes), np.concatenate([everyone, here]), np.concatenate([roots, there]))
-        return nodes[links > 0], nodes[roots[links > 0]], links[links > 0]
-
-    def compare(batch: pa.RecordBatch) -> Columns:
-        return [np.concatenate(parts) for parts in zip(*map(meet, batch.to_pylist()))]
-
-    blocks = tiles.select("tile", "block")
-    loaded = pairs.hint("merge").join(blocks.toDF("one", "left"), "one").join(blocks.toDF("other", "right"), "other")
-    return map_batches(loaded, compare, "node bigint, root bigint, links bigint", "left")
+    return met.where("a.tile <= b.tile").where(is_close).selectExpr("a.tile as one", "b.tile as other")
+
+
+def _panel_tiles(tiles: int, tile_bytes: int) -> int:
+    """The tiles in a panel: as many as a task can hold, but no more than there are panels, so that the work spreads."""
+    return max(min(math.ceil(math.sqrt(tiles)), _PANEL_BYTES // tile_bytes), 1)
+
+
+def _seats(pairs: DataFrame, panel_tiles: int) -> DataFrame:
+    """One row for each ``tile`` needed at a ``meeting`` of two panels, with its ``partners`` there from itself on."""
+    meeting = f"shiftleft(one div {panel_tiles}, 32) + other div {panel_tiles} as meeting"
+    ends = pairs.selectExpr(meeting, "stack(2, one, other, other, null) as (tile, partner)")
+    return ends.groupBy("meeting", "tile").agg(F.collect_set("partner").alias("partners"))
+
+
+def _compare(seats: DataFrame, tiles: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:
+    """For every point with links at a meeting: their number, counting copies, and a point that they lead to."""
+
+    def compare(meeting: pa.RecordBatch) -> Columns:
+        points, offsets = from_binary(meeting["block"], _point_type(len(axes.value)))
+        present = [_Tile.of(points["vector"][start:stop], axes.value) for start, stop in pairwise(offsets)]
+        seat_of = {tile: seat for seat, tile in enumerate(meeting["tile"].to_pylist())}
+        links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
+        for seat, partners in enumerate(meeting["partners"].to_pylist()):
+            for partner in map(seat_of.get, partners):
+                for one, other in _close_pairs(present[seat], present[partner], threshold):
+                    if seat == partner:
+                        one, other = one[one < other], other[one < other]
+                    here, there = offsets[seat] + one, offsets[partner] + other
+                    np.add.at(links, here, points["copies"][there])
+                    np.add.at(links, there, points["copies"][here])
+                    if (apart := roots[here] != roots[there]).any():
+                        roots = local_roots(len(points), roots[here[apart]], roots[there[apart]])[roots]
+        return points["node"][links > 0], points["node"][roots[links > 0]], links[links > 0]
+
+    seated = seats.hint("merge").join(tiles.select("tile", "block"), "tile")
+    return map_groups(seated, ["meeting"], compare, "node bigint, root bigint, links bigint")
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
