@@ -3,7 +3,8 @@
 Unit vectors are rotated onto their principal axes, which changes no cosine but puts most of the variance first.
 Sorting by a grid over the leading axes then yields compact tiles, and two tiles meet only if their bounding boxes are
 close enough. When they do, products are summed a few axes at a time. What the remaining axes can add is at most
-the product of the remaining norms, so a pair is given up as soon as it cannot reach the threshold.
+the product of the remaining norms, so a pair is given up as soon as it cannot reach the threshold. That bound is kept
+in single precision with a margin for rounding, and a pair that ends within the margin is decided in double precision.
 
 No link is missed. The price is that vectors which spread evenly over all axes make nearly all tiles meet. So tiles
 travel in panels of successive ones: a tile is shuffled and rotated once for a whole panel of partners.
@@ -34,16 +35,19 @@ MAX_DIMENSIONS = 4096
 _GRID_AXES = 3
 _BOX_AXES = 16
 _AXES_PER_STEP = 16
-_ROWS_AT_ONCE = 64
+_ROWS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1024
 _PANEL_BYTES = 2**25
 
 # Once fewer than this share of the pairs is left, they are followed one by one instead of by matrix products.
 _SPARSE_SHARE = 1 / 64
 
-# More than rounding can add up to. Cosines this close to the threshold are decided on the vectors as given.
+# More than rounding can add up to: in a squared distance in double precision, and in one step in single precision.
 _ROUNDING = 1e-9
+_STEP_ROUNDING = 4e-6
 
 _USABLE = "exists(vector, x -> x != 0) and forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
+_DIGEST = "struct(xxhash64(0, vector) as high, xxhash64(1, vector) as low)"
 
 
 def link_embeddings(embeddings: DataFrame, threshold: float = THRESHOLD, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -51,69 +55,86 @@ def link_embeddings(embeddings: DataFrame, threshold: float = THRESHOLD, tile_ro
 
     Each row gets its ``vec_id``, ``n_links`` (the other rows linked to it), ``component_id`` (the smallest id that
     links reach, its own included) and ``kept`` (that id is its own). Equal vectors are compared once, and tasks report
-    counts and spanning forests, so a large family of copies is never listed as pairs.
+    counts and spanning forests, so a large family of copies is never listed as pairs. Vectors of floats are shuffled
+    as floats, and once they are compared only a digest of 128 bits travels in their place.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Shorter vectors
     count as padded with zeros. Repeated rows link with each other, and a null id counts as larger than any other.
     Other columns are ignored; no rows give no rows. ``tile_rows`` has no effect on the result.
     """
-    vectors = embeddings.selectExpr("cast(vec_id as bigint) as vec_id", "cast(embedding as array<double>) as vector")
+    component = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    vectors = embeddings.selectExpr("bigint(vec_id) as vec_id", f"cast(embedding as array<{component}>) as vector")
     with working_tables(embeddings.sparkSession) as store:
         kinds = vectors.where(_USABLE).groupBy("vector").agg(F.expr("min(vec_id) as id"), F.expr("count(*) as copies"))
-        points = store(kinds.withColumn("node", F.monotonically_increasing_id()))
+        points = store(kinds.withColumns({"digest": F.expr(_DIGEST), "node": F.monotonically_increasing_id()}))
         axes = embeddings.sparkSession.sparkContext.broadcast(_principal_axes(points))
         radius = math.sqrt(max(2 - 2 * threshold, 0) + _ROUNDING)
-        tiles = store(_tiles(points, axes, radius, tile_rows, store))
-        panel_tiles = _panel_tiles(tiles.count(), tile_rows * _point_type(len(axes.value)).itemsize)
-        seats = store(_seats(_close_tiles(tiles, radius), panel_tiles))
-        found = store(_compare(seats, tiles, axes, threshold))
+        layout = _point_type(component, len(axes.value))
+        tiles = store(_tiles(points, layout, axes, radius, tile_rows, store))
+        seats = store(_seats(_close_tiles(tiles, radius), _panel_tiles(tiles.count(), tile_rows * layout.itemsize)))
+        found = store(_compare(seats, tiles, layout, axes, threshold))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         components = connected_components(found, store)
-        rooted = store(with_roots(points, components).join(links, "node", "left"))
+        rooted = store(with_roots(points.drop("vector"), components).join(links, "node", "left"))
         firsts = store(rooted.groupBy("root").agg(F.min("id").alias("first_id")))
-        verdicts = rooted.join(firsts, "root").selectExpr("vector", "first_id", "copies - 1 + nvl(links, 0) as others")
-        rows = salted_join(vectors, verdicts, "vector", "left")
+        verdicts = rooted.join(firsts, "root").selectExpr("digest", "first_id", "copies - 1 + nvl(links, 0) as others")
+        digests = vectors.selectExpr("vec_id", f"if({_USABLE}, {_DIGEST}, null) as digest")
+        rows = salted_join(store(digests), verdicts, "digest", "left")
         columns = "nvl(others, 0) as n_links", "nvl(first_id, vec_id) as component_id"
         return materialize(rows.selectExpr("vec_id", *columns).withColumn("kept", F.expr("vec_id <=> component_id")))
 
 
 class _Tile(NamedTuple):
-    """Vectors as given, as unit vectors on the principal axes, and the norms of what each step leaves of those."""
+    """Vectors in double precision, and their unit vectors on the principal axes cut into ``steps``.
+
+    A row of a step has some components, the norm of all later ones, and the norm that the step before had left.
+    """
 
     vectors: np.ndarray
-    rotated: np.ndarray
-    rests: list[np.ndarray]
+    steps: np.ndarray
 
     @classmethod
     def of(cls, vectors: np.ndarray, axes: np.ndarray) -> "_Tile":
-        rotated = _unit(vectors) @ axes
-        return cls(vectors, rotated, _remaining_norms(rotated))
+        rotated = np.pad(_unit(vectors) @ axes, [(0, 0), (0, -len(axes) % _AXES_PER_STEP)])
+        parts = rotated.reshape(len(vectors), -1, _AXES_PER_STEP).swapaxes(0, 1)
+        rests = np.sqrt(np.cumsum((parts[:0:-1] ** 2).sum(axis=2), axis=0))[::-1]
+        steps = np.zeros((len(parts), len(vectors), _AXES_PER_STEP + 2), np.float32)
+        steps[:, :, :-2], steps[:-1, :, -2], steps[1:, :, -1] = parts, rests, rests
+        return cls(_scaled(vectors), steps)
 
 
 def _close_pairs(tile: _Tile, partner: _Tile, threshold: float) -> Iterator[Columns]:
-    """The rows of two tiles whose cosine is at least ``threshold``, a block of the first one's rows at a time."""
-    (left, ones, one_rests), (right, others, other_rests) = tile, partner
-    steps = [slice(start, start + _AXES_PER_STEP) for start in range(0, ones.shape[1], _AXES_PER_STEP)]
-    floor = threshold - _ROUNDING
-    for start in range(0, len(left), _ROWS_AT_ONCE):
-        block, sums = slice(start, start + _ROWS_AT_ONCE), 0.0
-        stages = zip(steps, one_rests, other_rests)
-        for step, one_rest, other_rest in stages:
-            sums = sums + ones[block, step] @ others[:, step].T
-            alive = sums + one_rest[block, None] * other_rest >= floor
+    """The rows of two tiles whose cosine is at least ``threshold``, a block of the first one's rows at a time.
+
+    With one side's last column negated, a single product adds a step's axes to the bound on the cosine, adds what
+    the later axes may bring, and takes back what the step before had allowed for both.
+    """
+    ones, others = tile.steps.copy(), partner.steps
+    ones[:, :, -1] *= -1
+    margin = len(ones) * _STEP_ROUNDING
+    for start in range(0, len(tile.vectors), _ROWS_AT_ONCE):
+        steps, bounds = zip(ones, others), None
+        for one_step, other_step in steps:
+            change = one_step[start : start + _ROWS_AT_ONCE] @ other_step.T
+            bounds = change if bounds is None else bounds + change
+            alive = bounds >= threshold - margin
             if np.count_nonzero(alive) < _SPARSE_SHARE * alive.size:
                 break
         cells = np.flatnonzero(alive)
-        one, other, sums = start + cells // len(right), cells % len(right), sums.ravel()[cells]
-        for step, one_rest, other_rest in stages:
-            sums = sums + np.einsum("ij,ij->i", ones[one, step], others[other, step])
-            alive = sums + one_rest[one] * other_rest[other] >= floor
-            one, other, sums = one[alive], other[alive], sums[alive]
-        doubtful = sums < threshold + _ROUNDING
-        a, b = left[one[doubtful]], right[other[doubtful]]
-        sums[doubtful] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-        yield one[sums >= threshold], other[sums >= threshold]
+        one, other, bounds = start + cells // alive.shape[1], cells % alive.shape[1], bounds.ravel()[cells]
+        for one_step, other_step in steps:
+            bounds = bounds + np.einsum("ij,ij->i", one_step[one], other_step[other])
+            alive = bounds >= threshold - margin
+            one, other, bounds = one[alive], other[alive], bounds[alive]
+        is_close = bounds >= threshold + margin
+        doubtful = np.flatnonzero(~is_close)
+        for first in range(0, len(doubtful), _PAIRS_AT_ONCE):
+            pairs = doubtful[first : first + _PAIRS_AT_ONCE]
+            a, b = tile.vectors[one[pairs]], partner.vectors[other[pairs]]
+            is_close[pairs] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)) >= threshold
+        if is_close.any():
+            yield one[is_close], other[is_close]
 
 
 def _principal_axes(points: DataFrame) -> np.ndarray:
@@ -138,7 +159,9 @@ def _principal_axes(points: DataFrame) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.eigh(scatter)[1][:, ::-1])
 
 
-def _tiles(points: DataFrame, axes: Broadcast, radius: float, tile_rows: int, store: Store) -> DataFrame:
+def _tiles(
+    points: DataFrame, layout: np.dtype, axes: Broadcast, radius: float, tile_rows: int, store: Store
+) -> DataFrame:
     """One row per tile: the corners ``low`` and ``high`` of its bounding box, and its points as one ``block``."""
 
     def leading(vectors: np.ndarray) -> np.ndarray:
@@ -151,7 +174,7 @@ def _tiles(points: DataFrame, axes: Broadcast, radius: float, tile_rows: int, st
         return to_lists(place.ravel(), np.full(len(place), _GRID_AXES + 1))
 
     def pack(tile: pa.RecordBatch) -> Columns:
-        block = np.empty(len(tile), _point_type(len(axes.value)))
+        block = np.empty(len(tile), layout)
         block["node"], block["copies"] = tile["node"], tile["copies"]
         block["vector"] = _matrix(tile["vector"], len(axes.value))
         corners = leading(block["vector"])
@@ -159,7 +182,7 @@ def _tiles(points: DataFrame, axes: Broadcast, radius: float, tile_rows: int, st
 
     places = store(points.select("node", grid_place("vector").alias("place")))
     ordered = with_position(places, ["place", "node"], "position", store=store)
-    seated = points.drop("id").join(ordered.selectExpr("node", f"position div {tile_rows} as tile"), "node")
+    seated = points.drop("id", "digest").join(ordered.selectExpr("node", f"position div {tile_rows} as tile"), "node")
     return map_groups(seated, ["tile"], pack, "tile bigint, low array<double>, high array<double>, block binary")
 
 
@@ -192,11 +215,11 @@ def _seats(pairs: DataFrame, panel_tiles: int) -> DataFrame:
     return ends.groupBy("meeting", "tile").agg(F.collect_set("partner").alias("partners"))
 
 
-def _compare(seats: DataFrame, tiles: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:
+def _compare(seats: DataFrame, tiles: DataFrame, layout: np.dtype, axes: Broadcast, threshold: float) -> DataFrame:
     """For every point with links at a meeting: their number, counting copies, and a point that they lead to."""
 
     def compare(meeting: pa.RecordBatch) -> Columns:
-        points, offsets = from_binary(meeting["block"], _point_type(len(axes.value)))
+        points, offsets = from_binary(meeting["block"], layout)
         present = [_Tile.of(points["vector"][start:stop], axes.value) for start, stop in pairwise(offsets)]
         seat_of = {tile: seat for seat, tile in enumerate(meeting["tile"].to_pylist())}
         links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
@@ -217,25 +240,26 @@ def _compare(seats: DataFrame, tiles: DataFrame, axes: Broadcast, threshold: flo
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Vectors as rows, each scaled by a power of two so that its squares neither overflow nor vanish."""
+    """Vectors as rows, padded with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     rows = np.zeros((len(vectors), dimensions))
     rows[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return rows
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """Each row in double precision, times a power of two such that its squares neither overflow nor vanish."""
+    return np.ldexp(rows.astype(np.float64), -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _remaining_norms(rows: np.ndarray) -> list[np.ndarray]:
-    """For each step, the norm of every row's components after it."""
-    norms = np.sqrt(np.cumsum(rows[:, ::-1] ** 2, axis=1))[:, ::-1]
-    return [*norms[:, _AXES_PER_STEP::_AXES_PER_STEP].T.copy(), np.zeros(len(rows))]
+def _unit(rows: np.ndarray) -> np.ndarray:
+    scaled = _scaled(rows)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _point_type(dimensions: int) -> np.dtype:
-    return np.dtype([("node", "<i8"), ("copies", "<i8"), ("vector", "<f8", (dimensions,))])
+def _point_type(component: str, dimensions: int) -> np.dtype:
+    number = "<f4" if component == "float" else "<f8"
+    return np.dtype([("node", "<i8"), ("copies", "<i8"), ("vector", number, (dimensions,))])
 
 
 def _cell_width(radius: float) -> float:
