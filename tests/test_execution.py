@@ -11,16 +11,7 @@ from holdfast.operators.spending import summarise_transactions
 from holdfast.plans import evaluation, features, monitoring, scoring, snapshots
 from holdfast.settings import DEFAULT_RUN_TIME
 from holdfast.sources.extracts import read_extracts
-from tests.support import assert_same_table, physical_plan
-
-
-def lose_executors(spark):
-    """Forget all shuffle output and cached blocks, as Spark does when the executors that held them are gone."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_same_table, lose_executors, physical_plan
 
 
 @pytest.mark.parametrize(
