@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.base import INPUTS, LABEL, ChurnModel, Examples
 from holdfast.models.scaling import Scaler
-from holdfast.runtime import local_rows, write_parquet
+from holdfast.runtime import cached, local_rows, write_parquet
 from holdfast.schemas import DOUBLE, STRING, schema
 
 INTERCEPT = "intercept"
@@ -86,15 +85,16 @@ def fit_logistic(examples: Examples) -> LogisticModel:
     hundreds of passes. So it works on their principal axes, where it needs about twenty. A rotation
     changes neither the losses nor the penalty, so turning the weights back gives the same optimum.
     """
-    scaler, vectors = examples.scaler, examples.vectors().coalesce(examples.tasks(MIN_TASK_ROWS))
-    rotation = PCA(k=len(scaler.scales), inputCol=INPUTS, outputCol="rotated").fit(vectors)
-    has_variance = Vectors.dense(rotation.explainedVariance.toArray() > NOISE_SHARE)
-    steps = [
-        ElementwiseProduct(scalingVec=has_variance, inputCol="rotated", outputCol="features"),
-        # Spark minimises the mean loss, so the penalty is divided by the number of rows.
-        LogisticRegression(labelCol=LABEL, regParam=1 / examples.count, standardization=False, maxIter=500, tol=1e-7),
-    ]
-    fitted = Pipeline(stages=steps).fit(rotation.transform(vectors)).stages[-1]
+    scaler = examples.scaler
+    # Spark minimises the mean loss, so the penalty is divided by the number of rows.
+    regression = LogisticRegression(
+        labelCol=LABEL, regParam=1 / examples.count, standardization=False, maxIter=500, tol=1e-7
+    )
+    with cached(examples.vectors().coalesce(examples.tasks(MIN_TASK_ROWS))) as vectors:
+        rotation = PCA(k=len(scaler.scales), inputCol=INPUTS, outputCol="rotated").fit(vectors)
+        has_variance = Vectors.dense(rotation.explainedVariance.toArray() > NOISE_SHARE)
+        denoising = ElementwiseProduct(scalingVec=has_variance, inputCol="rotated", outputCol="features")
+        fitted = regression.fit(denoising.transform(rotation.transform(vectors)))
     weights = rotation.pc.toArray() @ fitted.coefficients.toArray()
     named = {scale.name: float(weight) if scale.deviation else 0.0 for scale, weight in zip(scaler.scales, weights)}
     return LogisticModel(scaler, named | {INTERCEPT: fitted.intercept})

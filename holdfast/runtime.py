@@ -79,6 +79,15 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the passes within the block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether there are no more than ``limit`` rows. Reading stops as soon as that is known."""
     return rows.offset(limit).isEmpty()
