@@ -10,13 +10,13 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from holdfast.models import forest
+from holdfast.models import forest, selection
 from holdfast.models.base import Examples
 from holdfast.models.forest import DEFAULT_SHAPE, ForestShape, fit_forest
 from holdfast.models.logistic import fit_logistic
 from holdfast.models.scaling import fit_scaler
 from holdfast.models.selection import FOREST_GRID
-from holdfast.models.training import hold_out
+from holdfast.models.training import hold_out, measure
 from holdfast.plans import model_inputs, scoring, stages, training
 from holdfast.schemas import DOUBLE, INT, MODEL_FEATURES, STRING
 from holdfast.storage.workspace import Workspace
@@ -163,6 +163,26 @@ def test_tuning_compares_full_forests_and_later_training_takes_the_winner(result
     assert stages.forest_shape(workspace, None) == DEFAULT_SHAPE
 
 
+def test_tuning_starts_with_the_largest_forest_and_judges_each_before_the_next_is_grown(spark, monkeypatch):
+    grid, steps = [ForestShape(2, 0), ForestShape(2, 3)], []
+
+    def noted_fit(examples, shape):
+        steps.append(("grown", shape.max_depth))
+        return fit_forest(examples, shape)
+
+    def noted_measure(models, labelled):
+        steps.append(("judged", *[model.shape.max_depth for model in models]))
+        return measure(models, labelled)
+
+    monkeypatch.setattr(selection, "CONCURRENT_FITS", 1)
+    monkeypatch.setattr(selection, "fit_forest", noted_fit)
+    monkeypatch.setattr(selection, "measure", noted_measure)
+    rows = [(str(number), float(number), int(number >= 100)) for number in range(200)]
+    search = selection.search_forest(hold_out(frame(spark, rows, customer_id=STRING, age=DOUBLE, churn=INT)), grid)
+    assert steps == [("grown", 3), ("judged", 3), ("grown", 0), ("judged", 0), ("grown", 3), ("judged", 3)]
+    assert (search.validation_quality[0]["auc_score"], search.best_index) == (0.5, 1)
+
+
 def test_later_inference_uses_the_saved_model_and_changes_nothing_else(spark, learnable_dir, empty_dir, workspace):
     training.prepare_and_train(spark, learnable_dir, workspace.root, shape=GRID[1])
     assert workspace.models.load(name="random_forest").shape == GRID[1]
