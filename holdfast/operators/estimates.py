@@ -1,5 +1,6 @@
 """Estimates from mergeable sketches: one pass over the rows, and bounded memory per group."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,12 @@ CURVE_QUANTILES = 1000
 # The standard error of a customer's number of merchants, once that is in the thousands; below, it is less.
 MERCHANT_ERROR = 0.035
 
+# A sketch of merchants takes over 800 bytes even if it is empty, so a task gets about this many customers at most.
+TASK_CUSTOMERS = 50_000
+
+# The rows of a customer with more than this many are not brought together in one task.
+BUSY_ROWS = 100_000
+
 # A month's customers are exact up to 2 ** 14, and have a standard error of 0.8% beyond.
 CUSTOMER_SKETCH_BITS = 14
 
@@ -55,15 +62,24 @@ def flag_high_value(totals: DataFrame) -> DataFrame:
 
 
 def estimate_merchants(transactions: DataFrame) -> DataFrame:
-    """Each customer's rows and distinct merchant categories, the latter by HyperLogLog++."""
-    return (
-        transactions.where("customer_id is not null")
-        .groupBy("customer_id")
-        .agg(
+    """Each customer's rows and distinct merchant categories, the latter by HyperLogLog++.
+
+    A task holds a sketch for every customer that it meets, so customers are first dealt to as many tasks as their
+    number calls for. Only the few busy ones are sketched where their rows are read, and their sketches are merged.
+    """
+
+    def sketch(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(
             F.count("*").alias("row_count"),
             F.approx_count_distinct("merchant_category", MERCHANT_ERROR).alias("unique_merchants"),
         )
-    )
+
+    known = transactions.where("customer_id is not null").select("customer_id", "merchant_category")
+    counts = materialize(known.groupBy("customer_id").count())
+    busy = F.broadcast(counts.where(F.col("count") > BUSY_ROWS))
+    tasks = max(math.ceil(counts.count() / TASK_CUSTOMERS), known.sparkSession.sparkContext.defaultParallelism)
+    dealt = known.join(busy, "customer_id", "left_anti").repartition(tasks, "customer_id")
+    return sketch(dealt).unionByName(sketch(known.join(busy, "customer_id", "left_semi")))
 
 
 def estimate_active_customers(transactions: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from datetime import datetime
 
 import numpy
 import pytest
+from pyspark.sql import functions as F
 
+from holdfast.operators.estimates import MERCHANT_ERROR, estimate_merchants
 from holdfast.plans import estimates
 from holdfast.plans.common_sql import readable_time
 from holdfast.plans.evaluation_sql import ROC_AUC
 from holdfast.plans.features_sql import CUSTOMER_TOTALS
 from tests.awkward_tables import awkward_tables
-from tests.support import by, records, run_sql, write_tables
+from tests.support import by, largest_partition_share, records, run_sql, write_tables
 
 CUSTOMERS = 45_000
 
@@ -97,6 +99,18 @@ def test_unique_merchants(spark, data_dir, tables):
     assert close >= 0.99 * len(rows)
 
 
+def test_merchant_sketches_are_spread_by_the_number_of_customers(spark):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    transactions = narrow.range(240_000).selectExpr(
+        "if(id < 120000, string(id), 'busy') as customer_id", "string(nullif(id % 5000, 0)) as merchant_category"
+    )
+    rows = estimate_merchants(transactions)
+    assert largest_partition_share(rows) < 0.4
+    measures = F.count("*"), F.approx_count_distinct("merchant_category", MERCHANT_ERROR)
+    assert sorted(rows.collect()) == sorted(transactions.groupBy("customer_id").agg(*measures).collect())
+
+
 def test_active_customers(spark, data_dir):
     exact = f"""
     with dated as (
