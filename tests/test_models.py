@@ -17,12 +17,13 @@ from holdfast.models.logistic import fit_logistic
 from holdfast.models.scaling import fit_scaler
 from holdfast.models.selection import FOREST_GRID
 from holdfast.models.training import hold_out, measure
+from holdfast.operators.evaluation import model_quality
 from holdfast.plans import model_inputs, scoring, stages, training
 from holdfast.schemas import DOUBLE, INT, MODEL_FEATURES, STRING
 from holdfast.storage.workspace import Workspace
 from holdfast.streaming.customers import stream_score_customers
 from tests.awkward_tables import learnable_tables
-from tests.support import by, frame, pairwise_auc, records, values, write_tables
+from tests.support import by, frame, pairwise_auc, physical_plan, records, values, write_tables
 
 INPUTS = list(MODEL_FEATURES)
 GRID = [ForestShape(trees=20, max_depth=0), ForestShape(trees=20, max_depth=4)]
@@ -155,6 +156,22 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     assert list(scored[0]) == pytest.approx(list(scored[1]))
 
 
+def test_scores_are_ranked_without_the_forest_that_gave_them(spark, monkeypatch):
+    plans = []
+
+    def noted_quality(scored, keys):
+        plans.append(physical_plan(scored))
+        return model_quality(scored, keys)
+
+    monkeypatch.setattr("holdfast.models.training.model_quality", noted_quality)
+    rows = [(str(number), float(number), int(number % 7 < number // 30)) for number in range(200)]
+    holdout = hold_out(frame(spark, rows, customer_id=STRING, age=DOUBLE, churn=INT).repartition(2))
+    model = fit_forest(holdout.train, ForestShape(2, 2))
+    [quality], scored = measure([model], holdout.test), keyed(model.score(holdout.test))
+    assert quality["auc_score"] == pytest.approx(pairwise_auc(scored.churn_probability, scored.churn))
+    assert "UDF" in physical_plan(model.score(holdout.test)) and "UDF" not in plans[0]
+
+
 def test_tuning_compares_full_forests_and_later_training_takes_the_winner(result, store, workspace):
     assert {shape.trees for shape in FOREST_GRID} == {DEFAULT_SHAPE.trees}
     result(training.tune_forest)
