@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one pass over the rows, and bounded memory per group."""
+"""Estimates from mergeable sketches, each filled in one pass over the rows with bounded memory per group."""
 
 import math
 from collections.abc import Mapping, Sequence
