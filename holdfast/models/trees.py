@@ -1,0 +1,54 @@
+"""Scoring with a forest that Spark ML has saved, a batch of rows at a time.
+
+Spark ML takes one row through all trees, so it has to fetch almost every node from main memory. Taking a whole batch
+through one tree at a time keeps that tree in the processor's cache, and gives the same probabilities to the last bit.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def forest_probability(spark: SparkSession, folder: str, max_depth: int) -> Callable[[Column], Column]:
+    """A function from a column of arrays of inputs to their probability of churn under the forest in the folder."""
+    nodes = _read_nodes(spark, folder)
+    roots = np.flatnonzero(nodes["id"] == 0)
+    features, thresholds = nodes["feature"].astype(np.intp), nodes["threshold"]
+    children = (np.column_stack([nodes["right"], nodes["left"]]) + roots[nodes["tree"], None]).ravel()
+    shares = np.column_stack([nodes["stayed"], nodes["churned"]])
+
+    # This refers to nothing in the package, so executors need not have it.
+    @F.arrow_udf("double")
+    def probability(inputs: pa.Array) -> pa.Array:
+        values, offsets = inputs.flatten().to_numpy(), inputs.offsets.to_numpy().astype(np.intp)
+        starts, votes = offsets[:-1] - offsets[0], np.zeros((len(inputs), 2))
+        for root in roots:
+            reached = np.full(len(inputs), root)
+            for _ in range(max_depth):
+                goes_left = values.take(starts + features.take(reached)) <= thresholds.take(reached)
+                reached = children.take(2 * reached + goes_left)
+            votes += shares.take(reached, axis=0)
+        return pa.array(votes[:, 1] / votes.sum(axis=1))
+
+    return probability
+
+
+def _read_nodes(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    """All nodes by tree and id, which both count from 0. A leaf is its own child, so a row that reaches it stays."""
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID as tree", "nodeData.*")
+    nodes = saved.selectExpr(
+        "tree",
+        "id",
+        "greatest(split.featureIndex, 0) as feature",
+        "nvl(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
+        "if(leftChild < 0, id, leftChild) as left",
+        "if(rightChild < 0, id, rightChild) as right",
+        # A tree whose bootstrap sample is empty has no vote.
+        "nvl(try_divide(impurityStats[0], impurityStats[0] + impurityStats[1]), 0) as stayed",
+        "nvl(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) as churned",
+    )
+    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    return {name: table[name].to_numpy() for name in table.column_names}

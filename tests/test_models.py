@@ -8,13 +8,14 @@ from datetime import datetime
 import numpy
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from holdfast.models import forest, selection
-from holdfast.models.base import Examples
-from holdfast.models.forest import DEFAULT_SHAPE, ForestShape, fit_forest
+from holdfast.models.base import Examples, input_vector
+from holdfast.models.forest import DEFAULT_SHAPE, ForestModel, ForestShape, fit_forest
 from holdfast.models.logistic import fit_logistic
-from holdfast.models.scaling import fit_scaler
+from holdfast.models.scaling import Scale, Scaler, fit_scaler
 from holdfast.models.selection import FOREST_GRID
 from holdfast.models.training import hold_out, measure
 from holdfast.operators.evaluation import model_quality
@@ -172,6 +173,43 @@ def test_scores_are_ranked_without_the_forest_that_gave_them(spark, monkeypatch)
     assert "UDF" in physical_plan(model.score(holdout.test)) and "UDF" not in plans[0]
 
 
+@pytest.mark.parametrize(
+    ("count", "shape"),
+    [(300, ForestShape(12, 7, 1)), (300, ForestShape(3, 0)), (2, ForestShape(40, 2, 1))],
+    ids=["uneven depths", "only roots", "some trees without rows"],
+)
+def test_the_forest_scores_batches_exactly_as_spark_ml_scores_rows(spark, count, shape):
+    session, draw = spark.newSession(), random.Random(4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    types = {"customer_id": STRING, "age": DOUBLE, "income": DOUBLE}
+    rows = [(str(number), float(draw.randrange(9)), draw.random(), number % 2) for number in range(count)]
+    scaler = Scaler((Scale("age", 0.0, 1.0), Scale("income", 0.5, 0.3)))
+    model = fit_forest(Examples(frame(session, rows, **types, churn=INT), count, scaler), shape)
+    # Thresholds lie halfway between ages, so some of these are exactly on one.
+    ages = [*[half / 2 for half in range(18)], None, float("nan"), float("inf"), float("-inf")]
+    unseen = frame(session, [(str(number), age, draw.random()) for number, age in enumerate(ages * 5)], **types)
+    by_row = model.forest.transform(unseen.select("customer_id", input_vector(scaler))).collect()
+    expected = {row["customer_id"]: row[model.forest.getProbabilityCol()][1] for row in by_row}
+    assert dict(values(model.score(unseen), "customer_id", "churn_probability")) == expected
+    assert model.score(unseen.repartition(2).where("income > 1")).collect() == []
+    assert physical_plan(model.score(unseen)).count("ArrowEvalPython") == 1
+
+
+def test_a_forest_is_written_once_for_scoring_and_saving(spark, tmp_path, monkeypatch):
+    writes, write = [], RandomForestClassificationModel.write
+    monkeypatch.setattr(RandomForestClassificationModel, "write", lambda self: writes.append(self) or write(self))
+    rows = [(str(number), float(number), int(number % 7 < number // 30)) for number in range(200)]
+    matrix, path = frame(spark, rows, customer_id=STRING, age=DOUBLE, churn=INT), str(tmp_path / "run" / "forest")
+    model = fit_forest(Examples(matrix, len(rows), fit_scaler(matrix)), ForestShape(2, 2))
+    assert model.importances() == [("age", 1.0)] and not writes
+    scores = values(model.score(matrix))
+    model.save(spark, path)
+    assert values(ForestModel.load(spark, path, model.scaler).score(matrix)) == scores
+    assert len(writes) == 1
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 def test_tuning_compares_full_forests_and_later_training_takes_the_winner(result, store, workspace):
     assert {shape.trees for shape in FOREST_GRID} == {DEFAULT_SHAPE.trees}
     result(training.tune_forest)
