@@ -5,6 +5,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 
 from holdfast.operators.quality import Rule
@@ -147,6 +148,31 @@ def test_losses_are_reported_and_can_close_the_gate(spark, rough_files, workspac
     assert report["passed"] == (issue is None)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_large_file_with_line_breaks_is_shared_among_tasks_and_gives_the_same_rows(
+    spark, tmp_path, monkeypatch, ending
+):
+    # Made-up values, some with deliberately broken quoting or a spare field.
+    sound = ["plain", '"two\nlines"', '"a\r\n\n""b"",\nc"', '"\n"', '"\r"', '"é,"']
+    towns = [*sound, '5" disk', '"x"y"', '"a\nb","c\nd"']
+    lines = [f"C{number},{number},,,,{towns[number % len(towns)]},,,," for number in range(200)]
+    lines[100] = 'long,,,,,"' + "1,2,,,,,,,,\n" * 150 + '",,,,'
+    folder = tmp_path / "new 100%/customers.csv"
+    folder.mkdir(parents=True)
+    for name, body in {"a": lines[:3], "b": lines, "c": [*lines[:30], 'cut off,,,,,,,,,"1']}.items():
+        (folder / f"{name}.csv").write_bytes(ending.join([CUSTOMERS.header, *body]).encode())
+    whole = read_csv_extract(spark, str(folder), CUSTOMERS, multiline=True)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    monkeypatch.setattr("holdfast.sources.csv_pieces.MAX_WHOLE_BYTES", 500)
+    shared = read_csv_extract(session, str(folder), CUSTOMERS, multiline=True)
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = values(whole)
+    assert len(expected) == 234 and values(shared) == expected
+    assert max(pyarrow.parquet.read_table(file).num_rows for file in shared.inputFiles()) < 50
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     write_text(tmp_path / "customers.csv/1.csv", "age,income\n1,2\n")
     write_text(tmp_path / "customers.csv/2.csv", "income,age\n3,4\n")
