@@ -19,6 +19,7 @@ from holdfast.models.selection import FOREST_GRID
 from holdfast.models.training import hold_out, measure
 from holdfast.operators.evaluation import model_quality
 from holdfast.plans import model_inputs, scoring, stages, training
+from holdfast.runtime import concurrently
 from holdfast.schemas import DOUBLE, INT, MODEL_FEATURES, STRING
 from holdfast.storage.workspace import Workspace
 from holdfast.streaming.customers import stream_score_customers
@@ -200,6 +201,31 @@ def test_tuning_starts_with_the_largest_forest_and_judges_each_before_the_next_i
     assert (search.validation_quality[0]["auc_score"], search.best_index) == (0.5, 1)
 
 
+@pytest.mark.parametrize(
+    "compare",
+    [
+        lambda matrix: list(keyed(selection.out_of_fold_scores(matrix, 2, ForestShape(2, 1))).forest_probability),
+        lambda matrix: selection.search_forest(hold_out(matrix), [ForestShape(2, 1)]).validation_quality,
+    ],
+    ids=["folds", "shapes"],
+)
+def test_fits_that_fill_the_cluster_take_turns_and_give_the_same_results(spark, monkeypatch, compare):
+    limits, results = [], []
+
+    def noted_concurrently(session, *actions, **options):
+        limits.extend(options.values())
+        return concurrently(session, *actions, **options)
+
+    monkeypatch.setattr(selection, "concurrently", noted_concurrently)
+    monkeypatch.setattr(selection, "ROWS_PER_CORE", 100, raising=False)
+    rows = [(str(number), float(number), int(number % 7 < number // 30)) for number in range(200)]
+    for cores in (1, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        results.append(compare(frame(spark, rows, customer_id=STRING, age=DOUBLE, churn=INT).coalesce(1)))
+    assert limits == [1, 3]
+    assert results[0] == results[1]
+
+
 def test_later_inference_uses_the_saved_model_and_changes_nothing_else(spark, learnable_dir, empty_dir, workspace):
     training.prepare_and_train(spark, learnable_dir, workspace.root, shape=GRID[1])
     assert workspace.models.load(name="random_forest").shape == GRID[1]
