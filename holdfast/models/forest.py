@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.base import INPUTS, LABEL, ChurnModel, Examples, input_vector
 from holdfast.models.scaling import Scaler
+from holdfast.runtime import cached
 from holdfast.settings import SEED
 
 MIN_TASK_ROWS = 2_000
@@ -79,4 +80,6 @@ def fit_forest(examples: Examples, shape: ForestShape = DEFAULT_SHAPE) -> Forest
     # The bootstrap samples follow the rows' partitions and order, which shouldn't depend on how they were stored.
     tasks = examples.tasks(MIN_TASK_ROWS)
     arranged = examples.rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    return ForestModel(examples.scaler, estimator.fit(replace(examples, rows=arranged).vectors()))
+    # Spark ML plans its input four times, and each plan would read and shuffle all rows anew.
+    with cached(replace(examples, rows=arranged).vectors()) as vectors:
+        return ForestModel(examples.scaler, estimator.fit(vectors))

@@ -157,6 +157,20 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     assert list(scored[0]) == pytest.approx(list(scored[1]))
 
 
+def test_growing_a_forest_reads_the_training_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(age):
+        reads.add(1)
+        return age
+
+    rows = [(str(number), float(number), int(number >= 100)) for number in range(200)]
+    matrix = frame(spark, rows, customer_id=STRING, age=DOUBLE, churn=INT)
+    watched = matrix.withColumn("age", F.udf(noted, DOUBLE)("age"))
+    fit_forest(Examples(watched, len(rows), fit_scaler(matrix)), ForestShape(2, 2))
+    assert reads.value == len(rows)
+
+
 def test_scores_are_ranked_without_the_forest_that_gave_them(spark, monkeypatch):
     plans = []
 
